@@ -68,24 +68,27 @@ def utc_timestamp(text: str | Column) -> Column:
     return F.when(t.rlike(iso), F.try_to_timestamp(t))
 
 
-def normalize_date(text: str | Column) -> Column:
+def normalize_date(text: str | Column, allow_space: bool = False) -> Column:
     """Date from the first format that fits the whole text.
 
     Formats, in order: d/M/yyyy, d/M/yy (69-99 are 19xx, 00-68 are 20xx),
     yyyy-MM-ddTHH:mm:ss and yyyy-MM-dd. A date-time keeps only its date;
-    impossible dates and other texts give null.
+    impossible dates and other texts give null. With ``allow_space`` the
+    date-time may also use a space instead of 'T' (spreadsheet exports).
     """
     t = _col(text)
     dmy4 = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
     dmy2 = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})$"
     yy = F.regexp_extract(t, dmy2, 3).try_cast("int")
     century = F.when(yy >= 69, F.lit("19")).otherwise(F.lit("20"))
+    sep = "[T ]" if allow_space else "T"
     return (F.when(t.rlike(dmy4), F.try_to_date(t, "d/M/yyyy"))
             .when(t.rlike(dmy2), F.try_to_date(
                 F.concat(F.regexp_extract(t, dmy2, 1), F.lit("/"), F.regexp_extract(t, dmy2, 2),
                          F.lit("/"), century, F.regexp_extract(t, dmy2, 3)), "d/M/yyyy"))
-            .when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$"),
-                  F.to_date(F.try_to_timestamp(t, F.lit("yyyy-MM-dd'T'HH:mm:ss"))))
+            .when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}" + sep + r"[0-9]{2}:[0-9]{2}:[0-9]{2}$"),
+                  F.to_date(F.try_to_timestamp(F.regexp_replace(t, " ", "T"),
+                                               F.lit("yyyy-MM-dd'T'HH:mm:ss"))))
             .when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(t, "yyyy-MM-dd")))
 
 
