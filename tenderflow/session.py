@@ -22,6 +22,7 @@ DEFAULT_CONF = {
     # Feed bodies are large rows: keep each Arrow batch to a bounded number of them.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "64",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 

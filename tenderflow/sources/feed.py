@@ -174,15 +174,18 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def parse_members(members: DataFrame) -> DataFrame:
+def parse_members(members: DataFrame, spread_small: bool = True) -> DataFrame:
     """One row per landed member with its parsed entries and tombstones.
 
     A body that is not well-formed XML gives ``well_formed = false`` and an
     ``error`` text instead of failing the job; its entries and tombstones are
-    empty.
+    empty. ``spread_small`` spreads a scan of fewer partitions than cores
+    before parsing (see :func:`spread`).
     """
     cols = members.select("archive", "member", "landed_at", "body")
-    return spread(cols).mapInArrow(_parse_batches, PARSED_SCHEMA)
+    if spread_small:
+        cols = spread(cols)
+    return cols.mapInArrow(_parse_batches, PARSED_SCHEMA)
 
 
 def read_members(spark: SparkSession, path: str) -> DataFrame:
@@ -190,7 +193,7 @@ def read_members(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(MEMBER_SCHEMA).parquet(path)
 
 
-def _check_malformed(parsed: DataFrame, malformed: str) -> DataFrame:
+def check_malformed(parsed: DataFrame, malformed: str) -> DataFrame:
     if malformed == "quarantine":
         return parsed.filter("well_formed")
     if malformed == "fail":
@@ -226,7 +229,7 @@ def entries(parsed: DataFrame, malformed: str = "quarantine") -> DataFrame:
     ``title`` and ``status`` are the texts as written (null when absent or
     blank); ``updated`` is the entry's update time in UTC.
     """
-    ok = _check_malformed(parsed, malformed)
+    ok = check_malformed(parsed, malformed)
     exploded = ok.select("archive", "member", "landed_at",
                          F.posexplode("entries").alias("entry_no", "fields"))
     return exploded.select(
@@ -242,7 +245,7 @@ def entries(parsed: DataFrame, malformed: str = "quarantine") -> DataFrame:
 
 def tombstones(parsed: DataFrame, malformed: str = "quarantine") -> DataFrame:
     """One row per deletion notice: provenance, ``tomb_no``, ``id`` and UTC ``deleted_on``."""
-    ok = _check_malformed(parsed, malformed)
+    ok = check_malformed(parsed, malformed)
     exploded = ok.select("archive", "member", "landed_at",
                          F.posexplode("tombstones").alias("tomb_no", "t"))
     return exploded.select(
@@ -265,17 +268,13 @@ def pairs(entry_rows: DataFrame) -> DataFrame:
                              F.inline("fields"))
 
 
-RECORD_KINDS = ("entry", "tombstone")
 
+def record_array() -> Column:
+    """Entries and tombstones of a parsed member as one array of id-keyed records.
 
-def records(parsed: DataFrame) -> DataFrame:
-    """Entries and tombstones of well-formed members as one stream of id-keyed rows.
-
-    Both kinds come out of a single explode of each parsed member, so a job
-    that needs versions and deletions of an id together reads and parses the
-    landing once and can aggregate both in one ``groupBy('id')``. Entry rows
-    carry the snapshot columns; tombstone rows carry ``deleted_on``. ``seq`` is
-    the 0-based position among the member's entries or among its tombstones.
+    Entry records carry the snapshot columns; tombstone records carry
+    ``deleted_on``. ``seq`` is the 0-based position among the member's
+    entries or among its tombstones.
     """
     def entry_rec(f, i):
         return F.struct(
@@ -293,7 +292,18 @@ def records(parsed: DataFrame) -> DataFrame:
             F.lit(None).cast("decimal(18,2)").alias("budget"),
             utc_time(t["when"]).alias("deleted_on"))
 
-    both = F.concat(F.transform("entries", entry_rec), F.transform("tombstones", tomb_rec))
+    return F.concat(F.transform("entries", entry_rec), F.transform("tombstones", tomb_rec))
+
+
+def records(parsed: DataFrame) -> DataFrame:
+    """Entries and tombstones of well-formed members as one stream of id-keyed rows.
+
+    Both kinds come out of a single explode of each parsed member, so a job
+    that needs versions and deletions of an id together reads and parses the
+    landing once and can aggregate both in one ``groupBy('id')``. ``parsed``
+    may also hold the records already gathered in a ``records`` column.
+    """
+    arr = F.col("records") if "records" in parsed.columns else record_array()
     return (parsed.filter("well_formed")
-            .select("archive", "member", F.explode(both).alias("r"))
+            .select("archive", "member", F.explode(arr).alias("r"))
             .select("archive", "member", "r.*"))
