@@ -2,8 +2,8 @@
 
 Layout of a store folder (on a filesystem every executor can reach)::
 
-    <store>/v000000001-<token>/snapshot     one row per contract id
-    <store>/v000000001-<token>/tombstones   earliest deletion per id, also ids not yet seen
+    <store>/v000000001-<token>/state/table=snapshot     one row per contract id
+    <store>/v000000001-<token>/state/table=tombstones   earliest deletion per id, also ids not yet seen
     <store>/v000000001-<token>/batch        the fold's parsed members; malformed ones
                                             (its well_formed=false part) are the rejects
     <store>/v000000001-<token>/audit        flagged rows against ids in entries and tombstones
@@ -66,18 +66,34 @@ def _publish(spark: SparkSession, folder: str) -> None:
     fs.create(jvm.org.apache.hadoop.fs.Path(root, PUBLISHED), False).close()
 
 
+SNAPSHOT_SCHEMA = (f"id string, updated timestamp, status string, folder_id string, buyer_name string, "
+                   f"budget decimal(18,2), archive string, member string, entry_no int, "
+                   f"history array<{snap.HISTORY_ITEM}>, deleted_on timestamp")
+TOMBSTONE_SCHEMA = "id string, deleted_on timestamp, archive string, member string"
+
+
+def _read_part(spark: SparkSession, version: str, table: str) -> DataFrame:
+    schema = SNAPSHOT_SCHEMA if table == "snapshot" else TOMBSTONE_SCHEMA
+    path = f"{version}/state/table={table}"
+    fs, p, _ = _fs(spark, path)
+    if not fs.exists(p):
+        # A version without rows of this table writes no partition folder.
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def read_snapshot(spark: SparkSession, store: str) -> DataFrame:
     version = current_version(spark, store)
     if version is None:
         raise FileNotFoundError(f"no published snapshot in {store}")
-    return spark.read.parquet(f"{version}/snapshot")
+    return _read_part(spark, version, "snapshot")
 
 
 def read_tombstones(spark: SparkSession, store: str) -> DataFrame:
     version = current_version(spark, store)
     if version is None:
         raise FileNotFoundError(f"no published snapshot in {store}")
-    return spark.read.parquet(f"{version}/tombstones")
+    return _read_part(spark, version, "tombstones")
 
 
 def _earliest(tombs: DataFrame) -> DataFrame:
@@ -117,26 +133,26 @@ def fold(spark: SparkSession, store: str, members: DataFrame, malformed: str = "
         F.col("seq").alias("entry_no"))
 
     if versions:
-        old_snap = spark.read.parquet(f"{versions[-1][1]}/snapshot")
-        old_tombs = spark.read.parquet(f"{versions[-1][1]}/tombstones")
+        old_snap = _read_part(spark, versions[-1][1], "snapshot")
+        old_tombs = _read_part(spark, versions[-1][1], "tombstones")
     else:
-        old_snap = spark.createDataFrame([], new_entries.schema).withColumn(
-            "history", F.lit(None).cast(f"array<{snap.HISTORY_ITEM}>")).withColumn(
-            "deleted_on", F.lit(None).cast("timestamp"))
-        old_tombs = spark.createDataFrame([], new_tombs.schema)
+        old_snap = spark.createDataFrame([], SNAPSHOT_SCHEMA)
+        old_tombs = spark.createDataFrame([], TOMBSTONE_SCHEMA)
 
     # Tombstones: untouched ids pass through, touched ids take the earliest.
-    tombs = old_tombs.join(touched, "id", "left_anti").unionByName(
-        _earliest(old_tombs.join(touched, "id", "left_semi").unionByName(new_tombs)))
-    tombs.write.parquet(f"{target}/tombstones")
-    tombs = spark.read.parquet(f"{target}/tombstones")
+    touched_tombs = _earliest(old_tombs.join(touched, "id", "left_semi").unionByName(new_tombs))
+    tombs = old_tombs.join(touched, "id", "left_anti").unionByName(touched_tombs)
 
     # Snapshot: re-collapse touched ids from their stored row and the new entries.
     stored = old_snap.join(touched, "id", "left_semi").drop("deleted_on")
     merged = snap.collapse(stored.unionByName(new_entries, allowMissingColumns=True))
-    refreshed = merged.join(tombs.join(touched, "id", "left_semi").select("id", "deleted_on"), "id", "left")
+    refreshed = merged.join(touched_tombs.select("id", "deleted_on"), "id", "left")
     result = old_snap.join(touched, "id", "left_anti").unionByName(refreshed.select(*snap.SNAPSHOT_COLUMNS))
-    result.write.parquet(f"{target}/snapshot")
+
+    # Both tables of the version in one write, as two partitions of one folder.
+    state = (result.withColumn("table", F.lit("snapshot"))
+             .unionByName(tombs.withColumn("table", F.lit("tombstones")), allowMissingColumns=True))
+    state.write.partitionBy("table").parquet(f"{target}/state")
 
     if audit:
         _audit(spark, target)
@@ -150,8 +166,8 @@ def rejects(spark: SparkSession, version: str) -> DataFrame:
 
 
 def _audit(spark: SparkSession, target: str) -> None:
-    written = spark.read.parquet(f"{target}/snapshot")
-    tombs = spark.read.parquet(f"{target}/tombstones")
+    written = _read_part(spark, target, "snapshot")
+    tombs = _read_part(spark, target, "tombstones")
     check = (written.agg(F.count(F.lit(1)).alias("snapshot_rows"),
                          F.count("deleted_on").alias("flagged"))
              .crossJoin(written.select("id").join(tombs.select("id"), "id", "left_semi")
