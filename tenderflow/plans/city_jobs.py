@@ -271,3 +271,82 @@ def link_extract(spark: SparkSession, data_dir: str, phrase: str = LINK_PHRASE,
                  start_year: int = LINK_START_YEAR) -> DataFrame:
     """Download links of yearly minor-contract workbooks on the portal pages."""
     return city.workbook_links(read_table(spark, data_dir, "portal_pages"), phrase, start_year)
+
+
+# Reference SQL (DuckDB dialect) stating what some of the jobs above return,
+# over the landed tables registered as views under their names.
+
+API_PAGE_UNPACK_SQL = """
+WITH p AS (
+  SELECT request_url, page_start, body FROM city_api_pages
+  WHERE CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' AND json_type(body, '$.result') = 'ARRAY'
+             ELSE false END),
+r AS (SELECT request_url, page_start, body,
+             unnest(range(json_array_length(body, '$.result')::BIGINT)) AS position FROM p),
+v AS (SELECT request_url, page_start, position,
+             trim(json_extract_string(body, '$.result[' || position || '].id')) AS rid,
+             json_extract_string(body, '$.result[' || position || '].title') AS title,
+             trim(json_extract_string(body, '$.totalCount')) AS tc
+      FROM r)
+SELECT request_url, page_start, position::INTEGER AS position, page_start + position AS source_row,
+       CASE WHEN regexp_full_match(rid, '[+-]?[0-9]+') THEN TRY_CAST(rid AS BIGINT) END AS record_id,
+       title,
+       CASE WHEN regexp_full_match(tc, '[+-]?[0-9]+') THEN TRY_CAST(tc AS BIGINT) END AS total_count
+FROM v
+"""
+
+CITY_PAGE_CHECK_SQL = """
+WITH p AS (
+  SELECT request_url, page_start, body,
+         coalesce(CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT'
+                       AND json_type(body, '$.result') = 'ARRAY' END, false) AS valid
+  FROM city_api_pages),
+ids AS (
+  SELECT request_url,
+         TRY_CAST(trim(json_extract_string(body, '$.result[' || i || '].id')) AS BIGINT) AS rid,
+         regexp_full_match(trim(json_extract_string(body, '$.result[' || i || '].id')), '[+-]?[0-9]+') AS whole
+  FROM (SELECT request_url, body, unnest(range(json_array_length(body, '$.result')::BIGINT)) AS i
+        FROM p WHERE valid)),
+good AS (SELECT request_url, rid FROM ids WHERE whole AND rid IS NOT NULL),
+shared AS (SELECT rid FROM good GROUP BY rid HAVING count(DISTINCT request_url) > 1),
+rep AS (SELECT request_url, count(*) AS repeated FROM good WHERE rid IN (SELECT rid FROM shared)
+        GROUP BY request_url)
+SELECT p.request_url, p.page_start, p.valid,
+       CASE WHEN p.valid THEN json_array_length(p.body, '$.result')::INTEGER ELSE 0 END AS records,
+       CASE WHEN p.valid AND regexp_full_match(trim(json_extract_string(p.body, '$.totalCount')), '[+-]?[0-9]+')
+            THEN TRY_CAST(trim(json_extract_string(p.body, '$.totalCount')) AS BIGINT) END AS total_count,
+       coalesce(rep.repeated, 0)::INTEGER AS repeated
+FROM p LEFT JOIN rep ON rep.request_url = p.request_url
+"""
+
+WORKBOOK_LAYOUT_CHECK_SQL = """
+WITH r AS (SELECT workbook, row_no, any_value(cells) AS cells FROM city_workbook_cells GROUP BY workbook, row_no),
+l AS (SELECT *, CASE WHEN list_contains(map_values(cells), 'N. DE EXPEDIENTE') THEN 1
+                     WHEN list_contains(map_values(cells), 'EXPEDIENTE') THEN 2
+                     WHEN list_contains(map_values(cells), 'NUMERO EXPEDIENTE') THEN 3 END AS layout
+      FROM r),
+h AS (SELECT workbook, arg_min(layout, row_no) AS layout, min(row_no) AS header_row
+      FROM l WHERE layout IS NOT NULL GROUP BY workbook),
+c AS (SELECT workbook, count(*) AS rows FROM r GROUP BY workbook),
+d AS (SELECT r.workbook, count(*) AS data_rows FROM r JOIN h ON h.workbook = r.workbook
+      WHERE r.row_no > h.header_row AND cardinality(r.cells) >= 2 GROUP BY r.workbook)
+SELECT c.workbook, h.layout, h.header_row, c.rows, coalesce(d.data_rows, 0) AS data_rows,
+       CASE WHEN h.header_row IS NOT NULL THEN c.rows - coalesce(d.data_rows, 0) - 1 ELSE c.rows END AS skipped
+FROM c LEFT JOIN h ON h.workbook = c.workbook LEFT JOIN d ON d.workbook = c.workbook
+"""
+
+LINK_EXTRACT_SQL = """
+WITH a AS (SELECT page_url, unnest(regexp_extract_all(html, '(?is)<a\\b[^>]*>.*?</a>')) AS a FROM portal_pages),
+f AS (SELECT page_url, a,
+             regexp_matches(a, '(?is)<a\\b[^>]*?\\bhref\\s*=\\s*["'']') AS has_href,
+             regexp_extract(a, '(?is)<a\\b[^>]*?\\bhref\\s*=\\s*["'']([^"'']*)["'']', 1) AS href,
+             regexp_replace(regexp_extract(a, '(?is)<a\\b[^>]*>(.*?)</a>', 1), '<[^>]*>', '', 'g') AS label
+      FROM a),
+w AS (SELECT *, regexp_replace(string_split_regex(trim(label), '\\s+')[-1], '[()]', '', 'g') AS last FROM f)
+SELECT page_url, TRY_CAST(last AS INTEGER) AS year,
+       CASE WHEN starts_with(href, 'http') THEN href ELSE page_url || href END AS url,
+       string_split(href, '/')[-1] AS file_name
+FROM w
+WHERE has_href AND contains(label, 'Contratos menores') AND regexp_full_match(last, '[0-9]+')
+  AND TRY_CAST(last AS INTEGER) >= 2018
+"""

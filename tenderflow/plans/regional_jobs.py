@@ -248,3 +248,106 @@ def list_text_clean(list_rows: DataFrame) -> DataFrame:
 def list_text_first_number(list_rows: DataFrame) -> DataFrame:
     """The number held by list-shaped or scalar text (``list_text``)."""
     return list_rows.select("key", "list_text", numbers.first_number("list_text").alias("value"))
+
+
+# Reference SQL (DuckDB dialect) stating what some of the jobs above return,
+# over the landed tables registered as views under their names.
+
+_REGIONAL_KEY_SQL = (
+    "lower(concat_ws('&', coalesce(substr(objecte_contracte, 1, 50), ''), coalesce(codi_expedient, ''), "
+    "coalesce(codi_nuts, ''), coalesce(substr(nom_organ, 1, 50), '')))")
+
+MATCH_KEY_SQL = f"SELECT row_no, {_REGIONAL_KEY_SQL} AS key FROM regional_lots"
+
+FIRST_PER_KEY_SQL = f"""
+WITH k AS (SELECT *, {_REGIONAL_KEY_SQL} AS key FROM regional_lots),
+r AS (SELECT *, row_number() OVER (PARTITION BY key ORDER BY row_no) AS rn FROM k)
+SELECT key, row_no, codi_expedient, objecte_contracte, nom_organ, codi_nuts, procediment,
+       tipus_contracte, url_json_licitacio
+FROM r WHERE rn = 1
+"""
+
+SPLIT_BY_PROCEDURE_SQL = f"""
+WITH k AS (SELECT *, {_REGIONAL_KEY_SQL} AS key FROM regional_lots),
+r AS (SELECT *, row_number() OVER (PARTITION BY key ORDER BY row_no) AS rn FROM k)
+SELECT key, procediment,
+       CASE WHEN procediment IS NOT DISTINCT FROM 'Contracte menor' THEN 'minor' ELSE 'other' END AS side
+FROM r WHERE rn = 1
+"""
+
+COLLECT_LOTS_SQL = f"""
+WITH k AS (SELECT *, {_REGIONAL_KEY_SQL} AS key FROM regional_lots)
+SELECT key, count(*) AS n_rows,
+       list(identificacio_adjudicatari ORDER BY row_no) AS winner_ids,
+       list(denominacio_adjudicatari ORDER BY row_no) AS winner_names,
+       list(import_adjudicacio_sense ORDER BY row_no) AS award_amounts,
+       list(numero_lot ORDER BY row_no) AS lot_numbers,
+       list(resultat ORDER BY row_no) AS results,
+       list(pressupost_licitacio_sense ORDER BY row_no) AS lot_budgets,
+       list(descripcio_lot ORDER BY row_no) AS lot_names
+FROM k GROUP BY key
+"""
+
+NORMALIZE_CODE_LIST_SQL = """
+SELECT row_no, replace(codi_cpv, '||', ',') AS cpv_text, string_split(codi_cpv, '||') AS cpv_list
+FROM regional_lots
+"""
+
+RECODE_PASSTHROUGH_SQL = """
+WITH t AS (SELECT label, min(code) AS code FROM code_labels WHERE scheme = 'lot_type' GROUP BY label),
+p AS (SELECT label, min(code) AS code FROM code_labels WHERE scheme = 'lot_procedure' GROUP BY label),
+u AS (SELECT label, min(code) AS code FROM code_labels WHERE scheme = 'lot_urgency' GROUP BY label)
+SELECT r.row_no, coalesce(t.code, r.tipus_contracte) AS type_code,
+       coalesce(p.code, r.procediment) AS procedure_code, coalesce(u.code, r.tipus_tramitacio) AS urgency_code
+FROM regional_lots r
+LEFT JOIN t ON t.label = r.tipus_contracte
+LEFT JOIN p ON p.label = r.procediment
+LEFT JOIN u ON u.label = r.tipus_tramitacio
+"""
+
+DETAIL_REJECTS_SQL = """
+WITH d AS (SELECT DISTINCT url, fetched_at, http_status, body FROM lot_details),
+u AS (SELECT *, coalesce(http_status = 200 AND CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' END,
+                        false) AS usable
+      FROM d),
+latest AS (SELECT url, max(fetched_at) AS latest_ok FROM u WHERE usable GROUP BY url)
+SELECT u.url, u.fetched_at, u.http_status,
+       CASE WHEN u.http_status <> 200 THEN 'status' ELSE 'invalid_json' END AS reason,
+       coalesce(latest.latest_ok >= u.fetched_at, false) AS superseded
+FROM u LEFT JOIN latest ON latest.url = u.url
+WHERE NOT u.usable
+"""
+
+_LOT_TEXT_COLUMNS = [
+    "codi_expedient", "objecte_contracte", "nom_organ", "codi_dir3", "codi_nuts", "tipus_contracte",
+    "procediment", "tipus_tramitacio", "tipus_financament", "numero_lot", "descripcio_lot",
+    "pressupost_licitacio_sense", "codi_cpv", "durada_contracte", "termini_presentacio_ofertes",
+    "ofertes_rebudes", "resultat", "tipus_identificacio", "identificacio_adjudicatari",
+    "denominacio_adjudicatari", "tipus_empresa", "import_adjudicacio_sense", "data_adjudicacio_contracte",
+    "enllac_publicacio", "url_json_licitacio",
+]
+
+COLUMN_FILL_PROFILE_SQL = (
+    "WITH t AS (SELECT count(*) AS __total, count_if(row_no IS NOT NULL) AS row_no, "
+    + ", ".join(
+        f"count_if(NOT ({c} IS NULL OR regexp_replace({c}, '[\\s\\x{{0B}}\\x{{A0}}\\x{{2007}}\\x{{202F}}"
+        f"\\x{{FEFF}}]', '', 'g') = '')) AS {c}" for c in _LOT_TEXT_COLUMNS)
+    + " FROM regional_lots) "
+    "SELECT column_name, filled, __total AS total, CASE WHEN __total > 0 THEN 100.0 * filled / __total END "
+    "AS percentage FROM (UNPIVOT t ON COLUMNS(* EXCLUDE (__total)) INTO NAME column_name VALUE filled)"
+)
+
+UNWRAP_URL_SQL = """
+SELECT row_no,
+  CASE WHEN regexp_matches(enllac_publicacio, '^\\s*\\{.*\\}\\s*$')
+            AND regexp_matches(enllac_publicacio, '[''"]url[''"]\\s*:\\s*''[^'']*''|[''"]url[''"]\\s*:\\s*"[^"]*"')
+       THEN coalesce(nullif(regexp_extract(enllac_publicacio, '[''"]url[''"]\\s*:\\s*''([^'']*)''', 1), ''),
+                     regexp_extract(enllac_publicacio, '[''"]url[''"]\\s*:\\s*"([^"]*)"', 1))
+       ELSE enllac_publicacio END AS link,
+  CASE WHEN regexp_matches(url_json_licitacio, '^\\s*\\{.*\\}\\s*$')
+            AND regexp_matches(url_json_licitacio, '[''"]url[''"]\\s*:\\s*''[^'']*''|[''"]url[''"]\\s*:\\s*"[^"]*"')
+       THEN coalesce(nullif(regexp_extract(url_json_licitacio, '[''"]url[''"]\\s*:\\s*''([^'']*)''', 1), ''),
+                     regexp_extract(url_json_licitacio, '[''"]url[''"]\\s*:\\s*"([^"]*)"', 1))
+       ELSE url_json_licitacio END AS detail_url
+FROM regional_lots
+"""
