@@ -126,3 +126,28 @@ def earliest(tombs):
         if cur is None or (t["deleted_on"], t["archive"], t["member"]) < cur:
             out[t["id"]] = (t["deleted_on"], t["archive"], t["member"])
     return out
+
+
+def pairs_of(entry):
+    """(path, pos, value) of every non-blank element, plus link href and ID scheme names."""
+    out = []
+
+    def walk(node, prefix, pos):
+        seen = {}
+        for child in node:
+            if not isinstance(child.tag, str):
+                continue
+            name = local(child.tag)
+            seen[name] = seen.get(name, 0) + 1
+            path = f"{prefix}/{name}" if prefix else name
+            p = pos + (seen[name],)
+            if child.text is not None and child.text.strip():
+                out.append((path, p, child.text))
+            if name == "link" and "href" in child.attrib:
+                out.append((path + "/href", p, child.attrib["href"]))
+            if name == "ID" and "schemeName" in child.attrib:
+                out.append((path + "/IDschemeName", p, child.attrib["schemeName"]))
+            walk(child, path, p)
+
+    walk(entry, "", ())
+    return out
