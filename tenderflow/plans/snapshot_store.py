@@ -26,6 +26,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tenderflow.operators import snapshot as snap
 from tenderflow.sources import feed
@@ -78,10 +79,17 @@ def _read_part(spark: SparkSession, version: str, table: str) -> DataFrame:
     fs, p, _ = _fs(spark, path)
     if not fs.exists(p):
         # A version without rows of this table writes no partition folder.
-        return spark.createDataFrame([], schema)
+        return _empty(spark, schema)
     return spark.read.schema(schema).parquet(path)
 
 
+def _empty(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty frame the optimizer recognises as empty (and prunes from joins)."""
+    fields = StructType.fromDDL(schema).fields
+    return spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in fields]) \
+        .filter(F.lit(False))
+
+
 def read_snapshot(spark: SparkSession, store: str) -> DataFrame:
     version = current_version(spark, store)
     if version is None:
@@ -102,6 +110,15 @@ def _earliest(tombs: DataFrame) -> DataFrame:
             .select("id", "t.deleted_on", "t.archive", "t.member"))
 
 
+def parse_batch(members: DataFrame, malformed: str = "quarantine", spread_small: bool = True) -> DataFrame:
+    """Landed members parsed into the fold input: member columns plus id-keyed ``records``."""
+    parsed = feed.parse_members(members, spread_small)
+    if malformed == "fail":
+        parsed = feed.check_malformed(parsed, "fail")
+    return parsed.select("archive", "member", "landed_at", "body_length", "well_formed", "error",
+                         feed.record_array().alias("records"))
+
+
 def fold(spark: SparkSession, store: str, members: DataFrame, malformed: str = "quarantine",
          audit: bool = True, spread_small: bool = True) -> str:
     """Fold landed members into the store and publish a new version; returns its folder.
@@ -110,19 +127,26 @@ def fold(spark: SparkSession, store: str, members: DataFrame, malformed: str = "
     a deletion time equal the ids present in both the snapshot and the
     tombstones.
     """
-    versions = published_versions(spark, store)
-    number = versions[-1][0] + 1 if versions else 1
-    target = f"{store.rstrip('/')}/v{number:09d}-{uuid.uuid4().hex[:8]}"
-
+    target = _new_version_folder(spark, store)
     # Parse once: the batch's id-keyed records and rejects are written first
     # and every later step reads them back instead of parsing again.
-    parsed = feed.parse_members(members, spread_small)
-    if malformed == "fail":
-        parsed = feed.check_malformed(parsed, "fail")
-    batch = parsed.select("archive", "member", "landed_at", "body_length", "well_formed", "error",
-                          feed.record_array().alias("records"))
+    batch = parse_batch(members, malformed, spread_small)
     batch.write.partitionBy("well_formed").parquet(f"{target}/batch")
-    batch = spark.read.schema(batch.schema).parquet(f"{target}/batch")
+    return fold_parsed(spark, store, spark.read.schema(batch.schema).parquet(f"{target}/batch"),
+                       audit, target)
+
+
+def _new_version_folder(spark: SparkSession, store: str) -> str:
+    versions = published_versions(spark, store)
+    number = versions[-1][0] + 1 if versions else 1
+    return f"{store.rstrip('/')}/v{number:09d}-{uuid.uuid4().hex[:8]}"
+
+
+def fold_parsed(spark: SparkSession, store: str, batch: DataFrame, audit: bool = True,
+                target: str | None = None) -> str:
+    """Fold already parsed members (see :func:`parse_batch`) into the store."""
+    versions = published_versions(spark, store)
+    target = target or _new_version_folder(spark, store)
     recs = feed.records(batch).filter(F.col("id").isNotNull())
     is_entry = F.col("kind") == "entry"
     touched = recs.select("id").distinct()
@@ -135,19 +159,20 @@ def fold(spark: SparkSession, store: str, members: DataFrame, malformed: str = "
     if versions:
         old_snap = _read_part(spark, versions[-1][1], "snapshot")
         old_tombs = _read_part(spark, versions[-1][1], "tombstones")
+        # Tombstones: untouched ids pass through, touched ids take the earliest.
+        touched_tombs = _earliest(old_tombs.join(touched, "id", "left_semi").unionByName(new_tombs))
+        tombs = old_tombs.join(touched, "id", "left_anti").unionByName(touched_tombs)
+        # Snapshot: re-collapse touched ids from their stored row and the new entries.
+        stored = old_snap.join(touched, "id", "left_semi").drop("deleted_on")
+        candidates = stored.unionByName(new_entries, allowMissingColumns=True)
+        untouched = old_snap.join(touched, "id", "left_anti")
     else:
-        old_snap = spark.createDataFrame([], SNAPSHOT_SCHEMA)
-        old_tombs = spark.createDataFrame([], TOMBSTONE_SCHEMA)
-
-    # Tombstones: untouched ids pass through, touched ids take the earliest.
-    touched_tombs = _earliest(old_tombs.join(touched, "id", "left_semi").unionByName(new_tombs))
-    tombs = old_tombs.join(touched, "id", "left_anti").unionByName(touched_tombs)
-
-    # Snapshot: re-collapse touched ids from their stored row and the new entries.
-    stored = old_snap.join(touched, "id", "left_semi").drop("deleted_on")
-    merged = snap.collapse(stored.unionByName(new_entries, allowMissingColumns=True))
-    refreshed = merged.join(touched_tombs.select("id", "deleted_on"), "id", "left")
-    result = old_snap.join(touched, "id", "left_anti").unionByName(refreshed.select(*snap.SNAPSHOT_COLUMNS))
+        touched_tombs = tombs = _earliest(new_tombs)
+        candidates, untouched = new_entries, None
+    merged = snap.collapse(candidates)
+    refreshed = merged.join(touched_tombs.select("id", "deleted_on"), "id", "left") \
+        .select(*snap.SNAPSHOT_COLUMNS)
+    result = refreshed if untouched is None else untouched.unionByName(refreshed)
 
     # Both tables of the version in one write, as two partitions of one folder.
     state = (result.withColumn("table", F.lit("snapshot"))
@@ -185,12 +210,22 @@ def build(spark: SparkSession, store: str, members: DataFrame, malformed: str =
 
 
 def extend(spark: SparkSession, store: str, members: DataFrame, periods: list) -> DataFrame:
-    """Fold ``members`` into the store one archive period at a time, ascending."""
+    """Fold ``members`` into the store one archive period at a time, ascending.
+
+    The members of all the periods are parsed in one job and written below
+    the store, partitioned by period; each fold then reads its own period.
+    """
     from tenderflow.functions import dates
+    if not periods:
+        return read_snapshot(spark, store)
     period = dates.archive_period("archive")
+    incoming = f"{store.rstrip('/')}/incoming-{uuid.uuid4().hex[:8]}"
+    todo = members.filter(period.isin(*periods))
+    parsed = parse_batch(todo).withColumn("period", period.cast("string"))
+    parsed.write.partitionBy("period").parquet(incoming)
+    schema = parsed.schema
     ordered = sorted(periods)
     for i, p in enumerate(ordered):
-        # One period is a slice of the landing: parse it where it was read.
-        fold(spark, store, members.filter(period == F.lit(p)), audit=i == len(ordered) - 1,
-             spread_small=False)
+        part = spark.read.schema(schema).parquet(incoming).filter(F.col("period") == str(p))
+        fold_parsed(spark, store, part, audit=i == len(ordered) - 1)
     return read_snapshot(spark, store)
