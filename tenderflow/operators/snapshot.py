@@ -116,9 +116,12 @@ def deletion_audit(flagged: DataFrame, entry_ids: DataFrame, tomb_ids: DataFrame
 
 def version_counts(rows: DataFrame) -> DataFrame:
     """Versions per id, distinct update times, and which ids are the busiest."""
+    # The per-id counts feed both the rows and their maximum; they are written
+    # once to the checkpoint folder so the landing is not read and parsed twice.
     per_id = (rows.filter(F.col("id").isNotNull()).groupBy("id")
               .agg(F.count(F.lit(1)).alias("versions"),
-                   F.countDistinct("updated").alias("distinct_versions")))
+                   F.size(F.collect_set("updated")).cast("bigint").alias("distinct_versions"))
+              .checkpoint(eager=True))
     top = per_id.agg(F.max("versions").alias("max_versions"))
     return (per_id.crossJoin(F.broadcast(top))
             .select("id", "versions", "distinct_versions",

@@ -12,44 +12,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderflow.functions import dates
-from tenderflow.operators import awards, shape
-from tenderflow.operators import snapshot as snap
+from tenderflow.operators import shape
 from tenderflow.plans import city_jobs, regional_jobs
-from tenderflow.plans.feed_jobs import feed_entries
 from tenderflow.session import scratch_dir
-from tenderflow.sources import feed
 
 MINOR_ORIGINS = ["minors_place", "zaragoza_opendata", "madrid_opendata", "minors_gencat_opendata"]
 OUTSIDER_ORIGINS = ["outsiders_place", "outsiders_place_enrichment_gencat",
                     "outsiders_gencat_opendata_no_match_place"]
 
 
-def _nonempty(arr):
-    return F.when(F.size(arr) > 0, arr)
+MINOR_COLUMNS = ["id", "updated", "link", "title", "folder_id", "status_code", "buyer_id", "buyer_name",
+                 "budget", "type_code", "procedure_code", "cpv", "winner_id", "winner_name", "award_amount",
+                 "duration"]
 
 
 def feed_minors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current contracts of the minors feed in canonical columns, labelled 'minors_place'."""
-    winners = awards.entry_winners("fields")
-    rows = feed_entries(spark, data_dir).select(
-        "id", "updated", "archive", "member", "entry_no",
-        feed.field("link/href").alias("link"), "title",
-        feed.field(feed.FOLDER_ID).alias("folder_id"), F.col("status").alias("status_code"),
-        feed.field(f"{feed.BUYER}/Party/PartyIdentification/ID").alias("buyer_id"),
-        feed.field(feed.BUYER_NAME).alias("buyer_name"),
-        snap.amount(feed.field(feed.BUDGET)).alias("budget"),
-        feed.field(feed.TYPE_CODE).alias("type_code"),
-        feed.field(feed.PROCEDURE).alias("procedure_code"),
-        feed.field_values(feed.CPV).alias("cpv"),
-        _nonempty(F.transform(winners, lambda w: w["winner_id"])).alias("winner_id"),
-        _nonempty(F.transform(winners, lambda w: w["winner_name"])).alias("winner_name"),
-        _nonempty(awards.award_amounts("fields")).alias("award_amount"),
-        feed.field(f"{feed.PROJECT}/PlannedPeriod/DurationMeasure").alias("duration"))
-    payload = ["updated", *rows.columns[5:]]
-    latest = (rows.filter(F.col("id").isNotNull()).groupBy("id")
-              .agg(F.max_by(F.struct("archive", *payload), snap.version_order()).alias("w"))
-              .select("id", "w.*"))
-    return (latest.filter(dates.archive_kind("archive") == "minors").drop("archive")
+    latest = regional_jobs.current_contracts(spark, data_dir)
+    return (latest.filter(dates.archive_kind("archive") == "minors").select(*MINOR_COLUMNS)
             .withColumn("origin", F.lit("minors_place")))
 
 

@@ -123,23 +123,47 @@ def lot_criteria(spark: SparkSession, data_dir: str) -> DataFrame:
     return details.lot_criteria(details.documents(_details(spark, data_dir)))
 
 
-def outsider_contracts(spark: SparkSession, data_dir: str, extra_paths: list[str] = ()) -> DataFrame:
-    """Current outsider feed contracts with their match key.
+def current_contracts(spark: SparkSession, data_dir: str, extra_paths: list[str] = ()) -> DataFrame:
+    """The winning entry of every contract id with its archive and canonical columns.
 
-    The winning entry of each id is chosen over the whole feed; only those
-    landed in an outsiders archive are kept. ``extra_paths`` adds the texts
-    of more paths (repeated values joined by ', '), named by path.
+    Outsider linkage and the minors table both start here, so a job that needs
+    both shares one aggregate (and one parse of the landing). ``extra_paths``
+    adds the texts of more paths (repeated values joined by ', '), named by path.
     """
+    from tenderflow.operators import awards
+
+    def nonempty(arr):
+        return F.when(F.size(arr) > 0, arr)
+
+    winners = awards.entry_winners("fields")
     extra = [F.array_join(feed.field_values(p), ", ").alias(p) for p in extra_paths]
     rows = feed_entries(spark, data_dir).select(
         "id", "updated", "archive", "member", "entry_no",
         F.col("title"), feed.field(feed.FOLDER_ID).alias("folder_id"),
         feed.field(feed.NUTS).alias("region"), feed.field(feed.BUYER_NAME).alias("buyer_name"),
-        snap.amount(feed.field(feed.BUDGET)).alias("budget"), *extra)
-    payload = rows.columns[5:]
-    latest = (rows.filter(F.col("id").isNotNull()).groupBy("id")
-              .agg(F.max_by(F.struct("archive", *payload), snap.version_order()).alias("w"))
-              .select("id", "w.*"))
+        snap.amount(feed.field(feed.BUDGET)).alias("budget"),
+        feed.field("link/href").alias("link"), F.col("status").alias("status_code"),
+        feed.field(f"{feed.BUYER}/Party/PartyIdentification/ID").alias("buyer_id"),
+        feed.field(feed.TYPE_CODE).alias("type_code"),
+        feed.field(feed.PROCEDURE).alias("procedure_code"),
+        feed.field_values(feed.CPV).alias("cpv"),
+        nonempty(F.transform(winners, lambda w: w["winner_id"])).alias("winner_id"),
+        nonempty(F.transform(winners, lambda w: w["winner_name"])).alias("winner_name"),
+        nonempty(awards.award_amounts("fields")).alias("award_amount"),
+        feed.field(f"{feed.PROJECT}/PlannedPeriod/DurationMeasure").alias("duration"), *extra)
+    payload = ["updated", *rows.columns[5:]]
+    return (rows.filter(F.col("id").isNotNull()).groupBy("id")
+            .agg(F.max_by(F.struct("archive", *payload), snap.version_order()).alias("w"))
+            .select("id", "w.*"))
+
+
+def outsider_contracts(spark: SparkSession, data_dir: str, extra_paths: list[str] = ()) -> DataFrame:
+    """Current outsider feed contracts with their match key.
+
+    The winning entry of each id is chosen over the whole feed; only those
+    landed in an outsiders archive are kept.
+    """
+    latest = current_contracts(spark, data_dir, extra_paths)
     return (latest.filter(dates.archive_kind("archive") == "outsiders")
             .withColumn("key", linkage.feed_key(F.col("title"), F.col("folder_id"),
                                                 F.col("region"), F.col("buyer_name"))))
