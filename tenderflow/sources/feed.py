@@ -127,11 +127,20 @@ def parse_body(body: str) -> tuple[bool, str | None, list, list]:
     return True, None, entries, tombstones
 
 
+# Output rows are flushed to Arrow once this many path/value pairs are held,
+# so a batch of very large members never has to fit in one Python list.
+MAX_PAIRS_PER_BATCH = 200_000
+
+
 def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     arrow_schema = _ARROW_SCHEMA
+
+    def empty() -> dict:
+        return {name: [] for name in arrow_schema.names}
+
+    rows, held = empty(), 0
     for batch in batches:
         cols = batch.to_pydict()
-        rows = {name: [] for name in arrow_schema.names}
         for archive, member, landed_at, body in zip(cols["archive"], cols["member"],
                                                      cols["landed_at"], cols["body"]):
             ok, error, entries, tombs = parse_body(body or "")
@@ -143,6 +152,11 @@ def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             rows["error"].append(error)
             rows["entries"].append(entries)
             rows["tombstones"].append(tombs)
+            held += sum(len(e) for e in entries)
+            if held >= MAX_PAIRS_PER_BATCH:
+                yield pa.RecordBatch.from_pydict(rows, schema=arrow_schema)
+                rows, held = empty(), 0
+    if rows["member"]:
         yield pa.RecordBatch.from_pydict(rows, schema=arrow_schema)
 
 

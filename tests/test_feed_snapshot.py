@@ -127,3 +127,39 @@ def test_member_quality(spark, case):
         assert r.tombstones == sum(1 for t in tombs if t["member"] == m)
         assert r.without_id == sum(1 for e in mine if e["id"] is None)
         assert r.repeated == sum(1 for e in mine if e["id"] is not None and pairs[(e["id"], e["updated"])] > 1)
+
+
+def test_version_counts(spark, case):
+    d, (_, entries, _, _) = case
+    counts = Counter(e["id"] for e in entries if e["id"] is not None)
+    distinct = {i: len({e["updated"] for e in entries if e["id"] == i and e["updated"] is not None})
+                for i in counts}
+    top = max(counts.values())
+    got = {r.id: r for r in fj.version_counts(spark, d).collect()}
+    assert set(got) == set(counts)
+    for i, r in got.items():
+        assert (r.versions, r.distinct_versions) == (counts[i], distinct[i])
+        assert r.updated_more_than_once == (counts[i] > 1)
+        assert r.is_max == (counts[i] == top)
+
+
+def test_parser_flushes_bounded_batches(monkeypatch):
+    import datetime as dt_
+
+    import pyarrow as pa
+
+    from tenderflow.sources import feed
+    # Three tiny made-up members: two well-formed feeds and one truncated body.
+    body = ('<feed xmlns="http://www.w3.org/2005/Atom"><entry><id>a</id><title> T </title></entry>'
+            '<deleted-entry ref="b" when="2020-01-01T00:00:00+01:00"/></feed>')
+    batch = pa.RecordBatch.from_pydict({
+        "archive": ["x_2020.zip"] * 3, "member": ["m1", "m2", "m3"],
+        "landed_at": [dt_.datetime(2020, 1, 2)] * 3, "body": [body, body, body[:30]]})
+    monkeypatch.setattr(feed, "MAX_PAIRS_PER_BATCH", 1)
+    out = list(feed._parse_batches(iter([batch])))
+    assert len(out) == 2
+    rows = [r for b in out for r in b.to_pylist()]
+    assert [r["member"] for r in rows] == ["m1", "m2", "m3"]
+    assert rows[0]["entries"][0][1] == {"path": "title", "pos": [1], "value": " T "}
+    assert rows[0]["tombstones"] == [{"ref": "b", "when": "2020-01-01T00:00:00+01:00"}]
+    assert rows[2]["well_formed"] is False and rows[2]["error"]
