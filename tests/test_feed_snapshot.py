@@ -157,7 +157,7 @@ def test_parser_flushes_bounded_batches(monkeypatch):
         "landed_at": [dt_.datetime(2020, 1, 2)] * 3, "body": [body, body, body[:30]]})
     monkeypatch.setattr(feed, "MAX_PAIRS_PER_BATCH", 1)
     out = list(feed._parse_batches(iter([batch])))
-    assert len(out) == 2
+    assert len(out) == 3
     rows = [r for b in out for r in b.to_pylist()]
     assert [r["member"] for r in rows] == ["m1", "m2", "m3"]
     assert rows[0]["entries"][0][1] == {"path": "title", "pos": [1], "value": " T "}
