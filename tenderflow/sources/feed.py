@@ -15,6 +15,7 @@ changes when the feed adds elements.
 
 from __future__ import annotations
 
+import re
 import xml.etree.ElementTree as ET
 from collections.abc import Iterator
 
@@ -74,45 +75,73 @@ LEGAL_URI = "ContractFolderStatus/LegalDocumentReference/Attachment/ExternalRefe
 RESULT = "ContractFolderStatus/TenderResult"
 
 
+_LOCAL: dict[str, str] = {}
+
+
 def _local_name(tag) -> str | None:
-    return tag.rsplit("}", 1)[-1] if isinstance(tag, str) else None
+    if not isinstance(tag, str):
+        return None
+    name = _LOCAL.get(tag)
+    if name is None:
+        name = _LOCAL[tag] = tag.rsplit("}", 1)[-1]
+    return name
 
 
-def _entry_fields(entry: ET.Element) -> list[dict]:
-    """Path, per-level sibling ordinal and untrimmed text of every non-blank element.
+_PATHS: dict[tuple[str, str], str] = {}
+
+
+def _entry_pairs(entry: ET.Element) -> list[tuple[str, tuple, str]]:
+    """(path, per-level sibling ordinal, untrimmed text) of every non-blank element.
 
     Two attributes also give pairs: ``href`` of a ``link`` element and
     ``schemeName`` of an ``ID`` element, each below its element's path and with
     its element's positions.
     """
-    out: list[dict] = []
+    out: list[tuple[str, tuple, str]] = []
+    paths = _PATHS
 
-    def walk(node: ET.Element, prefix: str, pos: list[int]) -> None:
+    def walk(node: ET.Element, prefix: str, pos: tuple) -> None:
         seen: dict[str, int] = {}
         for child in node:
             name = _local_name(child.tag)
             if name is None:
                 continue
-            seen[name] = seen.get(name, 0) + 1
-            path = f"{prefix}/{name}" if prefix else name
-            cpos = pos + [seen[name]]
+            n = seen[name] = seen.get(name, 0) + 1
+            path = paths.get((prefix, name))
+            if path is None:
+                path = paths[(prefix, name)] = f"{prefix}/{name}" if prefix else name
+            cpos = pos + (n,)
             text = child.text
-            if text is not None and text.strip():
-                out.append({"path": path, "pos": cpos, "value": text})
-            if name == "link" and "href" in child.attrib:
-                out.append({"path": f"{path}/href", "pos": cpos, "value": child.attrib["href"]})
-            if name == "ID" and "schemeName" in child.attrib:
-                out.append({"path": f"{path}/IDschemeName", "pos": cpos,
-                            "value": child.attrib["schemeName"]})
+            if text is not None and not text.isspace() and text:
+                out.append((path, cpos, text))
+            attrib = child.attrib
+            if attrib:
+                if name == "link" and "href" in attrib:
+                    out.append((path + "/href", cpos, attrib["href"]))
+                elif name == "ID" and "schemeName" in attrib:
+                    out.append((path + "/IDschemeName", cpos, attrib["schemeName"]))
             if len(child):
                 walk(child, path, cpos)
 
-    walk(entry, "", [])
+    walk(entry, "", ())
     return out
 
 
-def parse_body(body: str) -> tuple[bool, str | None, list, list]:
-    """Parse one member body into (well_formed, error, entries, tombstones)."""
+def _entry_fields(entry: ET.Element) -> list[dict]:
+    """The pairs of one entry as ``{path, pos, value}`` records."""
+    return [{"path": p, "pos": list(pos), "value": v} for p, pos, v in _entry_pairs(entry)]
+
+
+_DECLARED = re.compile(rb"""^\s*<\?xml[^>]*encoding\s*=\s*["']([^"']+)["']""")
+
+
+def _parse(body: str | bytes) -> tuple[bool, str | None, list, list]:
+    if isinstance(body, bytes):
+        # Bodies arrive as UTF-8 bytes of the landed text; a declaration naming
+        # another encoding describes the original file, so parse the text then.
+        declared = _DECLARED.match(body[:200])
+        if declared and declared.group(1).lower().replace(b"_", b"-") not in (b"utf-8", b"utf8"):
+            body = body.decode("utf-8")
     try:
         root = ET.fromstring(body)
     except ET.ParseError as exc:
@@ -121,48 +150,95 @@ def parse_body(body: str) -> tuple[bool, str | None, list, list]:
     for child in root:
         name = _local_name(child.tag)
         if name == "entry":
-            entries.append(_entry_fields(child))
+            entries.append(_entry_pairs(child))
         elif name == "deleted-entry":
-            tombstones.append({"ref": child.attrib.get("ref"), "when": child.attrib.get("when")})
+            tombstones.append((child.attrib.get("ref"), child.attrib.get("when")))
     return True, None, entries, tombstones
 
 
+def parse_body(body: str) -> tuple[bool, str | None, list, list]:
+    """Parse one member body into (well_formed, error, entries, tombstones)."""
+    ok, error, entries, tombs = _parse(body)
+    return (ok, error, [[{"path": p, "pos": list(pos), "value": v} for p, pos, v in e] for e in entries],
+            [{"ref": r, "when": w} for r, w in tombs])
+
+
 # Output rows are flushed to Arrow once this many path/value pairs are held,
 # so a batch of very large members never has to fit in one Python list.
 MAX_PAIRS_PER_BATCH = 200_000
 
 
-def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    arrow_schema = _ARROW_SCHEMA
+class _Columns:
+    """Parsed members accumulated column by column, then turned into one Arrow batch."""
+
+    def __init__(self):
+        self.archive, self.member, self.landed_at = [], [], []
+        self.body_length, self.well_formed, self.error = [], [], []
+        self.paths, self.values, self.pos_flat = [], [], []
+        self.pos_offsets, self.field_offsets, self.entry_offsets = [0], [0], [0]
+        self.refs, self.whens, self.tomb_offsets = [], [], [0]
+        self.pairs = 0
+
+    def add(self, archive, member, landed_at, body, body_length) -> None:
+        ok, error, entries, tombs = _parse(body or b"")
+        self.archive.append(archive)
+        self.member.append(member)
+        self.landed_at.append(landed_at)
+        self.body_length.append(body_length)
+        self.well_formed.append(ok)
+        self.error.append(error)
+        for pairs in entries:
+            for path, pos, value in pairs:
+                self.paths.append(path)
+                self.values.append(value)
+                self.pos_flat.extend(pos)
+                self.pos_offsets.append(len(self.pos_flat))
+            self.pairs += len(pairs)
+            self.field_offsets.append(len(self.paths))
+        self.entry_offsets.append(len(self.field_offsets) - 1)
+        for ref, when in tombs:
+            self.refs.append(ref)
+            self.whens.append(when)
+        self.tomb_offsets.append(len(self.refs))
+
+    def batch(self) -> pa.RecordBatch:
+        pos = pa.ListArray.from_arrays(pa.array(self.pos_offsets, pa.int32()),
+                                       pa.array(self.pos_flat, pa.int32()))
+        fields = pa.StructArray.from_arrays([pa.array(self.paths, pa.string()), pos,
+                                             pa.array(self.values, pa.string())],
+                                            fields=list(_FIELD_ARROW))
+        per_entry = pa.ListArray.from_arrays(pa.array(self.field_offsets, pa.int32()), fields)
+        entries = pa.ListArray.from_arrays(pa.array(self.entry_offsets, pa.int32()), per_entry)
+        tomb = pa.StructArray.from_arrays([pa.array(self.refs, pa.string()), pa.array(self.whens, pa.string())],
+                                          fields=list(_TOMB_ARROW))
+        tombs = pa.ListArray.from_arrays(pa.array(self.tomb_offsets, pa.int32()), tomb)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(self.archive, pa.string()), pa.array(self.member, pa.string()),
+             pa.array(self.landed_at, pa.timestamp("us", tz="UTC")), pa.array(self.body_length, pa.int64()),
+             pa.array(self.well_formed, pa.bool_()), pa.array(self.error, pa.string()), entries, tombs],
+            schema=_ARROW_SCHEMA)
 
-    def empty() -> dict:
-        return {name: [] for name in arrow_schema.names}
 
-    rows, held = empty(), 0
+def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    cols = _Columns()
     for batch in batches:
-        cols = batch.to_pydict()
-        for archive, member, landed_at, body in zip(cols["archive"], cols["member"],
-                                                     cols["landed_at"], cols["body"]):
-            ok, error, entries, tombs = parse_body(body or "")
-            rows["archive"].append(archive)
-            rows["member"].append(member)
-            rows["landed_at"].append(landed_at)
-            rows["body_length"].append(len(body) if body is not None else None)
-            rows["well_formed"].append(ok)
-            rows["error"].append(error)
-            rows["entries"].append(entries)
-            rows["tombstones"].append(tombs)
-            held += sum(len(e) for e in entries)
-            if held >= MAX_PAIRS_PER_BATCH:
-                yield pa.RecordBatch.from_pydict(rows, schema=arrow_schema)
-                rows, held = empty(), 0
-    if rows["member"]:
-        yield pa.RecordBatch.from_pydict(rows, schema=arrow_schema)
+        data = batch.to_pydict()
+        for row in zip(data["archive"], data["member"], data["landed_at"], data["body"],
+                       data["body_length"]):
+            cols.add(*row)
+            if cols.pairs >= MAX_PAIRS_PER_BATCH:
+                yield cols.batch()
+                cols = _Columns()
+    if cols.member:
+        yield cols.batch()
+
+
+_FIELD_ARROW = pa.struct([("path", pa.string()), ("pos", pa.list_(pa.int32())), ("value", pa.string())])
+_TOMB_ARROW = pa.struct([("ref", pa.string()), ("when", pa.string())])
 
 
 def _arrow_schema() -> pa.Schema:
-    field = pa.struct([("path", pa.string()), ("pos", pa.list_(pa.int32())), ("value", pa.string())])
-    tomb = pa.struct([("ref", pa.string()), ("when", pa.string())])
+    field, tomb = _FIELD_ARROW, _TOMB_ARROW
     return pa.schema([
         ("archive", pa.string()), ("member", pa.string()),
         ("landed_at", pa.timestamp("us", tz="UTC")), ("body_length", pa.int64()),
@@ -196,7 +272,10 @@ def parse_members(members: DataFrame, spread_small: bool = True) -> DataFrame:
     empty. ``spread_small`` spreads a scan of fewer partitions than cores
     before parsing (see :func:`spread`).
     """
-    cols = members.select("archive", "member", "landed_at", "body")
+    # The body travels to Python as UTF-8 bytes (the XML parser reads them
+    # directly); its length in characters is measured here.
+    cols = members.select("archive", "member", "landed_at", F.col("body").cast("binary").alias("body"),
+                          F.length("body").cast("bigint").alias("body_length"))
     if spread_small:
         cols = spread(cols)
     return cols.mapInArrow(_parse_batches, PARSED_SCHEMA)

@@ -154,7 +154,8 @@ def test_parser_flushes_bounded_batches(monkeypatch):
             '<deleted-entry ref="b" when="2020-01-01T00:00:00+01:00"/></feed>')
     batch = pa.RecordBatch.from_pydict({
         "archive": ["x_2020.zip"] * 3, "member": ["m1", "m2", "m3"],
-        "landed_at": [dt_.datetime(2020, 1, 2)] * 3, "body": [body, body, body[:30]]})
+        "landed_at": [dt_.datetime(2020, 1, 2)] * 3,
+        "body": [b.encode() for b in (body, body, body[:30])], "body_length": [len(body), len(body), 30]})
     monkeypatch.setattr(feed, "MAX_PAIRS_PER_BATCH", 1)
     out = list(feed._parse_batches(iter([batch])))
     assert len(out) == 3
@@ -163,3 +164,16 @@ def test_parser_flushes_bounded_batches(monkeypatch):
     assert rows[0]["entries"][0][1] == {"path": "title", "pos": [1], "value": " T "}
     assert rows[0]["tombstones"] == [{"ref": "b", "when": "2020-01-01T00:00:00+01:00"}]
     assert rows[2]["well_formed"] is False and rows[2]["error"]
+
+
+def test_parser_reads_text_declared_in_another_encoding():
+    from tenderflow.sources import feed
+    # A made-up body whose declaration names the original file's encoding; the
+    # landed text itself is already decoded, so the accented title must survive.
+    body = ('<?xml version="1.0" encoding="ISO-8859-1"?><feed xmlns="http://www.w3.org/2005/Atom">'
+            '<entry><id>é1</id><title>Órgano</title></entry></feed>')
+    ok, error, entries, _ = feed._parse(body.encode("utf-8"))
+    assert ok and error is None
+    assert entries[0] == [("id", (1,), "é1"), ("title", (1,), "Órgano")]
+    ok, _, entries, _ = feed._parse(body.replace("ISO-8859-1", "UTF-8").encode("utf-8"))
+    assert ok and entries[0][1][2] == "Órgano"
