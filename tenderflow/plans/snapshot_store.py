@@ -16,15 +16,17 @@ a set and the deletion time is a minimum, so replayed members change nothing
 and the result does not depend on how members are split into folds.
 
 Each fold touches only the ids present in the new members: stored rows of
-other ids are passed through unchanged, and touched ids are re-aggregated
-from their stored row (with its history) plus the new entries.
+other ids keep their stored values, and touched ids are re-aggregated from
+their stored row (with its history) plus the new entries. Stored rows, stored
+tombstones and the new records go through one aggregate by id, so a fold is
+a single shuffle followed by one write of both tables.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -72,6 +74,12 @@ SNAPSHOT_SCHEMA = (f"id string, updated timestamp, status string, folder_id stri
                    f"history array<{snap.HISTORY_ITEM}>, deleted_on timestamp")
 TOMBSTONE_SCHEMA = "id string, deleted_on timestamp, archive string, member string"
 
+_COLUMN_TYPES = {"updated": "timestamp", "status": "string", "folder_id": "string", "buyer_name": "string",
+                 "budget": "decimal(18,2)", "archive": "string", "member": "string", "entry_no": "int"}
+_PAYLOAD_TYPE = "struct<" + ",".join(f"{k}:{v}" for k, v in _COLUMN_TYPES.items()) + ">"
+_ORDER_TYPE = "struct<updated:timestamp,archive:string,member:string,entry_no:int>"
+_TOMB_TYPE = "struct<missing:boolean,deleted_on:timestamp,archive:string,member:string>"
+
 
 def _read_part(spark: SparkSession, version: str, table: str) -> DataFrame:
     schema = SNAPSHOT_SCHEMA if table == "snapshot" else TOMBSTONE_SCHEMA
@@ -83,9 +91,9 @@ def _read_part(spark: SparkSession, version: str, table: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def _empty(spark: SparkSession, schema: str) -> DataFrame:
+def _empty(spark: SparkSession, schema: str | StructType) -> DataFrame:
     """An empty frame the optimizer recognises as empty (and prunes from joins)."""
-    fields = StructType.fromDDL(schema).fields
+    fields = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).fields
     return spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in fields]) \
         .filter(F.lit(False))
 
@@ -104,12 +112,6 @@ def read_tombstones(spark: SparkSession, store: str) -> DataFrame:
     return _read_part(spark, version, "tombstones")
 
 
-def _earliest(tombs: DataFrame) -> DataFrame:
-    first = F.min(F.struct(F.col("deleted_on").isNull().alias("missing"), "deleted_on", "archive", "member"))
-    return (tombs.groupBy("id").agg(first.alias("t"))
-            .select("id", "t.deleted_on", "t.archive", "t.member"))
-
-
 def parse_batch(members: DataFrame, malformed: str = "quarantine", spread_small: bool = True) -> DataFrame:
     """Landed members parsed into the fold input: member columns plus id-keyed ``records``."""
     parsed = feed.parse_members(members, spread_small)
@@ -144,39 +146,71 @@ def _new_version_folder(spark: SparkSession, store: str) -> str:
 
 def fold_parsed(spark: SparkSession, store: str, batch: DataFrame, audit: bool = True,
                 target: str | None = None) -> str:
-    """Fold already parsed members (see :func:`parse_batch`) into the store."""
+    """Fold already parsed members (see :func:`parse_batch`) into the store.
+
+    Stored snapshot rows, stored tombstones, new entries and new tombstones
+    are reduced by one aggregate per id, so a fold is a single shuffle. An id
+    with no new record keeps its stored values; for the others the newest
+    version wins, its history gains the new items and the deletion time is
+    the earliest of stored and new tombstones.
+    """
     versions = published_versions(spark, store)
     target = target or _new_version_folder(spark, store)
     recs = feed.records(batch).filter(F.col("id").isNotNull())
     is_entry = F.col("kind") == "entry"
-    touched = recs.select("id").distinct()
-
-    new_tombs = recs.filter(~is_entry).select(*TOMBSTONE_COLUMNS)
-    new_entries = recs.filter(is_entry).select(
-        "id", "updated", "status", "folder_id", "buyer_name", "budget", "archive", "member",
-        F.col("seq").alias("entry_no"))
-
+    no_history = F.lit(None).cast(f"array<{snap.HISTORY_ITEM}>")
+    no_time = F.lit(None).cast("timestamp")
+    payload_cols = ["updated", "status", "folder_id", "buyer_name", "budget", "archive", "member", "entry_no"]
+
+    def shaped(df: DataFrame, kind: str, items: Column, tomb: Column | None, old_deleted: Column) -> DataFrame:
+        has_payload = kind in ("stored", "entry")
+        return df.select(
+            "id", F.lit(kind).alias("kind"),
+            (F.struct(*payload_cols) if has_payload else F.lit(None).cast(_PAYLOAD_TYPE)).alias("p"),
+            (snap.version_order() if has_payload else F.lit(None).cast(_ORDER_TYPE)).alias("o"),
+            items.alias("item"),
+            (tomb if tomb is not None else F.lit(None).cast(_TOMB_TYPE)).alias("t"),
+            old_deleted.alias("old_deleted_on"))
+
+    def tomb_struct() -> Column:
+        return F.struct(F.col("deleted_on").isNull().alias("missing"), "deleted_on", "archive", "member")
+
+    new_entries = recs.filter(is_entry).withColumn("entry_no", F.col("seq"))
+    parts = [
+        shaped(new_entries, "entry", F.struct("updated", "status"), None, no_time),
+        shaped(recs.filter(~is_entry), "tombstone", F.lit(None).cast(snap.HISTORY_ITEM), tomb_struct(), no_time),
+    ]
     if versions:
         old_snap = _read_part(spark, versions[-1][1], "snapshot")
         old_tombs = _read_part(spark, versions[-1][1], "tombstones")
-        # Tombstones: untouched ids pass through, touched ids take the earliest.
-        touched_tombs = _earliest(old_tombs.join(touched, "id", "left_semi").unionByName(new_tombs))
-        tombs = old_tombs.join(touched, "id", "left_anti").unionByName(touched_tombs)
-        # Snapshot: re-collapse touched ids from their stored row and the new entries.
-        stored = old_snap.join(touched, "id", "left_semi").drop("deleted_on")
-        candidates = stored.unionByName(new_entries, allowMissingColumns=True)
-        untouched = old_snap.join(touched, "id", "left_anti")
-    else:
-        touched_tombs = tombs = _earliest(new_tombs)
-        candidates, untouched = new_entries, None
-    merged = snap.collapse(candidates)
-    refreshed = merged.join(touched_tombs.select("id", "deleted_on"), "id", "left") \
-        .select(*snap.SNAPSHOT_COLUMNS)
-    result = refreshed if untouched is None else untouched.unionByName(refreshed)
+        parts.append(shaped(old_snap.withColumn("h", F.explode_outer(F.coalesce("history", no_history))),
+                            "stored", F.col("h"), None, F.col("deleted_on")))
+        parts.append(shaped(old_tombs, "stored_tombstone", F.lit(None).cast(snap.HISTORY_ITEM), tomb_struct(),
+                            no_time))
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part)
+
+    kind = F.col("kind")
+    per_id = rows.groupBy("id").agg(
+        F.max(kind.isin("entry", "tombstone")).alias("touched"),
+        F.max(kind.isin("stored", "entry")).alias("has_entry"),
+        F.max_by("p", "o").alias("w"),
+        F.array_sort(F.collect_set("item")).alias("history"),
+        F.min("t").alias("t"),
+        F.max("old_deleted_on").alias("old_deleted_on"))
+    deleted_on = F.when(F.col("touched"), F.col("t.deleted_on")).otherwise(F.col("old_deleted_on"))
+    snapshot_row = F.struct(F.lit("snapshot").alias("table"), *[F.col(f"w.{c}").alias(c) for c in payload_cols],
+                            F.col("history"), deleted_on.alias("deleted_on"))
+    tomb_row = F.struct(F.lit("tombstones").alias("table"),
+                        *[(F.col(f"t.{c}") if c in ("archive", "member") else F.lit(None).cast(_COLUMN_TYPES[c]))
+                          .alias(c) for c in payload_cols],
+                        no_history.alias("history"), F.col("t.deleted_on").alias("deleted_on"))
+    out = F.filter(F.array(F.when(F.col("has_entry"), snapshot_row), F.when(F.col("t").isNotNull(), tomb_row)),
+                   lambda x: x.isNotNull())
+    state = per_id.select("id", F.explode(out).alias("r")).select("id", "r.*")
 
     # Both tables of the version in one write, as two partitions of one folder.
-    state = (result.withColumn("table", F.lit("snapshot"))
-             .unionByName(tombs.withColumn("table", F.lit("tombstones")), allowMissingColumns=True))
     state.write.partitionBy("table").parquet(f"{target}/state")
 
     if audit:
@@ -221,11 +255,14 @@ def extend(spark: SparkSession, store: str, members: DataFrame, periods: list) -
     period = dates.archive_period("archive")
     incoming = f"{store.rstrip('/')}/incoming-{uuid.uuid4().hex[:8]}"
     todo = members.filter(period.isin(*periods))
-    parsed = parse_batch(todo).withColumn("period", period.cast("string"))
-    parsed.write.partitionBy("period").parquet(incoming)
-    schema = parsed.schema
+    parsed = parse_batch(todo)
+    parsed.withColumn("period", period.cast("string")).write.partitionBy("period").parquet(incoming)
     ordered = sorted(periods)
     for i, p in enumerate(ordered):
-        part = spark.read.schema(schema).parquet(incoming).filter(F.col("period") == str(p))
+        # Each fold reads only its own period's folder.
+        part_dir = f"{incoming}/period={p}"
+        fs, part_path, _ = _fs(spark, part_dir)
+        part = (spark.read.schema(parsed.schema).parquet(part_dir) if fs.exists(part_path)
+                else _empty(spark, parsed.schema))
         fold_parsed(spark, store, part, audit=i == len(ordered) - 1)
     return read_snapshot(spark, store)
