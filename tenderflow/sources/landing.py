@@ -7,12 +7,16 @@
 * A JSON file holding an array of city records is read with the declared
   record schema.
 * The regional CSV export is read with every column as text.
+* Spreadsheets (``.xlsx``) are decoded, first sheet only, into one row per
+  sheet row with a map from column letter to cell text.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import io
 import os
+import xml.etree.ElementTree as ET
 import zipfile
 from collections.abc import Iterator
 
@@ -101,3 +105,100 @@ def read_lot_export(spark: SparkSession, path: str, glob: str = "*.csv") -> Data
           .option("pathGlobFilter", glob)
           .schema(", ".join(f"`{c}` string" for c in LOT_EXPORT_COLUMNS)).csv(path))
     return df.select(F.monotonically_increasing_id().alias("row_no"), *LOT_EXPORT_COLUMNS)
+
+
+_NS_MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
+_NS_REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
+_NS_PKG = "{http://schemas.openxmlformats.org/package/2006/relationships}"
+# Built-in number formats that show dates or times.
+_DATE_FORMAT_IDS = set(range(14, 23)) | set(range(45, 48))
+
+_CELLS_ARROW = pa.schema([("workbook", pa.string()), ("row_no", pa.int32()),
+                          ("cells", pa.map_(pa.string(), pa.string()))])
+
+
+def _xml(zf: zipfile.ZipFile, name: str):
+    return ET.fromstring(zf.read(name)) if name in zf.namelist() else None
+
+
+def _first_sheet(zf: zipfile.ZipFile) -> str:
+    book = _xml(zf, "xl/workbook.xml")
+    rels = _xml(zf, "xl/_rels/workbook.xml.rels")
+    sheet = book.find(f"{_NS_MAIN}sheets/{_NS_MAIN}sheet")
+    rid = sheet.get(f"{_NS_REL}id")
+    for rel in rels.iter(f"{_NS_PKG}Relationship"):
+        if rel.get("Id") == rid:
+            target = rel.get("Target").lstrip("/")
+            return target if target.startswith("xl/") else f"xl/{target}"
+    raise ValueError("first sheet not found")
+
+
+def _date_styles(zf: zipfile.ZipFile) -> set[int]:
+    styles = _xml(zf, "xl/styles.xml")
+    if styles is None:
+        return set()
+    custom = {int(f.get("numFmtId")) for f in styles.iter(f"{_NS_MAIN}numFmt")
+              if any(ch in f.get("formatCode", "").lower() for ch in ("yy", "dd", "mm"))}
+    xfs = styles.find(f"{_NS_MAIN}cellXfs")
+    if xfs is None:
+        return set()
+    return {i for i, xf in enumerate(xfs) if int(xf.get("numFmtId", "0")) in _DATE_FORMAT_IDS | custom}
+
+
+def _serial_date(text: str) -> str:
+    moment = dt.datetime(1899, 12, 30) + dt.timedelta(days=float(text))
+    return moment.replace(microsecond=0).strftime("%Y-%m-%d %H:%M:%S")
+
+
+def decode_workbook(content: bytes) -> list[tuple[int, dict[str, str]]]:
+    """(row number, column letter -> cell text) of the first sheet; empty cells are left out.
+
+    Shared and inline strings give their text, date-formatted numbers a
+    'yyyy-MM-dd HH:mm:ss' text, other numbers the stored digits.
+    """
+    with zipfile.ZipFile(io.BytesIO(content)) as zf:
+        shared_xml = _xml(zf, "xl/sharedStrings.xml")
+        shared = [] if shared_xml is None else [
+            "".join(t.text or "" for t in si.iter(f"{_NS_MAIN}t")) for si in shared_xml.iter(f"{_NS_MAIN}si")]
+        dates = _date_styles(zf)
+        sheet = _xml(zf, _first_sheet(zf))
+    out = []
+    for row in sheet.iter(f"{_NS_MAIN}row"):
+        cells = {}
+        for c in row.iter(f"{_NS_MAIN}c"):
+            ref, kind = c.get("r", ""), c.get("t")
+            column = "".join(ch for ch in ref if ch.isalpha())
+            v = c.find(f"{_NS_MAIN}v")
+            if kind == "s" and v is not None:
+                text = shared[int(v.text)]
+            elif kind == "inlineStr":
+                text = "".join(t.text or "" for t in c.iter(f"{_NS_MAIN}t"))
+            elif v is None or v.text is None:
+                continue
+            elif kind is None and int(c.get("s", "0")) in dates:
+                text = _serial_date(v.text)
+            else:
+                text = v.text
+            if text != "":
+                cells[column] = text
+        out.append((int(row.get("r")), cells))
+    return out
+
+
+def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        data = batch.to_pydict()
+        rows = {"workbook": [], "row_no": [], "cells": []}
+        for path, content in zip(data["path"], data["content"]):
+            for row_no, cells in decode_workbook(content):
+                rows["workbook"].append(os.path.basename(path))
+                rows["row_no"].append(row_no)
+                rows["cells"].append(list(cells.items()))
+        yield pa.RecordBatch.from_pydict(rows, schema=_CELLS_ARROW)
+
+
+def read_workbooks(spark: SparkSession, path: str, glob: str = "*.xlsx") -> DataFrame:
+    """First-sheet cells of every workbook below ``path``: (workbook, row_no, cells)."""
+    files = _binary_files(spark, path, glob).select("path", "content")
+    return feed.spread(files).mapInArrow(
+        _decode, "workbook string, row_no int, cells map<string,string>")

@@ -66,3 +66,39 @@ def test_city_records_from_json_array(spark, odd_dir):
     got = landing.read_city_records(spark, folder).collect()
     assert len(got) == len(records)
     assert [r.title for r in got] == [r.get("title") for r in records]
+
+
+def _made_up_workbook(path):
+    # A made-up two-sheet workbook: shared and inline strings, a number, a date-styled number.
+    main = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+    rel = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+    parts = {
+        "xl/workbook.xml": f'<workbook xmlns="{main}" xmlns:r="{rel}"><sheets>'
+                           f'<sheet name="A" sheetId="1" r:id="rId2"/><sheet name="B" sheetId="2" r:id="rId1"/>'
+                           f'</sheets></workbook>',
+        "xl/_rels/workbook.xml.rels":
+            '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
+            '<Relationship Id="rId1" Target="worksheets/sheet2.xml"/>'
+            '<Relationship Id="rId2" Target="worksheets/sheet1.xml"/></Relationships>',
+        "xl/sharedStrings.xml": f'<sst xmlns="{main}"><si><t>EXPEDIENTE</t></si><si><r><t>IMP</t></r>'
+                                f'<r><t>ORTE</t></r></si><si><t>Área</t></si></sst>',
+        "xl/styles.xml": f'<styleSheet xmlns="{main}"><cellXfs count="2"><xf numFmtId="0"/>'
+                         f'<xf numFmtId="14"/></cellXfs></styleSheet>',
+        "xl/worksheets/sheet1.xml": f'<worksheet xmlns="{main}"><sheetData>'
+                                    f'<row r="1"><c r="A1" t="s"><v>0</v></c><c r="B1" t="s"><v>1</v></c>'
+                                    f'<c r="C1" t="inlineStr"><is><t>FECHA</t></is></c></row>'
+                                    f'<row r="3"><c r="A3" t="s"><v>2</v></c><c r="B3"><v>1234.5</v></c>'
+                                    f'<c r="C3" s="1"><v>43466</v></c><c r="D3"/></row></sheetData></worksheet>',
+        "xl/worksheets/sheet2.xml": f'<worksheet xmlns="{main}"><sheetData/></worksheet>',
+    }
+    with zipfile.ZipFile(path, "w") as zf:
+        for name, xml in parts.items():
+            zf.writestr(name, xml)
+
+
+def test_workbooks_decode_first_sheet(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _made_up_workbook(os.path.join(folder, "book.xlsx"))
+    got = {r.row_no: dict(r.cells) for r in landing.read_workbooks(spark, folder).collect()}
+    assert got == {1: {"A": "EXPEDIENTE", "B": "IMPORTE", "C": "FECHA"},
+                   3: {"A": "Área", "B": "1234.5", "C": "2019-01-01 00:00:00"}}
