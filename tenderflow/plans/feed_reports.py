@@ -248,3 +248,57 @@ def rename_by_scheme(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("kind", "path",
                     F.coalesce("name", F.array_join(F.split("path", "/"), " - ")).alias("name"),
                     F.col("name").isNotNull().alias("listed")))
+
+
+PUBLISHED_STATUS = "PUB"
+AWARDED_STATUSES = ("ADJ", "RES")
+
+
+def time_to_award(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from a contract's first publication to its first award, per procedure code.
+
+    Per id, one aggregate over all its versions gives the first time it was
+    seen published (status PUB), the first time it was seen awarded or
+    resolved (ADJ, RES) and the procedure code of its current version.
+    Contracts awarded no earlier than published count; the median is
+    approximate (rank within 1%), the mean exact.
+    """
+    rows = feed_entries(spark, data_dir).select(
+        "id", "updated", "status", "archive", "member", "entry_no",
+        feed.field(feed.PROCEDURE).alias("procedure_code"))
+    per_id = (rows.filter(F.col("id").isNotNull()).groupBy("id")
+              .agg(F.max_by("procedure_code", snap.version_order()).alias("procedure_code"),
+                   F.min(F.when(F.col("status") == PUBLISHED_STATUS, F.col("updated"))).alias("published"),
+                   F.min(F.when(F.col("status").isin(*AWARDED_STATUSES), F.col("updated"))).alias("awarded")))
+    days = (F.unix_micros("awarded") - F.unix_micros("published")) / F.lit(86_400_000_000.0)
+    return (per_id.filter(F.col("awarded") >= F.col("published"))
+            .select("procedure_code", days.alias("days"))
+            .groupBy("procedure_code")
+            .agg(F.count(F.lit(1)).alias("contracts"),
+                 F.percentile_approx("days", 0.5, 10000).alias("median_days"),
+                 F.avg("days").alias("mean_days")))
+
+
+def award_savings_by_buyer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per contracting body: budget and awarded totals of current contracts having both, and the saving.
+
+    The awarded total of a contract sums the tax-exclusive amounts of its
+    tender results; sums are exact decimals. saving_share is
+    1 - awarded / budget (null when the budget total is 0).
+    """
+    amounts = F.transform(F.filter(
+        F.coalesce(feed.field_values(awards.AWARD_AMOUNT), F.array().cast("array<string>")),
+        lambda v: F.trim(v).rlike(r"^[+-]?[0-9]+(\.[0-9]+)?$")), lambda v: F.trim(v).cast("decimal(18,2)"))
+    awarded = F.when(F.size(amounts) > 0, F.aggregate(amounts, F.lit(0).cast("decimal(38,2)"),
+                                                      lambda acc, x: acc + x))
+    cur = _winning_entries(spark, data_dir, feed.field(feed.BUYER_NAME).alias("buyer_name"),
+                           snap.amount(feed.field(feed.BUDGET)).alias("budget"),
+                           awarded.cast("decimal(38,2)").alias("awarded"))
+    return (cur.filter(F.col("buyer_name").isNotNull() & F.col("budget").isNotNull()
+                       & F.col("awarded").isNotNull())
+            .groupBy("buyer_name")
+            .agg(F.count(F.lit(1)).alias("contracts"),
+                 F.sum("budget").cast("decimal(38,2)").alias("budget_total"),
+                 F.sum("awarded").cast("decimal(38,2)").alias("awarded_total"))
+            .withColumn("saving_share", F.when(F.col("budget_total") != 0, F.lit(1.0) - (
+                F.col("awarded_total").cast("double") / F.col("budget_total").cast("double")))))

@@ -235,3 +235,50 @@ def test_approximate_reports_within_bounds(spark, case):
             hi = len(vals) - 1 - vals[::-1].index(got_v)
             target = q * len(vals)
             assert min(abs(lo - target), abs(hi - target), abs(hi + 1 - target)) <= max(0.01 * len(vals), 1)
+
+
+def test_time_to_award(spark, case):
+    d, (_, entries, _, _) = case
+    best, _ = bf.latest(entries)
+    per_id = defaultdict(list)
+    for e in entries:
+        if e["id"] is not None:
+            per_id[e["id"]].append(e)
+    days = defaultdict(list)
+    for i, es in per_id.items():
+        pubs = [e["updated"] for e in es if e["status"] == "PUB" and e["updated"] is not None]
+        awards_ = [e["updated"] for e in es if e["status"] in ("ADJ", "RES") and e["updated"] is not None]
+        if pubs and awards_ and min(awards_) >= min(pubs):
+            proc = bf.first_text(best[i]["node"], "ContractFolderStatus/TenderingProcess/ProcedureCode")
+            days[proc].append((min(awards_) - min(pubs)).total_seconds() / 86400)
+    got = {r.procedure_code: r for r in feed_reports.time_to_award(spark, d).collect()}
+    assert set(got) == set(days)
+    for p, vals in days.items():
+        assert got[p].contracts == len(vals)
+        assert got[p].mean_days == pytest.approx(sum(vals) / len(vals))
+        assert any(abs(got[p].median_days - v) < 1e-6 for v in vals)
+
+
+def test_award_savings_by_buyer(spark, case):
+    d, (_, entries, _, _) = case
+    best, _ = bf.latest(entries)
+    want = defaultdict(lambda: [0, Decimal("0"), Decimal("0")])
+    for e in best.values():
+        buyer = bf.first_text(e["node"], BUYER)
+        budget = bf.money(bf.first_text(e["node"], BUDGET))
+        amounts = [Decimal(v.strip()) for p, _, v in bf.pairs_of(e["node"])
+                   if p == "ContractFolderStatus/TenderResult/AwardedTenderedProject/LegalMonetaryTotal/TaxExclusiveAmount"
+                   and NUMERIC.match(v.strip())]
+        if buyer is None or budget is None or not amounts:
+            continue
+        w = want[buyer]
+        w[0] += 1
+        w[1] += budget
+        w[2] += sum(a.quantize(Decimal("0.01")) for a in amounts)
+    got = {r.buyer_name: r for r in feed_reports.award_savings_by_buyer(spark, d).collect()}
+    assert set(got) == set(want)
+    for b, (n, budget, awarded) in want.items():
+        r = got[b]
+        assert (r.contracts, r.budget_total, r.awarded_total) == (n, budget, awarded)
+        if budget != 0:
+            assert r.saving_share == pytest.approx(1 - float(awarded) / float(budget))
