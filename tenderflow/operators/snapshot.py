@@ -9,8 +9,9 @@ The feed holds full versions of each contract (entries) and deletion notices
 * the deletion time is the earliest tombstone, and never removes a row.
 
 All of them use partial (map-side) aggregation, so a contract with very many
-versions is combined before the shuffle, and the joins between the entry and
-tombstone aggregates reuse the ``id`` hash partitioning both sides already have.
+versions is combined before the shuffle, and a join of an entry aggregate
+with a tombstone aggregate reuses the ``id`` hash partitioning both sides
+already have.
 """
 
 from __future__ import annotations
@@ -18,7 +19,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenderflow.sources import feed
 
 HISTORY_ITEM = "struct<updated:timestamp,status:string>"
 
@@ -36,17 +36,6 @@ def amount(text: Column, precision: int = 18, scale: int = 2) -> Column:
     return text.try_cast(f"decimal({precision},{scale})")
 
 
-def snapshot_rows(entry_rows: DataFrame) -> DataFrame:
-    """The columns a snapshot keeps, taken from each entry before any shuffle."""
-    return entry_rows.filter(F.col("id").isNotNull()).select(
-        "id", "updated", "status",
-        feed.field(feed.FOLDER_ID).alias("folder_id"),
-        feed.field(feed.BUYER_NAME).alias("buyer_name"),
-        amount(feed.field(feed.BUDGET)).alias("budget"),
-        "archive", "member", "entry_no",
-    )
-
-
 def latest_version(rows: DataFrame, columns: list[str]) -> DataFrame:
     """The whole latest row of each id, with ``versions`` counting all its rows.
 
@@ -102,18 +91,6 @@ def refresh_deleted(stored: DataFrame, new_earliest: DataFrame) -> DataFrame:
             .drop("new_deleted_on"))
 
 
-def deletion_audit(flagged: DataFrame, entry_ids: DataFrame, tomb_ids: DataFrame) -> DataFrame:
-    """One row checking that flagged rows equal the ids in both entries and tombstones."""
-    e = entry_ids.select("id").filter(F.col("id").isNotNull()).distinct()
-    t = tomb_ids.select("id").filter(F.col("id").isNotNull()).distinct()
-    both = e.join(t, "id", "left_semi").agg(F.count(F.lit(1)).alias("ids_in_both"))
-    only = t.join(e, "id", "left_anti").agg(F.count(F.lit(1)).alias("tombstone_only_ids"))
-    flags = flagged.agg(F.count(F.lit(1)).alias("snapshot_rows"),
-                        F.count("deleted_on").alias("flagged"))
-    return (flags.crossJoin(both).crossJoin(only)
-            .withColumn("consistent", F.col("flagged") == F.col("ids_in_both")))
-
-
 def version_counts(rows: DataFrame) -> DataFrame:
     """Versions per id, distinct update times, and which ids are the busiest."""
     # The per-id counts feed both the rows and their maximum; they are written
@@ -148,9 +125,3 @@ def collapse(rows: DataFrame) -> DataFrame:
             .agg(F.max_by("p", "o").alias("w"),
                  F.array_sort(F.collect_set("item")).alias("history"))
             .select("id", *[F.col(f"w.{c}").alias(c) for c in payload], "history"))
-
-
-def build_snapshot(entry_rows: DataFrame, tomb_rows: DataFrame) -> DataFrame:
-    """Current row, history and earliest deletion time of every contract id."""
-    current = collapse(snapshot_rows(entry_rows))
-    return flag_deleted(current, earliest_tombstone(tomb_rows)).select(*SNAPSHOT_COLUMNS)
