@@ -18,7 +18,6 @@ from tenderflow.plans.feed_jobs import parsed_feed
 from tenderflow.session import scratch_dir
 from tenderflow.sources import feed
 from tenderflow.streaming import snapshot_stream as stream
-from tenderflow.tables import read_table
 
 # Snapshots stored before the incremental loads cover archives up to this period.
 STORED_UNTIL = dt.date(2021, 12, 1)

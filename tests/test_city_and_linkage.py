@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
 import json
 import os
 from collections import Counter
@@ -11,7 +10,6 @@ from decimal import Decimal
 import pyarrow.parquet as pq
 import pytest
 
-import brute_feed as bf
 from tenderflow.plans import city_jobs, integration_jobs, regional_jobs
 
 
