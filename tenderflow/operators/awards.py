@@ -31,15 +31,18 @@ def entry_winners(fields: str | Column = "fields") -> Column:
     Gives ``array<struct<result_no, winner_no, winner_id, scheme, winner_name, lot_id>>``.
     """
     arr = F.col(fields) if isinstance(fields, str) else fields
-    under = F.filter(arr, lambda f: f["path"].startswith(WINNER + "/"))
-    keys = F.array_distinct(F.transform(under, lambda f: F.struct(
-        f["pos"][_RESULT_LEVEL].alias("r"), f["pos"][_WINNER_LEVEL].alias("w"))))
+    # One pass over the entry's pairs picks the winner and lot pairs; the
+    # per-winner lookups then scan only those few.
+    under = F.filter(arr, lambda f: f["path"].startswith(WINNER + "/") | (f["path"] == F.lit(RESULT_LOT)))
+    keys = F.array_distinct(F.transform(
+        F.filter(under, lambda f: f["path"] != F.lit(RESULT_LOT)),
+        lambda f: F.struct(f["pos"][_RESULT_LEVEL].alias("r"), f["pos"][_WINNER_LEVEL].alias("w"))))
 
     def value_at(path: str, k, per_winner: bool = True) -> Column:
         def match(f):
             cond = (f["path"] == F.lit(path)) & (f["pos"][_RESULT_LEVEL] == k["r"])
             return cond & (f["pos"][_WINNER_LEVEL] == k["w"]) if per_winner else cond
-        return F.get(F.filter(arr, match), 0)["value"]
+        return F.get(F.filter(under, match), 0)["value"]
 
     rows = F.transform(keys, lambda k: F.struct(
         k["r"].alias("result_no"), k["w"].alias("winner_no"),

@@ -32,22 +32,30 @@ def text_by_name(path: Column) -> Column:
     return cond
 
 
-def entry_path_stats(fields: str | Column = "fields") -> Column:
-    """Per entry: each distinct path with its value count and whether all values are numeric."""
-    arr = F.col(fields) if isinstance(fields, str) else fields
-    distinct = F.array_distinct(F.transform(arr, lambda f: f["path"]))
+def path_stats(entry_rows: DataFrame) -> DataFrame:
+    """One row per path: entries having it, values, the most values in one entry, numeric or not.
+
+    Inside each entry the paths are sorted once, so a path's count is the
+    distance between its first and last position (two native scans), and the
+    paths holding a non-numeric value are found in one pass over the values.
+    Both arrays are computed in their own projection so the per-path lambda
+    reads them instead of recomputing them. The only shuffle is the small
+    aggregate by path, combined map-side.
+    """
+    prepared = entry_rows.select(
+        F.array_sort(F.transform("fields", lambda f: f["path"])).alias("ordered"),
+        F.array_distinct(F.transform(F.filter("fields", lambda f: ~is_numeric(f["value"])),
+                                     lambda f: f["path"])).alias("text_paths"))
+    prepared = prepared.withColumn("backwards", F.reverse("ordered"))
 
     def stat(p):
-        mine = F.filter(arr, lambda f: f["path"] == p)
-        return F.struct(p.alias("path"), F.size(mine).alias("n"),
-                        F.forall(mine, lambda f: is_numeric(f["value"])).alias("numeric"))
-
-    return F.transform(distinct, stat)
+        first = F.array_position("ordered", p)
+        last = F.size("ordered") - F.array_position("backwards", p) + 1
+        return F.struct(p.alias("path"), (last - first + 1).cast("int").alias("n"),
+                        (~F.array_contains("text_paths", p)).alias("numeric"))
 
-
-def path_stats(entry_rows: DataFrame) -> DataFrame:
-    """One row per path: entries having it, values, the most values in one entry, numeric or not."""
-    per_entry = entry_rows.select(F.explode(entry_path_stats("fields")).alias("s")).select("s.*")
+    per_entry = (prepared.select(F.explode(F.transform(F.array_distinct("ordered"), stat)).alias("s"))
+                 .select("s.*"))
     return (per_entry.groupBy("path")
             .agg(F.count(F.lit(1)).alias("entries"),
                  F.sum("n").alias("n_values"),
