@@ -129,9 +129,9 @@ def notice_uris(spark: SparkSession, data_dir: str) -> DataFrame:
 def _with_status_codes(recs: DataFrame, labels: DataFrame) -> DataFrame:
     recs = recs.withColumn("status_id", city.whole_number(F.col("r.status.id"))) \
         .withColumn("status_title", F.col("r.status.title"))
-    recs = recode.recode(recs, labels, F.col("status_id").cast("string"), "city_result", "result_code",
-                         keep_unknown=False)
-    return recode.recode(recs, labels, "status_title", "city_status", "status_code", keep_unknown=False)
+    return recode.recode_all(recs, labels, [
+        (F.col("status_id").cast("string"), "city_result", "result_code", False),
+        ("status_title", "city_status", "status_code", False)])
 
 
 def recode_strict(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -259,7 +259,7 @@ def integrate_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(one, recode.sme_flag(_field("PYME"))).alias("sme"),
         F.when(one, numbers.parse_euro_amount(_field("IMPORTE ADJUDICACION IVA INC.")))
         .otherwise(numbers.parse_decimal_comma_exact(_field("IMPORTE"))).alias("award_payable"))
-    typed = recode.recode(mapped, labels, "type_label", "workbook_type", "type_code", keep_unknown=False)
+    typed = recode.recode_all(mapped, labels, [("type_label", "workbook_type", "type_code", False)])
     return typed.select(
         F.lit("madrid_opendata").alias("origin"), "workbook", "row_no", "folder_id", "buyer_name", "title",
         "type_code", "budget_total", "tenders_received", "winner_id", "winner_name", "sme",

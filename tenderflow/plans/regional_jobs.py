@@ -76,9 +76,10 @@ def unwrap_url(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _recode_lots(df: DataFrame, labels: DataFrame) -> DataFrame:
-    df = recode.recode(df, labels, "tipus_contracte", "lot_type", "type_code", keep_unknown=True)
-    df = recode.recode(df, labels, "procediment", "lot_procedure", "procedure_code", keep_unknown=True)
-    return recode.recode(df, labels, "tipus_tramitacio", "lot_urgency", "urgency_code", keep_unknown=True)
+    return recode.recode_all(df, labels, [
+        ("tipus_contracte", "lot_type", "type_code", True),
+        ("procediment", "lot_procedure", "procedure_code", True),
+        ("tipus_tramitacio", "lot_urgency", "urgency_code", True)])
 
 
 def recode_passthrough(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -132,6 +132,10 @@ def test_recode_keeps_or_drops_unknown(spark):
     dropped = recode.recode(df, labels, "v", "s", "code", keep_unknown=False).orderBy("i").collect()
     assert [r.code for r in kept] == ["3", "obres", None]
     assert [r.code for r in dropped] == ["3", None, None]
+    both = recode.recode_all(df, labels, [("v", "s", "kept", True), ("v", "s", "dropped", False),
+                                          ("v", "other", "none", False)]).orderBy("i").collect()
+    assert [(r.kept, r.dropped, r.none) for r in both] == [("3", "3", None), ("obres", None, None),
+                                                             (None, None, None)]
 
 
 @pytest.mark.parametrize("value,numeric", [("1", True), ("2.5", True), (" -3 ", True), ("12345678D", False),
