@@ -127,15 +127,11 @@ def _entry_pairs(entry: ET.Element) -> list[tuple[str, tuple, str]]:
     return out
 
 
-def _entry_fields(entry: ET.Element) -> list[dict]:
-    """The pairs of one entry as ``{path, pos, value}`` records."""
-    return [{"path": p, "pos": list(pos), "value": v} for p, pos, v in _entry_pairs(entry)]
-
-
 _DECLARED = re.compile(rb"""^\s*<\?xml[^>]*encoding\s*=\s*["']([^"']+)["']""")
 
 
 def _parse(body: str | bytes) -> tuple[bool, str | None, list, list]:
+    """Parse one member body into (well_formed, error, entries as pairs, tombstones as (ref, when))."""
     if isinstance(body, bytes):
         # Bodies arrive as UTF-8 bytes of the landed text; a declaration naming
         # another encoding describes the original file, so parse the text then.
@@ -156,13 +152,6 @@ def _parse(body: str | bytes) -> tuple[bool, str | None, list, list]:
     return True, None, entries, tombstones
 
 
-def parse_body(body: str) -> tuple[bool, str | None, list, list]:
-    """Parse one member body into (well_formed, error, entries, tombstones)."""
-    ok, error, entries, tombs = _parse(body)
-    return (ok, error, [[{"path": p, "pos": list(pos), "value": v} for p, pos, v in e] for e in entries],
-            [{"ref": r, "when": w} for r, w in tombs])
-
-
 # Output rows are flushed to Arrow once this many path/value pairs are held,
 # so a batch of very large members never has to fit in one Python list.
 MAX_PAIRS_PER_BATCH = 200_000
