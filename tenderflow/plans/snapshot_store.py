@@ -177,16 +177,16 @@ def fold_parsed(spark: SparkSession, store: str, batch: DataFrame, audit: bool =
 
     new_entries = recs.filter(is_entry).withColumn("entry_no", F.col("seq"))
     parts = [
-        shaped(new_entries, "entry", F.struct("updated", "status"), None, no_time),
-        shaped(recs.filter(~is_entry), "tombstone", F.lit(None).cast(snap.HISTORY_ITEM), tomb_struct(), no_time),
+        shaped(new_entries, "entry", F.array(F.struct("updated", "status")), None, no_time),
+        shaped(recs.filter(~is_entry), "tombstone", no_history, tomb_struct(), no_time),
     ]
     if versions:
+        # A stored row keeps its history as one array: the shuffle carries one
+        # row per stored contract, whatever the length of its history.
         old_snap = _read_part(spark, versions[-1][1], "snapshot")
         old_tombs = _read_part(spark, versions[-1][1], "tombstones")
-        parts.append(shaped(old_snap.withColumn("h", F.explode_outer(F.coalesce("history", no_history))),
-                            "stored", F.col("h"), None, F.col("deleted_on")))
-        parts.append(shaped(old_tombs, "stored_tombstone", F.lit(None).cast(snap.HISTORY_ITEM), tomb_struct(),
-                            no_time))
+        parts.append(shaped(old_snap, "stored", F.col("history"), None, F.col("deleted_on")))
+        parts.append(shaped(old_tombs, "stored_tombstone", no_history, tomb_struct(), no_time))
     rows = parts[0]
     for part in parts[1:]:
         rows = rows.unionByName(part)
@@ -196,7 +196,7 @@ def fold_parsed(spark: SparkSession, store: str, batch: DataFrame, audit: bool =
         F.max(kind.isin("entry", "tombstone")).alias("touched"),
         F.max(kind.isin("stored", "entry")).alias("has_entry"),
         F.max_by("p", "o").alias("w"),
-        F.array_sort(F.collect_set("item")).alias("history"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("item")))).alias("history"),
         F.min("t").alias("t"),
         F.max("old_deleted_on").alias("old_deleted_on"))
     deleted_on = F.when(F.col("touched"), F.col("t.deleted_on")).otherwise(F.col("old_deleted_on"))
