@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tenderflow.session import checkpointed
+
 
 HISTORY_ITEM = "struct<updated:timestamp,status:string>"
 
@@ -97,8 +99,8 @@ def version_counts(rows: DataFrame) -> DataFrame:
     # once to the checkpoint folder so the landing is not read and parsed twice.
     per_id = (rows.filter(F.col("id").isNotNull()).groupBy("id")
               .agg(F.count(F.lit(1)).alias("versions"),
-                   F.size(F.collect_set("updated")).cast("bigint").alias("distinct_versions"))
-              .checkpoint(eager=True))
+                   F.size(F.collect_set("updated")).cast("bigint").alias("distinct_versions")))
+    per_id = checkpointed(per_id)
     top = per_id.agg(F.max("versions").alias("max_versions"))
     return (per_id.crossJoin(F.broadcast(top))
             .select("id", "versions", "distinct_versions",

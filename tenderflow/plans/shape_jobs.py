@@ -16,7 +16,7 @@ from tenderflow.functions import dates
 from tenderflow.operators import paths as path_ops
 from tenderflow.operators import shape
 from tenderflow.operators import snapshot as snap
-from tenderflow.session import scratch_dir
+from tenderflow.session import checkpointed, scratch_dir
 from tenderflow.sources import feed
 from tenderflow.tables import read_table
 
@@ -25,7 +25,7 @@ KEEP = ["id", "kind", "deleted_on"]
 
 def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed members, written once to the checkpoint folder."""
-    return feed.parse_members(read_table(spark, data_dir, "feed_members")).checkpoint(eager=True)
+    return checkpointed(feed.parse_members(read_table(spark, data_dir, "feed_members")))
 
 
 def _winners(entries: DataFrame, tombs: DataFrame) -> DataFrame:
