@@ -61,7 +61,7 @@ def integrate_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the integrated minors and outsiders tables; returns the minors read back."""
     target = scratch_dir(spark, "integrated")
     union_harmonized(spark, data_dir).write.parquet(f"{target}/minors")
-    regional_jobs.reconcile_outsiders(spark, data_dir).write.parquet(f"{target}/outsiders")
+    regional_jobs.outsiders_table(spark, data_dir).write.parquet(f"{target}/outsiders")
     return spark.read.parquet(f"{target}/minors")
 
 

@@ -203,7 +203,23 @@ def fill_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_outsiders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The outsider contracts table in three labelled groups.
+    """The outsider contracts table in three labelled groups (see :func:`_outsider_rows`)."""
+    return _outsider_rows(spark, data_dir).drop("procedure_code")
+
+
+def outsiders_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The written outsiders table: the three groups plus a procedure code.
+
+    Procedure labels are recoded once, on the combined table; feed codes match
+    no label and pass through unchanged.
+    """
+    labels = read_table(spark, data_dir, "code_labels")
+    return recode.recode_all(_outsider_rows(spark, data_dir), labels,
+                             [("procedure_code", "lot_procedure", "procedure_code", True)])
+
+
+def _outsider_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outsider contracts in three labelled groups, with the raw procedure code or label.
 
     Every feed contract appears once, enriched when its key matches a
     regional contract; non-minor regional contracts with no feed match are
@@ -215,7 +231,8 @@ def reconcile_outsiders(spark: SparkSession, data_dir: str) -> DataFrame:
     rg = linkage.first_rows(keyed_lots(spark, data_dir))
     rg_cols = rg.select("key", F.col("objecte_contracte").alias("r_title"),
                         F.col("codi_expedient").alias("r_folder"), F.col("nom_organ").alias("r_buyer"),
-                        linkage.regional_budget().alias("r_budget"), F.lit(True).alias("matched"))
+                        linkage.regional_budget().alias("r_budget"), F.col("procediment").alias("r_procedure"),
+                        F.lit(True).alias("matched"))
     joined = fd.join(rg_cols, "key", "left")
 
     def pick(feed_col: str, reg_col: str):
@@ -229,7 +246,8 @@ def reconcile_outsiders(spark: SparkSession, data_dir: str) -> DataFrame:
         pick("folder_id", "r_folder").alias("folder_id"),
         pick("buyer_name", "r_buyer").alias("buyer_name"),
         F.when(F.col("budget").isNotNull(), F.col("budget"))
-        .when(F.col("matched"), F.col("r_budget")).cast("decimal(18,2)").alias("budget"))
+        .when(F.col("matched"), F.col("r_budget")).cast("decimal(18,2)").alias("budget"),
+        pick("procedure_code", "r_procedure").alias("procedure_code"))
     feed_keys = fd.select("key").filter(F.col("key").isNotNull()).distinct()
     regional_only = (rg.filter(linkage.procedure_side() == "other")
                      .join(feed_keys, "key", "left_anti")
@@ -238,7 +256,8 @@ def reconcile_outsiders(spark: SparkSession, data_dir: str) -> DataFrame:
                              F.col("objecte_contracte").alias("title"),
                              F.col("codi_expedient").alias("folder_id"),
                              F.col("nom_organ").alias("buyer_name"),
-                             linkage.regional_budget().alias("budget")))
+                             linkage.regional_budget().alias("budget"),
+                             F.col("procediment").alias("procedure_code")))
     return feed_rows.unionByName(regional_only)
 
 
