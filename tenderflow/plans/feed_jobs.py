@@ -6,10 +6,11 @@ tables and returns a DataFrame; nothing is collected to the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderflow.operators import snapshot as snap
+from tenderflow.session import checkpointed
 from tenderflow.sources import feed
 from tenderflow.tables import read_table
 
@@ -48,26 +49,34 @@ def xml_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def member_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per member: well-formed or not, and counts of entries, tombstones,
-    entries without id and entries whose (id, updated) occurs more than once."""
+    entries without id and entries whose (id, updated) occurs more than once.
+
+    The copies of each (id, updated) are counted with a map-side combined
+    aggregate and joined back, so a pair repeated very many times is a skewed
+    join key that adaptive execution splits, never a single window partition.
+    The small per-entry key rows are checkpointed so the landing is parsed once.
+    """
     parsed = parsed_feed(spark, data_dir)
     keys = F.transform("entries", lambda f: F.struct(
         feed.field(feed.ID, f).alias("id"), feed.utc_time(feed.field(feed.UPDATED, f)).alias("updated")))
-    rows = parsed.select("member", "archive", "well_formed",
-                         F.size("tombstones").alias("n_tombs"),
-                         F.size("entries").alias("n_entries"),
-                         F.posexplode_outer(keys).alias("entry_no", "e"))
-    # Rows without an id never count as repeats; give each its own window so
-    # they do not gather into one partition.
-    group = F.struct(F.col("e.id"), F.col("e.updated"),
-                     F.when(F.col("e.id").isNull(), F.col("member")),
-                     F.when(F.col("e.id").isNull(), F.col("entry_no")))
-    counted = rows.withColumn("copies", F.count(F.lit(1)).over(Window.partitionBy(group)))
-    return (counted.groupBy("member", "archive")
+    rows = checkpointed(parsed.select("member", "archive", "well_formed",
+                                      F.size("tombstones").alias("n_tombs"),
+                                      F.size("entries").alias("n_entries"),
+                                      F.explode_outer(keys).alias("e"))
+                        .select("member", "archive", "well_formed", "n_tombs", "n_entries",
+                                F.col("e.id").alias("id"), F.col("e.updated").alias("updated"),
+                                F.col("e").isNotNull().alias("is_entry")))
+    copies = (rows.filter(F.col("id").isNotNull()).groupBy("id", "updated")
+              .agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") > 1)
+              .select(F.col("id").alias("r_id"), F.col("updated").alias("r_updated"), F.lit(True).alias("repeat")))
+    flagged = rows.join(copies, (rows["id"] == copies["r_id"]) & rows["updated"].eqNullSafe(copies["r_updated"]),
+                        "left")
+    return (flagged.groupBy("member", "archive")
             .agg(F.first("well_formed").alias("well_formed"),
                  F.first("n_entries").cast("bigint").alias("entries"),
                  F.first("n_tombs").cast("bigint").alias("tombstones"),
-                 F.count_if(F.col("entry_no").isNotNull() & F.col("e.id").isNull()).alias("without_id"),
-                 F.count_if(F.col("e.id").isNotNull() & (F.col("copies") > 1)).alias("repeated")))
+                 F.count_if(F.col("is_entry") & F.col("id").isNull()).alias("without_id"),
+                 F.count_if(F.coalesce(F.col("repeat"), F.lit(False))).alias("repeated")))
 
 
 def latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
