@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tenderflow.functions import dates
 from tenderflow.operators import shape
 from tenderflow.plans import city_jobs, regional_jobs
-from tenderflow.session import scratch_dir
+from tenderflow.session import checkpointed, scratch_dir
 
 MINOR_ORIGINS = ["minors_place", "zaragoza_opendata", "madrid_opendata", "minors_gencat_opendata"]
 OUTSIDER_ORIGINS = ["outsiders_place", "outsiders_place_enrichment_gencat",
@@ -26,9 +26,9 @@ MINOR_COLUMNS = ["id", "updated", "link", "title", "folder_id", "status_code", "
                  "duration"]
 
 
-def feed_minors(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_minors(spark: SparkSession, data_dir: str, current: DataFrame | None = None) -> DataFrame:
     """Current contracts of the minors feed in canonical columns, labelled 'minors_place'."""
-    latest = regional_jobs.current_contracts(spark, data_dir)
+    latest = current if current is not None else regional_jobs.current_contracts(spark, data_dir)
     return (latest.filter(dates.archive_kind("archive") == "minors").select(*MINOR_COLUMNS)
             .withColumn("origin", F.lit("minors_place")))
 
@@ -40,28 +40,33 @@ def regional_minors(spark: SparkSession, data_dir: str) -> DataFrame:
                                  "award_amounts": "award_amount", "duration_days": "duration"}))
 
 
-def minor_sources(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return [feed_minors(spark, data_dir),
+def minor_sources(spark: SparkSession, data_dir: str, current: DataFrame | None = None) -> list[DataFrame]:
+    return [feed_minors(spark, data_dir, current),
             city_jobs.integrate_nested_json(spark, data_dir),
             city_jobs.integrate_workbooks(spark, data_dir),
             regional_minors(spark, data_dir)]
 
 
-def union_harmonized(spark: SparkSession, data_dir: str) -> DataFrame:
+def union_harmonized(spark: SparkSession, data_dir: str, current: DataFrame | None = None) -> DataFrame:
     """Feed minors, city API rows, workbook rows and regional minors in one table.
 
     Conflicting column types are cast to a common type before appending:
     a column that is an array anywhere is an array everywhere, and a column
     that is text anywhere is text everywhere.
     """
-    return shape.union_harmonized(minor_sources(spark, data_dir))
+    return shape.union_harmonized(minor_sources(spark, data_dir, current))
 
 
 def integrate_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the integrated minors and outsiders tables; returns the minors read back."""
+    """Write the integrated minors and outsiders tables; returns the minors read back.
+
+    Both tables start from the current feed contracts, which are computed
+    once (checkpointed to the shared folder) so the landing is parsed once.
+    """
     target = scratch_dir(spark, "integrated")
-    union_harmonized(spark, data_dir).write.parquet(f"{target}/minors")
-    regional_jobs.outsiders_table(spark, data_dir).write.parquet(f"{target}/outsiders")
+    current = checkpointed(regional_jobs.current_contracts(spark, data_dir))
+    union_harmonized(spark, data_dir, current).write.parquet(f"{target}/minors")
+    regional_jobs.outsiders_table(spark, data_dir, current).write.parquet(f"{target}/outsiders")
     return spark.read.parquet(f"{target}/minors")
 
 

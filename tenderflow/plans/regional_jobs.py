@@ -158,13 +158,15 @@ def current_contracts(spark: SparkSession, data_dir: str, extra_paths: list[str]
             .select("id", "w.*"))
 
 
-def outsider_contracts(spark: SparkSession, data_dir: str, extra_paths: list[str] = ()) -> DataFrame:
+def outsider_contracts(spark: SparkSession, data_dir: str, extra_paths: list[str] = (),
+                       current: DataFrame | None = None) -> DataFrame:
     """Current outsider feed contracts with their match key.
 
     The winning entry of each id is chosen over the whole feed; only those
-    landed in an outsiders archive are kept.
+    landed in an outsiders archive are kept. ``current`` may pass an already
+    computed :func:`current_contracts`.
     """
-    latest = current_contracts(spark, data_dir, extra_paths)
+    latest = current if current is not None else current_contracts(spark, data_dir, extra_paths)
     return (latest.filter(dates.archive_kind("archive") == "outsiders")
             .withColumn("key", linkage.feed_key(F.col("title"), F.col("folder_id"),
                                                 F.col("region"), F.col("buyer_name"))))
@@ -207,18 +209,18 @@ def reconcile_outsiders(spark: SparkSession, data_dir: str) -> DataFrame:
     return _outsider_rows(spark, data_dir).drop("procedure_code")
 
 
-def outsiders_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def outsiders_table(spark: SparkSession, data_dir: str, current: DataFrame | None = None) -> DataFrame:
     """The written outsiders table: the three groups plus a procedure code.
 
     Procedure labels are recoded once, on the combined table; feed codes match
     no label and pass through unchanged.
     """
     labels = read_table(spark, data_dir, "code_labels")
-    return recode.recode_all(_outsider_rows(spark, data_dir), labels,
+    return recode.recode_all(_outsider_rows(spark, data_dir, current), labels,
                              [("procedure_code", "lot_procedure", "procedure_code", True)])
 
 
-def _outsider_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def _outsider_rows(spark: SparkSession, data_dir: str, current: DataFrame | None = None) -> DataFrame:
     """The outsider contracts in three labelled groups, with the raw procedure code or label.
 
     Every feed contract appears once, enriched when its key matches a
@@ -227,7 +229,7 @@ def _outsider_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     shared by many feed contracts can be split by adaptive execution) and the
     regional-only rows come from an anti join against the distinct feed keys.
     """
-    fd = outsider_contracts(spark, data_dir)
+    fd = outsider_contracts(spark, data_dir, current=current)
     rg = linkage.first_rows(keyed_lots(spark, data_dir))
     rg_cols = rg.select("key", F.col("objecte_contracte").alias("r_title"),
                         F.col("codi_expedient").alias("r_folder"), F.col("nom_organ").alias("r_buyer"),
