@@ -35,3 +35,21 @@ def test_union_harmonized_casts_conflicting_types(spark):
     rows = sorted(out.collect(), key=lambda r: r.w[0])
     assert rows[0].w == ["1"] and rows[0].amount == "1200.0" and rows[0].d == "3.50"
     assert rows[1].w == ["2", None]
+
+
+def test_fill_blanks_and_counts(spark):
+    from tenderflow.operators import linkage
+    pairs = [("codi_expedient", "folder"), ("nom_organ", "buyer"), ("identificacio_adjudicatari", "winner")]
+    rows = spark.createDataFrame(
+        [("1", None, "B", None, "F1", "Other", ["W1", None]),
+         ("2", "", None, "x", "F2", None, [None]),
+         ("3", "kept", "", None, None, "N3", None)],
+        "id string, folder string, buyer string, winner string, codi_expedient string, nom_organ string, "
+        "winner_ids array<string>")
+    filled = {r.id: r for r in linkage.fill_blanks(rows, pairs).collect()}
+    assert (filled["1"].folder, filled["1"].buyer, filled["1"].winner) == ("F1", "B", "W1, None")
+    assert (filled["2"].folder, filled["2"].buyer, filled["2"].winner) == ("F2", None, "x")
+    assert (filled["3"].folder, filled["3"].buyer, filled["3"].winner) == ("kept", "N3", None)
+    assert sorted(filled["1"].filled) == ["folder", "winner"]
+    counts = {r.column: r.filled_rows for r in linkage.fill_counts(linkage.fill_blanks(rows, pairs)).collect()}
+    assert counts == {"folder": 2, "winner": 1, "buyer": 1}
