@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -52,7 +54,7 @@ def code_list_text(text: str | Column, sep: str = "||") -> Column:
 
 def code_list(text: str | Column, sep: str = "||") -> Column:
     """Product codes as an array, split on the double bar and kept as written."""
-    return F.split(_col(text), "\\|\\|" if sep == "||" else sep, -1)
+    return F.split(_col(text), re.escape(sep), -1)
 
 
 def unwrap_url(text: str | Column) -> Column:

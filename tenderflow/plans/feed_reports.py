@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tenderflow.functions import dates, text
 from tenderflow.operators import awards, paths
 from tenderflow.operators import snapshot as snap
-from tenderflow.plans.feed_jobs import feed_entries, parsed_feed
+from tenderflow.plans.feed_jobs import feed_entries, parsed_feed, snapshot
 from tenderflow.sources import feed
 from tenderflow.tables import read_table
 
@@ -118,7 +118,6 @@ def monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:
-    from tenderflow.plans.feed_jobs import snapshot
     return snapshot(spark, data_dir).select("id", "history")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tenderflow.functions import dates, numbers, recode, text
-from tenderflow.operators import details, linkage
+from tenderflow.operators import awards, details, linkage
 from tenderflow.operators import snapshot as snap
 from tenderflow.plans.feed_jobs import feed_entries
 from tenderflow.sources import feed
@@ -131,8 +131,6 @@ def current_contracts(spark: SparkSession, data_dir: str, extra_paths: list[str]
     both shares one aggregate (and one parse of the landing). ``extra_paths``
     adds the texts of more paths (repeated values joined by ', '), named by path.
     """
-    from tenderflow.operators import awards
-
     def nonempty(arr):
         return F.when(F.size(arr) > 0, arr)
 
