@@ -53,3 +53,22 @@ def test_fill_blanks_and_counts(spark):
     assert sorted(filled["1"].filled) == ["folder", "winner"]
     counts = {r.column: r.filled_rows for r in linkage.fill_counts(linkage.fill_blanks(rows, pairs)).collect()}
     assert counts == {"folder": 2, "winner": 1, "buyer": 1}
+
+
+def test_nest_then_flatten_property(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    names = st.sampled_from(["a", "b", "c", "ID"])
+    paths = st.lists(st.lists(names, min_size=1, max_size=3).map("/".join), min_size=1, max_size=6, unique=True)
+
+    @settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(paths)
+    def check(ps):
+        cols = ", ".join(f"`{p}` string" for p in ps)
+        df = spark.createDataFrame([tuple(f"{p}-{i}" for p in ps) for i in range(2)], cols)
+        flat = shape.flatten_columns(shape.nest_columns(df, ps, []), sep="/")
+        assert sorted(flat.columns) == sorted(ps)
+        assert sorted(map(tuple, flat.select(*[f"`{p}`" for p in ps]).collect())) == sorted(map(tuple, df.collect()))
+
+    check()
