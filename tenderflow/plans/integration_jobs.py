@@ -71,9 +71,14 @@ def integrate_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def integration_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows per (target, origin) of the integrated tables; always all seven labels."""
-    minors = [f.select("origin") for f in minor_sources(spark, data_dir)]
-    outsiders = regional_jobs.reconcile_outsiders(spark, data_dir).select("origin")
+    """Rows per (target, origin) of the integrated tables; always all seven labels.
+
+    Minors and outsiders start from the same current-contracts aggregate, so
+    the plan shares its shuffle and the landing is parsed once.
+    """
+    current = regional_jobs.current_contracts(spark, data_dir)
+    minors = [f.select("origin") for f in minor_sources(spark, data_dir, current)]
+    outsiders = regional_jobs.outsiders_table(spark, data_dir, current).select("origin")
     counted = (shape.stack_tables([m.withColumn("target", F.lit("minors")) for m in minors]
                                   + [outsiders.withColumn("target", F.lit("outsiders"))])
                .groupBy("target", "origin").agg(F.count(F.lit(1)).alias("rows")))

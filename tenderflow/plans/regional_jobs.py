@@ -11,6 +11,7 @@ from tenderflow.functions import dates, numbers, recode, text
 from tenderflow.operators import awards, details, linkage
 from tenderflow.operators import snapshot as snap
 from tenderflow.plans.feed_jobs import feed_entries
+from tenderflow.session import checkpointed
 from tenderflow.sources import feed
 from tenderflow.tables import read_table
 
@@ -124,32 +125,35 @@ def lot_criteria(spark: SparkSession, data_dir: str) -> DataFrame:
     return details.lot_criteria(details.documents(_details(spark, data_dir)))
 
 
-def current_contracts(spark: SparkSession, data_dir: str, extra_paths: list[str] = ()) -> DataFrame:
+def current_contracts(spark: SparkSession, data_dir: str, extra_paths: list[str] = (),
+                      full: bool = True) -> DataFrame:
     """The winning entry of every contract id with its archive and canonical columns.
 
-    Outsider linkage and the minors table both start here, so a job that needs
-    both shares one aggregate (and one parse of the landing). ``extra_paths``
-    adds the texts of more paths (repeated values joined by ', '), named by path.
+    With ``full`` the minors columns (codes, winners, amounts, duration) come
+    too, so a job building both the minors and the outsiders tables shares
+    one aggregate (and one parse of the landing); without it only the match
+    and reconciliation columns are extracted. ``extra_paths`` adds the texts
+    of more paths (repeated values joined by ', '), named by path.
     """
     def nonempty(arr):
         return F.when(F.size(arr) > 0, arr)
 
-    winners = awards.entry_winners("fields")
-    extra = [F.array_join(feed.field_values(p), ", ").alias(p) for p in extra_paths]
-    rows = feed_entries(spark, data_dir).select(
-        "id", "updated", "archive", "member", "entry_no",
-        F.col("title"), feed.field(feed.FOLDER_ID).alias("folder_id"),
-        feed.field(feed.NUTS).alias("region"), feed.field(feed.BUYER_NAME).alias("buyer_name"),
-        snap.amount(feed.field(feed.BUDGET)).alias("budget"),
-        feed.field("link/href").alias("link"), F.col("status").alias("status_code"),
-        feed.field(f"{feed.BUYER}/Party/PartyIdentification/ID").alias("buyer_id"),
-        feed.field(feed.TYPE_CODE).alias("type_code"),
-        feed.field(feed.PROCEDURE).alias("procedure_code"),
-        feed.field_values(feed.CPV).alias("cpv"),
-        nonempty(F.transform(winners, lambda w: w["winner_id"])).alias("winner_id"),
-        nonempty(F.transform(winners, lambda w: w["winner_name"])).alias("winner_name"),
-        nonempty(awards.award_amounts("fields")).alias("award_amount"),
-        feed.field(f"{feed.PROJECT}/PlannedPeriod/DurationMeasure").alias("duration"), *extra)
+    cols = [F.col("title"), feed.field(feed.FOLDER_ID).alias("folder_id"),
+            feed.field(feed.NUTS).alias("region"), feed.field(feed.BUYER_NAME).alias("buyer_name"),
+            snap.amount(feed.field(feed.BUDGET)).alias("budget"),
+            feed.field(feed.PROCEDURE).alias("procedure_code")]
+    if full:
+        winners = awards.entry_winners("fields")
+        cols += [feed.field("link/href").alias("link"), F.col("status").alias("status_code"),
+                 feed.field(f"{feed.BUYER}/Party/PartyIdentification/ID").alias("buyer_id"),
+                 feed.field(feed.TYPE_CODE).alias("type_code"),
+                 feed.field_values(feed.CPV).alias("cpv"),
+                 nonempty(F.transform(winners, lambda w: w["winner_id"])).alias("winner_id"),
+                 nonempty(F.transform(winners, lambda w: w["winner_name"])).alias("winner_name"),
+                 nonempty(awards.award_amounts("fields")).alias("award_amount"),
+                 feed.field(f"{feed.PROJECT}/PlannedPeriod/DurationMeasure").alias("duration")]
+    cols += [F.array_join(feed.field_values(p), ", ").alias(p) for p in extra_paths]
+    rows = feed_entries(spark, data_dir).select("id", "updated", "archive", "member", "entry_no", *cols)
     payload = ["updated", *rows.columns[5:]]
     return (rows.filter(F.col("id").isNotNull()).groupBy("id")
             .agg(F.max_by(F.struct("archive", *payload), snap.version_order()).alias("w"))
@@ -164,7 +168,7 @@ def outsider_contracts(spark: SparkSession, data_dir: str, extra_paths: list[str
     landed in an outsiders archive are kept. ``current`` may pass an already
     computed :func:`current_contracts`.
     """
-    latest = current if current is not None else current_contracts(spark, data_dir, extra_paths)
+    latest = current if current is not None else current_contracts(spark, data_dir, extra_paths, full=False)
     return (latest.filter(dates.archive_kind("archive") == "outsiders")
             .withColumn("key", linkage.feed_key(F.col("title"), F.col("folder_id"),
                                                 F.col("region"), F.col("buyer_name"))))
@@ -178,8 +182,12 @@ def match_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unmatched_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Outsider contracts with no regional match, and non-minor regional contracts with no feed match."""
-    fd = outsider_contracts(spark, data_dir).select("id", "key")
+    """Outsider contracts with no regional match, and non-minor regional contracts with no feed match.
+
+    The feed (id, key) rows feed both directions; they are checkpointed so
+    the landing is parsed once.
+    """
+    fd = checkpointed(outsider_contracts(spark, data_dir).select("id", "key"))
     rg = linkage.first_rows(keyed_lots(spark, data_dir), ["procediment"])
     return linkage.unmatched(fd, rg)
 
