@@ -16,10 +16,12 @@ changes when the feed adds elements.
 from __future__ import annotations
 
 import re
+import sys
 import xml.etree.ElementTree as ET
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, BooleanType, IntegerType, LongType,
@@ -238,6 +240,11 @@ def _arrow_schema() -> pa.Schema:
 
 _ARROW_SCHEMA = _arrow_schema()
 
+# The functions of this module run inside Python tasks; they are shipped with
+# each task by value, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 
 def spread(df: DataFrame) -> DataFrame:
     """Give a small, unsplittable landing table one task per core.

@@ -16,17 +16,23 @@ from __future__ import annotations
 import datetime as dt
 import io
 import os
+import sys
 import xml.etree.ElementTree as ET
 import zipfile
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from tenderflow.sources import city, feed
 
+# The functions of this module run inside Python tasks; they are shipped with
+# each task by value, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Member rows per Arrow batch when unpacking archives.
 MEMBERS_PER_BATCH = 64
 
