@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tenderflow.functions import dates, text
 from tenderflow.operators import awards, paths
 from tenderflow.operators import snapshot as snap
+from tenderflow.plans import regional_jobs
 from tenderflow.plans.feed_jobs import feed_entries, parsed_feed, snapshot
 from tenderflow.sources import feed
 from tenderflow.tables import read_table
@@ -301,3 +302,25 @@ def award_savings_by_buyer(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.sum("awarded").cast("decimal(38,2)").alias("awarded_total"))
             .withColumn("saving_share", F.when(F.col("budget_total") != 0, F.lit(1.0) - (
                 F.col("awarded_total").cast("double") / F.col("budget_total").cast("double")))))
+
+
+def buyer_activity_by_kind(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per contracting body and dataset kind: current contracts, awarded share, median award.
+
+    A contract is awarded when its current version names a winner; its award
+    is the sum of its results' awarded amounts. The median is approximate
+    (rank within 1%); buyers without a name are left out.
+    """
+    cur = regional_jobs.current_contracts(spark, data_dir).select(
+        dates.archive_kind("archive").alias("kind"), "buyer_name",
+        (F.size(F.coalesce("winner_id", F.array().cast("array<string>"))) > 0).alias("awarded"),
+        F.aggregate(F.coalesce("award_amount", F.array().cast("array<double>")), F.lit(0.0),
+                    lambda acc, x: acc + x).alias("award_total"),
+        F.col("award_amount").isNotNull().alias("has_amount"))
+    return (cur.filter(F.col("buyer_name").isNotNull())
+            .groupBy("buyer_name", "kind")
+            .agg(F.count(F.lit(1)).alias("contracts"),
+                 F.count_if("awarded").alias("awarded"),
+                 F.percentile_approx(F.when(F.col("has_amount"), F.col("award_total")), 0.5, 10000)
+                 .alias("median_award"))
+            .withColumn("awarded_share", F.col("awarded") / F.col("contracts")))

@@ -282,3 +282,35 @@ def test_award_savings_by_buyer(spark, case):
         assert (r.contracts, r.budget_total, r.awarded_total) == (n, budget, awarded)
         if budget != 0:
             assert r.saving_share == pytest.approx(1 - float(awarded) / float(budget))
+
+
+def test_buyer_activity_by_kind(spark, case):
+    d, (_, entries, _, _) = case
+    best, _ = bf.latest(entries)
+    kinds = {"plataformas_agregadas": "outsiders", "perfiles_completo": "insiders", "menores_perfiles": "minors"}
+    want = defaultdict(lambda: [0, 0, []])
+    for e in best.values():
+        buyer = bf.first_text(e["node"], BUYER)
+        if buyer is None:
+            continue
+        kind = next((k for p, k in kinds.items() if e["archive"].startswith(p)), None)
+        pairs = bf.pairs_of(e["node"])
+        winners = [v for p, _, v in pairs if p == "ContractFolderStatus/TenderResult/WinningParty/PartyIdentification/ID"]
+        amounts = [float(v) for p, _, v in pairs
+                   if p == "ContractFolderStatus/TenderResult/AwardedTenderedProject/LegalMonetaryTotal/TaxExclusiveAmount"
+                   and NUMERIC.match(v.strip())]
+        w = want[(buyer, kind)]
+        w[0] += 1
+        w[1] += 1 if winners else 0
+        if amounts:
+            w[2].append(sum(amounts))
+    got = {(r.buyer_name, r.kind): r for r in feed_reports.buyer_activity_by_kind(spark, d).collect()}
+    assert set(got) == set(want)
+    for k, (n, awarded, totals) in want.items():
+        r = got[k]
+        assert (r.contracts, r.awarded) == (n, awarded)
+        assert r.awarded_share == pytest.approx(awarded / n)
+        if totals:
+            assert any(abs(r.median_award - t) < 1e-6 for t in totals)
+        else:
+            assert r.median_award is None
