@@ -157,3 +157,15 @@ def snapshot_frame(recs: DataFrame) -> DataFrame:
 def snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current row, distinct status history and earliest deletion of every contract."""
     return snapshot_frame(feed.records(parsed_feed(spark, data_dir)))
+
+
+def member_rejects_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per archive and landing month: members landed, how many were malformed, and the share.
+
+    Shows when the landing process started or stopped producing unreadable
+    members. One map-side combined aggregate over the parsed members.
+    """
+    return (parsed_feed(spark, data_dir)
+            .groupBy("archive", F.to_date(F.date_trunc("month", "landed_at")).alias("landed_month"))
+            .agg(F.count(F.lit(1)).alias("members"), F.count_if(~F.col("well_formed")).alias("malformed"))
+            .withColumn("malformed_share", F.col("malformed") / F.col("members")))

@@ -177,3 +177,15 @@ def test_parser_reads_text_declared_in_another_encoding():
     assert entries[0] == [("id", (1,), "é1"), ("title", (1,), "Órgano")]
     ok, _, entries, _ = feed._parse(body.replace("ISO-8859-1", "UTF-8").encode("utf-8"))
     assert ok and entries[0][1][2] == "Órgano"
+
+
+def test_member_rejects_history(spark, case):
+    d, (table, _, _, bad) = case
+    bad_members = {b["member"] for b in bad}
+    want = {}
+    for t in table:
+        key = (t["archive"], dt.date(t["landed_at"].year, t["landed_at"].month, 1))
+        n, m = want.get(key, (0, 0))
+        want[key] = (n + 1, m + (t["member"] in bad_members))
+    got = {(r.archive, r.landed_month): (r.members, r.malformed) for r in fj.member_rejects_history(spark, d).collect()}
+    assert got == want
