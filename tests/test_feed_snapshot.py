@@ -189,3 +189,32 @@ def test_member_rejects_history(spark, case):
         want[key] = (n + 1, m + (t["member"] in bad_members))
     got = {(r.archive, r.landed_month): (r.members, r.malformed) for r in fj.member_rejects_history(spark, d).collect()}
     assert got == want
+
+
+def test_refresh_deleted_against_plain_reading(spark, case):
+    import re as re_
+
+    from tenderflow.plans import store_jobs
+
+    d, (_, entries, tombs, _) = case
+
+    def old(archive):
+        m = re_.search(r"_([0-9]{4})([0-9]{2})?\.zip$", archive)
+        if not m:
+            return None
+        return (int(m.group(1)), int(m.group(2) or 12)) <= (2021, 12)
+
+    stored = {e["id"] for e in entries if e["id"] is not None and old(e["archive"]) is True}
+    old_min, new_min = {}, {}
+    for t in tombs:
+        if t["id"] is None or t["deleted_on"] is None:
+            continue
+        side = old(t["archive"])
+        target = old_min if side is True else new_min if side is False else None
+        if target is not None and (t["id"] not in target or t["deleted_on"] < target[t["id"]]):
+            target[t["id"]] = t["deleted_on"]
+    got = {r.id: (r.old_deleted_on, r.deleted_on) for r in store_jobs.refresh_deleted(spark, d).collect()}
+    assert set(got) == stored
+    for i in stored:
+        o = old_min.get(i)
+        assert got[i] == (o, o if o is not None else new_min.get(i))
