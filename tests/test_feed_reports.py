@@ -314,3 +314,69 @@ def test_buyer_activity_by_kind(spark, case):
             assert any(abs(r.median_award - t) < 1e-6 for t in totals)
         else:
             assert r.median_award is None
+
+
+def test_select_paths(spark, case):
+    d, (_, entries, _, _) = case
+    values = Counter(p for e in entries for p, _, _ in bf.pairs_of(e["node"]))
+    want = {}
+    for p, n in values.items():
+        names = p.split("/")
+        hits = [i for i, name in enumerate(names) if "Amount" in name]
+        if hits:
+            want[p] = (hits[0], n)
+    got = {r.path: (r.level, r.values) for r in feed_reports.select_paths(spark, d).collect()}
+    assert got == want
+
+
+def test_rename_by_scheme(spark, case):
+    import os
+
+    import pyarrow.parquet as pq
+    d, (_, entries, _, _) = case
+    kinds = {"plataformas_agregadas": "outsiders", "perfiles_completo": "insiders", "menores_perfiles": "minors"}
+    scheme = {}
+    for r in pq.read_table(os.path.join(d, "naming_scheme.parquet")).to_pylist():
+        key = (r["kind"], "/".join(r["path"]))
+        if key not in scheme or r["ord"] > scheme[key][0]:
+            scheme[key] = (r["ord"], r["name"])
+    want = {}
+    for e in entries:
+        kind = next((k for p, k in kinds.items() if e["archive"].startswith(p)), None)
+        if kind is None:
+            continue
+        for p, _, _ in bf.pairs_of(e["node"]):
+            listed = (kind, p) in scheme
+            want[(kind, p)] = (scheme[(kind, p)][1] if listed else p.replace("/", " - "), listed)
+    got = {(r.kind, r.path): (r.name, r.listed) for r in feed_reports.rename_by_scheme(spark, d).collect()}
+    assert got == want
+
+
+def test_winner_concentration_and_single_bids(spark, case):
+    d, (_, entries, _, _) = case
+    best, _ = bf.latest(entries)
+    wid_path = "ContractFolderStatus/TenderResult/WinningParty/PartyIdentification/ID"
+    per_buyer = defaultdict(list)
+    results = defaultdict(lambda: [0, 0])
+    for e in best.values():
+        pairs = bf.pairs_of(e["node"])
+        buyer = bf.first_text(e["node"], BUYER)
+        ids = sorted({v for p, _, v in pairs if p == wid_path})
+        if buyer is not None and ids:
+            per_buyer[buyer].append(ids)
+        proc = bf.first_text(e["node"], "ContractFolderStatus/TenderingProcess/ProcedureCode")
+        for p, _, v in pairs:
+            if p == "ContractFolderStatus/TenderResult/ReceivedTenderQuantity" and re.fullmatch(r"[0-9]+", v.strip()):
+                results[proc][0] += 1
+                results[proc][1] += int(v.strip()) == 1
+    got = {r.buyer_name: r for r in feed_reports.winner_concentration(spark, d).collect()}
+    assert set(got) == set(per_buyer)
+    for b, contracts in per_buyer.items():
+        wins = Counter(i for ids in contracts for i in ids)
+        top = max(wins.values())
+        r = got[b]
+        assert (r.awarded, r.distinct_winners) == (len(contracts), len(wins))
+        assert r.top_winner_id == min(i for i, n in wins.items() if n == top)
+        assert r.top_share == pytest.approx(top / len(contracts))
+    bids = {r.procedure_code: (r.results, r.single) for r in feed_reports.single_bid_share(spark, d).collect()}
+    assert bids == {k: tuple(v) for k, v in results.items()}
