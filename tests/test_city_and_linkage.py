@@ -134,3 +134,35 @@ def test_regional_minors_lists_follow_export_order(spark, folder):
         assert rows[0]["procediment"] == "Contracte menor"
         assert r.winner_ids == [x["identificacio_adjudicatari"] for x in rows]
         assert r.folder_id == rows[0]["codi_expedient"]
+
+
+def test_recode_strict_and_utc_times(spark, folder):
+    import datetime as dt
+    import re
+
+    labels = pq.read_table(os.path.join(folder, "code_labels.parquet")).to_pylist()
+    table = {(r["scheme"], r["label"]): r["code"] for r in labels}
+    recs = {(u, p): r for u, p, r in api_records(folder)}
+    got = {(r.request_url, r.position): r for r in city_jobs.recode_strict(spark, folder).collect()}
+    times = {(r.request_url, r.position): r for r in city_jobs.utc_timestamp(spark, folder).collect()}
+
+    def utc(t):
+        if not isinstance(t, str) or not re.fullmatch(
+                r"\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,6})?)?(Z|[+-]\d{2}(:?\d{2})?)?)?", t.strip()):
+            return None
+        try:
+            v = dt.datetime.fromisoformat(t.strip().replace("Z", "+00:00"))
+        except ValueError:
+            return None
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None) if v.tzinfo else v
+
+    for k, rec in recs.items():
+        sid = dig(rec, "status", "id")
+        whole = sid if isinstance(sid, int) and not isinstance(sid, bool) else None
+        title = dig(rec, "status", "title")
+        r = got[k]
+        assert (r.status_id, r.status_title) == (whole, title)
+        assert r.result_code == (table.get(("city_result", str(whole))) if whole is not None else None)
+        assert r.status_code == table.get(("city_status", title))
+        assert times[k].last_updated == utc(rec.get("lastUpdated"))
+        assert times[k].contract_date == utc(rec.get("fechaContrato"))
