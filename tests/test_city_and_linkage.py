@@ -166,3 +166,39 @@ def test_recode_strict_and_utc_times(spark, folder):
         assert r.status_code == table.get(("city_status", title))
         assert times[k].last_updated == utc(rec.get("lastUpdated"))
         assert times[k].contract_date == utc(rec.get("fechaContrato"))
+
+
+def test_integrate_workbooks_mapping(spark, folder):
+    import re
+    from decimal import Decimal as D
+
+    labels = {r["label"]: r["code"] for r in pq.read_table(os.path.join(folder, "code_labels.parquet")).to_pylist()
+              if r["scheme"] == "workbook_type"}
+    rows = {(r.workbook, r.row_no): r for r in city_jobs.workbook_rows(spark, folder).collect()}
+    got = {(r.workbook, r.row_no): r for r in city_jobs.integrate_workbooks(spark, folder).collect()}
+    assert set(got) == set(rows)
+
+    def euro(t):
+        if t is None:
+            return None
+        t = re.sub(r"[€\s.]", "", t).replace(",", ".")
+        return D(t).quantize(D("0.01")) if re.fullmatch(r"[0-9]+\.?[0-9]*|\.[0-9]+", t) else None
+
+    def comma(t):
+        if t is None:
+            return None
+        t = t.replace(",", ".").strip()
+        return D(t).quantize(D("0.01")) if re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)", t) else None
+
+    heads = {1: ("N. DE EXPEDIENTE", "TIPO DE CONTRATO", "RAZON SOCIAL ADJUDICATARIO"),
+             2: ("EXPEDIENTE", "TIPO_CONTRATO", "RAZÓN_SOCIAL"),
+             3: ("NUMERO EXPEDIENTE", "TIPO DE CONTRATO", None)}
+    for k, row in rows.items():
+        f, r = dict(row.fields), got[k]
+        folder_h, type_h, name_h = heads[row.layout]
+        assert r.folder_id == f.get(folder_h)
+        assert r.type_code == labels.get(f.get(type_h))
+        name = f.get("CONTRATISTA") or f.get("RAZON SOCIAL ADJUDICATARIO") if row.layout == 3 else f.get(name_h)
+        assert r.winner_name == name
+        want = euro(f.get("IMPORTE ADJUDICACION IVA INC.")) if row.layout == 1 else comma(f.get("IMPORTE"))
+        assert r.award_payable == want
