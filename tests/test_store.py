@@ -125,3 +125,19 @@ def test_stream_restart_after_failed_publish(spark, odd_dir, expected, monkeypat
     versions = len(snapshot_store.published_versions(spark, store))
     snapshot_stream.run_until_caught_up(spark, landing, store, checkpoint, max_files_per_trigger=1)
     assert len(snapshot_store.published_versions(spark, store)) == versions
+
+
+def test_stream_with_processing_time_trigger(spark, odd_dir, expected):
+    landing = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    table = pq.read_table(os.path.join(odd_dir, "feed_members.parquet"))
+    half = table.num_rows // 2
+    pq.write_table(table.slice(0, half), os.path.join(landing, "a.parquet"))
+    pq.write_table(table.slice(half), os.path.join(landing, "b.parquet"))
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    query = snapshot_stream.start(spark, landing, f"{root}/store", f"{root}/checkpoint", available_now=False,
+                                  processing_time="1 second", max_files_per_trigger=1)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows(snapshot_store.read_snapshot(spark, f"{root}/store")) == expected
