@@ -172,9 +172,10 @@ def score_texts(docs: DataFrame, role, id_column: str = "doc_id", text_column: s
                 parts: int | None = None) -> DataFrame:
     """Score every text of ``docs`` with a model of the texts whose ``role`` isn't TEST.
 
-    ``role`` is a column of TRAIN, TUNE or TEST. ``parts`` is the number of
-    n-gram ranges and half the number of chunks (default: the session's
-    shuffle partitions, which should follow the input's size).
+    ``role`` is a column of TRAIN, TUNE or TEST, the first for most rows.
+    ``parts`` is the number of n-gram ranges, with two chunks of counted texts
+    for each (default: the session's shuffle partitions, which should follow
+    the input's size).
 
     Returns a row for each row of ``docs``: the id, role, n_tokens (words and
     one end), n_known (tokens with a training count), train_tokens,
@@ -186,7 +187,8 @@ def score_texts(docs: DataFrame, role, id_column: str = "doc_id", text_column: s
     spark = docs.sparkSession
     parts = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), role.cast("int").alias("role"))
-    chunk = F.pmod(F.xxhash64("id", F.length("text")), F.lit(2 * parts)) * 3 + F.col("role")
+    hashed = F.xxhash64("id", F.length("text"))
+    chunk = F.when(F.col("role") == TRAIN, F.pmod(hashed, F.lit(2 * parts))).otherwise(F.pmod(hashed, F.lit(parts // 4 + 1))) * 3 + F.col("role")
     packed = pack_texts(rows, ["id", "text"], chunk).withColumn("role", F.col("chunk") % 3)
 
     folder = scratch_dir(spark, "ngram-counts")

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderflow.llm import interpolated_lm
+from tenderflow.llm import compression_quality, interpolated_lm, language_id, set_join
 from tenderflow.tables import read_table
 
 
@@ -24,3 +26,41 @@ def score_with_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = interpolated_lm.score_texts(read_table(spark, data_dir, "documents"), role)
     return scored.select("doc_id", (F.col("role") == interpolated_lm.TEST).alias("held_out"),
                          "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+#: A text counts as good from this score on.
+GOOD_FROM = 0.7
+
+
+def quality_model(docs: DataFrame, labels: DataFrame) -> compression_quality.Model:
+    """A model of ``labels.quality``, from labels outside fold 2 of 4."""
+    labelled = labels.where(id_remainder(4) != 2).select("doc_id", F.col("quality").alias("label"))
+    return compression_quality.fit(docs.select("doc_id", "text"), labelled)
+
+
+def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is of good quality, by compression; fold 2 of 4 is held out."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    model = quality_model(docs, read_table(spark, data_dir, "labels"))
+    scored = compression_quality.score(docs, model)
+    return scored.select("doc_id", (id_remainder(4) == 2).alias("held_out"), F.col("quality_score").alias("score"),
+                         (F.col("quality_score") >= GOOD_FROM).cast("int").alias("predicted"))
+
+
+def language_model(docs: DataFrame) -> language_id.Model:
+    """A model of ``lang``, from documents outside fold 1 of 3."""
+    labelled = docs.where(id_remainder(3) != 1).select("doc_id", F.col("lang").alias("label"))
+    pieces = language_id.read_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return language_id.fit(docs.select("doc_id", "text"), labelled, pieces)
+
+
+def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document; fold 1 of 3 is held out."""
+    docs = read_table(spark, data_dir, "documents")
+    found = language_id.identify(docs.select("doc_id", "text"), language_model(docs))
+    return found.select("doc_id", (id_remainder(3) == 1).alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
+
+
+def link_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents tied by four-word shingles with a Jaccard similarity of 0.85 or more."""
+    return set_join.link_texts(read_table(spark, data_dir, "documents"), size=4, percent=85)

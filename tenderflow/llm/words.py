@@ -113,3 +113,39 @@ def pack_sorted(keys: np.ndarray) -> bytes:
 
 def unpack_sorted(blob: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(blob, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
+
+
+class WordTable:
+    """Remembers, within a task, what was computed for each distinct word.
+
+    ``compute`` takes a list of words (bytes) and returns one row per word:
+    either an array with a row for each, or a list of arrays of any lengths.
+    Forgets everything beyond ``limit`` words, so memory stays bounded.
+    """
+
+    def __init__(self, compute, limit: int = 600_000):
+        self.compute, self.limit = compute, limit
+        self.keys, self.rows = np.zeros(0, np.uint64), None
+
+    def __call__(self, hashes: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray):
+        """Rows of the distinct words, sorted by hash, and which of them each word is."""
+        distinct, first, inverse = np.unique(hashes, return_index=True, return_inverse=True)
+        if len(self.keys) + len(distinct) > self.limit:
+            self.keys, self.rows = np.zeros(0, np.uint64), None
+        at = np.searchsorted(self.keys, distinct)
+        new = np.ones(len(distinct), bool)
+        if len(self.keys):
+            new = self.keys[np.minimum(at, len(self.keys) - 1)] != distinct
+        if new.any():
+            raw = data.tobytes()
+            found = self.compute([raw[a:b] for a, b in zip(starts[first[new]].tolist(), ends[first[new]].tolist())])
+            keys = np.concatenate([self.keys, distinct[new]])
+            order = np.argsort(keys, kind="stable")
+            self.keys = keys[order]
+            if isinstance(found, list):
+                both = (self.rows or []) + found
+                self.rows = [both[i] for i in order.tolist()]
+            else:
+                self.rows = (found if self.rows is None else np.concatenate([self.rows, found]))[order]
+            at = np.searchsorted(self.keys, distinct)
+        return ([self.rows[i] for i in at.tolist()] if isinstance(self.rows, list) else self.rows[at]), inverse
