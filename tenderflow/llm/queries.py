@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderflow.llm import compression_quality, interpolated_lm, language_id, set_join
+from tenderflow.llm import compression_quality, interpolated_lm, language_id, sequence_packing, set_join
 from tenderflow.tables import read_table
 
 
@@ -64,3 +64,15 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents tied by four-word shingles with a Jaccard similarity of 0.85 or more."""
     return set_join.link_texts(read_table(spark, data_dir, "documents"), size=4, percent=85)
+
+
+def pack_sequences(docs: DataFrame) -> DataFrame:
+    """Pieces of all documents, packed into sequences of 2048 tokens; ids as a checksum."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        pieces = sequence_packing.token_pieces(docs, file.read(), capacity=2048, end_id=0)
+    return sequence_packing.pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), 2048)
+
+
+def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in as few sequences of 2048 tokens as possible."""
+    return pack_sequences(read_table(spark, data_dir, "documents"))
