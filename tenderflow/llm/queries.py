@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderflow.llm import compression_quality, interpolated_lm, language_id, sequence_packing, set_join
+from tenderflow.llm import (compression_quality, decontamination, importance_rules, interpolated_lm, language_id,
+                            sequence_packing, set_join)
 from tenderflow.tables import read_table
 
 
@@ -76,3 +77,19 @@ def pack_sequences(docs: DataFrame) -> DataFrame:
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in as few sequences of 2048 tokens as possible."""
     return pack_sequences(read_table(spark, data_dir, "documents"))
+
+
+def find_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item: four fifths of its five-word shingles or more."""
+    return decontamination.find_items(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+#: Mean log-likelihood ratio from which a document resembles the trusted ones enough.
+LEAST_RATIO = -0.1
+
+
+def apply_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Surface counts and a verdict for every document; documents labelled good are the trusted ones."""
+    trusted = read_table(spark, data_dir, "labels").groupBy("doc_id").agg(F.min("quality").alias("quality")).where("quality = 1")
+    judged = importance_rules.judge(read_table(spark, data_dir, "documents").select("doc_id", "text"), trusted, LEAST_RATIO)
+    return judged.drop("text")
