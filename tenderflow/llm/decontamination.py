@@ -12,15 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenderflow.llm.expressions import window_hashes, words
+from tenderflow.llm.samples import small
 from tenderflow.session import scratch_dir
 
-#: Sketch values, or pairs to verify, that are broadcast; more are joined by a shuffle.
-BROADCAST_ROWS = 1_000_000
-
-
-def _small(df: DataFrame) -> DataFrame:
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
-
 
 def item_sketches(items: DataFrame, size: int, percent: int) -> DataFrame:
     """Each item's shingles, and the smallest of them as its sketch."""
@@ -47,15 +41,15 @@ def find_items(docs: DataFrame, items: DataFrame, size: int = 5, percent: int =
     shingles = window_hashes(words(F.lower("text")), size)
 
     probes = sketches.select("item_id", F.explode("sketch").alias("shingle"))
-    met = (docs.select("doc_id", F.explode(shingles).alias("shingle")).join(_small(probes), "shingle")
+    met = (docs.select("doc_id", F.explode(shingles).alias("shingle")).join(small(probes), "shingle")
            .select("doc_id", "item_id").distinct())
     folder = scratch_dir(spark, "item-candidates")
     met.write.parquet(folder)
     met = spark.read.parquet(folder)
 
-    found = docs.join(_small(met.groupBy("doc_id").agg(F.collect_set("item_id").alias("items")).withColumnRenamed("doc_id", "met_id")),
+    found = docs.join(small(met.groupBy("doc_id").agg(F.collect_set("item_id").alias("items")).withColumnRenamed("doc_id", "met_id")),
                       F.col("doc_id").eqNullSafe(F.col("met_id")))
     own = found.select("doc_id", "items", shingles.alias("own")).select("doc_id", "own", F.explode("items").alias("item_id"))
     held = (F.size(F.array_intersect("shingles", "own")) * 100, F.col("n") * percent)
-    return (own.join(_small(sketches.select("item_id", "shingles", "n")), "item_id").where(held[0] >= held[1])
+    return (own.join(small(sketches.select("item_id", "shingles", "n")), "item_id").where(held[0] >= held[1])
             .groupBy("doc_id", "item_id").agg(F.max(F.size(F.array_intersect("shingles", "own")) / F.col("n")).alias("containment")))

@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderflow.llm import (compression_quality, decontamination, importance_rules, interpolated_lm, language_id,
-                            sequence_packing, set_join)
+from tenderflow.llm import (chat_windows, compression_quality, decontamination, importance_rules, interpolated_lm,
+                            language_id, license_scan, sequence_packing, set_join, url_filter)
 from tenderflow.tables import read_table
 
 
@@ -93,3 +93,22 @@ def apply_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     trusted = read_table(spark, data_dir, "labels").groupBy("doc_id").agg(F.min("quality").alias("quality")).where("quality = 1")
     judged = importance_rules.judge(read_table(spark, data_dir, "documents").select("doc_id", "text"), trusted, LEAST_RATIO)
     return judged.drop("text")
+
+
+#: Hosts and path prefixes with a settled verdict.
+URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
+
+
+def judge_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to allow or block every page, by its URL."""
+    return url_filter.judge_urls(read_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def format_conversations(turns: DataFrame) -> DataFrame:
+    """Format conversations in windows of 2048 tokens and read their turns back as checksums."""
+    return chat_windows.read_back(chat_windows.format_windows(turns, budget=2048, history=256))
+
+
+def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence notices in every document."""
+    return license_scan.scan(read_table(spark, data_dir, "documents"))

@@ -1,4 +1,4 @@
-"""Bounded samples of labelled rows, to fit a model on."""
+"""Size-checked broadcasts, and bounded samples of labelled rows to fit a model on."""
 
 from __future__ import annotations
 
@@ -7,6 +7,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+#: Tables of at most so many short rows are broadcast; larger ones are joined by a shuffle.
+BROADCAST_ROWS = 1_000_000
+
+
+def small(df: DataFrame) -> DataFrame:
+    """Mark a table for broadcasting if counting shows that it is small enough."""
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+
+
 def pick_rows(labelled: DataFrame, label: str, key: str, per_label: int) -> DataFrame:
     """At most ``per_label`` distinct keys of each label: those with the smallest hashes.
 
