@@ -30,6 +30,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from tenderflow.llm.interpolated_lm import _table, pack_texts, unpack_texts
 from tenderflow.llm.links import components
@@ -158,7 +159,6 @@ def link_texts(docs: DataFrame, size: int = 4, percent: int = 85, id_column: str
     spark = docs.sparkSession
     parts = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    id_type = rows.schema["id"].dataType.simpleString()
     packed = pack_texts(rows, ["id", "text"], F.pmod(F.xxhash64("id", F.length("text")), F.lit(2 * parts)))
     in_screen = lambda keys: keys[keys >> np.uint64(64 - SCREEN_BITS) == 0] << np.uint64(SCREEN_BITS)
 
@@ -180,7 +180,8 @@ def link_texts(docs: DataFrame, size: int = 4, percent: int = 85, id_column: str
 
     answers = packed.groupBy("chunk").applyInArrow(ask_screen, REQUEST).groupBy("part").applyInArrow(_answers, ANSWER)
     found = _stored(packed.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
-        screen, f"id {id_type}, n_shingles long, class long, keys binary"), "shingle-sets")
+        screen, StructType([rows.schema["id"], StructField("n_shingles", LongType()), StructField("class", LongType()),
+                            StructField("keys", BinaryType())])), "shingle-sets")
 
     # one row per class, with its whole set
     sets = _stored(found.where("class is not null").dropDuplicates(["class"])
