@@ -11,14 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenderflow.llm.expressions import window_hashes, words
+from tenderflow.llm.expressions import shingles
 from tenderflow.llm.samples import small
 from tenderflow.session import scratch_dir
 
 
 def item_sketches(items: DataFrame, size: int, percent: int) -> DataFrame:
     """Each item's shingles, and the smallest of them as its sketch."""
-    shingled = items.select("item_id", F.array_distinct(window_hashes(words(F.lower("text")), size)).alias("shingles"))
+    shingled = items.select("item_id", F.array_distinct(shingles(F.lower("text"), size)).alias("shingles"))
     shingled = shingled.where(F.size("shingles") > 0).withColumn("n", F.size("shingles"))
     # partitions double in size; the largest item of one sets how many shingles may be missing
     largest = F.pow(F.lit(2), F.ceil(F.log2("n"))).cast("int")
@@ -38,10 +38,10 @@ def find_items(docs: DataFrame, items: DataFrame, size: int = 5, percent: int =
     spark = docs.sparkSession
     docs, items = docs.select("doc_id", "text"), items.select("item_id", "text")
     sketches = item_sketches(items, size, percent)
-    shingles = window_hashes(words(F.lower("text")), size)
+    whole = shingles(F.lower("text"), size)
 
     probes = sketches.select("item_id", F.explode("sketch").alias("shingle"))
-    met = (docs.select("doc_id", F.explode(shingles).alias("shingle")).join(small(probes), "shingle")
+    met = (docs.select("doc_id", F.explode(whole).alias("shingle")).join(small(probes), "shingle")
            .select("doc_id", "item_id").distinct())
     folder = scratch_dir(spark, "item-candidates")
     met.write.parquet(folder)
@@ -49,7 +49,7 @@ def find_items(docs: DataFrame, items: DataFrame, size: int = 5, percent: int =
 
     found = docs.join(small(met.groupBy("doc_id").agg(F.collect_set("item_id").alias("items")).withColumnRenamed("doc_id", "met_id")),
                       F.col("doc_id").eqNullSafe(F.col("met_id")))
-    own = found.select("doc_id", "items", shingles.alias("own")).select("doc_id", "own", F.explode("items").alias("item_id"))
+    own = found.select("doc_id", "items", whole.alias("own")).select("doc_id", "own", F.explode("items").alias("item_id"))
     held = (F.size(F.array_intersect("shingles", "own")) * 100, F.col("n") * percent)
     return (own.join(small(sketches.select("item_id", "shingles", "n")), "item_id").where(held[0] >= held[1])
             .groupBy("doc_id", "item_id").agg(F.max(F.size(F.array_intersect("shingles", "own")) / F.col("n")).alias("containment")))

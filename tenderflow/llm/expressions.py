@@ -20,10 +20,19 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), SPACES), "")
 
 
-def window_hashes(items: Column, size: int) -> Column:
-    """A hash of each ``size`` neighbouring words; of all words if there are fewer; none without words."""
-    def windows(h: Column) -> Column:
+def word_hashes(items: Column) -> Column:
+    return F.transform(items, lambda w: F.xxhash64(w))
+
+
+def windows(hashes: Column, size: int) -> Column:
+    """A hash of each ``size`` neighbouring word hashes; of all if there are fewer; none of none."""
+    def each(h: Column) -> Column:
         last = F.greatest(F.size(h) - size, F.lit(0))
-        each = F.transform(F.sequence(F.lit(0), last), lambda i: F.xxhash64(*(F.get(h, i + k) for k in range(size))))
-        return F.when(F.size(h) > 0, each).otherwise(F.array().cast("array<bigint>"))
-    return let(F.transform(items, lambda w: F.xxhash64(w)), windows)
+        found = F.transform(F.sequence(F.lit(0), last), lambda i: F.xxhash64(*(F.get(h, i + k) for k in range(size))))
+        return F.when(F.size(h) > 0, found).otherwise(F.array().cast("array<bigint>"))
+    return let(hashes, each)
+
+
+def shingles(text: Column, size: int) -> Column:
+    """A hash of each ``size`` neighbouring words of a text."""
+    return windows(word_hashes(words(text)), size)

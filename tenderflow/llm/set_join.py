@@ -228,8 +228,10 @@ def link_texts(docs: DataFrame, size: int = 4, percent: int = 85, id_column: str
              .select(F.col("x.class").alias("a"), F.col("y.class").alias("b")).distinct())
     roots = components(stars.union(_verified(pairs, sets, percent)))
 
-    members = found.select("id", "n_shingles", "class").join(roots.withColumnRenamed("node", "class"), "class", "left")
+    # texts that the screen leaves alone skip the joins, where they would all share a null key
+    alone = found.where("class is null").select("id", "n_shingles", F.col("id").alias("least"))
+    members = found.where("class is not null").select("id", "n_shingles", "class").join(roots.withColumnRenamed("node", "class"), "class", "left")
     members = members.withColumn("root", F.coalesce("root", "class"))
-    smallest = members.where("root is not null").groupBy("root").agg(F.min("id").alias("least"))
-    return (members.join(smallest, "root", "left")
-            .select(F.col("id").alias(id_column), "n_shingles", F.coalesce("least", "id").alias("component_id")))
+    smallest = members.groupBy("root").agg(F.min("id").alias("least"))
+    return (members.join(smallest, "root").select("id", "n_shingles", "least").union(alone)
+            .select(F.col("id").alias(id_column), "n_shingles", F.col("least").alias("component_id")))
