@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 #: Tables of at most so many short rows are broadcast; larger ones are joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
+DEALT = 8
 
 
 def small(df: DataFrame) -> DataFrame:
@@ -17,15 +18,17 @@ def small(df: DataFrame) -> DataFrame:
 
 
 def pick_rows(labelled: DataFrame, label: str, key: str, per_label: int) -> DataFrame:
-    """At most ``per_label`` distinct keys of each label: those with the smallest hashes.
+    """About ``per_label`` distinct keys of each label at most, by their hashes.
 
-    Spark keeps only that many rows per label and task before it shuffles
-    them, so a label with most rows doesn't burden one task.
+    Each label is dealt into ``DEALT`` parts that give their share. Shares of
+    up to 1000 rows are cut off in every task before the shuffle, so a label
+    with most rows doesn't burden one task.
     """
-    order = Window.partitionBy(label).orderBy(F.xxhash64(F.lit(11), key), key)
     keys = labelled.where(F.col(label).isNotNull() & F.col(key).isNotNull()).select(key, label)
-    return (keys.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= per_label)
-            .drop("_rank").distinct())
+    keys = keys.withColumn("_part", F.pmod(F.xxhash64(F.lit(5), key), F.lit(DEALT)))
+    order = Window.partitionBy(label, "_part").orderBy(F.xxhash64(F.lit(11), key), key)
+    return (keys.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= -(-per_label // DEALT))
+            .drop("_rank", "_part").distinct())
 
 
 def excerpt(text: Column, key: Column, chars: int) -> Column:
