@@ -8,6 +8,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def is_json_object(text: Column) -> Column:
+    """True when the text is one valid JSON object with nothing after it.
+
+    The parser stops at the end of a first document. Inside a list, and as a
+    member's value, any text that follows makes the whole invalid.
+    """
+    alone = (F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
+             & F.try_parse_json(F.concat(F.lit('{"d":'), text, F.lit("}"))).isNotNull())
+    return text.isNotNull() & F.ltrim(text).startswith("{") & alone
+
+
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

@@ -33,7 +33,7 @@ def entry_winners(fields: str | Column = "fields") -> Column:
     arr = F.col(fields) if isinstance(fields, str) else fields
     # One pass over the entry's pairs picks the winner and lot pairs; the
     # per-winner lookups then scan only those few.
-    under = F.filter(arr, lambda f: f["path"].startswith(WINNER + "/") | (f["path"] == F.lit(RESULT_LOT)))
+    under = F.filter(arr, lambda f: f["path"].startswith(WINNER + "/") | f["path"].isin(WINNER, RESULT_LOT))
     keys = F.array_distinct(F.transform(
         F.filter(under, lambda f: f["path"] != F.lit(RESULT_LOT)),
         lambda f: F.struct(f["pos"][_RESULT_LEVEL].alias("r"), f["pos"][_WINNER_LEVEL].alias("w"))))

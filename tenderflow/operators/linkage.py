@@ -136,7 +136,7 @@ def fill_blanks(matched: DataFrame, pairs: list[tuple[str, str]] = FILL_PAIRS) -
     """Fill each blank feed column of a matched row from its regional column.
 
     Feed columns are named by their paths; a regional list column (one value
-    per lot) is joined with ', ' and skipped when it holds no value. Adds
+    per lot) gives its values joined with ', ', lots without one left out. Adds
     ``filled``, the feed columns that took a regional value.
     """
     lists = dict((src, name) for name, src in LOT_LISTS)
@@ -147,7 +147,7 @@ def fill_blanks(matched: DataFrame, pairs: list[tuple[str, str]] = FILL_PAIRS) -
         if src in lists and lists[src] in matched.columns:
             arr = F.col(lists[src])
             value = F.when(F.exists(arr, lambda v: v.isNotNull()),
-                           F.array_join(F.transform(arr, lambda v: F.coalesce(v, F.lit("None"))), ", "))
+                           F.array_join(arr, ", "))
         elif src in matched.columns:
             value = F.col(src)
         else:

@@ -10,23 +10,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderflow.operators import snapshot as snap
-from tenderflow.session import checkpointed
+from tenderflow.session import checkpointed, stored
 from tenderflow.sources import feed
-from tenderflow.tables import read_table
 
 
 def parsed_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed member of ``data_dir`` parsed once."""
-    return feed.parse_members(read_table(spark, data_dir, "feed_members"))
+    return feed.parse_members(feed.read_members(spark, f"{data_dir.rstrip('/')}/feed_members.parquet"))
 
 
-def feed_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feed.entries(parsed_feed(spark, data_dir))
+def feed_entries(spark: SparkSession, data_dir: str, malformed: str = "quarantine") -> DataFrame:
+    return feed.entries(parsed_feed(spark, data_dir), malformed)
 
 
-def archive_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per entry of every well-formed member, with its position."""
-    return feed_entries(spark, data_dir).select(
+def archive_scan(spark: SparkSession, data_dir: str, malformed: str = "quarantine") -> DataFrame:
+    """One row per entry of every well-formed member, with its position.
+
+    With ``malformed="fail"`` a member that isn't well-formed stops the job.
+    """
+    return feed_entries(spark, data_dir, malformed).select(
         "archive", "member", "entry_no", "id", "updated", "status", "title")
 
 
@@ -37,8 +39,8 @@ def tombstone_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def malformed_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Members whose body is not well-formed XML, kept aside with the parse error."""
-    return feed.rejects(parsed_feed(spark, data_dir))
+    """Members whose body is not well-formed XML, written to a table of their own with the parse error."""
+    return stored(feed.rejects(parsed_feed(spark, data_dir)), "member-rejects")
 
 
 def xml_flatten(spark: SparkSession, data_dir: str) -> DataFrame:

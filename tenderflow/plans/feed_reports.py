@@ -25,7 +25,7 @@ SELECT_SUBSTRING = "Amount"
 def winning_parties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every winner of every entry, grouped by its tender result, in document order."""
     return (feed_entries(spark, data_dir)
-            .select("member", "entry_no", "id", F.explode(awards.entry_winners("fields")).alias("w"))
+            .select("member", "entry_no", "id", F.explode(awards.entry_winners(F.concat("fields", "textless"))).alias("w"))
             .select("member", "entry_no", "id", "w.*"))
 
 

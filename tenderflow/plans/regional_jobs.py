@@ -11,7 +11,7 @@ from tenderflow.functions import dates, numbers, recode, text
 from tenderflow.operators import awards, details, linkage
 from tenderflow.operators import snapshot as snap
 from tenderflow.plans.feed_jobs import feed_entries
-from tenderflow.session import checkpointed
+from tenderflow.session import checkpointed, stored
 from tenderflow.sources import feed
 from tenderflow.tables import read_table
 
@@ -111,8 +111,8 @@ def _details(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def detail_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Detail fetches that cannot be used: failed requests and invalid JSON."""
-    return details.rejects(_details(spark, data_dir))
+    """Detail fetches that cannot be used, written to a table of their own: failed requests and invalid JSON."""
+    return stored(details.rejects(_details(spark, data_dir)), "detail-rejects")
 
 
 def tender_documents(spark: SparkSession, data_dir: str) -> DataFrame:

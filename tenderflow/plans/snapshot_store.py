@@ -7,11 +7,13 @@ Layout of a store folder (on a filesystem every executor can reach)::
     <store>/v000000001-<token>/batch        the fold's parsed members; malformed ones
                                             (its well_formed=false part) are the rejects
     <store>/v000000001-<token>/audit        flagged rows against ids in entries and tombstones
-    <store>/v000000001-<token>/_PUBLISHED   written last: the version is complete
+    <store>/published/000000001             written last: names the version's folder
 
 Readers take the highest published version, so a fold that stops between
 writing and publishing leaves the store as it was; a retried fold writes a
-new folder. Folding is idempotent: the winner is a maximum, the history is
+new folder. A version number can be published once only: of two folds that
+overlap, the second starts again from the first one's result. A version whose
+audit finds its tables at odds is not published. Folding is idempotent: the winner is a maximum, the history is
 a set and the deletion time is a minimum, so replayed members change nothing
 and the result does not depend on how members are split into folds.
 
@@ -26,6 +28,7 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -34,7 +37,8 @@ from tenderflow.functions import dates
 from tenderflow.operators import snapshot as snap
 from tenderflow.sources import feed
 
-PUBLISHED = "_PUBLISHED"
+PUBLISHED = "published"
+NO_PERIOD = "none"
 TOMBSTONE_COLUMNS = ["id", "deleted_on", "archive", "member"]
 
 
@@ -46,17 +50,17 @@ def _fs(spark: SparkSession, path: str):
 
 def published_versions(spark: SparkSession, store: str) -> list[tuple[int, str]]:
     """(number, folder) of every published version, oldest first."""
-    fs, root, jvm = _fs(spark, store)
+    store = store.rstrip("/")
+    fs, root, jvm = _fs(spark, f"{store}/{PUBLISHED}")
     if not fs.exists(root):
         return []
     out = []
     for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if not (status.isDirectory() and name.startswith("v")):
-            continue
-        marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), PUBLISHED)
-        if fs.exists(marker):
-            out.append((int(name[1:].split("-", 1)[0]), status.getPath().toString()))
+        stream = fs.open(status.getPath())
+        folder = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        stream.close()
+        if folder:  # empty while its writer is at work
+            out.append((int(status.getPath().getName()), f"{store}/{folder}"))
     return sorted(out)
 
 
@@ -65,9 +69,21 @@ def current_version(spark: SparkSession, store: str) -> str | None:
     return versions[-1][1] if versions else None
 
 
+class Overtaken(RuntimeError):
+    """Another fold published the same version number first."""
+
+
 def _publish(spark: SparkSession, folder: str) -> None:
-    fs, root, jvm = _fs(spark, folder)
-    fs.create(jvm.org.apache.hadoop.fs.Path(root, PUBLISHED), False).close()
+    store, _, name = folder.rpartition("/")
+    fs, marker, _ = _fs(spark, f"{store}/{PUBLISHED}/{name[1:].split('-', 1)[0]}")
+    try:
+        out = fs.create(marker, False)
+    except Py4JJavaError as error:
+        if fs.exists(marker):
+            raise Overtaken(f"version {marker.getName()} of {store} is already published") from error
+        raise
+    out.write(bytearray(name.encode()))
+    out.close()
 
 
 SNAPSHOT_SCHEMA = (f"id string, updated timestamp, status string, folder_id string, buyer_name string, "
@@ -106,6 +122,25 @@ def read_snapshot(spark: SparkSession, store: str) -> DataFrame:
     return _read_part(spark, version, "snapshot")
 
 
+def changes(spark: SparkSession, older: str, newer: str) -> DataFrame:
+    """Rows of version ``newer`` that version ``older`` lacks or holds otherwise.
+
+    Putting them into the older version's snapshot by id gives the newer one.
+    """
+    old, new = (_read_part(spark, version, "snapshot") for version in (older, newer))
+    kept = [c for c in new.columns if c not in ("id", "history", "deleted_on")]
+    before = old.select(F.col("id").alias("_id"), F.struct(*kept).alias("_entry"), F.col("history").alias("_history"),
+                        F.col("deleted_on").alias("_deleted_on"))
+    is_new = F.col("_id").isNull()
+    differs = lambda now, then: ~now.eqNullSafe(F.col(then))
+    flags = {"is_new": is_new, "entry_changed": is_new | differs(F.struct(*kept), "_entry"),
+             "history_changed": is_new | differs(F.col("history"), "_history"),
+             "deletion_changed": differs(F.col("deleted_on"), "_deleted_on")}
+    joined = new.join(before, F.col("id") == F.col("_id"), "left").withColumns(flags)
+    return (joined.filter(F.col("entry_changed") | F.col("history_changed") | F.col("deletion_changed"))
+            .select("id", *flags, *[c for c in new.columns if c != "id"]))
+
+
 def read_tombstones(spark: SparkSession, store: str) -> DataFrame:
     version = current_version(spark, store)
     if version is None:
@@ -113,9 +148,9 @@ def read_tombstones(spark: SparkSession, store: str) -> DataFrame:
     return _read_part(spark, version, "tombstones")
 
 
-def parse_batch(members: DataFrame, malformed: str = "quarantine", spread_small: bool = True) -> DataFrame:
+def parse_batch(members: DataFrame, malformed: str = "quarantine", partitions: int | None = None) -> DataFrame:
     """Landed members parsed into the fold input: member columns plus id-keyed ``records``."""
-    parsed = feed.parse_members(members, spread_small)
+    parsed = feed.parse_members(members, partitions)
     if malformed == "fail":
         parsed = feed.check_malformed(parsed, "fail")
     return parsed.select("archive", "member", "landed_at", "body_length", "well_formed", "error",
@@ -123,17 +158,26 @@ def parse_batch(members: DataFrame, malformed: str = "quarantine", spread_small:
 
 
 def fold(spark: SparkSession, store: str, members: DataFrame, malformed: str = "quarantine",
-         audit: bool = True, spread_small: bool = True) -> str:
+         audit: bool = True, partitions: int | None = None) -> str:
     """Fold landed members into the store and publish a new version; returns its folder.
 
     With ``audit`` the version also gets a one-row check that the rows with
     a deletion time equal the ids present in both the snapshot and the
     tombstones.
     """
+    while True:
+        try:
+            return _fold_once(spark, store, members, malformed, audit, partitions)
+        except Overtaken:
+            continue
+
+
+def _fold_once(spark: SparkSession, store: str, members: DataFrame, malformed: str, audit: bool,
+               partitions: int | None) -> str:
     target = _new_version_folder(spark, store)
     # Parse once: the batch's id-keyed records and rejects are written first
     # and every later step reads them back instead of parsing again.
-    batch = parse_batch(members, malformed, spread_small)
+    batch = parse_batch(members, malformed, partitions)
     batch.write.partitionBy("well_formed").parquet(f"{target}/batch")
     return fold_parsed(spark, store, spark.read.schema(batch.schema).parquet(f"{target}/batch"),
                        audit, target)
@@ -153,7 +197,8 @@ def fold_parsed(spark: SparkSession, store: str, batch: DataFrame, audit: bool =
     are reduced by one aggregate per id, so a fold is a single shuffle. An id
     with no new record keeps its stored values; for the others the newest
     version wins, its history gains the new items and the deletion time is
-    the earliest of stored and new tombstones.
+    the earliest of stored and new tombstones. Raises :class:`Overtaken` if
+    another fold published meanwhile.
     """
     versions = published_versions(spark, store)
     target = target or _new_version_folder(spark, store)
@@ -234,6 +279,8 @@ def _audit(spark: SparkSession, target: str) -> None:
                         .agg(F.count(F.lit(1)).alias("ids_in_both")))
              .withColumn("consistent", F.col("flagged") == F.col("ids_in_both")))
     check.write.parquet(f"{target}/audit")
+    if not spark.read.parquet(f"{target}/audit").first().consistent:
+        raise RuntimeError(f"{target}: deletion times and tombstones disagree; the version isn't published")
 
 
 def build(spark: SparkSession, store: str, members: DataFrame, malformed: str = "quarantine") -> DataFrame:
@@ -249,20 +296,26 @@ def extend(spark: SparkSession, store: str, members: DataFrame, periods: list) -
 
     The members of all the periods are parsed in one job and written below
     the store, partitioned by period; each fold then reads its own period.
+    A period of None stands for archives whose name tells none; they come last.
     """
     if not periods:
         return read_snapshot(spark, store)
     period = dates.archive_period("archive")
     incoming = f"{store.rstrip('/')}/incoming-{uuid.uuid4().hex[:8]}"
-    todo = members.filter(period.isin(*periods))
-    parsed = parse_batch(todo)
-    parsed.withColumn("period", period.cast("string")).write.partitionBy("period").parquet(incoming)
-    ordered = sorted(periods)
+    name = F.coalesce(period.cast("string"), F.lit(NO_PERIOD))
+    ordered = [*sorted(str(p) for p in periods if p is not None), *[NO_PERIOD] * (None in periods)]
+    parsed = parse_batch(members.filter(name.isin(*ordered)))
+    parsed.withColumn("period", name).write.partitionBy("period").parquet(incoming)
     for i, p in enumerate(ordered):
         # Each fold reads only its own period's folder.
         part_dir = f"{incoming}/period={p}"
         fs, part_path, _ = _fs(spark, part_dir)
         part = (spark.read.schema(parsed.schema).parquet(part_dir) if fs.exists(part_path)
                 else _empty(spark, parsed.schema))
-        fold_parsed(spark, store, part, audit=i == len(ordered) - 1)
+        while True:
+            try:
+                fold_parsed(spark, store, part, audit=i == len(ordered) - 1)
+                break
+            except Overtaken:
+                continue
     return read_snapshot(spark, store)

@@ -33,14 +33,16 @@ def build_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshot_store.build(spark, store, _members(spark, data_dir))
 
 
-def later_periods(members: DataFrame, after: dt.date) -> list[dt.date]:
+def later_periods(members: DataFrame, after: dt.date) -> list[dt.date | None]:
     """The distinct archive periods after ``after``: the schedule of incremental folds.
 
+    None comes last if some archive's name tells no period.
+
     Only the period values reach the driver (one per archive month), never rows.
     """
     period = dates.archive_period("archive")
-    rows = (members.select(period.alias("p")).filter(F.col("p") > F.lit(after))
-            .distinct().orderBy("p").collect())
+    rows = (members.select(period.alias("p")).filter((F.col("p") > F.lit(after)) | F.col("p").isNull())
+            .distinct().orderBy(F.asc_nulls_last("p")).collect())
     return [r.p for r in rows]
 
 
@@ -53,6 +55,20 @@ def extend_snapshot(spark: SparkSession, data_dir: str, stored_until: dt.date =
     return snapshot_store.extend(spark, store, members, later_periods(members, stored_until))
 
 
+def snapshot_changes(spark: SparkSession, data_dir: str, stored_until: dt.date = STORED_UNTIL) -> DataFrame:
+    """What all later archives changed in the snapshot stored up to ``stored_until``.
+
+    For consumers that refresh incrementally: two published versions are
+    compared, before and after one fold of everything else.
+    """
+    store = scratch_dir(spark, "snapshot")
+    members = _members(spark, data_dir)
+    early = F.coalesce(dates.archive_period("archive") <= F.lit(stored_until), F.lit(False))
+    older = snapshot_store.fold(spark, store, members.filter(early))
+    newer = snapshot_store.fold(spark, store, members.filter(~early))
+    return snapshot_store.changes(spark, older, newer)
+
+
 def refresh_deleted(spark: SparkSession, data_dir: str, stored_until: dt.date = STORED_UNTIL) -> DataFrame:
     """Missing deletion times of the stored snapshot filled from tombstones of later archives.
 

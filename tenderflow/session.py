@@ -3,8 +3,8 @@
 Every job in this package runs on the DataFrame API. The settings below are
 the ones the operators rely on: timestamps are read and printed in UTC,
 adaptive execution re-plans joins and coalesces small shuffle partitions at
-run time, and Arrow batches are kept short because a feed member body can be
-several megabytes.
+run time, and Arrow batches are bounded by bytes because a feed member body or
+a document can be several megabytes.
 """
 
 from __future__ import annotations
@@ -19,8 +19,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    # Feed bodies are large rows: keep each Arrow batch to a bounded number of them.
-    "spark.sql.execution.arrow.maxRecordsPerBatch": "64",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "64m",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -66,6 +65,13 @@ def checkpointed(df):
     return df.checkpoint(eager=True)
 
 
+def stored(df, label: str):
+    """Write ``df`` to a fresh folder below the checkpoint root and read it back."""
+    folder = scratch_dir(df.sparkSession, label)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def scratch_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder below the checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"

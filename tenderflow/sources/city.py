@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tenderflow.functions.text import is_json_object
+
 RECORD_SCHEMA = (
     "struct<id:string,url:string,title:string,expediente:string,"
     "lastUpdated:string,pubDate:string,fechaPresentacion:string,fechaContrato:string,"
@@ -42,8 +44,7 @@ def parsed_pages(pages: DataFrame) -> DataFrame:
     """Each landed page with ``valid`` (a JSON object holding a result array) and its parse."""
     body = F.col("body")
     doc = F.from_json(body, PAGE_SCHEMA)
-    is_object = body.isNotNull() & F.ltrim(body).startswith("{") & F.try_parse_json(body).isNotNull()
-    return (pages.withColumn("doc", F.when(is_object, doc))
+    return (pages.withColumn("doc", F.when(is_json_object(body), doc))
             .withColumn("valid", F.coalesce(F.col("doc.result").isNotNull(), F.lit(False))))
 
 
@@ -121,16 +122,17 @@ def workbook_links(pages: DataFrame, phrase: str, start_year: int) -> DataFrame:
 
     An anchor counts when it has an href, its text contains ``phrase`` and
     its last word (parentheses removed) is a whole number at least
-    ``start_year``. Relative hrefs are appended to the page URL.
+    ``start_year``. Relative hrefs are appended to the page URL. Anchors inside
+    comments don't count.
     """
     anchor = r"(?is)<a\b[^>]*>.*?</a>"
     a = F.col("a")
-    href = F.regexp_extract(a, r"""(?is)<a\b[^>]*?\bhref\s*=\s*["']([^"']*)["']""", 1)
+    href = F.regexp_replace(F.regexp_extract(a, r"""(?is)<a\b[^>]*?\bhref\s*=\s*["']([^"']*)["']""", 1), "&amp;", "&")
     has_href = a.rlike(r"""(?is)<a\b[^>]*?\bhref\s*=\s*["']""")
     label = F.regexp_replace(F.regexp_extract(a, r"(?is)<a\b[^>]*>(.*?)</a>", 1), r"<[^>]*>", "")
-    last = F.regexp_replace(F.element_at(F.split(F.trim(label), r"\s+"), -1), r"[()]", "")
+    last = F.regexp_replace(F.element_at(F.split(F.regexp_replace(label, r"^\s+|\s+$", ""), r"\s+"), -1), r"[()]", "")
     year = F.when(last.rlike(r"^[0-9]+$"), last.try_cast("int"))
-    return (pages.select("page_url", F.explode(F.regexp_extract_all("html", F.lit(anchor), 0)).alias("a"))
+    return (pages.select("page_url", F.explode(F.regexp_extract_all(F.regexp_replace("html", r"(?s)<!--.*?-->", ""), F.lit(anchor), 0)).alias("a"))
             .filter(has_href & label.contains(phrase) & (year >= start_year))
             .select("page_url", year.alias("year"),
                     F.when(href.startswith("http"), href).otherwise(F.concat("page_url", href)).alias("url"),

@@ -97,7 +97,8 @@ def _entry_pairs(entry: ET.Element) -> list[tuple[str, tuple, str]]:
 
     Two attributes also give pairs: ``href`` of a ``link`` element and
     ``schemeName`` of an ``ID`` element, each below its element's path and with
-    its element's positions.
+    its element's positions. A winning party without any text gives a pair without
+    a value, so that it still counts.
     """
     out: list[tuple[str, tuple, str]] = []
     paths = _PATHS
@@ -122,8 +123,11 @@ def _entry_pairs(entry: ET.Element) -> list[tuple[str, tuple, str]]:
                     out.append((path + "/href", cpos, attrib["href"]))
                 elif name == "ID" and "schemeName" in attrib:
                     out.append((path + "/IDschemeName", cpos, attrib["schemeName"]))
+            before = len(out)
             if len(child):
                 walk(child, path, cpos)
+            if name == "WinningParty" and len(out) == before:
+                out.append((path, cpos, None))
 
     walk(entry, "", ())
     return out
@@ -137,7 +141,7 @@ def _parse(body: str | bytes) -> tuple[bool, str | None, list, list]:
     if isinstance(body, bytes):
         # Bodies arrive as UTF-8 bytes of the landed text; a declaration naming
         # another encoding describes the original file, so parse the text then.
-        declared = _DECLARED.match(body[:200])
+        declared = _DECLARED.match(body)
         if declared and declared.group(1).lower().replace(b"_", b"-") not in (b"utf-8", b"utf8"):
             body = body.decode("utf-8")
     try:
@@ -245,35 +249,20 @@ _ARROW_SCHEMA = _arrow_schema()
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-
-def spread(df: DataFrame) -> DataFrame:
-    """Give a small, unsplittable landing table one task per core.
-
-    Large landings arrive as many Parquet files and row groups and are
-    already split by the scan; only a scan with fewer partitions than the
-    cluster has cores is spread out, so big inputs are never shuffled here.
-    """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
-def parse_members(members: DataFrame, spread_small: bool = True) -> DataFrame:
+def parse_members(members: DataFrame, partitions: int | None = None) -> DataFrame:
     """One row per landed member with its parsed entries and tombstones.
 
     A body that is not well-formed XML gives ``well_formed = false`` and an
     ``error`` text instead of failing the job; its entries and tombstones are
-    empty. ``spread_small`` spreads a scan of fewer partitions than cores
-    before parsing (see :func:`spread`).
+    empty. Members are parsed where the scan reads them. ``partitions`` deals
+    them out first, for a landing in too few files or row groups to split.
     """
     # The body travels to Python as UTF-8 bytes (the XML parser reads them
     # directly); its length in characters is measured here.
     cols = members.select("archive", "member", "landed_at", F.col("body").cast("binary").alias("body"),
                           F.length("body").cast("bigint").alias("body_length"))
-    if spread_small:
-        cols = spread(cols)
+    if partitions:
+        cols = cols.repartition(partitions)
     return cols.mapInArrow(_parse_batches, PARSED_SCHEMA)
 
 
@@ -286,10 +275,9 @@ def check_malformed(parsed: DataFrame, malformed: str) -> DataFrame:
     if malformed == "quarantine":
         return parsed.filter("well_formed")
     if malformed == "fail":
-        return parsed.withColumn("_ok", F.when(
-            ~F.col("well_formed"),
-            F.raise_error(F.concat(F.lit("malformed feed member "), F.col("member"),
-                                   F.lit(": "), F.col("error"))))).drop("_ok")
+        # as a filter condition, which the optimizer can't drop like an unused column
+        return parsed.filter(F.when(F.col("well_formed"), True).otherwise(F.raise_error(F.concat(
+            F.lit("malformed feed member "), F.col("member"), F.lit(": "), F.col("error"))).cast("boolean")))
     raise ValueError(f"malformed must be 'quarantine' or 'fail', not {malformed!r}")
 
 
@@ -316,7 +304,8 @@ def entries(parsed: DataFrame, malformed: str = "quarantine") -> DataFrame:
 
     ``entry_no`` is the 0-based position among the member's entries; ``id``,
     ``title`` and ``status`` are the texts as written (null when absent or
-    blank); ``updated`` is the entry's update time in UTC.
+    blank); ``updated`` is the entry's update time in UTC. ``fields`` holds the
+    pairs with a value, ``textless`` the winning parties without any.
     """
     ok = check_malformed(parsed, malformed)
     exploded = ok.select("archive", "member", "landed_at",
@@ -328,7 +317,8 @@ def entries(parsed: DataFrame, malformed: str = "quarantine") -> DataFrame:
         utc_time(field(UPDATED)).alias("updated"),
         field(STATUS).alias("status"),
         field(TITLE).alias("title"),
-        "fields",
+        F.filter("fields", lambda f: f["value"].isNotNull()).alias("fields"),
+        F.filter("fields", lambda f: f["value"].isNull()).alias("textless"),
     )
 
 

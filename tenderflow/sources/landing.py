@@ -14,8 +14,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import codecs
 import io
 import os
+import re
 import sys
 import xml.etree.ElementTree as ET
 import zipfile
@@ -40,6 +42,19 @@ _MEMBER_ARROW = pa.schema([("member", pa.string()), ("archive", pa.string()),
                            ("landed_at", pa.timestamp("us", tz="UTC")), ("body", pa.string())])
 
 
+_ENCODING = re.compile(rb"""^\s*<\?xml[^>]*encoding\s*=\s*["']([A-Za-z0-9._-]+)["']""")
+
+
+def _text(document: bytes) -> str:
+    """An XML document's text in the encoding that it declares (UTF-8 if none or an unknown one)."""
+    declared = _ENCODING.match(document)
+    try:
+        encoding = codecs.lookup(declared.group(1).decode()).name if declared else "utf-8"
+    except LookupError:
+        encoding = "utf-8"
+    return document.decode(encoding, errors="replace")
+
+
 def _unzip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows: dict[str, list] = {n: [] for n in _MEMBER_ARROW.names}
     for batch in batches:
@@ -53,7 +68,7 @@ def _unzip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     rows["member"].append(info.filename)
                     rows["archive"].append(archive)
                     rows["landed_at"].append(modified)
-                    rows["body"].append(zf.read(info).decode("utf-8", errors="replace"))
+                    rows["body"].append(_text(zf.read(info)))
                     if len(rows["member"]) >= MEMBERS_PER_BATCH:
                         yield pa.RecordBatch.from_pydict(rows, schema=_MEMBER_ARROW)
                         rows = {n: [] for n in _MEMBER_ARROW.names}
@@ -73,7 +88,7 @@ def read_archives(spark: SparkSession, path: str, glob: str = "*.zip") -> DataFr
     the landing time its modification time.
     """
     files = _binary_files(spark, path, glob).select("path", "modificationTime", "content")
-    return feed.spread(files).mapInArrow(_unzip, feed.MEMBER_SCHEMA)
+    return files.mapInArrow(_unzip, feed.MEMBER_SCHEMA)
 
 
 def read_feed_files(spark: SparkSession, path: str, glob: str = "*.atom") -> DataFrame:
@@ -105,12 +120,15 @@ def read_lot_export(spark: SparkSession, path: str, glob: str = "*.csv") -> Data
 
     ``row_no`` orders rows as in the file: a quoted multi-line CSV file is
     read whole by one task, so the generated id increases in file order
-    (it is unique and increasing, not dense).
+    (it is unique and increasing, not dense). Columns are found by their header
+    names, in any order; one that the export lacks is null. All files of an
+    export have the same header.
     """
     df = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
-          .option("pathGlobFilter", glob)
-          .schema(", ".join(f"`{c}` string" for c in LOT_EXPORT_COLUMNS)).csv(path))
-    return df.select(F.monotonically_increasing_id().alias("row_no"), *LOT_EXPORT_COLUMNS)
+          .option("pathGlobFilter", glob).csv(path))
+    named = {c.strip().lower(): c for c in df.columns}
+    columns = [F.col(f"`{named[c]}`").alias(c) if c in named else F.lit(None).cast("string").alias(c) for c in LOT_EXPORT_COLUMNS]
+    return df.select(F.monotonically_increasing_id().alias("row_no"), *columns)
 
 
 _NS_MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
@@ -206,5 +224,5 @@ def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def read_workbooks(spark: SparkSession, path: str, glob: str = "*.xlsx") -> DataFrame:
     """First-sheet cells of every workbook below ``path``: (workbook, row_no, cells)."""
     files = _binary_files(spark, path, glob).select("path", "content")
-    return feed.spread(files).mapInArrow(
+    return files.mapInArrow(
         _decode, "workbook string, row_no int, cells map<string,string>")

@@ -78,8 +78,6 @@ def test_winning_parties(spark, case):
                 wid = bf.text_at(w, "PartyIdentification/ID")
                 name = bf.text_at(w, "PartyName/Name")
                 scheme = idn.attrib.get("schemeName") if idn is not None else None
-                if wid is None and name is None and scheme is None:
-                    continue
                 want.append((e["member"], e["entry_no"], ri, wi, wid, scheme, name, lot))
     got = [(r.member, r.entry_no, r.result_no, r.winner_no, r.winner_id, r.scheme, r.winner_name, r.lot_id)
            for r in feed_reports.winning_parties(spark, d).collect()]

@@ -47,7 +47,7 @@ def test_fill_blanks_and_counts(spark):
         "id string, folder string, buyer string, winner string, codi_expedient string, nom_organ string, "
         "winner_ids array<string>")
     filled = {r.id: r for r in linkage.fill_blanks(rows, pairs).collect()}
-    assert (filled["1"].folder, filled["1"].buyer, filled["1"].winner) == ("F1", "B", "W1, None")
+    assert (filled["1"].folder, filled["1"].buyer, filled["1"].winner) == ("F1", "B", "W1")
     assert (filled["2"].folder, filled["2"].buyer, filled["2"].winner) == ("F2", None, "x")
     assert (filled["3"].folder, filled["3"].buyer, filled["3"].winner) == ("kept", "N3", None)
     assert sorted(filled["1"].filled) == ["folder", "winner"]
