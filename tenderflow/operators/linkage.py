@@ -132,6 +132,34 @@ def blank_text(c: Column) -> Column:
     return c.isNull() | (c == "")
 
 
+def reconcile(feed_rows: DataFrame, regional: DataFrame, columns: list[str]) -> DataFrame:
+    """Feed contracts with blanks filled from regional ones, and regional ones without a match.
+
+    Both sides have ``key`` and ``columns`` (of the same types); regional rows
+    also have their procedure's ``side``. Every feed contract appears once,
+    enriched when its key matches; regional contracts that aren't minor and
+    match none are added on their own. The feed side is joined with a left
+    join, so a key shared by many feed contracts can be split by adaptive
+    execution; the regional-only rows come from an anti join against the
+    distinct feed keys.
+    """
+    sides = regional.select("key", F.lit(True).alias("matched"), *[F.col(c).alias(f"r_{c}") for c in columns])
+    types = dict(feed_rows.dtypes)
+
+    def pick(name: str) -> Column:
+        blank = blank_text(F.col(name)) if types[name] == "string" else F.col(name).isNull()
+        return F.when(F.col("matched") & blank, F.col(f"r_{name}")).otherwise(F.col(name)).alias(name)
+
+    joined = feed_rows.select("id", "key", *columns).join(sides, "key", "left").select(
+        F.when(F.col("matched"), F.lit("outsiders_place_enrichment_gencat"))
+        .otherwise(F.lit("outsiders_place")).alias("origin"), "id", "key", *map(pick, columns))
+    feed_keys = feed_rows.select("key").filter(F.col("key").isNotNull()).distinct()
+    alone = regional.filter("side = 'other'").join(feed_keys, "key", "left_anti").select(
+        F.lit("outsiders_gencat_opendata_no_match_place").alias("origin"),
+        F.lit(None).cast("string").alias("id"), "key", *columns)
+    return joined.unionByName(alone)
+
+
 def fill_blanks(matched: DataFrame, pairs: list[tuple[str, str]] = FILL_PAIRS) -> DataFrame:
     """Fill each blank feed column of a matched row from its regional column.
 

@@ -148,6 +148,11 @@ def _decimal_text(c: Column) -> Column:
 
 def integrate_nested_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every city API record mapped onto the canonical minor-contract columns."""
+    return city_contracts(spark, data_dir).drop("award_payable")
+
+
+def city_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As :func:`integrate_nested_json`, with the first offer's amount including tax too."""
     labels = read_table(spark, data_dir, "code_labels")
     recs = _with_status_codes(_records(spark, data_dir), labels)
     r = F.col("r")
@@ -171,7 +176,7 @@ def integrate_nested_json(spark: SparkSession, data_dir: str) -> DataFrame:
         "result_code", "status_code",
         org["dir3"].alias("buyer_id"), org["title"].alias("buyer_name"),
         org["postal_code"].alias("postal_zone"), r["entity"]["title"].alias("parent_buyer"),
-        first[0], first[1], winner[0], winner[1],
+        first[0], first[1], first[2], winner[0], winner[1],
         _notice_uris(r, 4).alias("legal_uris"), _notice_uris(r, 3).alias("technical_uris"))
 
 

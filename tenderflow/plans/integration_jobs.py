@@ -1,9 +1,8 @@
-"""The integrated minors and outsiders tables from feed, city and regional sources.
+"""City and regional sources appended to the minor contracts of the feed.
 
-Each source is mapped onto canonical column names by its own job; here the
-minors are appended with their column types harmonised first (arrays over
-scalars, text over numbers), no row is deduplicated, and both tables are
-written. The counts per origin label check that nothing was lost or doubled.
+Each source is mapped onto canonical column names by its own job; here its rows
+are appended with their column types harmonised first (arrays over scalars,
+text over numbers) and no row is deduplicated. The counts per origin label check that nothing was lost or doubled.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 from tenderflow.functions import dates
 from tenderflow.operators import shape
 from tenderflow.plans import city_jobs, regional_jobs
-from tenderflow.session import checkpointed, scratch_dir
+from tenderflow.session import stored
 
 MINOR_ORIGINS = ["minors_place", "zaragoza_opendata", "madrid_opendata", "minors_gencat_opendata"]
 OUTSIDER_ORIGINS = ["outsiders_place", "outsiders_place_enrichment_gencat",
@@ -33,11 +32,15 @@ def feed_minors(spark: SparkSession, data_dir: str, current: DataFrame | None =
             .withColumn("origin", F.lit("minors_place")))
 
 
+#: Columns of regional minors that feed minors call otherwise.
+REGIONAL_NAMES = {"winner_ids": "winner_id", "winner_names": "winner_name", "award_amounts": "award_amount",
+                  "duration_days": "duration"}
+
+
 def regional_minors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regional minor contracts renamed onto the canonical minors columns."""
     return (regional_jobs.integrate_regional_minors(spark, data_dir)
-            .withColumnsRenamed({"winner_ids": "winner_id", "winner_names": "winner_name",
-                                 "award_amounts": "award_amount", "duration_days": "duration"}))
+            .withColumnsRenamed(REGIONAL_NAMES))
 
 
 def minor_sources(spark: SparkSession, data_dir: str, current: DataFrame | None = None) -> list[DataFrame]:
@@ -57,17 +60,27 @@ def union_harmonized(spark: SparkSession, data_dir: str, current: DataFrame | No
     return shape.union_harmonized(minor_sources(spark, data_dir, current))
 
 
-def integrate_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the integrated minors and outsiders tables; returns the minors read back.
+def _append(spark: SparkSession, data_dir: str, rows: DataFrame) -> DataFrame:
+    """Write the feed minors with a source's rows appended, types harmonised; returns the source's rows."""
+    rows = stored(rows, "source-rows")
+    both = [feed_minors(spark, data_dir), rows.withColumnsRenamed(REGIONAL_NAMES)]
+    stored(shape.union_harmonized(both), "minors")
+    return rows
 
-    Both tables start from the current feed contracts, which are computed
-    once (checkpointed to the shared folder) so the landing is parsed once.
-    """
-    target = scratch_dir(spark, "integrated")
-    current = checkpointed(regional_jobs.current_contracts(spark, data_dir))
-    union_harmonized(spark, data_dir, current).write.parquet(f"{target}/minors")
-    regional_jobs.outsiders_table(spark, data_dir, current).write.parquet(f"{target}/outsiders")
-    return spark.read.parquet(f"{target}/minors")
+
+def append_city_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the minors table of feed contracts and city API records; returns the latter."""
+    return _append(spark, data_dir, city_jobs.integrate_nested_json(spark, data_dir))
+
+
+def append_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the minors table of feed contracts and city workbook rows; returns the latter."""
+    return _append(spark, data_dir, city_jobs.integrate_workbooks(spark, data_dir))
+
+
+def append_regional_minors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the minors table of feed contracts and regional minors; returns the latter."""
+    return _append(spark, data_dir, regional_jobs.integrate_regional_minors(spark, data_dir))
 
 
 def integration_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -76,7 +76,7 @@ def unwrap_url(spark: SparkSession, data_dir: str) -> DataFrame:
         text.unwrap_url("url_json_licitacio").alias("detail_url"))
 
 
-def _recode_lots(df: DataFrame, labels: DataFrame) -> DataFrame:
+def recode_lots(df: DataFrame, labels: DataFrame) -> DataFrame:
     return recode.recode_all(df, labels, [
         ("tipus_contracte", "lot_type", "type_code", True),
         ("procediment", "lot_procedure", "procedure_code", True),
@@ -87,7 +87,7 @@ def recode_passthrough(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contract type, procedure and urgency labels recoded to feed codes, unknown labels kept."""
     labels = read_table(spark, data_dir, "code_labels")
     lots = regional_lots(spark, data_dir).select("row_no", "tipus_contracte", "procediment", "tipus_tramitacio")
-    return _recode_lots(lots, labels).select("row_no", "type_code", "procedure_code", "urgency_code")
+    return recode_lots(lots, labels).select("row_no", "type_code", "procedure_code", "urgency_code")
 
 
 def column_fill_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,8 +211,8 @@ def fill_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_outsiders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The outsider contracts table in three labelled groups (see :func:`_outsider_rows`)."""
-    return _outsider_rows(spark, data_dir).drop("procedure_code")
+    """Write the outsiders table in its three labelled groups; returns its rows without the procedure code."""
+    return stored(outsiders_table(spark, data_dir), "outsiders").drop("procedure_code")
 
 
 def outsiders_table(spark: SparkSession, data_dir: str, current: DataFrame | None = None) -> DataFrame:
@@ -229,44 +229,14 @@ def outsiders_table(spark: SparkSession, data_dir: str, current: DataFrame | Non
 def _outsider_rows(spark: SparkSession, data_dir: str, current: DataFrame | None = None) -> DataFrame:
     """The outsider contracts in three labelled groups, with the raw procedure code or label.
 
-    Every feed contract appears once, enriched when its key matches a
-    regional contract; non-minor regional contracts with no feed match are
-    added on their own. The feed side is joined with a left join (so a key
-    shared by many feed contracts can be split by adaptive execution) and the
-    regional-only rows come from an anti join against the distinct feed keys.
+    See :func:`tenderflow.operators.linkage.reconcile` for how they are put together.
     """
-    fd = outsider_contracts(spark, data_dir, current=current)
-    rg = linkage.first_rows(keyed_lots(spark, data_dir))
-    rg_cols = rg.select("key", F.col("objecte_contracte").alias("r_title"),
-                        F.col("codi_expedient").alias("r_folder"), F.col("nom_organ").alias("r_buyer"),
-                        linkage.regional_budget().alias("r_budget"), F.col("procediment").alias("r_procedure"),
-                        F.lit(True).alias("matched"))
-    joined = fd.join(rg_cols, "key", "left")
-
-    def pick(feed_col: str, reg_col: str):
-        return F.when(F.col("matched") & linkage.blank_text(F.col(feed_col)), F.col(reg_col)) \
-            .otherwise(F.col(feed_col))
-
-    feed_rows = joined.select(
-        F.when(F.col("matched"), F.lit("outsiders_place_enrichment_gencat"))
-        .otherwise(F.lit("outsiders_place")).alias("origin"),
-        "id", "key", pick("title", "r_title").alias("title"),
-        pick("folder_id", "r_folder").alias("folder_id"),
-        pick("buyer_name", "r_buyer").alias("buyer_name"),
-        F.when(F.col("budget").isNotNull(), F.col("budget"))
-        .when(F.col("matched"), F.col("r_budget")).cast("decimal(18,2)").alias("budget"),
-        pick("procedure_code", "r_procedure").alias("procedure_code"))
-    feed_keys = fd.select("key").filter(F.col("key").isNotNull()).distinct()
-    regional_only = (rg.filter(linkage.procedure_side() == "other")
-                     .join(feed_keys, "key", "left_anti")
-                     .select(F.lit("outsiders_gencat_opendata_no_match_place").alias("origin"),
-                             F.lit(None).cast("string").alias("id"), "key",
-                             F.col("objecte_contracte").alias("title"),
-                             F.col("codi_expedient").alias("folder_id"),
-                             F.col("nom_organ").alias("buyer_name"),
-                             linkage.regional_budget().alias("budget"),
-                             F.col("procediment").alias("procedure_code")))
-    return feed_rows.unionByName(regional_only)
+    rg = linkage.first_rows(keyed_lots(spark, data_dir)).select(
+        "key", linkage.procedure_side().alias("side"), F.col("objecte_contracte").alias("title"),
+        F.col("codi_expedient").alias("folder_id"), F.col("nom_organ").alias("buyer_name"),
+        linkage.regional_budget().alias("budget"), F.col("procediment").alias("procedure_code"))
+    return linkage.reconcile(outsider_contracts(spark, data_dir, current=current), rg,
+                             ["title", "folder_id", "buyer_name", "budget", "procedure_code"])
 
 
 def integrate_regional_minors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -278,7 +248,7 @@ def integrate_regional_minors(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("detail_url", text.unwrap_url("url_json_licitacio"))
     docs = details.tender_documents(details.documents(_details(spark, data_dir))) \
         .select(F.col("url").alias("detail_url"), "buyer_fallback", "legal_paths", "technical_paths")
-    with_docs = _recode_lots(minors.join(docs, "detail_url", "left"), labels)
+    with_docs = recode_lots(minors.join(docs, "detail_url", "left"), labels)
     return with_docs.select(
         F.lit("minors_gencat_opendata").alias("origin"), "key",
         F.col("codi_expedient").alias("folder_id"), F.col("objecte_contracte").alias("title"),

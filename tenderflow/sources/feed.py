@@ -77,6 +77,9 @@ LEGAL_URI = "ContractFolderStatus/LegalDocumentReference/Attachment/ExternalRefe
 RESULT = "ContractFolderStatus/TenderResult"
 
 
+#: Attributes kept as pairs of their own, by (element, attribute), with the last level of their path.
+KEPT_ATTRIBUTES = {("link", "href"): "href", ("ID", "schemeName"): "IDschemeName"}
+
 _LOCAL: dict[str, str] = {}
 
 
@@ -92,13 +95,12 @@ def _local_name(tag) -> str | None:
 _PATHS: dict[tuple[str, str], str] = {}
 
 
-def _entry_pairs(entry: ET.Element) -> list[tuple[str, tuple, str]]:
+def _entry_pairs(entry: ET.Element, attributes: dict = KEPT_ATTRIBUTES) -> list[tuple[str, tuple, str]]:
     """(path, per-level sibling ordinal, untrimmed text) of every non-blank element.
 
-    Two attributes also give pairs: ``href`` of a ``link`` element and
-    ``schemeName`` of an ``ID`` element, each below its element's path and with
-    its element's positions. A winning party without any text gives a pair without
-    a value, so that it still counts.
+    The listed ``attributes`` also give pairs, each below its element's path and
+    with its element's positions. A winning party without any text gives a pair
+    without a value, so that it still counts.
     """
     out: list[tuple[str, tuple, str]] = []
     paths = _PATHS
@@ -117,12 +119,10 @@ def _entry_pairs(entry: ET.Element) -> list[tuple[str, tuple, str]]:
             text = child.text
             if text is not None and not text.isspace() and text:
                 out.append((path, cpos, text))
-            attrib = child.attrib
-            if attrib:
-                if name == "link" and "href" in attrib:
-                    out.append((path + "/href", cpos, attrib["href"]))
-                elif name == "ID" and "schemeName" in attrib:
-                    out.append((path + "/IDschemeName", cpos, attrib["schemeName"]))
+            for attribute, value in child.attrib.items():
+                level = attributes.get((name, attribute))
+                if level:
+                    out.append((f"{path}/{level}", cpos, value))
             before = len(out)
             if len(child):
                 walk(child, path, cpos)
@@ -136,7 +136,7 @@ def _entry_pairs(entry: ET.Element) -> list[tuple[str, tuple, str]]:
 _DECLARED = re.compile(rb"""^\s*<\?xml[^>]*encoding\s*=\s*["']([^"']+)["']""")
 
 
-def _parse(body: str | bytes) -> tuple[bool, str | None, list, list]:
+def _parse(body: str | bytes, attributes: dict = KEPT_ATTRIBUTES) -> tuple[bool, str | None, list, list]:
     """Parse one member body into (well_formed, error, entries as pairs, tombstones as (ref, when))."""
     if isinstance(body, bytes):
         # Bodies arrive as UTF-8 bytes of the landed text; a declaration naming
@@ -152,7 +152,7 @@ def _parse(body: str | bytes) -> tuple[bool, str | None, list, list]:
     for child in root:
         name = _local_name(child.tag)
         if name == "entry":
-            entries.append(_entry_pairs(child))
+            entries.append(_entry_pairs(child, attributes))
         elif name == "deleted-entry":
             tombstones.append((child.attrib.get("ref"), child.attrib.get("when")))
     return True, None, entries, tombstones
@@ -166,7 +166,8 @@ MAX_PAIRS_PER_BATCH = 200_000
 class _Columns:
     """Parsed members accumulated column by column, then turned into one Arrow batch."""
 
-    def __init__(self):
+    def __init__(self, attributes: dict = KEPT_ATTRIBUTES):
+        self.attributes = attributes
         self.archive, self.member, self.landed_at = [], [], []
         self.body_length, self.well_formed, self.error = [], [], []
         self.paths, self.values, self.pos_flat = [], [], []
@@ -175,7 +176,7 @@ class _Columns:
         self.pairs = 0
 
     def add(self, archive, member, landed_at, body, body_length) -> None:
-        ok, error, entries, tombs = _parse(body or b"")
+        ok, error, entries, tombs = _parse(body or b"", self.attributes)
         self.archive.append(archive)
         self.member.append(member)
         self.landed_at.append(landed_at)
@@ -214,8 +215,8 @@ class _Columns:
             schema=_ARROW_SCHEMA)
 
 
-def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    cols = _Columns()
+def _parse_batches(batches: Iterator[pa.RecordBatch], attributes: dict = KEPT_ATTRIBUTES) -> Iterator[pa.RecordBatch]:
+    cols = _Columns(attributes)
     for batch in batches:
         data = batch.to_pydict()
         for row in zip(data["archive"], data["member"], data["landed_at"], data["body"],
@@ -223,7 +224,7 @@ def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             cols.add(*row)
             if cols.pairs >= MAX_PAIRS_PER_BATCH:
                 yield cols.batch()
-                cols = _Columns()
+                cols = _Columns(attributes)
     if cols.member:
         yield cols.batch()
 
@@ -249,13 +250,15 @@ _ARROW_SCHEMA = _arrow_schema()
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def parse_members(members: DataFrame, partitions: int | None = None) -> DataFrame:
+def parse_members(members: DataFrame, partitions: int | None = None,
+                  attributes: dict[tuple[str, str], str] = KEPT_ATTRIBUTES) -> DataFrame:
     """One row per landed member with its parsed entries and tombstones.
 
     A body that is not well-formed XML gives ``well_formed = false`` and an
     ``error`` text instead of failing the job; its entries and tombstones are
     empty. Members are parsed where the scan reads them. ``partitions`` deals
     them out first, for a landing in too few files or row groups to split.
+    ``attributes`` lists the attributes to keep, as in ``KEPT_ATTRIBUTES``.
     """
     # The body travels to Python as UTF-8 bytes (the XML parser reads them
     # directly); its length in characters is measured here.
@@ -263,7 +266,7 @@ def parse_members(members: DataFrame, partitions: int | None = None) -> DataFram
                           F.length("body").cast("bigint").alias("body_length"))
     if partitions:
         cols = cols.repartition(partitions)
-    return cols.mapInArrow(_parse_batches, PARSED_SCHEMA)
+    return cols.mapInArrow(lambda batches: _parse_batches(batches, attributes), PARSED_SCHEMA)
 
 
 def read_members(spark: SparkSession, path: str) -> DataFrame:
