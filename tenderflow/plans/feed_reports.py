@@ -8,7 +8,7 @@ holds a large share of the feed is pre-aggregated in each task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tenderflow.functions import dates, text
@@ -118,6 +118,45 @@ def monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.count_if(~F.col("is_entry")).alias("deletions")))
 
 
+def status_at_year_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year and status: contracts that stood there when the year ended (UTC), the deleted ones and their budgets.
+
+    A contract keeps its last entry of a year until a later year has one. Only
+    the years in which it enters or leaves a status are counted; running through
+    the few (year, status) sums then gives every year, so no contract is
+    repeated for each year that it lasts.
+    """
+    recs = feed.records(parsed_feed(spark, data_dir)).filter(F.col("id").isNotNull())
+    dated = (F.col("kind") == "entry") & F.col("updated").isNotNull()
+    states = (recs.groupBy("id", F.when(dated, F.year("updated")).alias("year"))
+              .agg(F.max_by(F.struct("status", F.coalesce("budget", F.lit(0)).alias("budget")),
+                            F.when(dated, F.struct("updated", "archive", "member", "seq"))).alias("state"),
+                   F.min(F.when(F.col("kind") != "entry", F.year("deleted_on"))).alias("gone")))
+    of_id = Window.partitionBy("id")
+    states = (states.withColumns({"gone": F.min("gone").over(of_id), "until": F.lead("year").over(of_id.orderBy("year"))})
+              .filter(F.col("year").isNotNull()))
+
+    def change(year, contracts: int, deleted: int, budget):
+        return F.struct(year.alias("year"), F.lit(contracts).alias("contracts"), F.lit(deleted).alias("deleted"),
+                        budget.cast("decimal(28,2)").alias("budget"))
+
+    year, until, budget = F.col("year"), F.col("until"), F.col("state.budget")
+    gone = F.when(F.col("gone").isNotNull(), F.greatest("gone", "year"))
+    seen_gone = gone.isNotNull() & (until.isNull() | (gone < until))
+    changes = F.array_compact(F.array(
+        change(year, 1, 0, budget), F.when(until.isNotNull(), change(until, -1, 0, -budget)),
+        F.when(seen_gone, change(gone, 0, 1, F.lit(0))), F.when(seen_gone & until.isNotNull(), change(until, 0, -1, F.lit(0)))))
+    sums = (states.select("state.status", year.alias("entered"), F.explode(changes).alias("c"))
+            .groupBy("c.year", "status")
+            .agg(F.max("entered").alias("entered"), *[F.sum(f"c.{x}").alias(x) for x in ("contracts", "deleted", "budget")]))
+    # one row per year and status by now, so a single window holds them all
+    lasting = sums.withColumn("last", F.max("entered").over(Window.partitionBy())).filter(F.col("year") <= F.col("last"))
+    return (lasting.withColumn("year", F.explode(F.sequence("year", "last"))).groupBy("year", "status")
+            .agg(F.sum("contracts").alias("contracts"), F.sum("deleted").alias("deleted"),
+                 F.sum("budget").cast("decimal(38,2)").alias("budget_total"))
+            .filter(F.col("contracts") > 0))
+
+
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshot(spark, data_dir).select("id", "history")
 

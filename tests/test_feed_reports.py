@@ -176,6 +176,25 @@ def test_monthly_activity(spark, case):
     assert got == {k: (v[0], len(v[1]), v[2]) for k, v in want.items()}
 
 
+def test_status_at_year_end(spark, case):
+    d, (_, entries, tombs, _) = case
+    dated = [e for e in entries if e["id"] is not None and e["updated"] is not None]
+    gone = bf.earliest(tombs)
+    years = [e["updated"].year for e in dated]
+    want = {}
+    for year in range(min(years), max(years) + 1):
+        end = dt.datetime(year + 1, 1, 1)
+        best, _ = bf.latest([e for e in dated if e["updated"].replace(tzinfo=None) < end])
+        for i, e in best.items():
+            row = want.setdefault((year, e["status"]), [0, 0, Decimal(0)])
+            row[0] += 1
+            row[1] += i in gone and gone[i][0].replace(tzinfo=None) < end
+            row[2] += bf.money(bf.first_text(e["node"], BUDGET)) or 0
+    got = feed_reports.status_at_year_end(spark, d).collect()
+    assert len(got) == len(want)
+    assert {(r.year, r.status): [r.contracts, r.deleted, r.budget_total] for r in got} == want
+
+
 def test_publisher_domain_and_completeness(spark, case):
     d, (_, entries, _, _) = case
     best, _ = bf.latest(entries)
