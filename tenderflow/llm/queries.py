@@ -67,11 +67,19 @@ def link_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return set_join.link_texts(read_table(spark, data_dir, "documents"), size=4, percent=85)
 
 
+#: Pieces that one task packs at most, give or take their dealing by hash.
+PACKED_AT_ONCE = 500_000
+
+
 def pack_sequences(docs: DataFrame) -> DataFrame:
     """Pieces of all documents, packed into sequences of 2048 tokens; ids as a checksum."""
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
         pieces = sequence_packing.token_pieces(docs, file.read(), capacity=2048, end_id=0)
-    return sequence_packing.pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), 2048)
+    # a token takes a byte of text or more, which bounds the pieces before any text is tokenised
+    rows, size = docs.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    groups = max(1, partitions // 4, -(-(rows + size // 2048) // PACKED_AT_ONCE))
+    return sequence_packing.pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), 2048, groups)
 
 
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
