@@ -50,8 +50,10 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
     rows with equal doc_id and text one stays.
     """
     linked = set_join.link_texts(docs.select(_row_key().alias("key"), "text"), size=5, percent=80, id_column="key")
-    first = linked.where("key = component_id").select(F.col("key.doc_id").alias("id"), "key.hashed").distinct()
-    return docs.join(first, _matches(docs, first), "left_semi").dropDuplicates(["doc_id", "text"])
+    first = linked.where("key = component_id").select(F.col("key").alias("_row")).distinct()
+    # joined and made unique by the same column, so whole texts are shuffled once
+    row = _row_key().cast(first.schema["_row"].dataType)
+    return docs.withColumn("_row", row).join(first, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
 
 
 def drop_leaked(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
