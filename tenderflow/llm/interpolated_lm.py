@@ -1,8 +1,9 @@
-"""Deleted interpolation: a bigram language model over a whole corpus.
+"""Deleted interpolation: a trigram language model over a whole corpus.
 
-The probability of a word after another one mixes three estimates: the bigram's
+The probability of a word after one other mixes three estimates: the bigram's
 maximum-likelihood estimate, the unigram's, and an even share for every known
-word and one unknown word. The mixture weights depend on how often the context
+word and one unknown word. The probability after two others mixes the trigram's
+estimate with that one. The mixture weights depend on how often the context
 was seen (one bucket per power of two) and are learned by expectation
 maximisation on documents whose own counts are deleted from the estimates.
 
@@ -12,6 +13,7 @@ requests are dealt by ranges of the n-gram hash, so a frequent n-gram arrives
 once per chunk and no key is hot. Each range adds up the counts and answers in
 the order of the request, so an answer carries counts only. The answers are
 written to the shared checkpoint folder; scoring joins them back by chunk.
+Trigrams are counted after the shorter n-grams, whose requests are gone by then.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenderflow.llm.words import WordHasher, mix, pack_sorted, unpack_sorted
-from tenderflow.session import scratch_dir
+from tenderflow.session import scratch_dir, shuffles_dropped
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -33,8 +35,10 @@ END, START = np.uint64(1), np.uint64(2)
 N_BUCKETS = 65  # context counts 0, 1, 2-3, 4-7, ... up to 2**63
 _STEPS = 8  # held-out probabilities are tallied to an eighth of a power of two
 
-REQUEST = "part int, chunk int, role int, level int, keys binary, counts binary"
-ANSWER = "part int, chunk int, role int, level int, totals binary, kept binary, known long, tokens long"
+#: N-gram levels that are counted together; a request or answer has a list item for each.
+PASSES = ((0, 1), (2,))
+REQUEST = "part int, chunk int, role int, keys array<binary>, counts array<binary>"
+ANSWER = "part int, chunk int, role int, level int, totals array<binary>, kept array<binary>, known long, tokens long"
 
 
 def pack_texts(docs: DataFrame, columns: list[str], chunk) -> DataFrame:
@@ -63,9 +67,9 @@ def unpack_texts(blobs) -> pa.Table:
 
 
 class ChunkGrams:
-    """The distinct unigrams and bigrams of a chunk's texts, and where each token's own are."""
+    """The distinct n-grams of a chunk's texts by level (0: unigrams), and where each token's own are."""
 
-    def __init__(self, table: pa.Table, inverse: bool):
+    def __init__(self, table: pa.Table, inverse: bool, levels=(0, 1, 2)):
         words, begins = WordHasher()(table.column("text"))
         docs = len(begins) - 1
         lengths = np.diff(begins) + 1
@@ -78,23 +82,27 @@ class ChunkGrams:
         before = np.r_[START, tokens[:-1]] if docs else tokens
         before[self.begins[:-1]] = START
         pairs = mix(mix(before * np.uint64(0x9E3779B97F4A7C15) + np.uint64(7)) + tokens)
-        self.levels = [np.unique(x, return_inverse=inverse, return_counts=not inverse) for x in (tokens, pairs)]
+        before = np.r_[START, pairs[:-1]] if docs else pairs
+        before[self.begins[:-1]] = START
+        triples = mix(mix(before * np.uint64(0x9E3779B97F4A7C15) + np.uint64(11)) + tokens)
+        every = tokens, pairs, triples
+        self.levels = {n: np.unique(every[n], return_inverse=inverse, return_counts=not inverse) for n in levels}
 
 
-def _request(parts: int):
+def _request(parts: int, levels: tuple[int, ...]):
     def ask(key, group):
         table = unpack_texts(group.column("blob"))
         role = int(key[1].as_py())
-        grams = ChunkGrams(table, inverse=False)
-        rows = []
-        for level, (keys, counts) in enumerate(grams.levels):
+        grams = ChunkGrams(table, inverse=False, levels=levels)
+        cuts = []
+        for keys, _ in grams.levels.values():
             part = ((keys >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
-            edges = np.searchsorted(part, np.arange(parts + 1, dtype=np.uint64))
-            for p in np.flatnonzero(np.diff(edges)):
-                at = slice(edges[p], edges[p + 1])
-                rows.append((int(p), key[0].as_py(), role, level, pack_sorted(keys[at]), counts[at].astype(np.uint32).tobytes()))
-        return _table(rows, ["part", "chunk", "role", "level", "keys", "counts"],
-                      [pa.int32()] * 4 + [pa.binary()] * 2)
+            cuts.append(np.searchsorted(part, np.arange(parts + 1, dtype=np.uint64)))
+        rows = []
+        for p in np.flatnonzero(sum(np.diff(edges) for edges in cuts)):
+            mine = [(k[e[p]:e[p + 1]], c[e[p]:e[p + 1]]) for (k, c), e in zip(grams.levels.values(), cuts)]
+            rows.append((int(p), key[0].as_py(), role, [pack_sorted(k) for k, _ in mine], [c.astype(np.uint32).tobytes() for _, c in mine]))
+        return _table(rows, ["part", "chunk", "role", "keys", "counts"], [pa.int32()] * 3 + [pa.list_(pa.binary())] * 2)
     return ask
 
 
@@ -107,62 +115,71 @@ def _table(rows: list[tuple], names: list[str], types: list) -> pa.Table:
 TRAIN, TUNE, TEST = 0, 1, 2
 
 
-def _answer(group: pa.Table) -> pa.Table:
+def _answer(levels: tuple[int, ...]):
     """Add up each n-gram's counts over all chunks and answer every chunk in its own order."""
-    part = group.column("part")[0].as_py() if group.num_rows else 0
-    levels = group.column("level").to_numpy()
-    rows = []
-    for level in np.unique(levels):
-        mine = group.filter(pa.array(levels == level))
-        keys = [unpack_sorted(b.as_py()) for b in mine.column("keys")]
-        counts = [np.frombuffer(b.as_py(), np.uint32) for b in mine.column("counts")]
-        roles, chunks = mine.column("role").to_pylist(), mine.column("chunk").to_pylist()
-        edges = np.r_[0, np.cumsum([len(k) for k in keys])]
-        distinct, where = np.unique(np.concatenate(keys), return_inverse=True)
-        role = np.repeat(roles, np.diff(edges))
-        every = np.concatenate(counts)
-        kept = np.bincount(where, every * (role == TRAIN), len(distinct)).astype(np.uint32)
-        total = kept + np.bincount(where, every * (role == TUNE), len(distinct)).astype(np.uint32)
-        for i, (chunk, r) in enumerate(zip(chunks, roles)):
-            at = where[edges[i]:edges[i + 1]]
-            rows.append((part, chunk, r, int(level), total[at].tobytes(), kept[at].tobytes() if r == TUNE else None, None, None))
-        rows.append((part, -1, TRAIN, int(level), None, None, int((total > 0).sum()), int(total.sum(dtype=np.int64))))
-        rows.append((part, -1, TUNE, int(level), None, None, int((kept > 0).sum()), int(kept.sum(dtype=np.int64))))
-    return _table(rows, ["part", "chunk", "role", "level", "totals", "kept", "known", "tokens"],
-                  [pa.int32()] * 4 + [pa.binary()] * 2 + [pa.int64()] * 2)
+    def answer(group):
+        part = group.column("part")[0].as_py() if group.num_rows else 0
+        roles, chunks = group.column("role").to_pylist(), group.column("chunk").to_pylist()
+        totals, keeps, facts = [[] for _ in chunks], [[] for _ in chunks], []
+        for at, level in enumerate(levels):
+            keys = [unpack_sorted(b[at].as_py()) for b in group.column("keys")]
+            every = np.concatenate([np.frombuffer(b[at].as_py(), np.uint32) for b in group.column("counts")])
+            edges = np.r_[0, np.cumsum([len(k) for k in keys])]
+            distinct, where = np.unique(np.concatenate(keys), return_inverse=True)
+            role = np.repeat(roles, np.diff(edges))
+            kept = np.bincount(where, every * (role == TRAIN), len(distinct)).astype(np.uint32)
+            total = kept + np.bincount(where, every * (role == TUNE), len(distinct)).astype(np.uint32)
+            for i, r in enumerate(roles):
+                mine = where[edges[i]:edges[i + 1]]
+                totals[i].append(total[mine].tobytes())
+                keeps[i].append(kept[mine].tobytes() if r == TUNE else None)
+            facts += [(part, -1, r, level, None, None, int((x > 0).sum()), int(x.sum(dtype=np.int64))) for r, x in ((TRAIN, total), (TUNE, kept))]
+        rows = [(part, c, r, levels[0], t, k, None, None) for c, r, t, k in zip(chunks, roles, totals, keeps)]
+        return _table(rows + facts, ["part", "chunk", "role", "level", "totals", "kept", "known", "tokens"],
+                      [pa.int32()] * 4 + [pa.list_(pa.binary())] * 2 + [pa.int64()] * 2)
+    return answer
 
 
 def _counts(answers: pa.Table, level: int, column: str) -> np.ndarray:
-    mine = answers.filter(pa.array(answers.column("level").to_numpy() == level)).sort_by("part")
-    return np.frombuffer(b"".join(mine.column(column).to_pylist()), np.uint32)
+    levels = next(p for p in PASSES if level in p)
+    mine = answers.filter(pa.array(answers.column("level").to_numpy() == levels[0])).sort_by("part")
+    return np.frombuffer(b"".join(b[levels.index(level)].as_py() for b in mine.column(column)), np.uint32)
 
 
 def _estimates(grams: ChunkGrams, answers: pa.Table, column: str, n_tokens: int, n_known: int, n_docs: int):
-    """Per token: its context's bucket, its bigram, unigram and even estimates, its unigram count."""
-    one = _counts(answers, 0, column)[grams.levels[0][1]].astype(np.float64)
-    two = _counts(answers, 1, column)[grams.levels[1][1]].astype(np.float64)
-    context = np.r_[0.0, one[:-1]] if len(one) else one
-    context[grams.begins[:-1]] = n_docs
-    bucket = np.where(context > 0, np.floor(np.log2(np.maximum(context, 1))) + 1, 0).astype(np.int64)
-    p = np.stack([two / np.maximum(context, 1), one / max(n_tokens, 1), np.full(len(one), 1 / (n_known + 1))], 1)
-    return bucket, p, one
+    """Per token: the buckets of its one-word and two-word contexts, its even, unigram, bigram and trigram
+    estimates, and its unigram count."""
+    one, two, three = (_counts(answers, n, column)[grams.levels[n][1]].astype(np.float64) for n in range(3))
+    buckets, p = [], [np.full(len(one), 1 / (n_known + 1)), one / max(n_tokens, 1)]
+    for shorter, longer in ((one, two), (two, three)):
+        context = np.r_[0.0, shorter[:-1]] if len(one) else one
+        context[grams.begins[:-1]] = n_docs
+        buckets.append(np.where(context > 0, np.floor(np.log2(np.maximum(context, 1))) + 1, 0).astype(np.int64))
+        p.append(longer / np.maximum(context, 1))
+    return buckets, p, one
+
+
+def _mixed(weights: np.ndarray, bucket: np.ndarray, *estimates: np.ndarray) -> np.ndarray:
+    return (weights[bucket] * np.stack(estimates, 1)).sum(1)
 
 
 def learn_weights(tallies, rounds: int = 60) -> np.ndarray:
-    """Expectation maximisation over (bucket, p2, p1, p0, times) rows: weights per bucket.
+    """Expectation maximisation over rows of bucket, estimates and times: weights per bucket.
 
-    Each bucket starts from even weights and one made-up event per estimate,
-    so a bucket without held-out events keeps a proper mixture.
+    The longest context's estimate comes first. Each bucket starts from even
+    weights and one made-up event per estimate, so a bucket without held-out
+    events keeps a proper mixture.
     """
-    weights = np.full((N_BUCKETS, 3), 1 / 3)
-    weights[0] = [0, 0.5, 0.5]
+    n = tallies.shape[1] - 2
+    weights = np.full((N_BUCKETS, n), 1 / n)
+    weights[0] = [0] + [1 / (n - 1)] * (n - 1)
     if not len(tallies):
         return weights
-    bucket, p, times = tallies[:, 0].astype(np.int64), tallies[:, 1:4], tallies[:, 4]
+    bucket, p, times = tallies[:, 0].astype(np.int64), tallies[:, 1:-1], tallies[:, -1]
     for _ in range(rounds):
         share = weights[bucket] * p
         share *= (times / share.sum(1))[:, None]
-        sums = np.stack([np.bincount(bucket, share[:, k], N_BUCKETS) for k in range(3)], 1)
+        sums = np.stack([np.bincount(bucket, share[:, k], N_BUCKETS) for k in range(n)], 1)
         sums += np.where(weights > 0, 1.0, 0.0)
         weights = sums / sums.sum(1, keepdims=True)
     return weights
@@ -191,10 +208,13 @@ def score_texts(docs: DataFrame, role, id_column: str = "doc_id", text_column: s
     chunk = F.when(F.col("role") == TRAIN, F.pmod(hashed, F.lit(2 * parts))).otherwise(F.pmod(hashed, F.lit(parts // 4 + 1))) * 3 + F.col("role")
     packed = pack_texts(rows, ["id", "text"], chunk).withColumn("role", F.col("chunk") % 3)
 
-    folder = scratch_dir(spark, "ngram-counts")
-    requests = packed.groupBy("chunk", "role").applyInArrow(_request(parts), REQUEST)
-    requests.groupBy("part").applyInArrow(_answer, ANSWER).write.parquet(folder)
-    answers = spark.read.parquet(folder)
+    folders = []
+    for levels in PASSES:
+        folders.append(scratch_dir(spark, "ngram-counts"))
+        with shuffles_dropped(spark):
+            requests = packed.groupBy("chunk", "role").applyInArrow(_request(parts, levels), REQUEST)
+            requests.groupBy("part").applyInArrow(_answer(levels), ANSWER).write.parquet(folders[-1])
+    answers = spark.read.schema(ANSWER).parquet(*folders)
     facts = {r.role: (r.tokens or 0, r.known or 0) for r in answers.where("chunk = -1 and level = 0")
              .groupBy("role").agg(F.sum("tokens").alias("tokens"), F.sum("known").alias("known")).collect()}
     n_docs = {r.role: r.n for r in rows.groupBy("role").agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -203,22 +223,32 @@ def score_texts(docs: DataFrame, role, id_column: str = "doc_id", text_column: s
     kept_tokens, kept_known = facts.get(TUNE, (0, 0))
     kept_docs = n_docs.get(TRAIN, 0)
 
-    def tally(key, texts, found):
-        if not texts.num_rows or not found.num_rows:
-            return _table([], ["cell", "times"], [pa.int64()] * 2)
-        grams = ChunkGrams(unpack_texts(texts.column("blob")), inverse=True)
-        bucket, p, _ = _estimates(grams, found, "kept", kept_tokens, kept_known, kept_docs)
-        level = np.where(p[:, :2] > 0, np.minimum(np.round(-np.log2(np.maximum(p[:, :2], 1e-300)) * _STEPS) + 1, 1023), 0).astype(np.int64)
-        cells, times = np.unique((bucket * 1024 + level[:, 0]) * 1024 + level[:, 1], return_counts=True)
-        return pa.table({"cell": cells, "times": times})
-
-    # The tallies have at most 65 * 1024 * 1024 cells however large the corpus is, and far fewer in use.
-    tune = packed.where(F.col("role") == TUNE).groupBy("chunk").cogroup(answers.where(F.col("role") == TUNE).groupBy("chunk"))
-    cells = tune.applyInArrow(tally, "cell long, times long").groupBy("cell").agg(F.sum("times").alias("times")).toPandas().to_numpy(np.int64)
-    cell, times = (cells[:, 0], cells[:, 1]) if len(cells) else (np.zeros(0, np.int64),) * 2
-    back = lambda level: np.where(level > 0, 2.0 ** (-(level - 1) / _STEPS), 0.0)
-    weights = learn_weights(np.stack([cell >> 20, back((cell >> 10) & 1023), back(cell & 1023),
-                                      np.full(len(cell), 1 / (kept_known + 1)), times], 1))
+    tune = (pack_texts(rows.where(F.col("role") == TUNE), ["id", "text"], chunk).groupBy("chunk")
+            .cogroup(answers.where(F.col("role") == TUNE).groupBy("chunk")))
+
+    def learn(lower: np.ndarray | None = None) -> np.ndarray:
+        """Weights after one word or, given those as ``lower``, after two."""
+        def tally(key, texts, found):
+            if not texts.num_rows or not found.num_rows:
+                return _table([], ["cell", "times"], [pa.int64()] * 2)
+            grams = ChunkGrams(unpack_texts(texts.column("blob")), inverse=True)
+            buckets, (p0, p1, p2, p3), _ = _estimates(grams, found, "kept", kept_tokens, kept_known, kept_docs)
+            bucket, p = (buckets[0], [p2, p1]) if lower is None else (buckets[1], [p3, _mixed(lower, buckets[0], p2, p1, p0)])
+            p = np.stack(p, 1)
+            level = np.where(p > 0, np.minimum(np.round(-np.log2(np.maximum(p, 1e-300)) * _STEPS) + 1, 1023), 0).astype(np.int64)
+            cells, times = np.unique((bucket * 1024 + level[:, 0]) * 1024 + level[:, 1], return_counts=True)
+            return pa.table({"cell": cells, "times": times})
+
+        # The tallies have at most 65 * 1024 * 1024 cells however large the corpus is, and far fewer in use.
+        with shuffles_dropped(spark):
+            cells = tune.applyInArrow(tally, "cell long, times long").groupBy("cell").agg(F.sum("times").alias("times")).toPandas().to_numpy(np.int64)
+        cell, times = (cells[:, 0], cells[:, 1]) if len(cells) else (np.zeros(0, np.int64),) * 2
+        back = lambda level: np.where(level > 0, 2.0 ** (-(level - 1) / _STEPS), 0.0)
+        even = [np.full(len(cell), 1 / (kept_known + 1))] if lower is None else []
+        return learn_weights(np.stack([cell >> 20, back((cell >> 10) & 1023), back(cell & 1023), *even, times], 1))
+
+    after_one = learn()
+    after_two = learn(after_one)
 
     n_tokens, n_known = facts.get(TRAIN, (0, 0))
     all_docs = n_docs.get(TRAIN, 0) + n_docs.get(TUNE, 0)
@@ -227,14 +257,14 @@ def score_texts(docs: DataFrame, role, id_column: str = "doc_id", text_column: s
     def score(key, texts, found):
         table = unpack_texts(texts.column("blob"))
         grams = ChunkGrams(table, inverse=True)
-        bucket, p, one = _estimates(grams, found, "totals", n_tokens, n_known, all_docs)
+        buckets, (p0, p1, p2, p3), one = _estimates(grams, found, "totals", n_tokens, n_known, all_docs)
         by_doc = lambda x: np.add.reduceat(x, grams.begins[:-1])
         return pa.table({
             "id": table.column("id"), "role": pa.array(np.full(table.num_rows, key[0].as_py() % 3, np.int32)),
             "n_tokens": np.diff(grams.begins).astype(np.int64), "n_known": by_doc((one > 0).astype(np.int64)),
             "train_tokens": np.full(table.num_rows, n_tokens, np.int64),
             "base_score": by_doc(np.log10((one + 0.1) / (n_tokens + 0.1 * (n_known + 1)))),
-            "score": by_doc(np.log10((weights[bucket] * p).sum(1)))})
+            "score": by_doc(np.log10(_mixed(after_two, buckets[1], p3, _mixed(after_one, buckets[0], p2, p1, p0))))})
 
     scored = packed.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
         score, f"id {id_type}, role int, n_tokens long, n_known long, train_tokens long, base_score double, score double")

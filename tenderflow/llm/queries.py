@@ -18,7 +18,7 @@ def id_remainder(divisor: int, column: str = "doc_id") -> Column:
 
 
 def score_with_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Log10 probability of every document under a bigram model of nine tenths of them.
+    """Log10 probability of every document under a trigram model of nine tenths of them.
 
     Fold 0 of 10 is held out; fold 1 is counted too and also teaches the mixture weights.
     """

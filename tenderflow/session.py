@@ -10,6 +10,7 @@ a document can be several megabytes.
 from __future__ import annotations
 
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -75,3 +76,19 @@ def stored(df, label: str):
 def scratch_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder below the checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def shuffles_dropped(spark: SparkSession):
+    """Queries that end within this block give back the disk of their shuffles at once.
+
+    Meant for queries that are run a single time, such as writes of
+    intermediate tables: running the same plan again would shuffle anew.
+    """
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name, "false")
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)

@@ -38,6 +38,13 @@ def test_seen_word_order_is_likelier(spark):
     assert math.isclose(got[30].base_score, got[31].base_score)
 
 
+def test_two_words_of_context_count(spark):
+    """After "b" alone, "c" and "d" are equally likely; the word before it tells them apart."""
+    got = _scored(spark, ["a b c", "x b d"] * 30 + ["a b c", "a b d"], [0] * 40 + [1] * 20 + [2, 2])
+    assert math.isclose(got[60].base_score, got[61].base_score)
+    assert got[60].score > got[61].score + 1
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, role int")
     assert lm.score_texts(docs, F.col("role"), parts=2).count() == 0
