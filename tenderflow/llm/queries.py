@@ -63,8 +63,8 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def link_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of documents tied by four-word shingles with a Jaccard similarity of 0.85 or more."""
-    return set_join.link_texts(read_table(spark, data_dir, "documents"), size=4, percent=85)
+    """Groups of documents tied by four-word shingles with a Jaccard similarity of 0.85 or more, and each one's links."""
+    return set_join.link_texts(read_table(spark, data_dir, "documents"), size=4, percent=85, count_links=True)
 
 
 #: Pieces that one task packs at most, give or take their dealing by hash.

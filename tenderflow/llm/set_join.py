@@ -18,6 +18,8 @@ The steps, each a Spark shuffle by a hash that no group of copies can make hot:
 5. Pairs with a common signature that aren't tied together yet are compared.
    So a group of near copies isn't compared pair by pair, and no link is lost
    that could tie two groups together.
+6. If links are to be counted, each group's classes are dealt into blocks, and
+   every two blocks are compared whole: all links lie within groups.
 """
 
 from __future__ import annotations
@@ -44,6 +46,8 @@ FREQUENT = 20
 #: Pairs of frequent shingles are used for sets of up to this size, single ones above it.
 LARGEST_PAIRED = 200
 SCREEN_BITS = 2
+#: Classes of a group that are compared at once with as many others, give or take their dealing by hash.
+BLOCK = 256
 
 REQUEST = "part int, chunk int, keys binary, counts binary"
 ANSWER = "part int, chunk int, counts binary"
@@ -144,8 +148,52 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return full.mapInArrow(run, "a long, b long")
 
 
+def _shared(sets: list[np.ndarray], width: int = 4096) -> np.ndarray:
+    """How many shingles each two of the sets share."""
+    who = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, where, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    column = (np.cumsum(times > 1) - 1)[where]
+    met = np.flatnonzero(times[where] > 1)
+    met = met[np.argsort(column[met], kind="stable")]
+    shared = np.zeros((len(sets), len(sets)), np.int64)
+    edges = np.searchsorted(column[met], np.arange(0, int((times > 1).sum()) + width, width))
+    for k, (a, b) in enumerate(zip(edges[:-1], edges[1:])):
+        held = np.zeros((len(sets), width), np.float32)
+        held[who[met[a:b]], column[met[a:b]] - k * width] = 1
+        shared += (held @ held.T).astype(np.int64)
+    return shared
+
+
+def _link_counts(roots: DataFrame, sets: DataFrame, copies: DataFrame, percent: int, parts: int) -> DataFrame:
+    """For each class the rows of other classes that are similar enough: (class, linked)."""
+    tied = roots.withColumnRenamed("node", "class")
+    # at most one in BLOCK classes is the root of a group of several blocks
+    large = tied.groupBy("root").agg(F.ceil(F.count("class") / BLOCK).alias("blocks")).where("blocks > 1")
+    dealt = (tied.join(F.broadcast(large), "root", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+             .withColumn("mine", F.pmod(F.xxhash64("class"), "blocks")).join(sets, "class").join(copies, "class"))
+    met = (dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+           .withColumn("low", F.least("mine", "other")).withColumn("high", F.greatest("mine", "other"))
+           .withColumn("cell", F.when(F.col("blocks") == 1, F.pmod("root", F.lit(4 * parts))).otherwise(F.xxhash64("root", "low", "high"))))
+
+    def count(group):
+        group = group.sort_by([("root", "ascending"), ("low", "ascending"), ("high", "ascending")])
+        root, low, high, mine, copies = (group.column(c).to_numpy() for c in ("root", "low", "high", "mine", "copies"))
+        keys = [np.frombuffer(k, np.uint64) for k in group.column("keys").to_pylist()]
+        linked = np.zeros(len(keys), np.int64)
+        edges = np.flatnonzero(np.r_[True, (np.diff(root) != 0) | (np.diff(low) != 0) | (np.diff(high) != 0), True])
+        for a, b in zip(edges[:-1], edges[1:]):
+            sizes, side = np.array([len(k) for k in keys[a:b]]), mine[a:b]
+            good = _shared(keys[a:b]) * (100 + percent) >= percent * (sizes[:, None] + sizes)
+            good &= side[:, None] != side if low[a] < high[a] else ~np.eye(b - a, dtype=bool)
+            linked[a:b] = good @ copies[a:b]
+        return pa.table({"class": group.column("class"), "linked": linked})
+
+    return (met.select("cell", "class", "root", "low", "high", "mine", "copies", "keys").groupBy("cell")
+            .applyInArrow(count, "class long, linked long").groupBy("class").agg(F.sum("linked").alias("linked")))
+
+
 def link_texts(docs: DataFrame, size: int = 4, percent: int = 85, id_column: str = "doc_id",
-               text_column: str = "text", parts: int | None = None) -> DataFrame:
+               text_column: str = "text", parts: int | None = None, count_links: bool = False) -> DataFrame:
     """Link the texts whose shingle sets have a Jaccard similarity of ``percent`` or more.
 
     Returns a row for each row of ``docs``: the id, n_shingles and component_id,
@@ -155,6 +203,9 @@ def link_texts(docs: DataFrame, size: int = 4, percent: int = 85, id_column: str
     null id is never a component's smallest unless all its ids are null. An
     empty table gives an empty result; other columns aren't looked at.
     ``parts`` is the number of hash ranges (default: the shuffle partitions).
+    ``count_links`` adds n_links, the number of other rows that are similar
+    enough to the row itself. Its work grows with the square of the number of
+    different texts in a group.
     """
     spark = docs.sparkSession
     parts = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -227,11 +278,19 @@ def link_texts(docs: DataFrame, size: int = 4, percent: int = 85, id_column: str
                                    & (F.col("x.group") < F.col("y.group")) & fits("x", "y"))
              .select(F.col("x.class").alias("a"), F.col("y.class").alias("b")).distinct())
     roots = components(stars.union(_verified(pairs, sets, percent)))
+    classes = roots.withColumnRenamed("node", "class")
+    if count_links:
+        copies = found.where("class is not null").groupBy("class").agg(F.count(F.lit(1)).alias("copies"))
+        linked = _link_counts(roots, sets, copies, percent, parts)
+        classes = _stored(copies.join(classes, "class", "left").join(linked, "class", "left").where("copies > 1 or root is not null")
+                          .select("class", "root", (F.col("copies") - 1 + F.coalesce("linked", F.lit(0))).alias("n_links")), "link-counts")
+    counted = ["n_links"] if count_links else []
 
     # texts that the screen leaves alone skip the joins, where they would all share a null key
-    alone = found.where("class is null").select("id", "n_shingles", F.col("id").alias("least"))
-    members = found.where("class is not null").select("id", "n_shingles", "class").join(roots.withColumnRenamed("node", "class"), "class", "left")
+    none = [F.lit(0).cast("long").alias(c) for c in counted]
+    alone = found.where("class is null").select("id", "n_shingles", F.col("id").alias("least"), *none)
+    members = found.where("class is not null").select("id", "n_shingles", "class").join(classes, "class", "left")
     members = members.withColumn("root", F.coalesce("root", "class"))
     smallest = members.groupBy("root").agg(F.min("id").alias("least"))
-    return (members.join(smallest, "root").select("id", "n_shingles", "least").union(alone)
-            .select(F.col("id").alias(id_column), "n_shingles", F.col("least").alias("component_id")))
+    return (members.join(smallest, "root").select("id", "n_shingles", "least", *(F.coalesce(c, F.lit(0)).alias(c) for c in counted)).union(alone)
+            .select(F.col("id").alias(id_column), "n_shingles", F.col("least").alias("component_id"), *counted))

@@ -47,6 +47,16 @@ def test_matches_all_pairs(spark):
         assert got == _expected(texts, size, percent)
 
 
+def test_links_are_counted_inside_groups(spark, monkeypatch):
+    texts = _texts()
+    words = [(t or "").lower().split() for t in texts]
+    sets = [{tuple(w[i:i + 4]) for i in range(max(1, len(w) - 3))} if w else set() for w in words]
+    want = {i: sum(i != j and bool(a) and 100 * len(a & b) >= 85 * len(a | b) for j, b in enumerate(sets)) for i, a in enumerate(sets)}
+    monkeypatch.setattr(set_join, "BLOCK", 5)  # several blocks for each group
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.n_links for r in set_join.link_texts(docs, 4, 85, parts=3, count_links=True).collect()} == want
+
+
 def test_repeated_rows_null_ids_and_empty_tables(spark):
     rows = [(7, "a b c d e"), (7, "a b c d e"), (None, "a b c d e"), (9, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
