@@ -7,8 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderflow.llm import (chat_windows, compression_quality, decontamination, importance_rules, interpolated_lm,
-                            language_id, license_scan, sequence_packing, set_join, url_filter)
+from tenderflow.llm import (chat_windows, compression_quality, decontamination, filter_audit, importance_rules,
+                            interpolated_lm, language_id, license_scan, sequence_packing, set_join, url_filter)
+from tenderflow.llm.expressions import words
 from tenderflow.tables import read_table
 
 
@@ -120,3 +121,21 @@ def format_conversations(turns: DataFrame) -> DataFrame:
 def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence notices in every document."""
     return license_scan.scan(read_table(spark, data_dir, "documents"))
+
+
+def audit_filters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove per language, in all 120 orders they could run in.
+
+    A: under 100 words. B: under 80 percent of the words are distinct. C: over a
+    tenth of the characters are capitals A-Z. D: holds one of ``#$%&*|``. E: copies
+    a document with a smaller id.
+    """
+    marks = read_table(spark, data_dir, "labels").groupBy(F.col("doc_id").alias("id")).agg(
+        *(F.max(F.when(F.col(flag) == 1, 1).otherwise(0)).alias(name) for name, flag in (("good", "quality"), ("toxic", "toxic"))))
+    text = F.col("text")
+    found = words(text)
+    rules = [F.size(found) < 100, 100 * F.size(F.array_distinct(found)) < 80 * F.size(found),
+             100 * F.regexp_count(text, F.lit("[A-Z]")) > 10 * F.length(text), text.rlike(r"[#$%&*|]")]
+    docs = read_table(spark, data_dir, "documents")
+    counted = filter_audit.count_failures(docs, rules, F.coalesce("lang", F.lit("")), marks)
+    return filter_audit.audit(counted, "ABCDE")
