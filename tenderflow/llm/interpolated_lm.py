@@ -26,7 +26,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenderflow.llm.words import WordHasher, mix, pack_sorted, unpack_sorted
+from tenderflow.llm.words import WordHasher, mix, pack_planes, unpack_planes
 from tenderflow.session import scratch_dir, shuffles_dropped
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -101,7 +101,7 @@ def _request(parts: int, levels: tuple[int, ...]):
         rows = []
         for p in np.flatnonzero(sum(np.diff(edges) for edges in cuts)):
             mine = [(k[e[p]:e[p + 1]], c[e[p]:e[p + 1]]) for (k, c), e in zip(grams.levels.values(), cuts)]
-            rows.append((int(p), key[0].as_py(), role, [pack_sorted(k) for k, _ in mine], [c.astype(np.uint32).tobytes() for _, c in mine]))
+            rows.append((int(p), key[0].as_py(), role, [pack_planes(k) for k, _ in mine], [pack_planes(c.astype(np.uint64)) for _, c in mine]))
         return _table(rows, ["part", "chunk", "role", "keys", "counts"], [pa.int32()] * 3 + [pa.list_(pa.binary())] * 2)
     return ask
 
@@ -116,23 +116,26 @@ TRAIN, TUNE, TEST = 0, 1, 2
 
 
 def _answer(levels: tuple[int, ...]):
-    """Add up each n-gram's counts over all chunks and answer every chunk in its own order."""
+    """Add up each n-gram's counts over all chunks and answer every chunk in its own order.
+
+    Sums are exact up to 2**53.
+    """
     def answer(group):
         part = group.column("part")[0].as_py() if group.num_rows else 0
         roles, chunks = group.column("role").to_pylist(), group.column("chunk").to_pylist()
         totals, keeps, facts = [[] for _ in chunks], [[] for _ in chunks], []
         for at, level in enumerate(levels):
-            keys = [unpack_sorted(b[at].as_py()) for b in group.column("keys")]
-            every = np.concatenate([np.frombuffer(b[at].as_py(), np.uint32) for b in group.column("counts")])
+            keys = [unpack_planes(b[at].as_py()) for b in group.column("keys")]
+            every = np.concatenate([unpack_planes(b[at].as_py()) for b in group.column("counts")])
             edges = np.r_[0, np.cumsum([len(k) for k in keys])]
             distinct, where = np.unique(np.concatenate(keys), return_inverse=True)
             role = np.repeat(roles, np.diff(edges))
-            kept = np.bincount(where, every * (role == TRAIN), len(distinct)).astype(np.uint32)
-            total = kept + np.bincount(where, every * (role == TUNE), len(distinct)).astype(np.uint32)
+            kept = np.bincount(where, every * (role == TRAIN), len(distinct)).astype(np.uint64)
+            total = kept + np.bincount(where, every * (role == TUNE), len(distinct)).astype(np.uint64)
             for i, r in enumerate(roles):
                 mine = where[edges[i]:edges[i + 1]]
-                totals[i].append(total[mine].tobytes())
-                keeps[i].append(kept[mine].tobytes() if r == TUNE else None)
+                totals[i].append(pack_planes(total[mine]))
+                keeps[i].append(pack_planes(kept[mine]) if r == TUNE else None)
             facts += [(part, -1, r, level, None, None, int((x > 0).sum()), int(x.sum(dtype=np.int64))) for r, x in ((TRAIN, total), (TUNE, kept))]
         rows = [(part, c, r, levels[0], t, k, None, None) for c, r, t, k in zip(chunks, roles, totals, keeps)]
         return _table(rows + facts, ["part", "chunk", "role", "level", "totals", "kept", "known", "tokens"],
@@ -143,7 +146,7 @@ def _answer(levels: tuple[int, ...]):
 def _counts(answers: pa.Table, level: int, column: str) -> np.ndarray:
     levels = next(p for p in PASSES if level in p)
     mine = answers.filter(pa.array(answers.column("level").to_numpy() == levels[0])).sort_by("part")
-    return np.frombuffer(b"".join(b[levels.index(level)].as_py() for b in mine.column(column)), np.uint32)
+    return np.concatenate([np.zeros(0, np.uint64), *(unpack_planes(b[levels.index(level)].as_py()) for b in mine.column(column))])
 
 
 def _estimates(grams: ChunkGrams, answers: pa.Table, column: str, n_tokens: int, n_known: int, n_docs: int):

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tenderflow.llm import (chat_windows, compression_quality, decontamination, filter_audit, importance_rules,
                             interpolated_lm, language_id, license_scan, sequence_packing, set_join, url_filter)
 from tenderflow.llm.expressions import words
+from tenderflow.session import stored
 from tenderflow.tables import read_table
 
 
@@ -72,15 +73,25 @@ def link_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 PACKED_AT_ONCE = 500_000
 
 
-def pack_sequences(docs: DataFrame) -> DataFrame:
-    """Pieces of all documents, packed into sequences of 2048 tokens; ids as a checksum."""
+def pack_sequences(docs: DataFrame, with_ids: bool = False) -> DataFrame:
+    """Pieces of all documents, packed into sequences of 2048 tokens; ids as a checksum.
+
+    ``with_ids`` adds the token ids themselves (little-endian unsigned 32-bit
+    numbers): a sequence is its pieces' ids in the order of their offsets. They
+    are written to the shared checkpoint folder and join the places found.
+    """
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
         pieces = sequence_packing.token_pieces(docs, file.read(), capacity=2048, end_id=0)
     # a token takes a byte of text or more, which bounds the pieces before any text is tokenised
     rows, size = docs.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     groups = max(1, partitions // 4, -(-(rows + size // 2048) // PACKED_AT_ONCE))
-    return sequence_packing.pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), 2048, groups)
+    columns = ["doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")]
+    if not with_ids:
+        return sequence_packing.pack(pieces.select(*columns), 2048, groups)
+    pieces = stored(pieces.withColumn("_row", F.monotonically_increasing_id()), "token-pieces")
+    packed = sequence_packing.pack(pieces.select(*columns, "_row"), 2048, groups)
+    return packed.join(pieces.select("_row", "ids"), "_row").drop("_row")
 
 
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:

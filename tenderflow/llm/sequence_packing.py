@@ -2,9 +2,9 @@
 
 Documents become token pieces of at most one sequence. Pieces are dealt into
 large groups by hash; each group is packed best-fit, longest first, and then
-improved by local search: documents move out of the emptiest sequence or are
-exchanged for one or two shorter ones elsewhere, which raises the sum of
-squared fills until sequences run empty.
+improved by local search: any two underfull sequences may move documents to each
+other or exchange one or two for one or two, which raises the sum of squared
+fills until sequences run empty.
 """
 
 from __future__ import annotations
@@ -20,12 +20,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType
 
-from tenderflow.llm.words import WordHasher, WordTable, text_blocks
+from tenderflow.llm.words import WordHasher, text_blocks
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-#: The local search ends after so many sequences in a row that it can't empty.
-PATIENCE = 24
+#: The local search ends after so many rounds in a row that empty no sequence.
+PATIENCE = 100
+#: Documents of a sequence that it handles apart; the shortest ones beyond stay together.
+SLOTS = 6
+
+#: Bytes of text, and of remembered tokens, that a task holds at once.
+TEXT_BYTES, TABLE_BYTES = 1_000_000, 24_000_000
 
 
 class PunctuationHasher(WordHasher):
@@ -59,7 +64,7 @@ def _byte_letters() -> dict[int, str]:
 
 
 def _encoder(tokenizer_json: str):
-    """Token ids of words, as one array per word.
+    """Token ids of words, one after the other, and how many each word has.
 
     Words of only ASCII and Latin-1 letters, or only marks, can't be parted or
     changed by the tokenizer's own rules once they are in lower case. They go
@@ -72,25 +77,64 @@ def _encoder(tokenizer_json: str):
     letters = _byte_letters()
     simple = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+|[!-&(-/:-@\[-`{-~]+").fullmatch
 
-    def encode(words: list[bytes], lower: bool):
+    def encode(words: list[bytes], lower: bool) -> tuple[np.ndarray, np.ndarray]:
         texts = [w.decode() for w in words]
         quick = np.array([lower and simple(t) is not None for t in texts], bool)
-        found = [None] * len(texts)
-        at = np.flatnonzero(quick).tolist()
-        if at:
-            joined = " ".join([texts[i] for i in at]).lower().encode().decode("latin-1").translate(letters | {32: " "})
+        counts, found = np.zeros(len(texts), np.int64), []
+        at = np.flatnonzero(quick)
+        if len(at):
+            joined = " ".join([texts[i] for i in at.tolist()]).lower().encode().decode("latin-1").translate(letters | {32: " "})
             whole = merges.encode(joined.split(" "), is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(whole.ids, np.uint32)
-            edges = np.cumsum(np.bincount(whole.word_ids, minlength=len(at))).tolist()
-            for i, a, b in zip(at, [0, *edges], edges):
-                found[i] = ids[a:b]
-        at = np.flatnonzero(~quick).tolist()
-        for i, e in zip(at, full.encode_batch_fast([texts[i] for i in at], add_special_tokens=False)):
-            found[i] = np.array(e.ids, np.uint32)
-        return found
+            found.append(np.array(whole.ids, np.uint32))
+            counts[at] = np.bincount(whole.word_ids, minlength=len(at))
+        rest = np.flatnonzero(~quick)
+        for e in full.encode_batch_fast([texts[i] for i in rest.tolist()], add_special_tokens=False):
+            found.append(np.array(e.ids, np.uint32))
+        counts[rest] = [len(ids) for ids in found[len(found) - len(rest):]]
+        ids = np.concatenate(found)
+        order = np.r_[at, rest]  # back from quick words first to the order of words
+        firsts = np.empty(len(order), np.int64)
+        firsts[order] = np.cumsum(counts[order]) - counts[order]
+        return ids[np.repeat(firsts - np.cumsum(counts) + counts, counts) + np.arange(len(ids))], counts
     return encode
 
 
+class TokenTable:
+    """Remembers, within a task, the tokens of each distinct word.
+
+    They lie one after the other in a flat array. Beyond ``limit`` bytes
+    everything is forgotten, so memory stays bounded.
+    """
+
+    def __init__(self, encode, limit: int = TABLE_BYTES):
+        self.encode, self.limit = encode, limit
+        self.forget()
+
+    def forget(self) -> None:
+        self.ids = np.zeros(0, np.uint32)
+        self.keys, self.firsts, self.counts = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def __call__(self, hashes: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray):
+        """The tokens of all words in order, and how many each word has."""
+        distinct, first, inverse = np.unique(hashes, return_index=True, return_inverse=True)
+        if 4 * len(self.ids) + 24 * len(self.keys) > self.limit:
+            self.forget()
+        new = ~np.isin(distinct, self.keys, assume_unique=True)
+        fresh = np.flatnonzero(new)
+        for some in np.array_split(fresh, len(fresh) // 20_000 + 1):
+            if len(some):
+                ids, counts = self.encode([data[a:b].tobytes() for a, b in zip(starts[first[some]], ends[first[some]])])
+                self.firsts = np.r_[self.firsts, len(self.ids) + np.cumsum(counts) - counts]
+                self.ids, self.counts, self.keys = np.r_[self.ids, ids], np.r_[self.counts, counts], np.r_[self.keys, distinct[some]]
+        if len(fresh):
+            order = np.argsort(self.keys, kind="stable")
+            self.keys, self.firsts, self.counts = self.keys[order], self.firsts[order], self.counts[order]
+        at = np.searchsorted(self.keys, distinct)[inverse]
+        counts = self.counts[at]
+        before = np.cumsum(counts) - counts
+        return self.ids[np.repeat(self.firsts[at] - before, counts) + np.arange(counts.sum())], counts
+
+
 def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int = 2048, end_id: int = 0,
                  id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Tokenise whole texts, end each with ``end_id`` and cut those above ``capacity``.
@@ -106,23 +150,18 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int = 2048, end
 
     def run(batches):
         encode = _encoder(tokenizer_json)
-        quick = PunctuationHasher(lower=True), WordTable(lambda words: encode(words, True), 500_000)
-        exact = WordHasher(lower=False), WordTable(lambda words: encode(words, False), 100_000)
+        quick = PunctuationHasher(lower=True), TokenTable(lambda words: encode(words, True))
+        exact = WordHasher(lower=False), TokenTable(lambda words: encode(words, False), TABLE_BYTES // 4)
         for batch in batches:
             at = 0
-            for data, bounds in text_blocks(batch.column(1)):
+            for data, bounds in text_blocks(batch.column(1), TEXT_BYTES):
                 # a special token's own text in a document must reach the tokenizer as it stands
                 raw = data.tobytes()
                 hasher, table = exact if any(s in raw for s in special) else quick
                 starts, ends = hasher.spans(data, bounds)
                 ids, counts = np.zeros(0, np.uint32), np.zeros(0, np.int64)
                 if len(starts):
-                    found, which = table(hasher.hash_spans(data, starts), data, starts, ends)
-                    sizes = np.array([len(f) for f in found])
-                    firsts = np.cumsum(sizes) - sizes
-                    counts = sizes[which]
-                    before = np.cumsum(counts) - counts
-                    ids = np.concatenate(found)[np.repeat(firsts[which] - before, counts) + np.arange(counts.sum())]
+                    ids, counts = table(hasher.hash_spans(data, starts), data, starts, ends)
                 word_at = np.searchsorted(starts, bounds)
                 token_at = np.r_[0, np.cumsum(counts)][word_at]
                 n = len(bounds) - 1
@@ -167,67 +206,62 @@ def best_fit(lengths: np.ndarray, capacity: int) -> np.ndarray:
     return out
 
 
+def _exchanges() -> np.ndarray:
+    """The slots that a sequence can give at once: none, each one, and every two."""
+    one = np.eye(SLOTS, dtype=bool)
+    first, second = np.triu_indices(SLOTS, 1)
+    return np.concatenate([np.zeros((1, SLOTS), bool), one, one[first] | one[second]])
+
+
 def local_search(lengths: np.ndarray, bins: np.ndarray, capacity: int, patience: int = PATIENCE) -> np.ndarray:
-    """Empty bins by moving their items, or exchanging them for one or two shorter ones elsewhere.
+    """Empty bins by moving and exchanging items between any two underfull ones.
 
-    The emptiest bin gives an item to a fuller one, so every step raises the
-    sum of squared fills and the search ends.
+    Each round deals the underfull bins into pairs anew. The fuller one of a pair
+    takes up to two items for up to two of its own, as fills it best. This raises
+    the sum of squared fills, as the other bin loses what it gains. The search
+    ends when the total length allows no fewer bins, or after ``patience`` rounds
+    in a row that empty none. Equal input gives equal results.
     """
-    bins = bins.copy()
-    fill = np.bincount(bins, lengths).astype(np.int64)
+    fill, spare = np.bincount(bins, lengths).astype(np.int64), int(bins.max(initial=-1)) + 1 - -(-int(lengths.sum()) // capacity)
     under = np.flatnonzero(fill < capacity)
-    under = under[np.argsort(fill[under], kind="stable")]
-    if len(under) < 2:
+    if spare <= 0 or len(under) < 2:
         return bins
-    row_of = np.full(len(fill), -1)
-    row_of[under] = np.arange(len(under))
-    held: list[list[int]] = [[] for _ in under]
-    for i in np.flatnonzero(row_of[bins] >= 0).tolist():
-        held[row_of[bins[i]]].append(i)
-    room = capacity - fill[under]
-    width = max(map(len, held)) + 2
-    # what a bin can give back: nothing, one item, or two neighbours in its order
-    back = np.full((len(under), 2 * width), -1, np.int64)
-
-    def refresh(row: int) -> None:
-        mine = lengths[held[row][:width - 1]]
-        back[row] = -1
-        back[row, 0] = 0
-        back[row, 1:len(mine) + 1] = mine
-        back[row, width:width + max(0, len(mine) - 1)] = mine[:-1] + mine[1:]
-
-    for row in range(len(under)):
-        refresh(row)
-    failed = 0
-    for row in range(len(under) - 1):
-        stuck = False
-        while held[row] and not stuck:
-            stuck = True
-            for item in sorted(held[row], key=lambda i: -lengths[i]):
-                size = int(lengths[item])
-                others = back[row + 1:]
-                left = room[row + 1:, None] + others - size
-                left = np.where((others >= 0) & (others < size) & (left >= 0), left, capacity + 1)
-                best = int(left.argmin())
-                to, column = row + 1 + best // left.shape[1], best % left.shape[1]
-                if left.flat[best] > capacity or room[to] > room[row]:
-                    continue
-                given = [] if column == 0 else [held[to][column - 1]] if column < width else held[to][column - width:column - width + 2]
-                held[row].remove(item)
-                held[row] += given
-                held[to] = [i for i in held[to] if i not in given] + [item]
-                change = size - int(lengths[given].sum())
-                room[row] += change
-                room[to] -= change
-                refresh(to)
-                stuck = False
-                break
-        failed = failed + 1 if held[row] else 0
-        if failed >= patience:
-            break
-    for row, items in enumerate(held):
-        bins[items] = under[row]
-    return bins
+    # the items of each underfull bin in slots, longest first; one slot is left free for moves
+    order = np.lexsort((-lengths, bins))
+    order = order[fill[bins[order]] < capacity]
+    row = np.searchsorted(under, bins[order])
+    rank = np.arange(len(row)) - np.searchsorted(row, row)
+    bundle = row * SLOTS + np.minimum(rank, SLOTS - 2)
+    size = np.append(np.bincount(bundle, lengths[order], len(under) * SLOTS).astype(np.int64), 0)
+    held = np.where(size[:-1] > 0, np.arange(len(size) - 1), -1).reshape(-1, SLOTS)
+
+    gives, slot = _exchanges(), np.arange(SLOTS)
+    deal, failed, emptied = np.random.default_rng(len(lengths)), 0, 0
+    while failed < patience and emptied < spare:
+        live = deal.permutation(np.flatnonzero((held >= 0).any(1)))
+        for some in np.array_split(live[:len(live) // 2 * 2].reshape(-1, 2), len(live) // 8192 + 1):
+            pair_fill = size[held[some]].sum(2)
+            some = np.where((pair_fill[:, :1] >= pair_fill[:, 1:]), some, some[:, ::-1])
+            sizes = size[held[some]]
+            given, taken = (sizes[:, side] @ gives.T.astype(np.int64) for side in (0, 1))
+            gain = (taken[:, None, :] - given[:, :, None]).reshape(len(some), -1)
+            gain[gain > capacity - pair_fill.max(1)[:, None]] = 0
+            best = gain.argmax(1) if len(some) else np.zeros(0, np.int64)
+            give, take = np.divmod(best, len(gives))
+            both = held[some].reshape(-1, 2 * SLOTS)
+            fuller = np.concatenate([~gives[give], gives[take]], 1) & (both >= 0)
+            other = ~fuller & (both >= 0)
+            won = (gain[np.arange(len(some)), best] > 0) & (fuller.sum(1) <= SLOTS) & (other.sum(1) <= SLOTS)
+            for side, mine in enumerate((fuller[won], other[won])):
+                front = np.take_along_axis(both[won], np.argsort(~mine, axis=1, kind="stable"), 1)[:, :SLOTS]
+                held[some[won, side]] = np.where(slot < mine.sum(1)[:, None], front, -1)
+        now = len(held) - int((held >= 0).any(1).sum())
+        failed, emptied = (0, now) if now > emptied else (failed + 1, emptied)
+    place = np.empty(len(size), np.int64)
+    place[held] = np.arange(len(under))[:, None]
+    out = bins.copy()
+    out[order] = under[place[bundle]]
+    return out
 
 
 def pack(pieces: DataFrame, capacity: int = 2048, groups: int | None = None) -> DataFrame:

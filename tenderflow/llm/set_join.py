@@ -36,7 +36,7 @@ from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from tenderflow.llm.interpolated_lm import _table, pack_texts, unpack_texts
 from tenderflow.llm.links import components
-from tenderflow.llm.words import WordHasher, mix, pack_sorted, shingle_hashes, unpack_sorted
+from tenderflow.llm.words import WordHasher, mix, pack_planes, shingle_hashes, unpack_planes
 from tenderflow.session import scratch_dir
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -65,14 +65,14 @@ def _requests(chunk: int, keys: np.ndarray, parts: int) -> pa.Table:
     keys, counts = np.unique(keys, return_counts=True)
     part = ((keys >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
     edges = np.searchsorted(part, np.arange(parts + 1, dtype=np.uint64))
-    rows = [(int(p), chunk, pack_sorted(keys[edges[p]:edges[p + 1]]), counts[edges[p]:edges[p + 1]].astype(np.uint32).tobytes())
+    rows = [(int(p), chunk, pack_planes(keys[edges[p]:edges[p + 1]]), counts[edges[p]:edges[p + 1]].astype(np.uint32).tobytes())
             for p in np.flatnonzero(np.diff(edges))]
     return _table(rows, ["part", "chunk", "keys", "counts"], [pa.int32()] * 2 + [pa.binary()] * 2)
 
 
 def _answers(group: pa.Table) -> pa.Table:
     """Add up the counts of each key over all chunks; answer in the order of each request."""
-    keys = [unpack_sorted(b.as_py()) for b in group.column("keys")]
+    keys = [unpack_planes(b.as_py()) for b in group.column("keys")]
     edges = np.cumsum([0] + [len(k) for k in keys])
     distinct, where = np.unique(np.concatenate(keys), return_inverse=True)
     counts = np.bincount(where, np.frombuffer(b"".join(group.column("counts").to_pylist()), np.uint32), len(distinct))

@@ -106,20 +106,19 @@ def shingle_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     return out
 
 
-def pack_sorted(keys: np.ndarray) -> bytes:
-    """Sorted 64-bit keys as byte planes: the high planes hardly change, so codecs shrink them."""
+def pack_planes(keys: np.ndarray) -> bytes:
+    """64-bit numbers as byte planes. The high ones of sorted keys or of counts hardly change, so codecs shrink them."""
     return keys.view(np.uint8).reshape(-1, 8).T.tobytes()
 
 
-def unpack_sorted(blob: bytes) -> np.ndarray:
+def unpack_planes(blob: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(blob, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
 
 
 class WordTable:
     """Remembers, within a task, what was computed for each distinct word.
 
-    ``compute`` takes a list of words (bytes) and returns one row per word:
-    either an array with a row for each, or a list of arrays of any lengths.
+    ``compute`` takes a list of words (bytes) and returns an array with a row for each.
     Forgets everything beyond ``limit`` words, so memory stays bounded.
     """
 
@@ -142,10 +141,6 @@ class WordTable:
             keys = np.concatenate([self.keys, distinct[new]])
             order = np.argsort(keys, kind="stable")
             self.keys = keys[order]
-            if isinstance(found, list):
-                both = (self.rows or []) + found
-                self.rows = [both[i] for i in order.tolist()]
-            else:
-                self.rows = (found if self.rows is None else np.concatenate([self.rows, found]))[order]
+            self.rows = (found if self.rows is None else np.concatenate([self.rows, found]))[order]
             at = np.searchsorted(self.keys, distinct)
-        return ([self.rows[i] for i in at.tolist()] if isinstance(self.rows, list) else self.rows[at]), inverse
+        return self.rows[at], inverse

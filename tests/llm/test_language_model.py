@@ -5,9 +5,13 @@ from __future__ import annotations
 import math
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import functions as F
 
 from tenderflow.llm import interpolated_lm as lm
+from tenderflow.llm.words import pack_planes
 
 TEXTS = ["the cat sat", "The cat sat on the mat", "a dog ran", None, "", "the cat ran on the mat", "zebra", "the cat sat"]
 
@@ -48,3 +52,12 @@ def test_two_words_of_context_count(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, role int")
     assert lm.score_texts(docs, F.col("role"), parts=2).count() == 0
+
+
+def test_counts_go_beyond_32_bits():
+    ask = lambda chunk, count: {"part": 0, "chunk": chunk, "role": lm.TRAIN, "keys": [pack_planes(np.array([5, 9 + chunk], np.uint64))],
+                                "counts": [pack_planes(np.array([count, 1], np.uint64))]}
+    answers = lm._answer((2,))(pa.Table.from_pylist([ask(0, 8_000_000_000), ask(1, 3)]))
+    for chunk in (0, 1):
+        mine = answers.filter(pa.compute.equal(answers.column("chunk"), chunk))
+        assert lm._counts(mine, 2, "totals").tolist() == [8_000_000_003, 1]

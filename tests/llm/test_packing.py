@@ -49,3 +49,41 @@ def test_local_search_empties_bins():
     lengths = np.array([7, 1, 8, 1, 3])
     bins = packing.local_search(lengths, np.array([0, 0, 1, 1, 2]), 10)
     assert sorted(np.bincount(bins, lengths).tolist())[-2:] == [10, 10] and len(set(bins.tolist())) == 2
+
+
+def test_local_search_beats_packing_in_threes():
+    """As many threes of a long, a short and a middle piece as fit, and best fit for the rest."""
+    lengths = np.random.default_rng(2).integers(500, 1001, 4000)
+    some = np.sort(lengths)
+    for n in range(len(some) // 3, 0, -1):
+        short, middle, long = some[:n], some[n:2 * n], some[2 * n:3 * n]
+        if (short[::-1] + middle + long).max() <= 2048 or (short + middle + long[::-1]).max() <= 2048:
+            break
+    simple = n + len(set(packing.best_fit(some[3 * n:], 2048).tolist()))
+    first = packing.best_fit(lengths, 2048)
+    bins = packing.local_search(lengths, first, 2048)
+    assert np.bincount(bins, lengths).max() <= 2048
+    assert len(set(bins.tolist())) <= simple < len(set(first.tolist()))
+
+
+def test_local_search_keeps_what_it_is_given():
+    pick = np.random.default_rng(6)
+    for n in (0, 1, 2, 3, 50, 400):
+        for high in (3, 30, 101):
+            lengths = pick.integers(1, high, n)
+            first = packing.best_fit(lengths, 100)
+            bins = packing.local_search(lengths, first, 100, patience=5)
+            assert len(bins) == n and np.bincount(bins, lengths).max(initial=0) <= 100
+            assert len(set(bins.tolist())) <= len(set(first.tolist()))
+
+
+def test_a_full_table_forgets_and_answers_alike():
+    encode = lambda words: (np.concatenate([np.frombuffer(w, np.uint8) for w in words]).astype(np.uint32), np.array([len(w) for w in words]))
+    hasher, table = packing.WordHasher(), packing.TokenTable(encode, limit=200)
+    pick = np.random.default_rng(1)
+    for _ in range(20):
+        text = " ".join("abcdefghij"[:pick.integers(1, 9)] + str(pick.integers(90)) for _ in range(30)).encode()
+        data = np.frombuffer(text, np.uint8)
+        starts, ends = hasher.spans(data, np.array([0, len(data)]))
+        ids, counts = table(hasher.hash_spans(data, starts), data, starts, ends)
+        assert bytes(ids.astype(np.uint8)) == text.replace(b" ", b"") and counts.tolist() == [len(w) for w in text.split()]
