@@ -64,8 +64,8 @@ def drop_leaked(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Each document's token pieces and their places in sequences of 2048 tokens."""
-    return queries.pack_sequences(docs)
+    """Each document's token pieces, with their ids and places in sequences of 2048 tokens."""
+    return queries.pack_sequences(docs, with_ids=True)
 
 
 STAGES = [
