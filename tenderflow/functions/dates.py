@@ -63,7 +63,7 @@ def utc_timestamp(text: str | Column) -> Column:
     or ``Z`` is converted, fractions are kept to the microsecond, and a bare
     ``yyyy-MM-dd`` is midnight. Anything else is null.
     """
-    t = F.trim(_col(text))
+    t = _col(text)
     iso = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?)?$"
     return F.when(t.rlike(iso), F.try_to_timestamp(t))
 
@@ -100,7 +100,7 @@ def duration_days(text: str | Column, years: str = "anys", months: str = "mesos"
     exact unit words count; the last number before a unit wins, and reading
     stops at the first number before a unit that is not whole); ``d/m/Y a
     d/m/Y`` is the day difference; a lone ``yyyy-MM-dd HH:mm:ss`` is 0;
-    anything else is null.
+    anything else, and more days than an integer holds, is null.
     """
     t = _col(text)
     units = {years: 365, months: 30, days: 1}
@@ -118,14 +118,15 @@ def duration_days(text: str | Column, years: str = "anys", months: str = "mesos"
     total = None
     for unit, factor in units.items():
         found = F.filter(kept, lambda m: m["unit"] == F.lit(unit))
-        part = F.coalesce(F.try_element_at(found, F.lit(-1))["num"].try_cast("long"), F.lit(0)) * F.lit(factor)
-        total = part if total is None else total + part
+        number = F.when(F.size(found) == 0, 0).otherwise(F.try_element_at(found, F.lit(-1))["num"].try_cast("long"))
+        part = F.try_multiply(number, F.lit(factor).cast("long"))
+        total = part if total is None else F.try_add(total, part)
     has_unit = t.contains(years) | t.contains(months) | t.contains(days)
     rng = r"^\s*([0-9]{1,2}/[0-9]{1,2}/[0-9]{4})\s+a\s+([0-9]{1,2}/[0-9]{1,2}/[0-9]{4})\s*$"
     start = F.try_to_date(F.regexp_extract(t, rng, 1), "d/M/yyyy")
     end = F.try_to_date(F.regexp_extract(t, rng, 2), "d/M/yyyy")
     stamp = F.try_to_timestamp(t, F.lit("yyyy-MM-dd HH:mm:ss"))
-    return (F.when(has_unit, total.cast("int"))
+    return (F.when(has_unit, total.try_cast("int"))
             .when(t.contains(" a "), F.datediff(end, start))
             .when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$") & stamp.isNotNull(),
                   F.lit(0)))

@@ -279,13 +279,15 @@ def rename_by_scheme(spark: SparkSession, data_dir: str) -> DataFrame:
     present = F.array_distinct(F.transform("fields", lambda f: f["path"]))
     kind_paths = (feed_entries(spark, data_dir)
                   .select(dates.archive_kind("archive").alias("kind"), F.explode(present).alias("path"))
-                  .filter(F.col("kind").isNotNull()).distinct())
+                  .filter(F.col("kind").isNotNull()).distinct()
+                  # the scheme lists an entry's link under its element, not its attribute
+                  .withColumn("listed_path", F.when(F.col("path") == "link/href", "link").otherwise(F.col("path"))))
     scheme = (read_table(spark, data_dir, "naming_scheme")
-              .select("kind", F.array_join("path", "/").alias("path"), "name", "ord")
-              .groupBy("kind", "path").agg(F.max_by("name", "ord").alias("name")))
-    return (kind_paths.join(scheme, ["kind", "path"], "left")
+              .select("kind", F.array_join("path", "/").alias("listed_path"), "name", "ord")
+              .groupBy("kind", "listed_path").agg(F.max_by("name", "ord").alias("name")))
+    return (kind_paths.join(scheme, ["kind", "listed_path"], "left")
             .select("kind", "path",
-                    F.coalesce("name", F.array_join(F.split("path", "/"), " - ")).alias("name"),
+                    F.coalesce("name", F.array_join(F.split("listed_path", "/"), " - ")).alias("name"),
                     F.col("name").isNotNull().alias("listed")))
 
 

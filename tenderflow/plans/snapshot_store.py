@@ -2,44 +2,65 @@
 
 Layout of a store folder (on a filesystem every executor can reach)::
 
-    <store>/v000000001-<token>/state/table=snapshot     one row per contract id
-    <store>/v000000001-<token>/state/table=tombstones   earliest deletion per id, also ids not yet seen
-    <store>/v000000001-<token>/batch        the fold's parsed members; malformed ones
-                                            (its well_formed=false part) are the rejects
-    <store>/v000000001-<token>/audit        flagged rows against ids in entries and tombstones
-    <store>/published/000000001             written last: names the version's folder
-
-Readers take the highest published version, so a fold that stops between
-writing and publishing leaves the store as it was; a retried fold writes a
-new folder. A version number can be published once only: of two folds that
-overlap, the second starts again from the first one's result. A version whose
-audit finds its tables at odds is not published. Folding is idempotent: the winner is a maximum, the history is
-a set and the deletion time is a minimum, so replayed members change nothing
-and the result does not depend on how members are split into folds.
-
-Each fold touches only the ids present in the new members: stored rows of
-other ids keep their stored values, and touched ids are re-aggregated from
-their stored row (with its history) plus the new entries. Stored rows, stored
-tombstones and the new records go through one aggregate by id, so a fold is
-a single shuffle followed by one write of both tables.
+    <store>/deltas/<token>/members            parsed members; malformed ones (well_formed=false) are the rejects
+    <store>/deltas/<token>/rows/part=<n>      what part n's members say about each id they name:
+        table=snapshot, table=tombstones      its newest entry and history, and its earliest deletion
+    <store>/deltas/<token>/audit              flagged rows against ids in entries and tombstones
+    <store>/compacted/<token>                 the rows of every version, with the versions that they hold for
+    <store>/published/000000001               names the delta that makes this version of the one before
+    <store>/published/000000001.compacted     names the folder that holds this version and all earlier ones
+
+A fold writes only what its own members say. Versions are put together when
+they are read: the winner of an id is a maximum, its history a set and its
+deletion time a minimum, so deltas merge in one aggregate by id, whatever their
+order, and replayed members change nothing. A fold therefore costs what its
+members cost, however large the store is. :func:`compact` merges all deltas so
+far, after which reading any version up to then is a plain scan.
+
+A version is published by giving a finished marker its number, which fails if
+the number is taken. A writer that stops before that leaves nothing that
+readers or later folds see, and of two folds that overlap, the second takes the
+next number.
 """
 
 from __future__ import annotations
 
+import json
+import os
+import re
 import uuid
+from contextlib import contextmanager
+from typing import NamedTuple
 
-from py4j.protocol import Py4JJavaError
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tenderflow.functions import dates
 from tenderflow.operators import snapshot as snap
 from tenderflow.sources import feed
 
-PUBLISHED = "published"
-NO_PERIOD = "none"
-TOMBSTONE_COLUMNS = ["id", "deleted_on", "archive", "member"]
+PUBLISHED, DELTAS, COMPACTED = "published", "deltas", "compacted"
+PAYLOAD = {"updated": "timestamp", "status": "string", "folder_id": "string", "buyer_name": "string",
+           "budget": "decimal(18,2)", "archive": "string", "member": "string", "entry_no": "int"}
+SNAPSHOT_SCHEMA = (f"id string, {', '.join(f'{name} {kind}' for name, kind in PAYLOAD.items())}, "
+                   f"history array<{snap.HISTORY_ITEM}>, deleted_on timestamp")
+TOMBSTONE_SCHEMA = "id string, deleted_on timestamp, archive string, member string"
+SCHEMAS = {"snapshot": SNAPSHOT_SCHEMA, "tombstones": TOMBSTONE_SCHEMA}
+
+#: Folders that this process has finished writing to, the only ones that it may remove.
+_own: set[str] = set()
+
+
+class Version(NamedTuple):
+    """A published version: its number, its delta, and what its writer noted about it."""
+    number: int
+    folder: str
+    part: int
+    note: str | None
+
+
+class Overtaken(RuntimeError):
+    """Another writer published under the same name first."""
 
 
 def _fs(spark: SparkSession, path: str):
@@ -48,87 +69,171 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
-def published_versions(spark: SparkSession, store: str) -> list[tuple[int, str]]:
-    """(number, folder) of every published version, oldest first."""
-    store = store.rstrip("/")
+def _markers(spark: SparkSession, store: str, pattern: str) -> list[tuple[int, dict]]:
     fs, root, jvm = _fs(spark, f"{store}/{PUBLISHED}")
-    if not fs.exists(root):
-        return []
-    out = []
-    for status in fs.listStatus(root):
-        stream = fs.open(status.getPath())
-        folder = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-        stream.close()
-        if folder:  # empty while its writer is at work
-            out.append((int(status.getPath().getName()), f"{store}/{folder}"))
-    return sorted(out)
+    found = []
+    for status in fs.listStatus(root) if fs.exists(root) else []:
+        name = re.fullmatch(pattern, status.getPath().getName())
+        if name:
+            stream = fs.open(status.getPath())
+            found.append((int(name[1]), json.loads(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))))
+            stream.close()
+    return sorted(found, key=lambda marker: marker[0])
 
 
-def current_version(spark: SparkSession, store: str) -> str | None:
-    versions = published_versions(spark, store)
-    return versions[-1][1] if versions else None
+def _last_number(spark: SparkSession, store: str) -> int:
+    fs, root, _ = _fs(spark, f"{store}/{PUBLISHED}")
+    names = [status.getPath().getName() for status in (fs.listStatus(root) if fs.exists(root) else [])]
+    return max((int(name) for name in names if name.isdigit()), default=0)
 
 
-class Overtaken(RuntimeError):
-    """Another fold published the same version number first."""
+def published_versions(spark: SparkSession, store: str) -> list[Version]:
+    """Every published version, oldest first."""
+    return [Version(number, f"{store}/{facts['folder']}", facts["part"], facts["note"])
+            for number, facts in _markers(spark, store, r"(\d+)")]
 
 
-def _publish(spark: SparkSession, folder: str) -> None:
-    store, _, name = folder.rpartition("/")
-    fs, marker, _ = _fs(spark, f"{store}/{PUBLISHED}/{name[1:].split('-', 1)[0]}")
-    try:
-        out = fs.create(marker, False)
-    except Py4JJavaError as error:
-        if fs.exists(marker):
-            raise Overtaken(f"version {marker.getName()} of {store} is already published") from error
-        raise
-    out.write(bytearray(name.encode()))
+def _compaction(spark: SparkSession, store: str) -> tuple[int, str | None]:
+    """The newest version held by the latest compacted folder, and that folder."""
+    found = _markers(spark, store, r"(\d+)\.compacted")
+    return (found[-1][0], f"{store}/{found[-1][1]['folder']}") if found else (0, None)
+
+
+def _publish(spark: SparkSession, store: str, name: str, facts: dict) -> None:
+    """Write a marker under a name of its own, then give it ``name``, which must be free."""
+    fs, draft, jvm = _fs(spark, f"{store}/{PUBLISHED}/.{uuid.uuid4().hex}")
+    marker = jvm.org.apache.hadoop.fs.Path(draft.getParent(), name)
+    out = fs.create(draft, False)
+    out.write(bytearray(json.dumps(facts).encode()))
     out.close()
+    try:
+        if fs.getUri().getScheme() == "file":
+            # a local rename would replace an existing file
+            os.link(draft.toUri().getPath(), marker.toUri().getPath())
+        elif fs.exists(marker) or not fs.rename(draft, marker):
+            raise FileExistsError(name)
+    except FileExistsError as error:
+        raise Overtaken(f"{name} of {store} is already published") from error
+    finally:
+        fs.delete(draft, False)
+
+
+def _publish_next(spark: SparkSession, store: str, folder: str, part: int, note: str | None) -> int:
+    """Publish a delta as the next version. Each number that is taken means that another writer got on."""
+    while True:
+        number = _last_number(spark, store) + 1
+        try:
+            _publish(spark, store, f"{number:09d}", {"folder": folder.removeprefix(f"{store}/"), "part": part, "note": note})
+            return number
+        except Overtaken:
+            if _last_number(spark, store) < number:
+                raise
 
 
-SNAPSHOT_SCHEMA = (f"id string, updated timestamp, status string, folder_id string, buyer_name string, "
-                   f"budget decimal(18,2), archive string, member string, entry_no int, "
-                   f"history array<{snap.HISTORY_ITEM}>, deleted_on timestamp")
-TOMBSTONE_SCHEMA = "id string, deleted_on timestamp, archive string, member string"
+@contextmanager
+def _new_folder(store: str, kind: str):
+    folder = f"{store}/{kind}/{uuid.uuid4().hex}"
+    try:
+        yield folder
+    finally:
+        _own.add(folder)
+
+
+# Rows to be merged: an entry or stored contract has p, o and history, a deletion notice has t.
+
+_TOMBSTONE = "struct<missing:boolean,deleted_on:timestamp,archive:string,member:string>"
+_ENTRY = "struct<" + ",".join(f"{name}:{kind}" for name, kind in PAYLOAD.items()) + ">"
+
+
+def _contracts(rows: DataFrame, history: Column, *keys: str) -> DataFrame:
+    return rows.select("id", *keys, F.struct(*PAYLOAD).alias("p"), snap.version_order().alias("o"), history.alias("history"),
+                       F.lit(None).cast(_TOMBSTONE).alias("t"))
+
+
+def _notices(rows: DataFrame, *keys: str) -> DataFrame:
+    t = F.struct(F.col("deleted_on").isNull().alias("missing"), "deleted_on", "archive", "member")
+    order = "struct<updated:timestamp,archive:string,member:string,entry_no:int>"
+    return rows.select("id", *keys, F.lit(None).cast(_ENTRY).alias("p"), F.lit(None).cast(order).alias("o"),
+                       F.lit(None).cast(f"array<{snap.HISTORY_ITEM}>").alias("history"), t.alias("t"))
 
-_COLUMN_TYPES = {"updated": "timestamp", "status": "string", "folder_id": "string", "buyer_name": "string",
-                 "budget": "decimal(18,2)", "archive": "string", "member": "string", "entry_no": "int"}
-_PAYLOAD_TYPE = "struct<" + ",".join(f"{k}:{v}" for k, v in _COLUMN_TYPES.items()) + ">"
-_ORDER_TYPE = "struct<updated:timestamp,archive:string,member:string,entry_no:int>"
-_TOMB_TYPE = "struct<missing:boolean,deleted_on:timestamp,archive:string,member:string>"
 
+_MERGED = {"p": lambda: F.max_by("p", "o"), "o": lambda: F.max("o"), "t": lambda: F.min("t"),
+           "history": lambda: F.flatten(F.collect_list("history"))}
 
-def _read_part(spark: SparkSession, version: str, table: str) -> DataFrame:
-    schema = SNAPSHOT_SCHEMA if table == "snapshot" else TOMBSTONE_SCHEMA
-    path = f"{version}/state/table={table}"
-    fs, p, _ = _fs(spark, path)
-    if not fs.exists(p):
-        # A version without rows of this table writes no partition folder.
-        return _empty(spark, schema)
-    return spark.read.schema(schema).parquet(path)
 
+def _merge(rows: DataFrame, *keys: str) -> DataFrame:
+    merged = rows.groupBy("id", *keys).agg(*(make().alias(name) for name, make in _MERGED.items()))
+    return merged.withColumn("history", F.array_sort(F.array_distinct("history")))
+
+
+def _tables(merged: DataFrame, *keys: str) -> DataFrame:
+    """Rows of both tables, told apart by ``table``: contracts with an entry, and deletion notices."""
+    contract = F.struct(F.lit("snapshot").alias("table"), *(F.col(f"p.{c}").alias(c) for c in PAYLOAD), "history",
+                        F.col("t.deleted_on").alias("deleted_on"))
+    of_notice = lambda c: F.col(f"t.{c}") if c in ("archive", "member") else F.lit(None).cast(PAYLOAD[c])
+    notice = F.struct(F.lit("tombstones").alias("table"), *(of_notice(c).alias(c) for c in PAYLOAD),
+                      F.lit(None).cast(f"array<{snap.HISTORY_ITEM}>").alias("history"), F.col("t.deleted_on").alias("deleted_on"))
+    both = F.array_compact(F.array(F.when(F.col("p").isNotNull(), contract), F.when(F.col("t").isNotNull(), notice)))
+    return merged.select("id", *keys, F.inline(both))
+
+
+def _existing(spark: SparkSession, folders: list[str]) -> list[str]:
+    """Those of ``folders`` that were written; a table without rows has none."""
+    return [folder for folder in folders for fs, path, _ in [_fs(spark, folder)] if fs.exists(path)]
+
+
+def _read(spark: SparkSession, folders: list[str], schema: str) -> DataFrame:
+    found = _existing(spark, folders)
+    return spark.read.schema(schema).parquet(*found) if found else spark.createDataFrame([], schema)
+
+
+def _layers(spark: SparkSession, store: str, version: int | None) -> tuple[int, str | None, list[Version]]:
+    """The version to read, the compacted folder to start from and the deltas to add."""
+    versions = published_versions(spark, store)
+    if not versions or version is not None and version not in {v.number for v in versions}:
+        raise FileNotFoundError(f"no published snapshot in {store}" if version is None else f"{store} has no version {version}")
+    number = version or versions[-1].number
+    upto, base = _compaction(spark, store)
+    return number, base, [v for v in versions if upto < v.number <= number]
 
-def _empty(spark: SparkSession, schema: str | StructType) -> DataFrame:
-    """An empty frame the optimizer recognises as empty (and prunes from joins)."""
-    fields = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).fields
-    return spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in fields]) \
-        .filter(F.lit(False))
 
+def _stored(spark: SparkSession, table: str, number: int, base: str | None, deltas: list[Version]) -> DataFrame:
+    columns = [c.split()[0] for c in SCHEMAS[table].split(", ")]
+    rows = _read(spark, [f"{v.folder}/rows/part={v.part}/table={table}" for v in deltas], SCHEMAS[table])
+    if not base:
+        return rows
+    held = _read(spark, [f"{base}/table={table}"], f"{SCHEMAS[table]}, since int, until int")
+    held = held.where((F.col("since") <= number) & (F.col("until").isNull() | (F.col("until") > number))).select(*columns)
+    return held.unionByName(rows) if deltas else held
 
-def read_snapshot(spark: SparkSession, store: str) -> DataFrame:
-    version = current_version(spark, store)
-    if version is None:
-        raise FileNotFoundError(f"no published snapshot in {store}")
-    return _read_part(spark, version, "snapshot")
 
+def _read_version(spark: SparkSession, store: str, table: str, version: int | None) -> DataFrame:
+    number, base, deltas = _layers(spark, store.rstrip("/"), version)
+    contracts, notices = (_stored(spark, name, number, base, deltas) for name in SCHEMAS)
+    if bool(base) + len(deltas) == 1:  # nothing to merge
+        return contracts if table == "snapshot" else notices
+    rows = _notices(notices) if table == "tombstones" else _contracts(contracts, F.col("history")).unionByName(_notices(notices))
+    columns = [c.split()[0] for c in SCHEMAS[table].split(", ")]
+    return _tables(_merge(rows)).where(F.col("table") == table).select(*columns)
 
-def changes(spark: SparkSession, older: str, newer: str) -> DataFrame:
-    """Rows of version ``newer`` that version ``older`` lacks or holds otherwise.
+
+def read_snapshot(spark: SparkSession, store: str, version: int | None = None) -> DataFrame:
+    """One row per contract, as of ``version`` (default: the latest)."""
+    return _read_version(spark, store, "snapshot", version)
+
+
+def read_tombstones(spark: SparkSession, store: str, version: int | None = None) -> DataFrame:
+    """The earliest deletion of every id with a notice, also of ids without an entry yet."""
+    return _read_version(spark, store, "tombstones", version)
+
+
+def changes(spark: SparkSession, store: str, older: int, newer: int) -> DataFrame:
+    """Contracts of version ``newer`` that version ``older`` lacks or holds otherwise.
 
     Putting them into the older version's snapshot by id gives the newer one.
     """
-    old, new = (_read_part(spark, version, "snapshot") for version in (older, newer))
-    kept = [c for c in new.columns if c not in ("id", "history", "deleted_on")]
+    old, new = (read_snapshot(spark, store, version) for version in (older, newer))
+    kept = [*PAYLOAD]
     before = old.select(F.col("id").alias("_id"), F.struct(*kept).alias("_entry"), F.col("history").alias("_history"),
                         F.col("deleted_on").alias("_deleted_on"))
     is_new = F.col("_id").isNull()
@@ -141,181 +246,217 @@ def changes(spark: SparkSession, older: str, newer: str) -> DataFrame:
             .select("id", *flags, *[c for c in new.columns if c != "id"]))
 
 
-def read_tombstones(spark: SparkSession, store: str) -> DataFrame:
-    version = current_version(spark, store)
-    if version is None:
-        raise FileNotFoundError(f"no published snapshot in {store}")
-    return _read_part(spark, version, "tombstones")
+def _write_deltas(spark: SparkSession, folder: str, members: DataFrame, part: Column, malformed: str = "quarantine",
+                  partitions: int | None = None) -> None:
+    """Parse ``members`` once and write what each part of them says about the ids that it names.
 
-
-def parse_batch(members: DataFrame, malformed: str = "quarantine", partitions: int | None = None) -> DataFrame:
-    """Landed members parsed into the fold input: member columns plus id-keyed ``records``."""
+    ``part`` is a column of archive and member.
+    """
     parsed = feed.parse_members(members, partitions)
     if malformed == "fail":
-        parsed = feed.check_malformed(parsed, "fail")
-    return parsed.select("archive", "member", "landed_at", "body_length", "well_formed", "error",
-                         feed.record_array().alias("records"))
+        parsed = feed.check_malformed(parsed, malformed)
+    batch = parsed.select("archive", "member", "landed_at", "body_length", "well_formed", "error",
+                          feed.record_array().alias("records"), part.cast("int").alias("part"))
+    batch.write.partitionBy("part", "well_formed").parquet(f"{folder}/members")
+    rows = (spark.read.schema(batch.schema).parquet(f"{folder}/members").where("well_formed")
+            .select("archive", "member", "part", F.inline("records")).where("id IS NOT NULL").withColumnRenamed("seq", "entry_no"))
+    is_entry = F.col("kind") == "entry"
+    rows = (_contracts(rows.where(is_entry), F.array(F.struct("updated", "status")), "part")
+            .unionByName(_notices(rows.where(~is_entry), "part")))
+    # dealt by part first, so that each has few files
+    _tables(_merge(rows, "part"), "part").hint("rebalance", "part").write.partitionBy("part", "table").parquet(f"{folder}/rows")
+    _audit(spark, folder)
+
+
+def _audit(spark: SparkSession, folder: str) -> None:
+    """Contracts with a deletion time must be those with an entry and a readable deletion notice."""
+    written = spark.read.schema(f"{SNAPSHOT_SCHEMA}, part int, table string").parquet(f"{folder}/rows")
+    contracts, notices = (written.where(F.col("table") == name) for name in SCHEMAS)
+    both = contracts.join(notices.where("deleted_on IS NOT NULL"), ["part", "id"], "left_semi")
+    check = (contracts.agg(F.count(F.lit(1)).alias("snapshot_rows"), F.count("deleted_on").alias("flagged"))
+             .crossJoin(both.agg(F.count(F.lit(1)).alias("ids_in_both")))
+             .withColumn("consistent", F.col("flagged") == F.col("ids_in_both")))
+    check.write.parquet(f"{folder}/audit")
+    if not spark.read.parquet(f"{folder}/audit").first().consistent:
+        raise RuntimeError(f"{folder}: deletion times and tombstones disagree; nothing is published")
 
 
-def fold(spark: SparkSession, store: str, members: DataFrame, malformed: str = "quarantine",
-         audit: bool = True, partitions: int | None = None) -> str:
-    """Fold landed members into the store and publish a new version; returns its folder.
+def fold(spark: SparkSession, store: str, members: DataFrame, malformed: str = "quarantine", partitions: int | None = None,
+         note: str | None = None) -> int:
+    """Fold landed members into the store and publish a new version; returns its number.
 
-    With ``audit`` the version also gets a one-row check that the rows with
-    a deletion time equal the ids present in both the snapshot and the
-    tombstones.
+    ``note`` is kept with the version.
     """
-    while True:
-        try:
-            return _fold_once(spark, store, members, malformed, audit, partitions)
-        except Overtaken:
-            continue
+    store = store.rstrip("/")
+    with _new_folder(store, DELTAS) as folder:
+        _write_deltas(spark, folder, members, F.lit(0), malformed, partitions)
+        return _publish_next(spark, store, folder, 0, note)
 
 
-def _fold_once(spark: SparkSession, store: str, members: DataFrame, malformed: str, audit: bool,
-               partitions: int | None) -> str:
-    target = _new_version_folder(spark, store)
-    # Parse once: the batch's id-keyed records and rejects are written first
-    # and every later step reads them back instead of parsing again.
-    batch = parse_batch(members, malformed, partitions)
-    batch.write.partitionBy("well_formed").parquet(f"{target}/batch")
-    return fold_parsed(spark, store, spark.read.schema(batch.schema).parquet(f"{target}/batch"),
-                       audit, target)
+def _part_number(part_of: Column, parts: list[str | None]) -> Column:
+    """The place of a member's part in ``parts``, null if it isn't there."""
+    at = F.array_position(F.array(*(F.lit(name or "") for name in parts)), F.coalesce(part_of, F.lit("")))
+    return F.when(at > 0, (at - 1).cast("int"))
 
 
-def _new_version_folder(spark: SparkSession, store: str) -> str:
-    versions = published_versions(spark, store)
-    number = versions[-1][0] + 1 if versions else 1
-    return f"{store.rstrip('/')}/v{number:09d}-{uuid.uuid4().hex[:8]}"
+def extend(spark: SparkSession, store: str, members: DataFrame, parts: list[str | None], part_of: Column,
+           partitions: int | None = None) -> list[int]:
+    """Fold ``members`` in as one version per part, in the order of ``parts``; returns their numbers.
+
+    ``part_of``, a column of archive and member, tells each member's part;
+    members of other parts are left out. As a delta needs no other one, all are
+    made in one job and then published one by one, each noting its part.
+    """
+    if not parts:
+        return []
+    store = store.rstrip("/")
+    number = _part_number(part_of, parts)
+    with _new_folder(store, DELTAS) as folder:
+        _write_deltas(spark, folder, members.where(number.isNotNull()), number, partitions=partitions)
+        return [_publish_next(spark, store, folder, i, name) for i, name in enumerate(parts)]
+
 
+class MalformedArchive(RuntimeError):
+    """An archive has a member that isn't well-formed XML."""
 
-def fold_parsed(spark: SparkSession, store: str, batch: DataFrame, audit: bool = True,
-                target: str | None = None) -> str:
-    """Fold already parsed members (see :func:`parse_batch`) into the store.
 
-    Stored snapshot rows, stored tombstones, new entries and new tombstones
-    are reduced by one aggregate per id, so a fold is a single shuffle. An id
-    with no new record keeps its stored values; for the others the newest
-    version wins, its history gains the new items and the deletion time is
-    the earliest of stored and new tombstones. Raises :class:`Overtaken` if
-    another fold published meanwhile.
+def load_archives(spark: SparkSession, store: str, members: DataFrame, stop: bool = True,
+                  partitions: int | None = None) -> DataFrame:
+    """Load archives in order, each as a version of its own, up to the first malformed one of its kind.
+
+    The archives of a dataset kind load by period and name. One with a malformed
+    member fails: nothing of it is stored, and its kind's later archives aren't
+    reached. With ``stop`` the failure is raised once all others are loaded.
+    Archives loaded before aren't read again, so another run goes on where the
+    last one failed.
+
+    Returns a log with a row per archive: archive, kind, period, state (loaded,
+    failed or not reached), failed_member, and the entries and tombstones stored.
     """
-    versions = published_versions(spark, store)
-    target = target or _new_version_folder(spark, store)
-    recs = feed.records(batch).filter(F.col("id").isNotNull())
-    is_entry = F.col("kind") == "entry"
-    no_history = F.lit(None).cast(f"array<{snap.HISTORY_ITEM}>")
-    no_time = F.lit(None).cast("timestamp")
-    payload_cols = ["updated", "status", "folder_id", "buyer_name", "budget", "archive", "member", "entry_no"]
-
-    def shaped(df: DataFrame, kind: str, items: Column, tomb: Column | None, old_deleted: Column) -> DataFrame:
-        has_payload = kind in ("stored", "entry")
-        return df.select(
-            "id", F.lit(kind).alias("kind"),
-            (F.struct(*payload_cols) if has_payload else F.lit(None).cast(_PAYLOAD_TYPE)).alias("p"),
-            (snap.version_order() if has_payload else F.lit(None).cast(_ORDER_TYPE)).alias("o"),
-            items.alias("item"),
-            (tomb if tomb is not None else F.lit(None).cast(_TOMB_TYPE)).alias("t"),
-            old_deleted.alias("old_deleted_on"))
-
-    def tomb_struct() -> Column:
-        return F.struct(F.col("deleted_on").isNull().alias("missing"), "deleted_on", "archive", "member")
-
-    new_entries = recs.filter(is_entry).withColumn("entry_no", F.col("seq"))
-    parts = [
-        shaped(new_entries, "entry", F.array(F.struct("updated", "status")), None, no_time),
-        shaped(recs.filter(~is_entry), "tombstone", no_history, tomb_struct(), no_time),
-    ]
-    if versions:
-        # A stored row keeps its history as one array: the shuffle carries one
-        # row per stored contract, whatever the length of its history.
-        old_snap = _read_part(spark, versions[-1][1], "snapshot")
-        old_tombs = _read_part(spark, versions[-1][1], "tombstones")
-        parts.append(shaped(old_snap, "stored", F.col("history"), None, F.col("deleted_on")))
-        parts.append(shaped(old_tombs, "stored_tombstone", no_history, tomb_struct(), no_time))
-    rows = parts[0]
-    for part in parts[1:]:
-        rows = rows.unionByName(part)
-
-    kind = F.col("kind")
-    per_id = rows.groupBy("id").agg(
-        F.max(kind.isin("entry", "tombstone")).alias("touched"),
-        F.max(kind.isin("stored", "entry")).alias("has_entry"),
-        F.max_by("p", "o").alias("w"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("item")))).alias("history"),
-        F.min("t").alias("t"),
-        F.max("old_deleted_on").alias("old_deleted_on"))
-    deleted_on = F.when(F.col("touched"), F.col("t.deleted_on")).otherwise(F.col("old_deleted_on"))
-    snapshot_row = F.struct(F.lit("snapshot").alias("table"), *[F.col(f"w.{c}").alias(c) for c in payload_cols],
-                            F.col("history"), deleted_on.alias("deleted_on"))
-    tomb_row = F.struct(F.lit("tombstones").alias("table"),
-                        *[(F.col(f"t.{c}") if c in ("archive", "member") else F.lit(None).cast(_COLUMN_TYPES[c]))
-                          .alias(c) for c in payload_cols],
-                        no_history.alias("history"), F.col("t.deleted_on").alias("deleted_on"))
-    out = F.filter(F.array(F.when(F.col("has_entry"), snapshot_row), F.when(F.col("t").isNotNull(), tomb_row)),
-                   lambda x: x.isNotNull())
-    state = per_id.select("id", F.explode(out).alias("r")).select("id", "r.*")
-
-    # Both tables of the version in one write, as two partitions of one folder.
-    state.write.partitionBy("table").parquet(f"{target}/state")
-
-    if audit:
-        _audit(spark, target)
-    _publish(spark, target)
-    return target
-
-
-def rejects(spark: SparkSession, version: str) -> DataFrame:
-    """Malformed members set aside by the fold that wrote ``version``."""
-    return feed.rejects(spark.read.parquet(f"{version}/batch"))
-
-
-def _audit(spark: SparkSession, target: str) -> None:
-    written = _read_part(spark, target, "snapshot")
-    tombs = _read_part(spark, target, "tombstones")
-    check = (written.agg(F.count(F.lit(1)).alias("snapshot_rows"),
-                         F.count("deleted_on").alias("flagged"))
-             .crossJoin(written.select("id").join(tombs.select("id"), "id", "left_semi")
-                        .agg(F.count(F.lit(1)).alias("ids_in_both")))
-             .withColumn("consistent", F.col("flagged") == F.col("ids_in_both")))
-    check.write.parquet(f"{target}/audit")
-    if not spark.read.parquet(f"{target}/audit").first().consistent:
-        raise RuntimeError(f"{target}: deletion times and tombstones disagree; the version isn't published")
+    store = store.rstrip("/")
+    listed = members.select("archive", dates.archive_kind("archive").alias("kind"), dates.archive_period("archive").alias("period")).distinct()
+    archives = sorted(listed.collect(), key=lambda a: (a.kind or "", a.period is None, str(a.period), a.archive))
+    known = {v.note for v in published_versions(spark, store)}
+    new = [a for a in archives if a.archive not in known]
+    failed: dict[str | None, tuple[str, str, str]] = {}
+    if new:
+        number = _part_number(F.col("archive"), [a.archive for a in new])
+        with _new_folder(store, DELTAS) as folder:
+            _write_deltas(spark, folder, members.where(number.isNotNull()), number, partitions=partitions)
+            bad = _read(spark, [f"{folder}/members"], "archive string, member string, error string, well_formed boolean").where("NOT well_formed")
+            first = {r.archive: r.m for r in bad.groupBy("archive").agg(F.min(F.struct("member", "error")).alias("m")).collect()}
+            for i, a in enumerate(new):
+                if a.kind not in failed and a.archive not in first:
+                    _publish_next(spark, store, folder, i, a.archive)
+                    continue
+                failed.setdefault(a.kind, (a.archive, *first.get(a.archive, ())))
+                for kind in ("rows", "members"):
+                    fs, path, _ = _fs(spark, f"{folder}/{kind}/part={i}")
+                    fs.delete(path, True)
+    if failed and stop:
+        raise MalformedArchive("; ".join(f"{archive}: {member}: {error}" for archive, member, error in failed.values()))
+
+    loaded = {v.note: f"{v.folder}/members/part={v.part}/well_formed=true" for v in published_versions(spark, store)}
+    at_fault = {archive: member for archive, member, _ in failed.values()}
+    state = lambda a: "loaded" if a.archive in loaded else "failed" if a.archive in at_fault else "not reached"
+    log = spark.createDataFrame([(*a, state(a), at_fault.get(a.archive)) for a in archives],
+                                "archive string, kind string, period date, state string, failed_member string")
+    stored = _read(spark, [loaded[a.archive] for a in archives if a.archive in loaded], "archive string, records array<struct<kind:string>>")
+    count = lambda kind: F.sum(F.size(F.filter("records", lambda r: r["kind"] == kind)))
+    counts = stored.groupBy("archive").agg(count("entry").alias("entries"), count("tombstone").alias("tombstones"))
+    return log.join(counts, "archive", "left").fillna(0, ["entries", "tombstones"])
 
 
 def build(spark: SparkSession, store: str, members: DataFrame, malformed: str = "quarantine") -> DataFrame:
     """Build the snapshot of all ``members`` into an empty store and read it back."""
-    if published_versions(spark, store):
+    if published_versions(spark, store.rstrip("/")):
         raise FileExistsError(f"{store} already holds a snapshot; fold into it instead")
-    fold(spark, store, members, malformed)
-    return read_snapshot(spark, store)
+    return read_snapshot(spark, store, fold(spark, store, members, malformed))
+
+
+def rejects(spark: SparkSession, store: str, version: int | None = None) -> DataFrame:
+    """Malformed members set aside by the fold that made ``version`` (default: by any)."""
+    found = [v for v in published_versions(spark, store.rstrip("/")) if version in (None, v.number)]
+    schema = "archive string, member string, landed_at timestamp, body_length long, error string"
+    return _read(spark, [f"{v.folder}/members/part={v.part}/well_formed=false" for v in found], schema)
+
 
+def compact(spark: SparkSession, store: str) -> None:
+    """Merge all deltas so far into one folder, from which every version so far is read afterwards.
+
+    It holds each different row of a contract once, with the version since which
+    it holds and the one until which it did.
+    """
+    store = store.rstrip("/")
+    number, base, deltas = _layers(spark, store, None)
+    if not deltas:
+        return
+    place = lambda v: f"{os.path.basename(v.folder)}/rows/part={v.part}/"
+    since = F.create_map(*(F.lit(x) for v in deltas for x in (place(v), v.number)))
+    path = F.regexp_extract("_metadata.file_path", r"([0-9a-f]+/rows/part=\d+/)table=", 1)
+
+    def rows_of(table: str) -> DataFrame:
+        schema = f"{SCHEMAS[table]}, since int"
+        found = _existing(spark, [f"{v.folder}/rows/part={v.part}/table={table}" for v in deltas])
+        rows = spark.read.schema(SCHEMAS[table]).parquet(*found).withColumn("since", since[path]) if found else spark.createDataFrame([], schema)
+        return rows.unionByName(_read(spark, [f"{base}/table={table}"], schema)) if base else rows
+
+    rows = _contracts(rows_of("snapshot"), F.col("history"), "since").unionByName(_notices(rows_of("tombstones"), "since"))
+    so_far = Window.partitionBy("id").orderBy("since")
+    states = _merge(rows, "since").select("id", "since", *(make().over(so_far).alias(name) for name, make in _MERGED.items() if name != "history"),
+                                          F.flatten(F.collect_list("history").over(so_far)).alias("history"))
+    states = _tables(states.withColumn("history", F.array_sort(F.array_distinct("history"))), "since")
+    one = Window.partitionBy("id", "table").orderBy("since")
+    state = F.struct(*PAYLOAD, "history", "deleted_on")
+    changed = states.withColumn("_same", state.eqNullSafe(F.lag(state).over(one))).where("NOT _same").drop("_same")
+    with _new_folder(store, COMPACTED) as folder:
+        changed.withColumn("until", F.lead("since").over(one)).write.partitionBy("table").parquet(folder)
+        try:
+            _publish(spark, store, f"{number:09d}.compacted", {"folder": folder.removeprefix(f"{store}/")})
+        except Overtaken:
+            pass  # the same versions have been compacted meanwhile
 
-def extend(spark: SparkSession, store: str, members: DataFrame, periods: list) -> DataFrame:
-    """Fold ``members`` into the store one archive period at a time, ascending.
 
-    The members of all the periods are parsed in one job and written below
-    the store, partitioned by period; each fold then reads its own period.
-    A period of None stands for archives whose name tells none; they come last.
+def vacuum(spark: SparkSession, store: str) -> list[str]:
+    """Remove rows that no version needs any more, and leftovers of writes that were never published.
+
+    Only folders that this process wrote are removed. Others are returned, as
+    they may belong to a writer that is still at work.
+    """
+    store = store.rstrip("/")
+    versions, (upto, base) = published_versions(spark, store), _compaction(spark, store)
+    known, needed = {v.folder for v in versions}, {v.folder for v in versions if v.number > upto} | {base}
+    left = []
+    for kind in (DELTAS, COMPACTED):
+        fs, root, _ = _fs(spark, f"{store}/{kind}")
+        for status in fs.listStatus(root) if fs.exists(root) else []:
+            folder = f"{store}/{kind}/{status.getPath().getName()}"
+            unused = f"{folder}/rows" if folder in known else folder  # rejects stay
+            target = _fs(spark, unused)[1]
+            if folder not in needed and fs.exists(target):
+                if folder in _own:
+                    fs.delete(target, True)
+                else:
+                    left.append(unused)
+    return left
+
+
+def version_log(spark: SparkSession, store: str) -> DataFrame:
+    """What each version holds and what it added and changed, from a compacted store.
+
+    Returns version_no, note, contracts, deleted, added and changed.
     """
-    if not periods:
-        return read_snapshot(spark, store)
-    period = dates.archive_period("archive")
-    incoming = f"{store.rstrip('/')}/incoming-{uuid.uuid4().hex[:8]}"
-    name = F.coalesce(period.cast("string"), F.lit(NO_PERIOD))
-    ordered = [*sorted(str(p) for p in periods if p is not None), *[NO_PERIOD] * (None in periods)]
-    parsed = parse_batch(members.filter(name.isin(*ordered)))
-    parsed.withColumn("period", name).write.partitionBy("period").parquet(incoming)
-    for i, p in enumerate(ordered):
-        # Each fold reads only its own period's folder.
-        part_dir = f"{incoming}/period={p}"
-        fs, part_path, _ = _fs(spark, part_dir)
-        part = (spark.read.schema(parsed.schema).parquet(part_dir) if fs.exists(part_path)
-                else _empty(spark, parsed.schema))
-        while True:
-            try:
-                fold_parsed(spark, store, part, audit=i == len(ordered) - 1)
-                break
-            except Overtaken:
-                continue
-    return read_snapshot(spark, store)
+    store = store.rstrip("/")
+    compact(spark, store)
+    versions, (_, base) = published_versions(spark, store), _compaction(spark, store)
+    rows = _read(spark, [f"{base}/table=snapshot"], "id string, deleted_on timestamp, since int")
+    one = Window.partitionBy("id").orderBy("since")
+    told = rows.select("since", F.lag("since").over(one).isNull().alias("is_new"),
+                       (F.col("deleted_on").isNotNull() & F.lag("deleted_on").over(one).isNull()).alias("is_gone"))
+    steps = told.groupBy("since").agg(F.count_if("is_new").alias("added"), F.count_if(~F.col("is_new")).alias("changed"),
+                                      F.count_if("is_gone").alias("gone"))
+    listed = spark.createDataFrame([(v.number, v.note) for v in versions], "version_no int, note string")
+    joined = listed.join(steps, F.col("version_no") == F.col("since"), "left").fillna(0, ["added", "changed", "gone"])
+    before = Window.orderBy("version_no")  # one row per version
+    return joined.select("version_no", "note", F.sum("added").over(before).alias("contracts"),
+                         F.sum("gone").over(before).alias("deleted"), "added", "changed")

@@ -33,7 +33,7 @@ def build_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshot_store.build(spark, store, _members(spark, data_dir))
 
 
-def later_periods(members: DataFrame, after: dt.date) -> list[dt.date | None]:
+def later_periods(members: DataFrame, after: dt.date) -> list[str | None]:
     """The distinct archive periods after ``after``: the schedule of incremental folds.
 
     None comes last if some archive's name tells no period.
@@ -43,16 +43,35 @@ def later_periods(members: DataFrame, after: dt.date) -> list[dt.date | None]:
     period = dates.archive_period("archive")
     rows = (members.select(period.alias("p")).filter((F.col("p") > F.lit(after)) | F.col("p").isNull())
             .distinct().orderBy(F.asc_nulls_last("p")).collect())
-    return [r.p for r in rows]
+    return [r.p and str(r.p) for r in rows]
 
 
-def extend_snapshot(spark: SparkSession, data_dir: str, stored_until: dt.date = STORED_UNTIL) -> DataFrame:
-    """A snapshot stored up to ``stored_until``, then extended one later archive period at a time."""
+def _extended_store(spark: SparkSession, data_dir: str, stored_until: dt.date) -> str:
+    """A new store with a version for the archives up to ``stored_until`` and one for each later period."""
     store = scratch_dir(spark, "snapshot")
     members = _members(spark, data_dir)
     period = dates.archive_period("archive")
-    snapshot_store.build(spark, store, members.filter(period <= F.lit(stored_until)))
-    return snapshot_store.extend(spark, store, members, later_periods(members, stored_until))
+    snapshot_store.fold(spark, store, members.filter(period <= F.lit(stored_until)), note=str(stored_until))
+    snapshot_store.extend(spark, store, members, later_periods(members, stored_until), period.cast("string"))
+    return store
+
+
+def extend_snapshot(spark: SparkSession, data_dir: str, stored_until: dt.date = STORED_UNTIL) -> DataFrame:
+    """A snapshot stored up to ``stored_until``, then extended one later archive period at a time."""
+    return snapshot_store.read_snapshot(spark, _extended_store(spark, data_dir, stored_until))
+
+
+def store_versions(spark: SparkSession, data_dir: str, stored_until: dt.date = STORED_UNTIL) -> DataFrame:
+    """Every version of the extended store after compacting it, with what each fold added and changed."""
+    store = _extended_store(spark, data_dir, stored_until)
+    log = snapshot_store.version_log(spark, store)
+    snapshot_store.vacuum(spark, store)
+    return log.select("version_no", F.col("note").cast("date").alias("period"), "contracts", "deleted", "added", "changed")
+
+
+def strict_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archives loaded in order up to the first malformed one of each dataset kind: the log of the load."""
+    return snapshot_store.load_archives(spark, scratch_dir(spark, "snapshot"), _members(spark, data_dir), stop=False)
 
 
 def snapshot_changes(spark: SparkSession, data_dir: str, stored_until: dt.date = STORED_UNTIL) -> DataFrame:
@@ -66,7 +85,7 @@ def snapshot_changes(spark: SparkSession, data_dir: str, stored_until: dt.date =
     early = F.coalesce(dates.archive_period("archive") <= F.lit(stored_until), F.lit(False))
     older = snapshot_store.fold(spark, store, members.filter(early))
     newer = snapshot_store.fold(spark, store, members.filter(~early))
-    return snapshot_store.changes(spark, older, newer)
+    return snapshot_store.changes(spark, store, older, newer)
 
 
 def refresh_deleted(spark: SparkSession, data_dir: str, stored_until: dt.date = STORED_UNTIL) -> DataFrame:

@@ -117,6 +117,20 @@ def workbook_layouts(cells: DataFrame) -> DataFrame:
                                           F.col("rows") - F.col("data_rows") - 1).otherwise(F.col("rows"))))
 
 
+# An HTML tag's attributes, each with its value: quoted (where '>' may stand), bare or none.
+_ATTRIBUTE = r"""[^\s"'<>/=]++(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s"'>]++))?"""
+_ANCHOR = rf"""(?is)<a(?=[\s/>])((?:[\s/]++|{_ATTRIBUTE}|["'=<])*+)>(.*?)</a\s*>"""
+
+
+def tag_attributes(inside: Column) -> Column:
+    """The attributes written inside an HTML tag, in order: (name in lower case, value)."""
+    def named(attribute: Column) -> Column:
+        value = F.regexp_extract(attribute, r"(?s)=\s*(.*)$", 1)
+        return F.struct(F.lower(F.regexp_extract(attribute, r"^[^\s=]+", 0)).alias("name"),
+                        F.regexp_replace(F.regexp_replace(value, r"""^["']|["']$""", ""), "&amp;", "&").alias("value"))
+    return F.transform(F.regexp_extract_all(inside, F.lit(_ATTRIBUTE), 0), named)
+
+
 def workbook_links(pages: DataFrame, phrase: str, start_year: int) -> DataFrame:
     """Links to yearly workbooks on portal pages, from ``start_year`` on.
 
@@ -125,15 +139,14 @@ def workbook_links(pages: DataFrame, phrase: str, start_year: int) -> DataFrame:
     ``start_year``. Relative hrefs are appended to the page URL. Anchors inside
     comments don't count.
     """
-    anchor = r"(?is)<a\b[^>]*>.*?</a>"
-    a = F.col("a")
-    href = F.regexp_replace(F.regexp_extract(a, r"""(?is)<a\b[^>]*?\bhref\s*=\s*["']([^"']*)["']""", 1), "&amp;", "&")
-    has_href = a.rlike(r"""(?is)<a\b[^>]*?\bhref\s*=\s*["']""")
-    label = F.regexp_replace(F.regexp_extract(a, r"(?is)<a\b[^>]*>(.*?)</a>", 1), r"<[^>]*>", "")
-    last = F.regexp_replace(F.element_at(F.split(F.regexp_replace(label, r"^\s+|\s+$", ""), r"\s+"), -1), r"[()]", "")
+    shown = F.regexp_replace("html", r"(?s)<!--.*?-->", "")
+    found = pages.select("page_url", F.explode(F.regexp_extract_all(shown, F.lit(_ANCHOR), 0)).alias("a"))
+    links = found.select("page_url", F.get(F.filter(tag_attributes(F.regexp_extract("a", _ANCHOR, 1)), lambda x: x["name"] == "href"), 0)["value"].alias("href"),
+                         F.regexp_replace(F.regexp_extract("a", _ANCHOR, 2), r"<[^>]*>", "").alias("label"))
+    href = F.col("href")
+    last = F.regexp_replace(F.element_at(F.split(F.regexp_replace("label", r"^\s+|\s+$", ""), r"\s+"), -1), r"[()]", "")
     year = F.when(last.rlike(r"^[0-9]+$"), last.try_cast("int"))
-    return (pages.select("page_url", F.explode(F.regexp_extract_all(F.regexp_replace("html", r"(?s)<!--.*?-->", ""), F.lit(anchor), 0)).alias("a"))
-            .filter(has_href & label.contains(phrase) & (year >= start_year))
+    return (links.filter(href.isNotNull() & F.col("label").contains(phrase) & (year >= start_year))
             .select("page_url", year.alias("year"),
                     F.when(href.startswith("http"), href).otherwise(F.concat("page_url", href)).alias("url"),
                     F.element_at(F.split(href, "/"), -1).alias("file_name")))

@@ -80,6 +80,9 @@ RESULT = "ContractFolderStatus/TenderResult"
 #: Attributes kept as pairs of their own, by (element, attribute), with the last level of their path.
 KEPT_ATTRIBUTES = {("link", "href"): "href", ("ID", "schemeName"): "IDschemeName"}
 
+#: Elements that count even if they hold no text.
+COUNTED = {"ProcurementProjectLot", "TenderResult", "WinningParty"}
+
 _LOCAL: dict[str, str] = {}
 
 
@@ -99,8 +102,8 @@ def _entry_pairs(entry: ET.Element, attributes: dict = KEPT_ATTRIBUTES) -> list[
     """(path, per-level sibling ordinal, untrimmed text) of every non-blank element.
 
     The listed ``attributes`` also give pairs, each below its element's path and
-    with its element's positions. A winning party without any text gives a pair
-    without a value, so that it still counts.
+    with its element's positions. A lot, result or winning party without any text
+    gives a pair without a value, so that it still counts.
     """
     out: list[tuple[str, tuple, str]] = []
     paths = _PATHS
@@ -126,7 +129,7 @@ def _entry_pairs(entry: ET.Element, attributes: dict = KEPT_ATTRIBUTES) -> list[
             before = len(out)
             if len(child):
                 walk(child, path, cpos)
-            if name == "WinningParty" and len(out) == before:
+            if name in COUNTED and len(out) == before:
                 out.append((path, cpos, None))
 
     walk(entry, "", ())
@@ -308,7 +311,7 @@ def entries(parsed: DataFrame, malformed: str = "quarantine") -> DataFrame:
     ``entry_no`` is the 0-based position among the member's entries; ``id``,
     ``title`` and ``status`` are the texts as written (null when absent or
     blank); ``updated`` is the entry's update time in UTC. ``fields`` holds the
-    pairs with a value, ``textless`` the winning parties without any.
+    pairs with a value, ``textless`` the lots, results and winning parties without any.
     """
     ok = check_malformed(parsed, malformed)
     exploded = ok.select("archive", "member", "landed_at",

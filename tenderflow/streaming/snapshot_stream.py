@@ -29,10 +29,14 @@ def member_stream(spark: SparkSession, landing: str, max_files_per_trigger: int
 
 def start(spark: SparkSession, landing: str, store: str, checkpoint: str,
           available_now: bool = True, max_files_per_trigger: int | None = None,
-          processing_time: str | None = None) -> StreamingQuery:
-    """Start folding landed members into ``store``; returns the running query."""
+          processing_time: str | None = None, compact_every: int = 100) -> StreamingQuery:
+    """Start folding landed members into ``store``; returns the running query.
+
+    The store is compacted whenever so many versions have come, so that reading stays cheap.
+    """
     def fold_batch(batch: DataFrame, batch_id: int) -> None:
-        snapshot_store.fold(batch.sparkSession, store, batch)
+        if snapshot_store.fold(batch.sparkSession, store, batch) % compact_every == 0:
+            snapshot_store.compact(batch.sparkSession, store)
 
     writer = (member_stream(spark, landing, max_files_per_trigger).writeStream
               .foreachBatch(fold_batch)

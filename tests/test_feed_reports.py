@@ -363,8 +363,9 @@ def test_rename_by_scheme(spark, case):
         if kind is None:
             continue
         for p, _, _ in bf.pairs_of(e["node"]):
-            listed = (kind, p) in scheme
-            want[(kind, p)] = (scheme[(kind, p)][1] if listed else p.replace("/", " - "), listed)
+            element = "link" if p == "link/href" else p
+            listed = (kind, element) in scheme
+            want[(kind, p)] = (scheme[(kind, element)][1] if listed else element.replace("/", " - "), listed)
     got = {(r.kind, r.path): (r.name, r.listed) for r in feed_reports.rename_by_scheme(spark, d).collect()}
     assert got == want
 

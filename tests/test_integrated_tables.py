@@ -40,16 +40,17 @@ def test_feed_columns_follow_lots_results_and_winners(spark):
       <ProcurementProject><PlannedPeriod><DurationMeasure unitCode="MON">1.5</DurationMeasure></PlannedPeriod></ProcurementProject>
       <ProcurementProjectLot><ID>1</ID></ProcurementProjectLot>
       <ProcurementProjectLot><ID>2</ID><ProcurementProject><Name>second</Name></ProcurementProject></ProcurementProjectLot>
+      <ProcurementProjectLot><ID/></ProcurementProjectLot>
       <TenderResult><ReceivedTenderQuantity>3</ReceivedTenderQuantity><WinningParty/></TenderResult>
       <TenderResult><AwardDate>2020-02-03</AwardDate><WinningParty><PartyName><Name>W</Name></PartyName></WinningParty></TenderResult>
-      </ContractFolderStatus></entry></feed>"""
+      <TenderResult/></ContractFolderStatus></entry></feed>"""
     members = spark.createDataFrame([("m", "x_202001.zip", body)], "member string, archive string, body string") \
         .withColumn("landed_at", F.current_timestamp())
     parsed = feed.parse_members(members, attributes=feed.KEPT_ATTRIBUTES | integrated_tables.DURATION_UNIT)
     row = integrated_tables.feed_contracts(feed.entries(parsed)).first()
     assert row.duration_days == Decimal("45.00")
-    assert row.lot_numbers == ["1", "2"] and row.lot_names == [None, "second"]
-    assert row.tenders_received == [3, None] and row.winner_names == [None, "W"]
+    assert row.lot_numbers == ["1", "2", None] and row.lot_names == [None, "second", None]
+    assert row.tenders_received == [3, None, None] and row.winner_names == [None, "W"]
     assert row.winner_ids is None and row.award_amounts is None and row.awarded_lots is None
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -40,9 +41,10 @@ def new_store():
 def test_build_equals_batch_snapshot(spark, members, expected):
     store = new_store()
     assert rows(snapshot_store.build(spark, store, members)) == expected
-    (audit,) = spark.read.parquet(snapshot_store.current_version(spark, store) + "/audit").collect()
+    (version,) = snapshot_store.published_versions(spark, store)
+    (audit,) = spark.read.parquet(version.folder + "/audit").collect()
     assert audit.consistent and audit.snapshot_rows == len(expected)
-    rejects = snapshot_store.rejects(spark, snapshot_store.current_version(spark, store)).collect()
+    rejects = snapshot_store.rejects(spark, store).collect()
     assert len(rejects) == 1 and rejects[0].error
 
 
@@ -72,7 +74,7 @@ def test_unpublished_fold_is_invisible_and_retry_recovers(spark, members, expect
     snapshot_store.fold(spark, store, first)
     before = rows(snapshot_store.read_snapshot(spark, store))
 
-    def crash(spark_, folder):
+    def crash(*marker):
         raise RuntimeError("stopped between writing and publishing")
 
     monkeypatch.setattr(snapshot_store, "_publish", crash)
@@ -109,11 +111,11 @@ def test_stream_restart_after_failed_publish(spark, odd_dir, expected, monkeypat
     calls = {"n": 0}
     real_publish = snapshot_store._publish
 
-    def publish_then_stop(spark_, folder):
+    def publish_then_stop(*marker):
         calls["n"] += 1
         if calls["n"] == 2:
             raise RuntimeError("stopped between writing and publishing")
-        real_publish(spark_, folder)
+        real_publish(*marker)
 
     monkeypatch.setattr(snapshot_store, "_publish", publish_then_stop)
     with pytest.raises(Exception):
@@ -141,3 +143,107 @@ def test_stream_with_processing_time_trigger(spark, odd_dir, expected):
     finally:
         query.stop()
     assert rows(snapshot_store.read_snapshot(spark, f"{root}/store")) == expected
+
+
+def _body(ids=(), deleted=()):
+    entries = "".join(f"<entry><id>{i}</id><updated>{t}</updated></entry>" for i, t in ids)
+    return "<feed>" + entries + "".join(f'<deleted-entry ref="{i}" when="{t}"/>' for i, t in deleted) + "</feed>"
+
+
+def _members(spark, bodies):
+    rows = [(f"m{n}", archive, dt.datetime(2023, 1, 1), body) for n, (archive, body) in enumerate(bodies)]
+    return spark.createDataFrame(rows, feed.MEMBER_SCHEMA)
+
+
+JAN, FEB, MARCH = (f"2022-0{m}-01T00:00:00Z" for m in (1, 2, 3))
+
+
+def test_an_unreadable_deletion_time_stops_nothing(spark):
+    members = _members(spark, [("x_2021.zip", _body([("a", JAN), ("b", JAN)], [("a", "soon"), ("b", "soon"), ("b", FEB)]))])
+    got = {r.id: r.deleted_on for r in snapshot_store.build(spark, new_store(), members).collect()}
+    assert got == {"a": None, "b": dt.datetime(2022, 2, 1)}
+
+
+def test_a_fold_writes_only_the_ids_of_its_members(spark, members):
+    store = new_store()
+    snapshot_store.fold(spark, store, members)
+    snapshot_store.fold(spark, store, _members(spark, [("x_2021.zip", _body([("new", JAN)], [("other", FEB)]))]))
+    last = snapshot_store.published_versions(spark, store)[-1]
+    assert {(r.id, r.table) for r in spark.read.parquet(f"{last.folder}/rows").collect()} == {("new", "snapshot"), ("other", "tombstones")}
+
+
+def test_a_writer_that_dies_at_any_step_blocks_nothing(spark, members, expected, monkeypatch):
+    store = new_store()
+    snapshot_store.fold(spark, store, members.filter(F.col("archive") < "p"))
+    for step in ("_write_deltas", "_audit", "_publish_next", "_publish"):
+        def dies(*args, **more):
+            raise KeyboardInterrupt
+        monkeypatch.setattr(snapshot_store, step, dies)
+        with pytest.raises(KeyboardInterrupt):
+            snapshot_store.fold(spark, store, members)
+        monkeypatch.undo()
+    for leftover in (".draft", "000000002.unfinished"):
+        open(f"{store}/published/{leftover}", "w").close()
+    assert snapshot_store.fold(spark, store, members) == 2
+    assert rows(snapshot_store.read_snapshot(spark, store)) == expected
+    folders = len(os.listdir(f"{store}/deltas"))
+    assert snapshot_store.vacuum(spark, store) == []
+    assert len(os.listdir(f"{store}/deltas")) < folders
+    assert rows(snapshot_store.read_snapshot(spark, store)) == expected
+
+
+def test_a_number_is_published_once(spark):
+    store = new_store()
+    snapshot_store.fold(spark, store, _members(spark, [("x_2021.zip", _body([("a", JAN)]))]))
+    with pytest.raises(snapshot_store.Overtaken):
+        snapshot_store._publish(spark, store, "000000001", {"folder": "other", "part": 0, "note": None})
+    assert snapshot_store.published_versions(spark, store)[0].folder != f"{store}/other"
+
+
+def test_every_version_reads_alike_after_compacting(spark, odd_dir, members):
+    store = new_store()
+    bucket = F.abs(F.hash("member")) % 3
+    for b in range(3):
+        snapshot_store.fold(spark, store, members.filter(bucket == b))
+        if b == 1:
+            snapshot_store.compact(spark, store)
+    before = [(rows(snapshot_store.read_snapshot(spark, store, v)), sorted(snapshot_store.read_tombstones(spark, store, v).collect(), key=repr))
+              for v in (1, 2, 3)]
+    assert before[1][0] == rows(snapshot_store.build(spark, new_store(), members.filter(bucket < 2)))
+    log = snapshot_store.version_log(spark, store).orderBy("version_no").collect()
+    assert snapshot_store.vacuum(spark, store) == []
+    for v, (contracts, tombstones) in enumerate(before, 1):
+        assert rows(snapshot_store.read_snapshot(spark, store, v)) == contracts
+        assert sorted(snapshot_store.read_tombstones(spark, store, v).collect(), key=repr) == tombstones
+        older = {r[0]: r for r in before[v - 2][0]} if v > 1 else {}
+        assert tuple(log[v - 1])[2:] == (len(contracts), sum(r[-1] is not None for r in contracts), sum(r[0] not in older for r in contracts),
+                                         sum(r[0] in older and older[r[0]] != r for r in contracts))
+    late = _members(spark, [("x_2021.zip", _body([("late", MARCH)]))])
+    snapshot_store.fold(spark, store, late)
+    assert len(rows(snapshot_store.read_snapshot(spark, store))) == len(before[-1][0]) + 1
+
+
+def test_versions_of_the_extended_store(spark, odd_dir, expected):
+    log = store_jobs.store_versions(spark, odd_dir).orderBy("version_no").collect()
+    assert [r.version_no for r in log] == list(range(1, len(log) + 1)) and str(log[0].period) == "2021-12-01"
+    assert (log[0].added, log[0].changed) == (log[0].contracts, 0)
+    assert log[-1].contracts == len(expected) == sum(r.added for r in log)
+    assert log[-1].deleted == sum(r[-1] is not None for r in expected)
+
+
+def test_a_load_stops_at_a_malformed_archive(spark):
+    store = new_store()
+    minors, insiders = "menores_perfiles_{}.zip".format, "perfiles_completo_{}.zip".format
+    good = [(minors(202202), _body([("a", JAN)], [("z", JAN)])), (minors(2021), _body([("b", JAN), ("b", JAN)])), (insiders(202203), _body([("c", JAN)])),
+            (minors(202203), _body([("d", JAN)])), (minors(202204), _body([("e", JAN)]))]
+    broken = _members(spark, [*good, (minors(202203), "<feed><entry>")])
+    with pytest.raises(snapshot_store.MalformedArchive, match="menores_perfiles_202203.zip: m5"):
+        snapshot_store.load_archives(spark, store, broken)
+    for _ in range(2):  # another run changes nothing
+        log = {r.archive: tuple(r)[3:] for r in snapshot_store.load_archives(spark, store, broken, stop=False).collect()}
+        assert log == {minors(2021): ("loaded", None, 2, 0), minors(202202): ("loaded", None, 1, 1), insiders(202203): ("loaded", None, 1, 0),
+                       minors(202203): ("failed", "m5", 0, 0), minors(202204): ("not reached", None, 0, 0)}
+        assert [v.note for v in snapshot_store.published_versions(spark, store)] == [insiders(202203), minors(2021), minors(202202)]
+        assert sorted(r.id for r in snapshot_store.read_snapshot(spark, store).collect()) == ["a", "b", "c"]
+    snapshot_store.load_archives(spark, store, _members(spark, good))
+    assert sorted(r.id for r in snapshot_store.read_snapshot(spark, store).collect()) == ["a", "b", "c", "d", "e"]
