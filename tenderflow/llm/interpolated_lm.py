@@ -66,6 +66,19 @@ def unpack_texts(blobs) -> pa.Table:
     return pa.concat_tables([pa.ipc.open_stream(b.as_buffer()).read_all() for b in blobs])
 
 
+def pack_counts(counts: np.ndarray) -> bytes:
+    """64-bit counts in as many bytes each as the largest needs; the first byte tells how many."""
+    used = max(1, -(-int(counts.max(initial=0)).bit_length() // 8))
+    return bytes([used]) + counts.view(np.uint8).reshape(-1, 8)[:, :used].tobytes()
+
+
+def unpack_counts(blob: bytes) -> np.ndarray:
+    kept = np.frombuffer(blob, np.uint8, offset=1).reshape(-1, blob[0])
+    out = np.zeros((len(kept), 8), np.uint8)
+    out[:, :blob[0]] = kept
+    return out.view(np.uint64).ravel()
+
+
 class ChunkGrams:
     """The distinct n-grams of a chunk's texts by level (0: unigrams), and where each token's own are."""
 
@@ -101,7 +114,7 @@ def _request(parts: int, levels: tuple[int, ...]):
         rows = []
         for p in np.flatnonzero(sum(np.diff(edges) for edges in cuts)):
             mine = [(k[e[p]:e[p + 1]], c[e[p]:e[p + 1]]) for (k, c), e in zip(grams.levels.values(), cuts)]
-            rows.append((int(p), key[0].as_py(), role, [pack_planes(k) for k, _ in mine], [pack_planes(c.astype(np.uint64)) for _, c in mine]))
+            rows.append((int(p), key[0].as_py(), role, [pack_planes(k) for k, _ in mine], [pack_counts(c.astype(np.uint64)) for _, c in mine]))
         return _table(rows, ["part", "chunk", "role", "keys", "counts"], [pa.int32()] * 3 + [pa.list_(pa.binary())] * 2)
     return ask
 
@@ -126,16 +139,24 @@ def _answer(levels: tuple[int, ...]):
         totals, keeps, facts = [[] for _ in chunks], [[] for _ in chunks], []
         for at, level in enumerate(levels):
             keys = [unpack_planes(b[at].as_py()) for b in group.column("keys")]
-            every = np.concatenate([unpack_planes(b[at].as_py()) for b in group.column("counts")])
             edges = np.r_[0, np.cumsum([len(k) for k in keys])]
-            distinct, where = np.unique(np.concatenate(keys), return_inverse=True)
-            role = np.repeat(roles, np.diff(edges))
-            kept = np.bincount(where, every * (role == TRAIN), len(distinct)).astype(np.uint64)
-            total = kept + np.bincount(where, every * (role == TUNE), len(distinct)).astype(np.uint64)
+            keys = np.concatenate(keys)
+            distinct, where = np.unique(keys, return_inverse=True)
+            n, keys = len(distinct), None
+            # counts as the weights of sums, so that none of these long arrays needs a copy
+            every = np.empty(edges[-1])
+            for i, b in enumerate(group.column("counts")):
+                every[edges[i]:edges[i + 1]] = unpack_counts(b[at].as_py()) if roles[i] != TEST else 0
+            total = np.bincount(where, every, n).astype(np.uint64)
+            for i, r in enumerate(roles):
+                if r == TUNE:
+                    every[edges[i]:edges[i + 1]] = 0
+            kept = np.bincount(where, every, n).astype(np.uint64)
+            every = distinct = None
             for i, r in enumerate(roles):
                 mine = where[edges[i]:edges[i + 1]]
-                totals[i].append(pack_planes(total[mine]))
-                keeps[i].append(pack_planes(kept[mine]) if r == TUNE else None)
+                totals[i].append(pack_counts(total[mine]))
+                keeps[i].append(pack_counts(kept[mine]) if r == TUNE else None)
             facts += [(part, -1, r, level, None, None, int((x > 0).sum()), int(x.sum(dtype=np.int64))) for r, x in ((TRAIN, total), (TUNE, kept))]
         rows = [(part, c, r, levels[0], t, k, None, None) for c, r, t, k in zip(chunks, roles, totals, keeps)]
         return _table(rows + facts, ["part", "chunk", "role", "level", "totals", "kept", "known", "tokens"],
@@ -146,13 +167,13 @@ def _answer(levels: tuple[int, ...]):
 def _counts(answers: pa.Table, level: int, column: str) -> np.ndarray:
     levels = next(p for p in PASSES if level in p)
     mine = answers.filter(pa.array(answers.column("level").to_numpy() == levels[0])).sort_by("part")
-    return np.concatenate([np.zeros(0, np.uint64), *(unpack_planes(b[levels.index(level)].as_py()) for b in mine.column(column))])
+    return np.concatenate([np.zeros(0), *(unpack_counts(b[levels.index(level)].as_py()).astype(np.float64) for b in mine.column(column))])
 
 
 def _estimates(grams: ChunkGrams, answers: pa.Table, column: str, n_tokens: int, n_known: int, n_docs: int):
     """Per token: the buckets of its one-word and two-word contexts, its even, unigram, bigram and trigram
     estimates, and its unigram count."""
-    one, two, three = (_counts(answers, n, column)[grams.levels[n][1]].astype(np.float64) for n in range(3))
+    one, two, three = (_counts(answers, n, column)[grams.levels[n][1]] for n in range(3))
     buckets, p = [], [np.full(len(one), 1 / (n_known + 1)), one / max(n_tokens, 1)]
     for shorter, longer in ((one, two), (two, three)):
         context = np.r_[0.0, shorter[:-1]] if len(one) else one

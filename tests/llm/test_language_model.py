@@ -56,8 +56,15 @@ def test_empty_table(spark):
 
 def test_counts_go_beyond_32_bits():
     ask = lambda chunk, count: {"part": 0, "chunk": chunk, "role": lm.TRAIN, "keys": [pack_planes(np.array([5, 9 + chunk], np.uint64))],
-                                "counts": [pack_planes(np.array([count, 1], np.uint64))]}
+                                "counts": [lm.pack_counts(np.array([count, 1], np.uint64))]}
     answers = lm._answer((2,))(pa.Table.from_pylist([ask(0, 8_000_000_000), ask(1, 3)]))
     for chunk in (0, 1):
         mine = answers.filter(pa.compute.equal(answers.column("chunk"), chunk))
         assert lm._counts(mine, 2, "totals").tolist() == [8_000_000_003, 1]
+
+
+def test_counts_take_the_bytes_that_they_need():
+    for values in ([], [0], [1, 255], [256, 3], [2**32, 0, 2**63]):
+        counts = np.array(values, np.uint64)
+        assert lm.unpack_counts(lm.pack_counts(counts)).tolist() == values
+    assert len(lm.pack_counts(np.array([255] * 10, np.uint64))) == 11
