@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tenderflow.operators import snapshot as snap
 from tenderflow.session import checkpointed, stored
-from tenderflow.sources import feed
+from tenderflow.sources import feed, landing
 
 
 def parsed_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +32,13 @@ def archive_scan(spark: SparkSession, data_dir: str, malformed: str = "quarantin
         "archive", "member", "entry_no", "id", "updated", "status", "title")
 
 
+def scan_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the zip archives below ``folder`` and return one row per entry, with its member's encoding."""
+    members = stored(landing.read_archives(spark, folder), "feed-members")
+    entries = feed.entries(feed.parse_members(members)).select("archive", "member", "entry_no", "id", "updated", "status", "title")
+    return entries.join(members.select("archive", "member", "encoding").distinct(), ["archive", "member"])
+
+
 def tombstone_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every deletion notice as id and UTC time, duplicates and provenance kept."""
     return feed.tombstones(parsed_feed(spark, data_dir)).select(

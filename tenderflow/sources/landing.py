@@ -1,21 +1,23 @@
 """Reading raw downloads into the landed tables the jobs start from.
 
-* Zipped feed archives and loose feed files become ``feed_members`` rows.
-  Files are listed with the ``binaryFile`` source; a zip does not split, so
-  each archive is opened by one task (``mapInArrow`` with ``zipfile``) and its
-  members come out as rows, a bounded number per Arrow batch.
+* Zipped feed archives and loose feed files become ``feed_members`` rows, each
+  document in its own encoding. An archive's members are listed from its
+  directory and dealt out, so several tasks read a large archive.
 * A JSON file holding an array of city records is read with the declared
   record schema.
-* The regional CSV export is read with every column as text.
+* Regional CSV exports are read by column name, with every column as text.
 * Spreadsheets (``.xlsx``) are decoded, first sheet only, into one row per
   sheet row with a map from column letter to cell text.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import codecs
+import csv
+import datetime as dt
+import functools
 import io
+import itertools
 import os
 import re
 import sys
@@ -29,51 +31,80 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from tenderflow.sources import city, feed
+from tenderflow.sources import city
 
 # The functions of this module run inside Python tasks; they are shipped with
 # each task by value, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Member rows per Arrow batch when unpacking archives.
-MEMBERS_PER_BATCH = 64
+# Members, and bytes of text, per Arrow batch when unpacking archives.
+MEMBERS_PER_BATCH, BYTES_PER_BATCH = 64, 32_000_000
+#: Archived bytes that one task unpacks, more or less.
+BYTES_PER_TASK = 16_000_000
 
-_MEMBER_ARROW = pa.schema([("member", pa.string()), ("archive", pa.string()),
-                           ("landed_at", pa.timestamp("us", tz="UTC")), ("body", pa.string())])
+_DECLARED = re.compile(rb"""^\s*<\?xml[^>]*encoding\s*=\s*["']([A-Za-z0-9._-]+)["']""")
+#: How a document begins in encodings that don't write ASCII as single bytes.
+_SIGNS = {codecs.BOM_UTF8: "UTF-8-SIG", codecs.BOM_UTF16_LE: "UTF-16", codecs.BOM_UTF16_BE: "UTF-16",
+          "<?".encode("utf-16-le"): "UTF-16-LE", "<?".encode("utf-16-be"): "UTF-16-BE"}
 
+_LANDED = "member string, archive string, landed_at timestamp, body string, encoding string"
+_LANDED_ARROW = pa.schema([("member", pa.string()), ("archive", pa.string()), ("landed_at", pa.timestamp("us", tz="UTC")),
+                           ("body", pa.string()), ("encoding", pa.string())])
 
-_ENCODING = re.compile(rb"""^\s*<\?xml[^>]*encoding\s*=\s*["']([A-Za-z0-9._-]+)["']""")
 
-
-def _text(document: bytes) -> str:
-    """An XML document's text in the encoding that it declares (UTF-8 if none or an unknown one)."""
-    declared = _ENCODING.match(document)
+def encoding_of(document: bytes) -> str:
+    """An XML document's encoding: told by its first bytes, else declared, else UTF-8 (as for unknown names)."""
+    for sign, name in _SIGNS.items():
+        if document.startswith(sign):
+            return name
+    declared = _DECLARED.match(document)
     try:
-        encoding = codecs.lookup(declared.group(1).decode()).name if declared else "utf-8"
+        return declared and codecs.lookup(declared[1].decode()) and declared[1].decode().upper() or "UTF-8"
     except LookupError:
-        encoding = "utf-8"
-    return document.decode(encoding, errors="replace")
+        return "UTF-8"
+
+
+def _landed(documents) -> Iterator[pa.RecordBatch]:
+    """Rows of (member, archive, landing time, bytes) with the bytes as text, a bounded number per batch."""
+    rows, size = [], 0
+    for *names, document in documents:
+        encoding = encoding_of(document)
+        rows.append((*names, document.decode(encoding, errors="replace"), encoding.removesuffix("-SIG")))
+        size += len(document)
+        if len(rows) >= MEMBERS_PER_BATCH or size >= BYTES_PER_BATCH:
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), _LANDED_ARROW)], schema=_LANDED_ARROW)
+            rows, size = [], 0
+    if rows:
+        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), _LANDED_ARROW)], schema=_LANDED_ARROW)
+
+
+def _open(uri: str):
+    """A file on any filesystem that Arrow knows, to be read from any place on."""
+    from pyarrow import fs
+    system, path = fs.FileSystem.from_uri(uri)
+    return system.open_input_file(path)
 
 
-def _unzip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows: dict[str, list] = {n: [] for n in _MEMBER_ARROW.names}
+def _list_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        data = batch.to_pydict()
-        for path, modified, content in zip(data["path"], data["modificationTime"], data["content"]):
-            archive = os.path.basename(path)
-            with zipfile.ZipFile(io.BytesIO(content)) as zf:
-                for info in zf.infolist():
-                    if info.is_dir():
-                        continue
-                    rows["member"].append(info.filename)
-                    rows["archive"].append(archive)
-                    rows["landed_at"].append(modified)
-                    rows["body"].append(_text(zf.read(info)))
-                    if len(rows["member"]) >= MEMBERS_PER_BATCH:
-                        yield pa.RecordBatch.from_pydict(rows, schema=_MEMBER_ARROW)
-                        rows = {n: [] for n in _MEMBER_ARROW.names}
-    if rows["member"]:
-        yield pa.RecordBatch.from_pydict(rows, schema=_MEMBER_ARROW)
+        for path, modified in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            with _open(path) as file, zipfile.ZipFile(file) as archive:
+                places = [i for i, info in enumerate(archive.infolist()) if not info.is_dir()]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([path] * len(places), pa.string()), pa.array([modified] * len(places), pa.timestamp("us", tz="UTC")), pa.array(places, pa.int32())],
+                ["path", "landed_at", "place"])
+
+
+def _read_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def documents():
+        for batch in batches:
+            rows = zip(*(column.to_pylist() for column in batch.columns))
+            for (path, modified), mine in itertools.groupby(rows, key=lambda row: row[:2]):
+                with _open(path) as file, zipfile.ZipFile(file) as archive:
+                    members = archive.infolist()
+                    for *_, place in mine:
+                        yield members[place].filename, os.path.basename(path), modified, archive.read(members[place])
+    return _landed(documents())
 
 
 def _binary_files(spark: SparkSession, path: str, glob: str) -> DataFrame:
@@ -81,23 +112,31 @@ def _binary_files(spark: SparkSession, path: str, glob: str) -> DataFrame:
             .option("recursiveFileLookup", "true").load(path))
 
 
-def read_archives(spark: SparkSession, path: str, glob: str = "*.zip") -> DataFrame:
-    """Every member of every zip archive below ``path`` as a landed member row.
+def read_archives(spark: SparkSession, path: str, glob: str = "*.zip", partitions: int | None = None) -> DataFrame:
+    """Every member of every zip archive below ``path`` as a landed member row, with its encoding.
 
     Members are not filtered by name; the archive is the zip's file name and
-    the landing time its modification time.
+    the landing time its modification time. Only the archives' directories are
+    read first; their members are then dealt out to ``partitions`` tasks
+    (default: by the archives' size), so a large archive is read by many.
     """
-    files = _binary_files(spark, path, glob).select("path", "modificationTime", "content")
-    return files.mapInArrow(_unzip, feed.MEMBER_SCHEMA)
+    files = _binary_files(spark, path, glob).select("path", "modificationTime", "length")
+    if partitions is None:
+        size = files.agg(F.sum("length")).first()[0] or 0
+        partitions = max(spark.sparkContext.defaultParallelism, -(-size // BYTES_PER_TASK))
+    places = files.select("path", "modificationTime").mapInArrow(_list_members, "path string, landed_at timestamp, place int")
+    return places.repartition(partitions, "path", "place").sortWithinPartitions("path", "place").mapInArrow(_read_members, _LANDED)
+
+
+def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return _landed(row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
 
 
 def read_feed_files(spark: SparkSession, path: str, glob: str = "*.atom") -> DataFrame:
-    """Loose feed files below ``path`` as landed member rows (archive: the parent folder)."""
-    files = _binary_files(spark, path, glob)
+    """Loose feed files below ``path`` as landed member rows with their encoding (archive: the parent folder)."""
     parts = F.split("path", "/")
-    return files.select(
-        F.element_at(parts, -1).alias("member"), F.element_at(parts, -2).alias("archive"),
-        F.col("modificationTime").alias("landed_at"), F.decode("content", "UTF-8").alias("body"))
+    files = _binary_files(spark, path, glob).select(F.element_at(parts, -1), F.element_at(parts, -2), "modificationTime", "content")
+    return files.mapInArrow(_read_files, _LANDED)
 
 
 def read_city_records(spark: SparkSession, path: str) -> DataFrame:
@@ -115,20 +154,40 @@ LOT_EXPORT_COLUMNS = [
 ]
 
 
-def read_lot_export(spark: SparkSession, path: str, glob: str = "*.csv") -> DataFrame:
-    """The regional lot export (headered CSV) with every column as text.
+def _header(spark: SparkSession, path: str) -> tuple[str, ...]:
+    """The column names in the first line of a CSV file."""
+    jvm = spark.sparkContext._jvm
+    file = jvm.org.apache.hadoop.fs.Path(path)
+    stream = file.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(file)
+    line = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine() or ""
+    stream.close()
+    return tuple(name.strip().lower() for name in next(csv.reader([line.removeprefix("\ufeff")]), []))
+
 
-    ``row_no`` orders rows as in the file: a quoted multi-line CSV file is
-    read whole by one task, so the generated id increases in file order
-    (it is unique and increasing, not dense). Columns are found by their header
-    names, in any order; one that the export lacks is null. All files of an
-    export have the same header.
+def read_lot_export(spark: SparkSession, path: str, glob: str = "*.csv") -> DataFrame:
+    """The regional lot export (headered CSV files) with every column as text as written.
+
+    Columns are found by the header names of each file, so their order and
+    number may differ between files; one that a file lacks is null, and so is an
+    empty field. ``row_no`` is the export's own if it has such a column. Else it
+    orders rows as in the file: a quoted multi-line CSV file is read whole by
+    one task, so the generated id increases in file order (it is unique and
+    increasing, not dense).
     """
-    df = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
-          .option("pathGlobFilter", glob).csv(path))
-    named = {c.strip().lower(): c for c in df.columns}
-    columns = [F.col(f"`{named[c]}`").alias(c) if c in named else F.lit(None).cast("string").alias(c) for c in LOT_EXPORT_COLUMNS]
-    return df.select(F.monotonically_increasing_id().alias("row_no"), *columns)
+    alike: dict[tuple[str, ...], list[str]] = {}
+    for row in _binary_files(spark, path, glob).select("path").orderBy("path").collect():
+        alike.setdefault(_header(spark, row.path), []).append(row.path)
+    exports = []
+    for header, files in alike.items():
+        schema = ", ".join(f"c{i} string" for i in range(len(header))) or "c0 string"
+        rows = (spark.read.schema(schema).option("header", True).option("multiLine", True).option("escape", '"')
+                .option("enforceSchema", True).csv(files))
+        named = {name: F.nullif(F.col(f"c{i}"), F.lit("")) for i, name in reversed([*enumerate(header)])}
+        number = named["row_no"].try_cast("long") if "row_no" in named else F.monotonically_increasing_id() + (len(exports) << 53)
+        exports.append(rows.select(number.alias("row_no"), *(named.get(c, F.lit(None).cast("string")).alias(c) for c in LOT_EXPORT_COLUMNS)))
+    if not exports:
+        return spark.createDataFrame([], ", ".join(["row_no long", *(f"{c} string" for c in LOT_EXPORT_COLUMNS)]))
+    return functools.reduce(DataFrame.unionByName, exports)
 
 
 _NS_MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
