@@ -460,3 +460,26 @@ def version_log(spark: SparkSession, store: str) -> DataFrame:
     before = Window.orderBy("version_no")  # one row per version
     return joined.select("version_no", "note", F.sum("added").over(before).alias("contracts"),
                          F.sum("gone").over(before).alias("deleted"), "added", "changed")
+
+
+def buyer_totals_log(spark: SparkSession, store: str) -> DataFrame:
+    """How each version changed the contracts and the budget of contracting bodies, and what they came to.
+
+    Only rows that a version changed are looked at: a contract's new row adds to
+    its buyer, and the row that it replaces is taken off again. Returns
+    version_no, buyer_name, contracts, budget_total, contracts_change and
+    budget_change where a buyer's totals changed.
+    """
+    store = store.rstrip("/")
+    compact(spark, store)
+    rows = _read(spark, [f"{_compaction(spark, store)[1]}/table=snapshot"], "buyer_name string, budget decimal(18,2), since int, until int")
+    budget = F.coalesce("budget", F.lit(0)).cast("decimal(38,2)")
+    side = lambda version, sign: F.struct(F.col(version).alias("version_no"), F.lit(sign).alias("n"), (budget * sign).cast("decimal(38,2)").alias("budget"))
+    steps = (rows.where("buyer_name IS NOT NULL").select("buyer_name", F.inline(F.array(side("since", 1), side("until", -1)))).where("version_no IS NOT NULL")
+             .groupBy("version_no", "buyer_name")
+             .agg(F.sum("n").alias("contracts_change"), F.sum("budget").cast("decimal(38,2)").alias("budget_change"))
+             .where("contracts_change <> 0 OR budget_change <> 0"))
+    so_far = Window.partitionBy("buyer_name").orderBy("version_no")
+    total = lambda name: F.sum(name).over(so_far)
+    return steps.select("version_no", "buyer_name", total("contracts_change").alias("contracts"),
+                        total("budget_change").cast("decimal(38,2)").alias("budget_total"), "contracts_change", "budget_change")

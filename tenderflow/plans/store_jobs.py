@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tenderflow.functions import dates
 from tenderflow.plans import snapshot_store
 from tenderflow.plans.feed_jobs import parsed_feed
-from tenderflow.session import scratch_dir
+from tenderflow.session import scratch_dir, stored
 from tenderflow.sources import feed
 from tenderflow.streaming import snapshot_stream as stream
 
@@ -69,6 +69,14 @@ def store_versions(spark: SparkSession, data_dir: str, stored_until: dt.date = S
     return log.select("version_no", F.col("note").cast("date").alias("period"), "contracts", "deleted", "added", "changed")
 
 
+def buyer_totals_refresh(spark: SparkSession, data_dir: str, stored_until: dt.date = STORED_UNTIL) -> DataFrame:
+    """Each contracting body's contracts and spend after every fold, from changed contracts alone.
+
+    The log is written as a table, to which readers of the totals can go back.
+    """
+    return stored(snapshot_store.buyer_totals_log(spark, _extended_store(spark, data_dir, stored_until)), "buyer-totals")
+
+
 def strict_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archives loaded in order up to the first malformed one of each dataset kind: the log of the load."""
     return snapshot_store.load_archives(spark, scratch_dir(spark, "snapshot"), _members(spark, data_dir), stop=False)

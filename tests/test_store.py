@@ -12,7 +12,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tenderflow.plans import feed_jobs, snapshot_store, store_jobs
+from tenderflow.plans import feed_jobs, feed_reports, snapshot_store, store_jobs
 from tenderflow.sources import feed
 from tenderflow.streaming import snapshot_stream
 
@@ -247,3 +247,15 @@ def test_a_load_stops_at_a_malformed_archive(spark):
         assert sorted(r.id for r in snapshot_store.read_snapshot(spark, store).collect()) == ["a", "b", "c"]
     snapshot_store.load_archives(spark, store, _members(spark, good))
     assert sorted(r.id for r in snapshot_store.read_snapshot(spark, store).collect()) == ["a", "b", "c", "d", "e"]
+
+
+def test_buyer_totals_add_up_to_those_of_all_members(spark, odd_dir):
+    log = store_jobs.buyer_totals_refresh(spark, odd_dir).collect()
+    want = {r.buyer_name: (r.contracts, r.budget_total) for r in feed_reports.spend_by_buyer(spark, odd_dir).collect()}
+    last, sums = {}, {}
+    for r in sorted(log, key=lambda r: r.version_no):
+        n, budget = sums.get(r.buyer_name, (0, 0))
+        sums[r.buyer_name] = n + r.contracts_change, budget + r.budget_change
+        last[r.buyer_name] = r.contracts, r.budget_total
+        assert last[r.buyer_name] == sums[r.buyer_name]
+    assert {buyer: total for buyer, total in last.items() if total[0]} == want
