@@ -118,10 +118,13 @@ def _publish(spark: SparkSession, store: str, name: str, facts: dict) -> None:
         fs.delete(draft, False)
 
 
-def _publish_next(spark: SparkSession, store: str, folder: str, part: int, note: str | None) -> int:
-    """Publish a delta as the next version. Each number that is taken means that another writer got on."""
+def _publish_next(spark: SparkSession, store: str, folder: str, part: int, note: str | None, after: int = 0) -> int:
+    """Publish a delta as the next version. Each number that is taken means that another writer got on.
+
+    ``after``, the number that the caller published last, saves listing them all.
+    """
     while True:
-        number = _last_number(spark, store) + 1
+        number, after = (after or _last_number(spark, store)) + 1, 0
         try:
             _publish(spark, store, f"{number:09d}", {"folder": folder.removeprefix(f"{store}/"), "part": part, "note": note})
             return number
@@ -313,7 +316,10 @@ def extend(spark: SparkSession, store: str, members: DataFrame, parts: list[str
     number = _part_number(part_of, parts)
     with _new_folder(store, DELTAS) as folder:
         _write_deltas(spark, folder, members.where(number.isNotNull()), number, partitions=partitions)
-        return [_publish_next(spark, store, folder, i, name) for i, name in enumerate(parts)]
+        numbers = [0]
+        for i, name in enumerate(parts):
+            numbers.append(_publish_next(spark, store, folder, i, name, numbers[-1]))
+        return numbers[1:]
 
 
 class MalformedArchive(RuntimeError):
@@ -345,9 +351,10 @@ def load_archives(spark: SparkSession, store: str, members: DataFrame, stop: boo
             _write_deltas(spark, folder, members.where(number.isNotNull()), number, partitions=partitions)
             bad = _read(spark, [f"{folder}/members"], "archive string, member string, error string, well_formed boolean").where("NOT well_formed")
             first = {r.archive: r.m for r in bad.groupBy("archive").agg(F.min(F.struct("member", "error")).alias("m")).collect()}
+            last = 0
             for i, a in enumerate(new):
                 if a.kind not in failed and a.archive not in first:
-                    _publish_next(spark, store, folder, i, a.archive)
+                    last = _publish_next(spark, store, folder, i, a.archive, last)
                     continue
                 failed.setdefault(a.kind, (a.archive, *first.get(a.archive, ())))
                 for kind in ("rows", "members"):
