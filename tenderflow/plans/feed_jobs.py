@@ -6,6 +6,8 @@ tables and returns a DataFrame; nothing is collected to the driver.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,13 +16,21 @@ from tenderflow.session import checkpointed, stored
 from tenderflow.sources import feed, landing
 
 
-def parsed_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every landed member of ``data_dir`` parsed once."""
-    return feed.parse_members(feed.read_members(spark, f"{data_dir.rstrip('/')}/feed_members.parquet"))
+def parsed_feed(spark: SparkSession, data_dir: str, paths: Iterable[str] | None = None) -> DataFrame:
+    """Every landed member of ``data_dir`` parsed once; entries hold only what lies at ``paths``, if given."""
+    return feed.parse_members(feed.read_members(spark, f"{data_dir.rstrip('/')}/feed_members.parquet"), paths=paths)
+
 
+def feed_entries(spark: SparkSession, data_dir: str, malformed: str = "quarantine",
+                 paths: Iterable[str] | None = None) -> DataFrame:
+    """One row per landed entry; its ``fields`` hold only what lies at ``paths`` and the common columns, if given."""
+    wanted = None if paths is None else (*feed.ENTRY_PATHS, *paths)
+    return feed.entries(parsed_feed(spark, data_dir, wanted), malformed)
 
-def feed_entries(spark: SparkSession, data_dir: str, malformed: str = "quarantine") -> DataFrame:
-    return feed.entries(parsed_feed(spark, data_dir), malformed)
+
+def feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed entries and tombstones as one stream of id-keyed rows."""
+    return feed.records(parsed_feed(spark, data_dir, feed.RECORD_PATHS))
 
 
 def archive_scan(spark: SparkSession, data_dir: str, malformed: str = "quarantine") -> DataFrame:
@@ -28,26 +38,27 @@ def archive_scan(spark: SparkSession, data_dir: str, malformed: str = "quarantin
 
     With ``malformed="fail"`` a member that isn't well-formed stops the job.
     """
-    return feed_entries(spark, data_dir, malformed).select(
+    return feed_entries(spark, data_dir, malformed, paths=()).select(
         "archive", "member", "entry_no", "id", "updated", "status", "title")
 
 
 def scan_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Land the zip archives below ``folder`` and return one row per entry, with its member's encoding."""
     members = stored(landing.read_archives(spark, folder), "feed-members")
-    entries = feed.entries(feed.parse_members(members)).select("archive", "member", "entry_no", "id", "updated", "status", "title")
+    entries = feed.entries(feed.parse_members(members, paths=feed.ENTRY_PATHS)).select(
+        "archive", "member", "entry_no", "id", "updated", "status", "title")
     return entries.join(members.select("archive", "member", "encoding").distinct(), ["archive", "member"])
 
 
 def tombstone_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every deletion notice as id and UTC time, duplicates and provenance kept."""
-    return feed.tombstones(parsed_feed(spark, data_dir)).select(
+    return feed.tombstones(parsed_feed(spark, data_dir, paths=())).select(
         "archive", "member", "tomb_no", "id", "deleted_on")
 
 
 def malformed_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Members whose body is not well-formed XML, written to a table of their own with the parse error."""
-    return stored(feed.rejects(parsed_feed(spark, data_dir)), "member-rejects")
+    return stored(feed.rejects(parsed_feed(spark, data_dir, paths=())), "member-rejects")
 
 
 def xml_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +76,7 @@ def member_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     join key that adaptive execution splits, never a single window partition.
     The small per-entry key rows are checkpointed so the landing is parsed once.
     """
-    parsed = parsed_feed(spark, data_dir)
+    parsed = parsed_feed(spark, data_dir, paths=(feed.ID, feed.UPDATED))
     keys = F.transform("entries", lambda f: F.struct(
         feed.field(feed.ID, f).alias("id"), feed.utc_time(feed.field(feed.UPDATED, f)).alias("updated")))
     rows = checkpointed(parsed.select("member", "archive", "well_formed",
@@ -90,7 +101,7 @@ def member_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole latest entry of each contract id, with provenance and version count."""
-    rows = feed_entries(spark, data_dir).select(
+    rows = feed_entries(spark, data_dir, paths=(feed.BUDGET,)).select(
         "id", "updated", "status", "title",
         snap.amount(feed.field(feed.BUDGET)).alias("budget"),
         "archive", "member", "entry_no")
@@ -99,24 +110,24 @@ def latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every (updated, status) of each contract, oldest first, repeats kept."""
-    rows = feed_entries(spark, data_dir).select(
+    rows = feed_entries(spark, data_dir, paths=()).select(
         "id", "updated", "status", "archive", "member", "entry_no")
     return snap.version_history(rows)
 
 
 def earliest_tombstone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Earliest deletion time per contract id and where it was published."""
-    return snap.earliest_tombstone(feed.tombstones(parsed_feed(spark, data_dir)))
+    return snap.earliest_tombstone(feed.tombstones(parsed_feed(spark, data_dir, paths=())))
 
 
 def version_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Versions per contract id, and which ids are updated most."""
-    return snap.version_counts(feed_entries(spark, data_dir).select("id", "updated"))
+    return snap.version_counts(feed_entries(spark, data_dir, paths=()).select("id", "updated"))
 
 
 def _by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entries and tombstones of each id folded together in one aggregate."""
-    recs = feed.records(parsed_feed(spark, data_dir)).filter(F.col("id").isNotNull())
+    recs = feed_records(spark, data_dir).filter(F.col("id").isNotNull())
     is_entry = F.col("kind") == "entry"
     order = F.when(is_entry, F.struct("updated", "archive", "member", "seq"))
     return recs.groupBy("id").agg(
@@ -165,7 +176,7 @@ def snapshot_frame(recs: DataFrame) -> DataFrame:
 
 def snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current row, distinct status history and earliest deletion of every contract."""
-    return snapshot_frame(feed.records(parsed_feed(spark, data_dir)))
+    return snapshot_frame(feed_records(spark, data_dir))
 
 
 def member_rejects_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,7 +185,7 @@ def member_rejects_history(spark: SparkSession, data_dir: str) -> DataFrame:
     Shows when the landing process started or stopped producing unreadable
     members. One map-side combined aggregate over the parsed members.
     """
-    return (parsed_feed(spark, data_dir)
+    return (parsed_feed(spark, data_dir, paths=())
             .groupBy("archive", F.to_date(F.date_trunc("month", "landed_at")).alias("landed_month"))
             .agg(F.count(F.lit(1)).alias("members"), F.count_if(~F.col("well_formed")).alias("malformed"))
             .withColumn("malformed_share", F.col("malformed") / F.col("members")))

@@ -8,6 +8,8 @@ holds a large share of the feed is pre-aggregated in each task.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from tenderflow.functions import dates, text
 from tenderflow.operators import awards, paths
 from tenderflow.operators import snapshot as snap
 from tenderflow.plans import regional_jobs
-from tenderflow.plans.feed_jobs import feed_entries, parsed_feed, snapshot
+from tenderflow.plans.feed_jobs import feed_entries, feed_records, parsed_feed, snapshot
 from tenderflow.sources import feed
 from tenderflow.tables import read_table
 
@@ -24,7 +26,7 @@ SELECT_SUBSTRING = "Amount"
 
 def winning_parties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every winner of every entry, grouped by its tender result, in document order."""
-    return (feed_entries(spark, data_dir)
+    return (feed_entries(spark, data_dir, paths=(awards.WINNER, awards.RESULT_LOT))
             .select("member", "entry_no", "id", F.explode(awards.entry_winners(F.concat("fields", "textless"))).alias("w"))
             .select("member", "entry_no", "id", "w.*"))
 
@@ -56,7 +58,7 @@ def select_paths(spark: SparkSession, data_dir: str, substring: str = SELECT_SUB
 def cpv_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contract-level product codes of each entry as an array (null when none)."""
     cpv = feed.field_values(feed.CPV)
-    return feed_entries(spark, data_dir).select(
+    return feed_entries(spark, data_dir, paths=(feed.CPV,)).select(
         "member", "entry_no", "id", cpv.alias("cpv"),
         F.coalesce(F.size(cpv), F.lit(0)).cast("int").alias("n_cpv"))
 
@@ -65,7 +67,7 @@ def deadline_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tender deadline date and time of each entry joined into one UTC timestamp."""
     end_date = feed.field(f"{feed.DEADLINE}/EndDate")
     end_time = feed.field(f"{feed.DEADLINE}/EndTime")
-    return feed_entries(spark, data_dir).select(
+    return feed_entries(spark, data_dir, paths=(feed.DEADLINE,)).select(
         "member", "entry_no", "id", end_date.alias("end_date"), end_time.alias("end_time"),
         dates.deadline_timestamp(end_date, end_time).alias("deadline"))
 
@@ -80,7 +82,7 @@ def archive_period(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_high_water(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per dataset kind, the latest period loaded: where the next incremental load starts."""
-    loaded = (parsed_feed(spark, data_dir).filter("well_formed")
+    loaded = (parsed_feed(spark, data_dir, paths=()).filter("well_formed")
               .select("archive").distinct()
               .select("archive", dates.archive_kind("archive").alias("kind"),
                       dates.archive_period("archive").alias("period")))
@@ -96,7 +98,7 @@ def ingest_high_water(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per archive, entries whose update time is before the span the archive covers."""
     start = dates.archive_span_start("archive").cast("timestamp")
-    return (feed_entries(spark, data_dir).select("archive", "updated")
+    return (feed_entries(spark, data_dir, paths=()).select("archive", "updated")
             .groupBy("archive")
             .agg(F.count(F.lit(1)).alias("entries"),
                  F.count_if(F.col("updated") < start).alias("late"),
@@ -106,7 +108,7 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per dataset kind and UTC month: versions, distinct contracts and deletions."""
-    recs = feed.records(parsed_feed(spark, data_dir))
+    recs = feed_records(spark, data_dir)
     is_entry = F.col("kind") == "entry"
     when = F.when(is_entry, F.col("updated")).otherwise(F.col("deleted_on"))
     return (recs.select(dates.archive_kind("archive").alias("dataset"),
@@ -126,7 +128,7 @@ def status_at_year_end(spark: SparkSession, data_dir: str) -> DataFrame:
     the few (year, status) sums then gives every year, so no contract is
     repeated for each year that it lasts.
     """
-    recs = feed.records(parsed_feed(spark, data_dir)).filter(F.col("id").isNotNull())
+    recs = feed_records(spark, data_dir).filter(F.col("id").isNotNull())
     dated = (F.col("kind") == "entry") & F.col("updated").isNotNull()
     states = (recs.groupBy("id", F.when(dated, F.year("updated")).alias("year"))
               .agg(F.max_by(F.struct("status", F.coalesce("budget", F.lit(0)).alias("budget")),
@@ -172,9 +174,9 @@ def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("transitions"), F.countDistinct("id").alias("contracts")))
 
 
-def _winning_entries(spark: SparkSession, data_dir: str, *cols) -> DataFrame:
-    """Columns of the latest entry of each id, computed per entry before the shuffle."""
-    rows = feed_entries(spark, data_dir).select("id", "updated", "archive", "member", "entry_no", *cols)
+def _winning_entries(spark: SparkSession, data_dir: str, paths: Iterable[str] | None, *cols) -> DataFrame:
+    """Columns of the latest entry of each id, computed per entry before the shuffle; they read only ``paths``."""
+    rows = feed_entries(spark, data_dir, paths=paths).select("id", "updated", "archive", "member", "entry_no", *cols)
     names = rows.columns[5:]
     return (rows.filter(F.col("id").isNotNull()).groupBy("id")
             .agg(F.max_by(F.struct(*names), snap.version_order()).alias("w"))
@@ -183,7 +185,7 @@ def _winning_entries(spark: SparkSession, data_dir: str, *cols) -> DataFrame:
 
 def spend_by_buyer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Budget total and number of current contracts per contracting body."""
-    cur = _winning_entries(spark, data_dir,
+    cur = _winning_entries(spark, data_dir, (feed.BUYER_NAME, feed.BUDGET),
                            feed.field(feed.BUYER_NAME).alias("buyer_name"),
                            snap.amount(feed.field(feed.BUDGET)).alias("budget"))
     return (cur.filter(F.col("buyer_name").isNotNull()).groupBy("buyer_name")
@@ -195,7 +197,8 @@ def winner_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per contracting body: awarded contracts, distinct winners and the top winner's share."""
     ids = F.array_distinct(F.filter(F.transform(awards.entry_winners("fields"), lambda w: w["winner_id"]),
                                     lambda v: v.isNotNull()))
-    cur = _winning_entries(spark, data_dir, feed.field(feed.BUYER_NAME).alias("buyer_name"),
+    cur = _winning_entries(spark, data_dir, (feed.BUYER_NAME, awards.WINNER),
+                           feed.field(feed.BUYER_NAME).alias("buyer_name"),
                            ids.alias("winner_ids"))
     awarded = cur.filter(F.col("buyer_name").isNotNull() & (F.size("winner_ids") > 0))
     per_pair = (awarded.select("buyer_name", F.explode("winner_ids").alias("winner_id"))
@@ -212,7 +215,8 @@ def winner_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def single_bid_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per procedure code, the share of awarded results that received one offer."""
-    cur = _winning_entries(spark, data_dir, feed.field(feed.PROCEDURE).alias("procedure_code"),
+    cur = _winning_entries(spark, data_dir, (feed.PROCEDURE, awards.RESULT_QUANTITY),
+                           feed.field(feed.PROCEDURE).alias("procedure_code"),
                            awards.whole_quantities("fields").alias("q"))
     return (cur.select("procedure_code", F.explode("q").alias("q"))
             .groupBy("procedure_code")
@@ -222,7 +226,8 @@ def single_bid_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def award_amount_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
     """Approximate median, 90th and 99th percentile of awarded amounts per contract type."""
-    cur = _winning_entries(spark, data_dir, feed.field(feed.TYPE_CODE).alias("type_code"),
+    cur = _winning_entries(spark, data_dir, (feed.TYPE_CODE, awards.AWARD_AMOUNT),
+                           feed.field(feed.TYPE_CODE).alias("type_code"),
                            awards.award_amounts("fields").alias("amounts"))
     q = F.percentile_approx("v", [0.5, 0.9, 0.99], accuracy)
     return (cur.select("type_code", F.explode("amounts").alias("v"))
@@ -235,7 +240,7 @@ def distinct_winners_approx(spark: SparkSession, data_dir: str, rsd: float = 0.0
     """Estimated distinct winning companies per contracting body over every version."""
     ids = F.filter(F.transform(awards.entry_winners("fields"), lambda w: w["winner_id"]),
                    lambda v: v.isNotNull())
-    return (feed_entries(spark, data_dir)
+    return (feed_entries(spark, data_dir, paths=(feed.BUYER_NAME, awards.WINNER))
             .select(feed.field(feed.BUYER_NAME).alias("buyer_name"), F.explode(ids).alias("winner_id"))
             .filter(F.col("buyer_name").isNotNull())
             .groupBy("buyer_name")
@@ -244,7 +249,8 @@ def distinct_winners_approx(spark: SparkSession, data_dir: str, rsd: float = 0.0
 
 def publisher_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publisher host of each current contract: buyer profile URL, else legal document URL."""
-    cur = _winning_entries(spark, data_dir, feed.field(feed.BUYER_PROFILE).alias("profile"),
+    cur = _winning_entries(spark, data_dir, (feed.BUYER_PROFILE, feed.LEGAL_URI),
+                           feed.field(feed.BUYER_PROFILE).alias("profile"),
                            feed.field(feed.LEGAL_URI).alias("legal"))
     return cur.select("id", "profile", "legal", text.publisher_domain("profile", "legal").alias("domain"))
 
@@ -258,7 +264,7 @@ def completeness_by_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     present = F.array_distinct(F.transform("fields", lambda f: f["path"]))
     cur = _winning_entries(
-        spark, data_dir,
+        spark, data_dir, None,
         text.publisher_domain(feed.field(feed.BUYER_PROFILE), feed.field(feed.LEGAL_URI)).alias("domain"),
         present.alias("paths"))
     with_value = (cur.select("domain", F.explode("paths").alias("path"))
@@ -304,7 +310,7 @@ def time_to_award(spark: SparkSession, data_dir: str) -> DataFrame:
     Contracts awarded no earlier than published count; the median is
     approximate (rank within 1%), the mean exact.
     """
-    rows = feed_entries(spark, data_dir).select(
+    rows = feed_entries(spark, data_dir, paths=(feed.PROCEDURE,)).select(
         "id", "updated", "status", "archive", "member", "entry_no",
         feed.field(feed.PROCEDURE).alias("procedure_code"))
     per_id = (rows.filter(F.col("id").isNotNull()).groupBy("id")
@@ -332,7 +338,8 @@ def award_savings_by_buyer(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda v: F.trim(v).rlike(r"^[+-]?[0-9]+(\.[0-9]+)?$")), lambda v: F.trim(v).cast("decimal(18,2)"))
     awarded = F.when(F.size(amounts) > 0, F.aggregate(amounts, F.lit(0).cast("decimal(38,2)"),
                                                       lambda acc, x: acc + x))
-    cur = _winning_entries(spark, data_dir, feed.field(feed.BUYER_NAME).alias("buyer_name"),
+    cur = _winning_entries(spark, data_dir, (feed.BUYER_NAME, feed.BUDGET, awards.AWARD_AMOUNT),
+                           feed.field(feed.BUYER_NAME).alias("buyer_name"),
                            snap.amount(feed.field(feed.BUDGET)).alias("budget"),
                            awarded.cast("decimal(38,2)").alias("awarded"))
     return (cur.filter(F.col("buyer_name").isNotNull() & F.col("budget").isNotNull()

@@ -15,6 +15,9 @@ from tenderflow.session import checkpointed, stored
 from tenderflow.sources import feed
 from tenderflow.tables import read_table
 
+BUYER_ID = f"{feed.BUYER}/Party/PartyIdentification/ID"
+DURATION = f"{feed.PROJECT}/PlannedPeriod/DurationMeasure"
+
 
 def regional_lots(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "regional_lots")
@@ -142,18 +145,20 @@ def current_contracts(spark: SparkSession, data_dir: str, extra_paths: list[str]
             feed.field(feed.NUTS).alias("region"), feed.field(feed.BUYER_NAME).alias("buyer_name"),
             snap.amount(feed.field(feed.BUDGET)).alias("budget"),
             feed.field(feed.PROCEDURE).alias("procedure_code")]
+    paths = [feed.FOLDER_ID, feed.NUTS, feed.BUYER_NAME, feed.BUDGET, feed.PROCEDURE, *extra_paths]
     if full:
+        paths += ["link/href", BUYER_ID, feed.TYPE_CODE, feed.CPV, awards.WINNER, awards.AWARD_AMOUNT, DURATION]
         winners = awards.entry_winners("fields")
         cols += [feed.field("link/href").alias("link"), F.col("status").alias("status_code"),
-                 feed.field(f"{feed.BUYER}/Party/PartyIdentification/ID").alias("buyer_id"),
+                 feed.field(BUYER_ID).alias("buyer_id"),
                  feed.field(feed.TYPE_CODE).alias("type_code"),
                  feed.field_values(feed.CPV).alias("cpv"),
                  nonempty(F.transform(winners, lambda w: w["winner_id"])).alias("winner_id"),
                  nonempty(F.transform(winners, lambda w: w["winner_name"])).alias("winner_name"),
                  nonempty(awards.award_amounts("fields")).alias("award_amount"),
-                 feed.field(f"{feed.PROJECT}/PlannedPeriod/DurationMeasure").alias("duration")]
+                 feed.field(DURATION).alias("duration")]
     cols += [F.array_join(feed.field_values(p), ", ").alias(p) for p in extra_paths]
-    rows = feed_entries(spark, data_dir).select("id", "updated", "archive", "member", "entry_no", *cols)
+    rows = feed_entries(spark, data_dir, paths=paths).select("id", "updated", "archive", "member", "entry_no", *cols)
     payload = ["updated", *rows.columns[5:]]
     return (rows.filter(F.col("id").isNotNull()).groupBy("id")
             .agg(F.max_by(F.struct("archive", *payload), snap.version_order()).alias("w"))

@@ -255,7 +255,7 @@ def _write_deltas(spark: SparkSession, folder: str, members: DataFrame, part: Co
 
     ``part`` is a column of archive and member.
     """
-    parsed = feed.parse_members(members, partitions)
+    parsed = feed.parse_members(members, partitions, paths=feed.RECORD_PATHS)
     if malformed == "fail":
         parsed = feed.check_malformed(parsed, malformed)
     batch = parsed.select("archive", "member", "landed_at", "body_length", "well_formed", "error",

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tenderflow.functions import dates
 from tenderflow.plans import snapshot_store
-from tenderflow.plans.feed_jobs import parsed_feed
+from tenderflow.plans.feed_jobs import feed_records
 from tenderflow.session import scratch_dir, stored
 from tenderflow.sources import feed
 from tenderflow.streaming import snapshot_stream as stream
@@ -102,7 +102,7 @@ def refresh_deleted(spark: SparkSession, data_dir: str, stored_until: dt.date =
     One aggregate by id splits records into stored (period up to
     ``stored_until``) and new ones; an existing deletion time always wins.
     """
-    recs = feed.records(parsed_feed(spark, data_dir)).filter(F.col("id").isNotNull())
+    recs = feed_records(spark, data_dir).filter(F.col("id").isNotNull())
     period = dates.archive_period("archive")
     old = period <= F.lit(stored_until)
     new = period > F.lit(stored_until)

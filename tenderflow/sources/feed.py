@@ -18,7 +18,7 @@ from __future__ import annotations
 import re
 import sys
 import xml.etree.ElementTree as ET
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -77,6 +77,10 @@ LEGAL_URI = "ContractFolderStatus/LegalDocumentReference/Attachment/ExternalRefe
 RESULT = "ContractFolderStatus/TenderResult"
 
 
+#: Paths behind the columns of :func:`entries`, and behind those of :func:`records`.
+ENTRY_PATHS = (ID, UPDATED, STATUS, TITLE)
+RECORD_PATHS = (ID, UPDATED, STATUS, FOLDER_ID, BUYER_NAME, BUDGET)
+
 #: Attributes kept as pairs of their own, by (element, attribute), with the last level of their path.
 KEPT_ATTRIBUTES = {("link", "href"): "href", ("ID", "schemeName"): "IDschemeName"}
 
@@ -98,48 +102,68 @@ def _local_name(tag) -> str | None:
 _PATHS: dict[tuple[str, str], str] = {}
 
 
-def _entry_pairs(entry: ET.Element, attributes: dict = KEPT_ATTRIBUTES) -> list[tuple[str, tuple, str]]:
+def _path_tree(paths) -> dict | None:
+    """The wanted paths as nested levels, where None stands for a whole element; None if all are wanted."""
+    if paths is None:
+        return None
+    tree: dict = {}
+    for path in sorted(set(paths)):  # an element comes before what lies below it
+        *above, last = path.split("/")
+        node = tree
+        for level in above:
+            node = node.setdefault(level, {})
+            if node is None:
+                break
+        else:
+            node[last] = None
+    return tree
+
+
+def _entry_pairs(entry: ET.Element, attributes: dict = KEPT_ATTRIBUTES,
+                 wanted: dict | None = None) -> list[tuple[str, tuple, str]]:
     """(path, per-level sibling ordinal, untrimmed text) of every non-blank element.
 
     The listed ``attributes`` also give pairs, each below its element's path and
     with its element's positions. A lot, result or winning party without any text
-    gives a pair without a value, so that it still counts.
+    gives a pair without a value, so that it still counts. Elements outside the
+    tree of ``wanted`` paths are skipped with all that they hold.
     """
     out: list[tuple[str, tuple, str]] = []
     paths = _PATHS
 
-    def walk(node: ET.Element, prefix: str, pos: tuple) -> None:
+    def walk(node: ET.Element, prefix: str, pos: tuple, wanted: dict | None) -> None:
         seen: dict[str, int] = {}
         for child in node:
             name = _local_name(child.tag)
-            if name is None:
+            if name is None or (wanted is not None and name not in wanted):
                 continue
+            below = None if wanted is None else wanted[name]
             n = seen[name] = seen.get(name, 0) + 1
             path = paths.get((prefix, name))
             if path is None:
                 path = paths[(prefix, name)] = f"{prefix}/{name}" if prefix else name
             cpos = pos + (n,)
             text = child.text
-            if text is not None and not text.isspace() and text:
+            if below is None and text is not None and not text.isspace() and text:
                 out.append((path, cpos, text))
             for attribute, value in child.attrib.items():
                 level = attributes.get((name, attribute))
-                if level:
+                if level and (below is None or level in below):
                     out.append((f"{path}/{level}", cpos, value))
             before = len(out)
             if len(child):
-                walk(child, path, cpos)
-            if name in COUNTED and len(out) == before:
+                walk(child, path, cpos, below)
+            if below is None and name in COUNTED and len(out) == before:
                 out.append((path, cpos, None))
 
-    walk(entry, "", ())
+    walk(entry, "", (), wanted)
     return out
 
 
 _DECLARED = re.compile(rb"""^\s*<\?xml[^>]*encoding\s*=\s*["']([^"']+)["']""")
 
 
-def _parse(body: str | bytes, attributes: dict = KEPT_ATTRIBUTES) -> tuple[bool, str | None, list, list]:
+def _parse(body: str | bytes, attributes: dict = KEPT_ATTRIBUTES, wanted: dict | None = None) -> tuple[bool, str | None, list, list]:
     """Parse one member body into (well_formed, error, entries as pairs, tombstones as (ref, when))."""
     if isinstance(body, bytes):
         # Bodies arrive as UTF-8 bytes of the landed text; a declaration naming
@@ -155,7 +179,7 @@ def _parse(body: str | bytes, attributes: dict = KEPT_ATTRIBUTES) -> tuple[bool,
     for child in root:
         name = _local_name(child.tag)
         if name == "entry":
-            entries.append(_entry_pairs(child, attributes))
+            entries.append(_entry_pairs(child, attributes, wanted))
         elif name == "deleted-entry":
             tombstones.append((child.attrib.get("ref"), child.attrib.get("when")))
     return True, None, entries, tombstones
@@ -169,8 +193,9 @@ MAX_PAIRS_PER_BATCH = 200_000
 class _Columns:
     """Parsed members accumulated column by column, then turned into one Arrow batch."""
 
-    def __init__(self, attributes: dict = KEPT_ATTRIBUTES):
+    def __init__(self, attributes: dict = KEPT_ATTRIBUTES, wanted: dict | None = None):
         self.attributes = attributes
+        self.wanted = wanted
         self.archive, self.member, self.landed_at = [], [], []
         self.body_length, self.well_formed, self.error = [], [], []
         self.paths, self.values, self.pos_flat = [], [], []
@@ -179,7 +204,7 @@ class _Columns:
         self.pairs = 0
 
     def add(self, archive, member, landed_at, body, body_length) -> None:
-        ok, error, entries, tombs = _parse(body or b"", self.attributes)
+        ok, error, entries, tombs = _parse(body or b"", self.attributes, self.wanted)
         self.archive.append(archive)
         self.member.append(member)
         self.landed_at.append(landed_at)
@@ -218,8 +243,9 @@ class _Columns:
             schema=_ARROW_SCHEMA)
 
 
-def _parse_batches(batches: Iterator[pa.RecordBatch], attributes: dict = KEPT_ATTRIBUTES) -> Iterator[pa.RecordBatch]:
-    cols = _Columns(attributes)
+def _parse_batches(batches: Iterator[pa.RecordBatch], attributes: dict = KEPT_ATTRIBUTES,
+                   wanted: dict | None = None) -> Iterator[pa.RecordBatch]:
+    cols = _Columns(attributes, wanted)
     for batch in batches:
         data = batch.to_pydict()
         for row in zip(data["archive"], data["member"], data["landed_at"], data["body"],
@@ -227,7 +253,7 @@ def _parse_batches(batches: Iterator[pa.RecordBatch], attributes: dict = KEPT_AT
             cols.add(*row)
             if cols.pairs >= MAX_PAIRS_PER_BATCH:
                 yield cols.batch()
-                cols = _Columns(attributes)
+                cols = _Columns(attributes, wanted)
     if cols.member:
         yield cols.batch()
 
@@ -254,7 +280,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def parse_members(members: DataFrame, partitions: int | None = None,
-                  attributes: dict[tuple[str, str], str] = KEPT_ATTRIBUTES) -> DataFrame:
+                  attributes: dict[tuple[str, str], str] = KEPT_ATTRIBUTES,
+                  paths: Iterable[str] | None = None) -> DataFrame:
     """One row per landed member with its parsed entries and tombstones.
 
     A body that is not well-formed XML gives ``well_formed = false`` and an
@@ -262,14 +289,17 @@ def parse_members(members: DataFrame, partitions: int | None = None,
     empty. Members are parsed where the scan reads them. ``partitions`` deals
     them out first, for a landing in too few files or row groups to split.
     ``attributes`` lists the attributes to keep, as in ``KEPT_ATTRIBUTES``.
+    With ``paths``, entries hold only these elements and what lies below them;
+    everything else is neither walked nor sent to Spark.
     """
+    wanted = _path_tree(paths)
     # The body travels to Python as UTF-8 bytes (the XML parser reads them
     # directly); its length in characters is measured here.
     cols = members.select("archive", "member", "landed_at", F.col("body").cast("binary").alias("body"),
                           F.length("body").cast("bigint").alias("body_length"))
     if partitions:
         cols = cols.repartition(partitions)
-    return cols.mapInArrow(lambda batches: _parse_batches(batches, attributes), PARSED_SCHEMA)
+    return cols.mapInArrow(lambda batches: _parse_batches(batches, attributes, wanted), PARSED_SCHEMA)
 
 
 def read_members(spark: SparkSession, path: str) -> DataFrame:

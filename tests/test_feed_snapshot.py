@@ -6,9 +6,11 @@ import datetime as dt
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import brute_feed as bf
 from tenderflow.plans import feed_jobs as fj
+from tenderflow.sources import feed
 
 
 @pytest.fixture(scope="module", params=["odd", "small"])
@@ -218,3 +220,28 @@ def test_refresh_deleted_against_plain_reading(spark, case):
     for i in stored:
         o = old_min.get(i)
         assert got[i] == (o, o if o is not None else new_min.get(i))
+
+
+def test_wanted_paths_change_nothing_else(spark, odd_dir):
+    members = feed.read_members(spark, f"{odd_dir}/feed_members.parquet")
+    wanted = [feed.ID, feed.BUDGET, "link/href", feed.RESULT, f"{feed.RESULT}/AwardDate"]
+
+    def rows(paths):
+        parsed = feed.entries(feed.parse_members(members, paths=paths)).select(
+            "archive", "member", "entry_no", F.explode_outer(F.concat("fields", "textless")).alias("f"))
+        return parsed.select("archive", "member", "entry_no", "f.*")
+
+    inside = F.lit(False)
+    for path in wanted:
+        inside = inside | (F.col("path") == path) | F.col("path").startswith(path + "/")
+    expected = rows(None).where(inside)
+    pruned = rows(wanted).where("path IS NOT NULL")
+    assert expected.count() > 0
+    assert pruned.exceptAll(expected).isEmpty() and expected.exceptAll(pruned).isEmpty()
+
+
+def test_no_wanted_paths_leave_members_and_positions(spark, odd_dir):
+    members = feed.read_members(spark, f"{odd_dir}/feed_members.parquet")
+    shape = lambda parsed: parsed.select("member", "well_formed", F.size("entries").alias("n"), "tombstones")
+    every, none = shape(feed.parse_members(members)), shape(feed.parse_members(members, paths=()))
+    assert every.exceptAll(none).isEmpty() and none.exceptAll(every).isEmpty()
