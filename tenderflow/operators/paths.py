@@ -32,7 +32,12 @@ def text_by_name(path: Column) -> Column:
     return cond
 
 
-def path_stats(entry_rows: DataFrame) -> DataFrame:
+def value_type(all_numeric: Column) -> Column:
+    """'double' for a path whose values are all numeric if its name allows it, else 'string'."""
+    return F.when(~text_by_name(F.col("path")) & all_numeric, F.lit("double")).otherwise(F.lit("string"))
+
+
+def path_stats(entry_rows: DataFrame, *keys: str) -> DataFrame:
     """One row per path: entries having it, values, the most values in one entry, numeric or not.
 
     Inside each entry the paths are sorted once, so a path's count is the
@@ -40,9 +45,11 @@ def path_stats(entry_rows: DataFrame) -> DataFrame:
     paths holding a non-numeric value are found in one pass over the values.
     Both arrays are computed in their own projection so the per-path lambda
     reads them instead of recomputing them. The only shuffle is the small
-    aggregate by path, combined map-side.
+    aggregate by path, combined map-side. ``keys`` are columns, such as the
+    archive, to tell apart: then there is a row for each of their values and path.
     """
     prepared = entry_rows.select(
+        *keys,
         F.array_sort(F.transform("fields", lambda f: f["path"])).alias("ordered"),
         F.array_distinct(F.transform(F.filter("fields", lambda f: ~is_numeric(f["value"])),
                                      lambda f: f["path"])).alias("text_paths"))
@@ -54,9 +61,9 @@ def path_stats(entry_rows: DataFrame) -> DataFrame:
         return F.struct(p.alias("path"), (last - first + 1).cast("int").alias("n"),
                         (~F.array_contains("text_paths", p)).alias("numeric"))
 
-    per_entry = (prepared.select(F.explode(F.transform(F.array_distinct("ordered"), stat)).alias("s"))
-                 .select("s.*"))
-    return (per_entry.groupBy("path")
+    per_entry = (prepared.select(*keys, F.explode(F.transform(F.array_distinct("ordered"), stat)).alias("s"))
+                 .select(*keys, "s.*"))
+    return (per_entry.groupBy(*keys, "path")
             .agg(F.count(F.lit(1)).alias("entries"),
                  F.sum("n").alias("n_values"),
                  F.max("n").cast("bigint").alias("max_per_entry"),
@@ -73,8 +80,7 @@ def infer_types(stats: DataFrame) -> DataFrame:
     """Scalar paths: 'double' when every value is numeric and the name allows it, else 'string'."""
     return (stats.filter(F.col("max_per_entry") <= 1)
             .select("path",
-                    F.when(~text_by_name(F.col("path")) & F.col("all_numeric"), F.lit("double"))
-                    .otherwise(F.lit("string")).alias("type"),
+                    value_type(F.col("all_numeric")).alias("type"),
                     F.col("n_values").cast("bigint").alias("n_values")))
 
 
@@ -82,8 +88,7 @@ def array_common_type(stats: DataFrame) -> DataFrame:
     """Repeated paths: one element type for every element of every entry."""
     return (stats.filter(F.col("max_per_entry") > 1)
             .select("path",
-                    F.when(~text_by_name(F.col("path")) & F.col("all_numeric"), F.lit("double"))
-                    .otherwise(F.lit("string")).alias("element_type"),
+                    value_type(F.col("all_numeric")).alias("element_type"),
                     F.col("n_values").cast("bigint").alias("n_values"),
                     F.col("entries").alias("n_entries")))
 

@@ -148,11 +148,11 @@ def _decimal_text(c: Column) -> Column:
 
 def integrate_nested_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every city API record mapped onto the canonical minor-contract columns."""
-    return city_contracts(spark, data_dir).drop("award_payable")
+    return city_contracts(spark, data_dir).drop("record_id", "award_payable")
 
 
 def city_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """As :func:`integrate_nested_json`, with the first offer's amount including tax too."""
+    """As :func:`integrate_nested_json`, with the record's id and the first offer's amount including tax too."""
     labels = read_table(spark, data_dir, "code_labels")
     recs = _with_status_codes(_records(spark, data_dir), labels)
     r = F.col("r")
@@ -161,7 +161,7 @@ def city_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     winner = _winner(r)
     return recs.select(
         F.lit("zaragoza_opendata").alias("origin"), "request_url", "position", "source_row",
-        r["url"].alias("link"), r["title"].alias("title"), r["expediente"].alias("folder_id"),
+        city.whole_number(r["id"]).alias("record_id"), r["url"].alias("link"), r["title"].alias("title"), r["expediente"].alias("folder_id"),
         _utc(r, "lastUpdated").alias("updated"),
         F.to_date(_utc(r, "pubDate")).alias("published"),
         F.to_date(_utc(r, "fechaPresentacion")).alias("deadline_date"),

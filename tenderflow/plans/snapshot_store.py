@@ -118,7 +118,7 @@ def _publish(spark: SparkSession, store: str, name: str, facts: dict) -> None:
         fs.delete(draft, False)
 
 
-def _publish_next(spark: SparkSession, store: str, folder: str, part: int, note: str | None, after: int = 0) -> int:
+def publish_next(spark: SparkSession, store: str, folder: str, part: int, note: str | None, after: int = 0) -> int:
     """Publish a delta as the next version. Each number that is taken means that another writer got on.
 
     ``after``, the number that the caller published last, saves listing them all.
@@ -134,7 +134,8 @@ def _publish_next(spark: SparkSession, store: str, folder: str, part: int, note:
 
 
 @contextmanager
-def _new_folder(store: str, kind: str):
+def new_folder(store: str, kind: str):
+    """A fresh folder of the store, seen by others only once it is published."""
     folder = f"{store}/{kind}/{uuid.uuid4().hex}"
     try:
         yield folder
@@ -291,9 +292,9 @@ def fold(spark: SparkSession, store: str, members: DataFrame, malformed: str = "
     ``note`` is kept with the version.
     """
     store = store.rstrip("/")
-    with _new_folder(store, DELTAS) as folder:
+    with new_folder(store, DELTAS) as folder:
         _write_deltas(spark, folder, members, F.lit(0), malformed, partitions)
-        return _publish_next(spark, store, folder, 0, note)
+        return publish_next(spark, store, folder, 0, note)
 
 
 def _part_number(part_of: Column, parts: list[str | None]) -> Column:
@@ -314,11 +315,11 @@ def extend(spark: SparkSession, store: str, members: DataFrame, parts: list[str
         return []
     store = store.rstrip("/")
     number = _part_number(part_of, parts)
-    with _new_folder(store, DELTAS) as folder:
+    with new_folder(store, DELTAS) as folder:
         _write_deltas(spark, folder, members.where(number.isNotNull()), number, partitions=partitions)
         numbers = [0]
         for i, name in enumerate(parts):
-            numbers.append(_publish_next(spark, store, folder, i, name, numbers[-1]))
+            numbers.append(publish_next(spark, store, folder, i, name, numbers[-1]))
         return numbers[1:]
 
 
@@ -347,14 +348,14 @@ def load_archives(spark: SparkSession, store: str, members: DataFrame, stop: boo
     failed: dict[str | None, tuple[str, str, str]] = {}
     if new:
         number = _part_number(F.col("archive"), [a.archive for a in new])
-        with _new_folder(store, DELTAS) as folder:
+        with new_folder(store, DELTAS) as folder:
             _write_deltas(spark, folder, members.where(number.isNotNull()), number, partitions=partitions)
             bad = _read(spark, [f"{folder}/members"], "archive string, member string, error string, well_formed boolean").where("NOT well_formed")
             first = {r.archive: r.m for r in bad.groupBy("archive").agg(F.min(F.struct("member", "error")).alias("m")).collect()}
             last = 0
             for i, a in enumerate(new):
                 if a.kind not in failed and a.archive not in first:
-                    last = _publish_next(spark, store, folder, i, a.archive, last)
+                    last = publish_next(spark, store, folder, i, a.archive, last)
                     continue
                 failed.setdefault(a.kind, (a.archive, *first.get(a.archive, ())))
                 for kind in ("rows", "members"):
@@ -416,7 +417,7 @@ def compact(spark: SparkSession, store: str) -> None:
     one = Window.partitionBy("id", "table").orderBy("since")
     state = F.struct(*PAYLOAD, "history", "deleted_on")
     changed = states.withColumn("_same", state.eqNullSafe(F.lag(state).over(one))).where("NOT _same").drop("_same")
-    with _new_folder(store, COMPACTED) as folder:
+    with new_folder(store, COMPACTED) as folder:
         changed.withColumn("until", F.lead("since").over(one)).write.partitionBy("table").parquet(folder)
         try:
             _publish(spark, store, f"{number:09d}.compacted", {"folder": folder.removeprefix(f"{store}/")})

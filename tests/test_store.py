@@ -175,7 +175,7 @@ def test_a_fold_writes_only_the_ids_of_its_members(spark, members):
 def test_a_writer_that_dies_at_any_step_blocks_nothing(spark, members, expected, monkeypatch):
     store = new_store()
     snapshot_store.fold(spark, store, members.filter(F.col("archive") < "p"))
-    for step in ("_write_deltas", "_audit", "_publish_next", "_publish"):
+    for step in ("_write_deltas", "_audit", "publish_next", "_publish"):
         def dies(*args, **more):
             raise KeyboardInterrupt
         monkeypatch.setattr(snapshot_store, step, dies)
