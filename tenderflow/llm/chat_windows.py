@@ -42,14 +42,14 @@ def count_tokens(text: Column) -> Column:
 
 
 def format_windows(turns: DataFrame, budget: int = 2048, history: int = 256) -> DataFrame:
-    """Format ``turns`` (conv_id, turn, role, text) into windows of about ``budget`` tokens.
+    """Format ``turns`` (conv_id, turn, role, text) into windows of at most ``budget`` tokens.
 
     Returns conv_id, window (a number that rises along the conversation),
     formatted, n_repeated (turns at its start that stand in an earlier window)
     and loss, the (start, length) of each text to train on in characters of
-    ``formatted``. A window's own turns take at most half of what the system
-    turn and the history leave, plus the last turn; only a turn longer than
-    the other half makes a window exceed the budget. Turns are never cut.
+    ``formatted``. Repeated turns take at most ``history`` tokens beside the
+    system turn. Only a turn longer than half of what these two leave can make a
+    window exceed the budget, as turns are never cut.
 
     Rows with equal turn numbers follow each other by role and text, and
     repeated rows are repeated turns. A null role or text is empty; a null
@@ -63,11 +63,16 @@ def format_windows(turns: DataFrame, budget: int = 2048, history: int = 256) ->
     rows = rows.withColumn("place", F.row_number().over(order))
     system = F.first(F.when(F.col("role") == "system", F.struct("place", "role", "text", "tokens")), ignorenulls=True)
     rows = rows.withColumns({"begin": F.sum("tokens").over(so_far) - F.col("tokens"), "system": system.over(so_far)})
-    # one step for the whole conversation, so that a turn's window follows from its place alone
-    step = max(1, (budget - history) // 2)
+    # One step for the whole conversation, so that a turn's window follows from its place alone.
+    # The last turn of a window may pass the step, so room is left for the longest one.
+    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    free = F.lit(budget - history) - F.coalesce(system.over(whole)["tokens"], F.lit(0))
+    rows = rows.withColumns({"free": F.greatest(free, F.lit(2)), "longest": F.max("tokens").over(whole)})
+    step = F.greatest(F.col("free") - F.col("longest"), F.floor(F.col("free") / 2))
     rows = rows.withColumn("window", F.floor(F.col("begin") / step))
+    end = F.max(F.col("begin") + F.col("tokens")).over(Window.partitionBy("conv_id", "window"))
     rows = rows.withColumn("first", F.coalesce(F.lag("window").over(order) < F.col("window"), F.lit(True)))
-    later = F.col("begin") >= (F.col("window") + 1) * step - history
+    rows = rows.withColumn("later", F.col("begin") >= end - history)
     is_system = F.coalesce(F.col("place") == F.col("system.place"), F.lit(False))
     turn = lambda at, repeated, role, text: F.struct(at.alias("place"), F.lit(repeated).alias("repeated"), role.alias("role"), text.alias("text"))
     own = F.struct(F.col("window").alias("window"), turn(F.col("place"), False, F.col("role"), F.col("text")).alias("turn"))
@@ -75,7 +80,7 @@ def format_windows(turns: DataFrame, budget: int = 2048, history: int = 256) ->
     kept = F.struct(F.col("window").alias("window"), turn(F.col("system.place"), True, F.col("system.role"), F.col("system.text")).alias("turn"))
     # the system turn goes with the first turn of each later window; its own window has it anyway
     carried = F.col("first") & F.col("system").isNotNull() & ~is_system
-    uses = F.array_compact(F.array(own, F.when(later & ~is_system, again), F.when(carried, kept)))
+    uses = F.array_compact(F.array(own, F.when(F.col("later") & ~is_system, again), F.when(carried, kept)))
     placed = rows.select("conv_id", F.explode(uses).alias("use")).select("conv_id", "use.window", "use.turn")
     windows = placed.groupBy("conv_id", "window").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
     windows = windows.where(F.exists("turns", lambda t: ~t["repeated"]))  # history that no turn follows
