@@ -8,6 +8,8 @@ the published snapshot read back from there.
 from __future__ import annotations
 
 import datetime as dt
+import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +18,11 @@ from tenderflow.functions import dates
 from tenderflow.plans import snapshot_store
 from tenderflow.plans.feed_jobs import feed_records
 from tenderflow.session import scratch_dir, stored
-from tenderflow.sources import feed
+from tenderflow.sources import feed, landing
 from tenderflow.streaming import snapshot_stream as stream
 
+log = logging.getLogger(__name__)
+
 # Snapshots stored before the incremental loads cover archives up to this period.
 STORED_UNTIL = dt.date(2021, 12, 1)
 
@@ -64,9 +68,9 @@ def extend_snapshot(spark: SparkSession, data_dir: str, stored_until: dt.date =
 def store_versions(spark: SparkSession, data_dir: str, stored_until: dt.date = STORED_UNTIL) -> DataFrame:
     """Every version of the extended store after compacting it, with what each fold added and changed."""
     store = _extended_store(spark, data_dir, stored_until)
-    log = snapshot_store.version_log(spark, store)
+    versions = snapshot_store.version_log(spark, store)
     snapshot_store.vacuum(spark, store)
-    return log.select("version_no", F.col("note").cast("date").alias("period"), "contracts", "deleted", "added", "changed")
+    return versions.select("version_no", F.col("note").cast("date").alias("period"), "contracts", "deleted", "added", "changed")
 
 
 def buyer_totals_refresh(spark: SparkSession, data_dir: str, stored_until: dt.date = STORED_UNTIL) -> DataFrame:
@@ -77,6 +81,39 @@ def buyer_totals_refresh(spark: SparkSession, data_dir: str, stored_until: dt.da
     return stored(snapshot_store.buyer_totals_log(spark, _extended_store(spark, data_dir, stored_until)), "buyer-totals")
 
 
+def update_from_archives(spark: SparkSession, folder: str, stores: str) -> dict[str, list[str]]:
+    """Bring the stored snapshot of each dataset kind up to date from the zip archives in ``folder``.
+
+    A kind's snapshot is the store ``<stores>/<kind>``. It takes the archives of
+    periods later than the last one loaded, at first those after
+    ``dates.FIRST_HIGH_WATER``; others aren't opened, nor those whose name tells
+    no kind or period. Malformed members are set aside (``snapshot_store.rejects``).
+    Returns the archives loaded now by kind; an empty list says that the
+    snapshot was up to date. Only archive names reach the driver.
+    """
+    listed = (landing.archive_names(spark, folder)
+              .select("archive", dates.archive_kind("archive").alias("kind"), dates.archive_period("archive").cast("string").alias("period"))
+              .where("kind IS NOT NULL AND period IS NOT NULL").collect())
+    loaded = {}
+    for kind in dates.KIND_PREFIXES.values():
+        store = f"{stores.rstrip('/')}/{kind}"
+        last = max((v.note for v in snapshot_store.published_versions(spark, store)), default=dates.FIRST_HIGH_WATER)
+        new = sorted((a.period, a.archive) for a in listed if a.kind == kind and a.period > last)
+        loaded[kind] = [name for _, name in new]
+        if new:
+            snapshot_store.fold(spark, store, landing.read_archives(spark, folder, names=loaded[kind]), note=new[-1][0])
+        log.info("%s: %s", kind, f"{len(new)} archives loaded" if new else "up to date")
+    return loaded
+
+
+def read_snapshots(spark: SparkSession, stores: str) -> DataFrame:
+    """The stored snapshots of all dataset kinds below ``stores``, told apart by ``kind``."""
+    found = {kind: f"{stores.rstrip('/')}/{kind}" for kind in dates.KIND_PREFIXES.values()}
+    tables = [snapshot_store.read_snapshot(spark, store).select(F.lit(kind).alias("kind"), "*")
+              for kind, store in found.items() if snapshot_store.published_versions(spark, store)]
+    return reduce(DataFrame.unionByName, tables, spark.createDataFrame([], f"kind string, {snapshot_store.SNAPSHOT_SCHEMA}"))
+
+
 def strict_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archives loaded in order up to the first malformed one of each dataset kind: the log of the load."""
     return snapshot_store.load_archives(spark, scratch_dir(spark, "snapshot"), _members(spark, data_dir), stop=False)

@@ -27,7 +27,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -112,15 +112,28 @@ def _binary_files(spark: SparkSession, path: str, glob: str) -> DataFrame:
             .option("recursiveFileLookup", "true").load(path))
 
 
-def read_archives(spark: SparkSession, path: str, glob: str = "*.zip", partitions: int | None = None) -> DataFrame:
+def _file_name() -> Column:
+    return F.element_at(F.split("path", "/"), -1)
+
+
+def archive_names(spark: SparkSession, path: str, glob: str = "*.zip") -> DataFrame:
+    """The file names of the zip archives below ``path``, none of which is opened."""
+    return _binary_files(spark, path, glob).select(_file_name().alias("archive")).distinct()
+
+
+def read_archives(spark: SparkSession, path: str, glob: str = "*.zip", partitions: int | None = None,
+                  names: list[str] | None = None) -> DataFrame:
     """Every member of every zip archive below ``path`` as a landed member row, with its encoding.
 
     Members are not filtered by name; the archive is the zip's file name and
     the landing time its modification time. Only the archives' directories are
     read first; their members are then dealt out to ``partitions`` tasks
-    (default: by the archives' size), so a large archive is read by many.
+    (default: by the archives' size), so a large archive is read by many. With
+    ``names``, other archives aren't opened.
     """
     files = _binary_files(spark, path, glob).select("path", "modificationTime", "length")
+    if names is not None:
+        files = files.where(_file_name().isin(names))
     if partitions is None:
         size = files.agg(F.sum("length")).first()[0] or 0
         partitions = max(spark.sparkContext.defaultParallelism, -(-size // BYTES_PER_TASK))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import tempfile
+import zipfile
 
 import pyarrow.parquet as pq
 import pytest
@@ -259,3 +260,25 @@ def test_buyer_totals_add_up_to_those_of_all_members(spark, odd_dir):
         last[r.buyer_name] = r.contracts, r.budget_total
         assert last[r.buyer_name] == sums[r.buyer_name]
     assert {buyer: total for buyer, total in last.items() if total[0]} == want
+
+
+def test_update_opens_only_archives_of_later_periods(spark, tmp_path):
+    # made up for the test: one entry per archive
+    def land(name, entry_id):
+        with zipfile.ZipFile(f"{tmp_path}/zips/{name}", "w") as archive:
+            archive.writestr(f"{name}.atom", f"<feed><entry><id>{entry_id}</id></entry></feed>")
+
+    (tmp_path / "zips").mkdir()
+    folder, stores = f"{tmp_path}/zips", f"{tmp_path}/stores"
+    land("menores_perfiles_2018.zip", "a")
+    land("menores_perfiles_2017.zip", "too early")
+    land("unknown_2019.zip", "no kind")
+    assert store_jobs.update_from_archives(spark, folder, stores) == {"outsiders": [], "insiders": [], "minors": ["menores_perfiles_2018.zip"]}
+    (tmp_path / "zips" / "menores_perfiles_2018.zip").write_text("no longer a zip, so opening it would fail")
+    land("menores_perfiles_201903.zip", "b")
+    land("perfiles_completo_2018.zip", "b")
+    assert store_jobs.update_from_archives(spark, folder, stores) == {
+        "outsiders": [], "insiders": ["perfiles_completo_2018.zip"], "minors": ["menores_perfiles_201903.zip"]}
+    assert not any(store_jobs.update_from_archives(spark, folder, stores).values())
+    rows = store_jobs.read_snapshots(spark, stores).select("kind", "id").collect()
+    assert sorted(map(tuple, rows)) == [("insiders", "b"), ("minors", "a"), ("minors", "b")]
