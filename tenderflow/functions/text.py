@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+import unicodedata
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -96,3 +98,18 @@ def blank(c: str | Column) -> Column:
     """True when null, empty or made only of white space (including no-break spaces)."""
     c = _col(c)
     return c.isNull() | (F.regexp_replace(c, r"[\s\u00A0\u2007\u202F\uFEFF]", "") == "")
+
+
+@cache
+def _accented() -> tuple[str, str]:
+    """Lower-case letters of the Latin, Greek and Cyrillic scripts that carry marks, and the same without."""
+    plain = {c: unicodedata.normalize("NFD", c)[0] for c in map(chr, range(0xC0, 0x2000))
+             if c.islower() and unicodedata.combining(unicodedata.normalize("NFD", c)[-1])}
+    return "".join(plain), "".join(plain.values())
+
+
+def plain_words(text: str | Column) -> Column:
+    """The words of a text in lower case and without accents, split at all but letters and digits; null gives none."""
+    lower = F.lower(F.coalesce(_col(text), F.lit("")))
+    letters = F.regexp_replace(F.translate(lower, *_accented()), r"\p{M}+", "")
+    return F.filter(F.split(letters, r"[^\p{L}\p{Nd}]+"), lambda w: w != "")

@@ -197,3 +197,31 @@ def fill_counts(filled: DataFrame) -> DataFrame:
 def regional_budget(text_col: str | Column = "pressupost_licitacio_sense") -> Column:
     """Regional budget text read with a point or comma decimal, cents kept."""
     return numbers.parse_decimal_comma_exact(text_col)
+
+
+def near_matches(feed_rows: DataFrame, regional: DataFrame, at_least: float = 0.5) -> DataFrame:
+    """The most similar regional contract of each feed contract with the same file number.
+
+    Case, accents, punctuation and spacing don't count. Regions and buyers must
+    be equal unless one of them is blank. ``similarity`` is the share of the
+    titles' distinct words that both have, at least ``at_least``; ties go to the
+    smallest row number. ``feed_rows`` has id, title, folder_id, region and
+    buyer_name, ``regional`` has row_no, key and the same four. Regional
+    contracts with equal texts are compared once and counted each.
+    """
+    joined = lambda name, sep: F.array_join(text.plain_words(name), sep)
+    parts = [joined("folder_id", "").alias("number"), joined("region", " ").alias("region"), joined("buyer_name", " ").alias("buyer"),
+             F.array_sort(F.array_distinct(text.plain_words("title"))).alias("words")]
+    mine = feed_rows.select("id", *parts).where("number <> ''").alias("f")
+    theirs = (regional.select("row_no", "key", *parts).where("number <> ''").groupBy("number", "region", "buyer", "words")
+              .agg(F.min(F.struct("row_no", "key")).alias("first"), F.count(F.lit(1)).alias("n")).alias("r"))
+    fits = F.col("f.number") == F.col("r.number")
+    for part in ("region", "buyer"):
+        a, b = F.col(f"f.{part}"), F.col(f"r.{part}")
+        fits = fits & ((a == b) | (a == "") | (b == ""))
+    similarity = F.coalesce(F.try_divide(F.size(F.array_intersect("f.words", "r.words")), F.size(F.array_union("f.words", "r.words"))), F.lit(0.0))
+    found = mine.join(theirs, fits).select("id", "first", "n", similarity.alias("similarity")).where(F.col("similarity") >= at_least)
+    best = F.min(F.struct((-F.col("similarity")).alias("unlike"), "first"))
+    return (found.groupBy("id").agg(best.alias("b"), F.sum("n").alias("candidates"))
+            .select("id", F.col("b.first.row_no").alias("regional_row_no"), F.col("b.first.key").alias("regional_key"),
+                    (-F.col("b.unlike")).alias("similarity"), "candidates"))

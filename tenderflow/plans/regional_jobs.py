@@ -197,6 +197,17 @@ def unmatched_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return linkage.unmatched(fd, rg)
 
 
+def near_matches(spark: SparkSession, data_dir: str, at_least: float = 0.5) -> DataFrame:
+    """Outsider feed contracts without an exact match, each with the regional contract that it resembles most."""
+    fd = checkpointed(outsider_contracts(spark, data_dir).select("id", "key", "title", "folder_id", "region", "buyer_name"))
+    names = {"objecte_contracte": "title", "codi_expedient": "folder_id", "codi_nuts": "region", "nom_organ": "buyer_name"}
+    rg = linkage.first_rows(keyed_lots(spark, data_dir), ["procediment", *names])
+    feed_only = fd.join(rg.select("key"), "key", "left_anti")
+    known = fd.select("key").where("key IS NOT NULL").distinct()
+    regional_only = rg.where(linkage.procedure_side() == "other").join(known, "key", "left_anti").withColumnsRenamed(names)
+    return linkage.near_matches(feed_only, regional_only, at_least)
+
+
 def _fill_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     targets = [dst for _, dst in linkage.FILL_PAIRS]
     fd = outsider_contracts(spark, data_dir, [t for t in targets if t != "title"])

@@ -279,6 +279,9 @@ _ARROW_SCHEMA = _arrow_schema()
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+PARTITIONS_SETTING = "tenderflow.parse.partitions"
+
+
 def parse_members(members: DataFrame, partitions: int | None = None,
                   attributes: dict[tuple[str, str], str] = KEPT_ATTRIBUTES,
                   paths: Iterable[str] | None = None) -> DataFrame:
@@ -287,12 +290,14 @@ def parse_members(members: DataFrame, partitions: int | None = None,
     A body that is not well-formed XML gives ``well_formed = false`` and an
     ``error`` text instead of failing the job; its entries and tombstones are
     empty. Members are parsed where the scan reads them. ``partitions`` deals
-    them out first, for a landing in too few files or row groups to split.
+    them out first, for a landing in too few files or row groups to split; so
+    does the session setting ``tenderflow.parse.partitions`` for all jobs.
     ``attributes`` lists the attributes to keep, as in ``KEPT_ATTRIBUTES``.
     With ``paths``, entries hold only these elements and what lies below them;
     everything else is neither walked nor sent to Spark.
     """
     wanted = _path_tree(paths)
+    partitions = partitions or int(members.sparkSession.conf.get(PARTITIONS_SETTING, "0"))
     # The body travels to Python as UTF-8 bytes (the XML parser reads them
     # directly); its length in characters is measured here.
     cols = members.select("archive", "member", "landed_at", F.col("body").cast("binary").alias("body"),
