@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderflow.functions import dates
+from tenderflow.functions import dates, numbers
 from tenderflow.operators import shape
-from tenderflow.plans import city_jobs, regional_jobs
-from tenderflow.session import stored
+from tenderflow.plans import city_jobs, integrated_store, regional_jobs
+from tenderflow.session import scratch_dir
 
 MINOR_ORIGINS = ["minors_place", "zaragoza_opendata", "madrid_opendata", "minors_gencat_opendata"]
 OUTSIDER_ORIGINS = ["outsiders_place", "outsiders_place_enrichment_gencat",
@@ -38,9 +38,9 @@ REGIONAL_NAMES = {"winner_ids": "winner_id", "winner_names": "winner_name", "awa
 
 
 def regional_minors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Regional minor contracts renamed onto the canonical minors columns."""
-    return (regional_jobs.integrate_regional_minors(spark, data_dir)
-            .withColumnsRenamed(REGIONAL_NAMES))
+    """Regional minor contracts under the canonical minors columns, their awards as numbers."""
+    return (regional_jobs.integrate_regional_minors(spark, data_dir).withColumnsRenamed(REGIONAL_NAMES)
+            .withColumn("award_amount", F.transform("award_amount", lambda t: numbers.parse_decimal_comma_exact(t))))
 
 
 def minor_sources(spark: SparkSession, data_dir: str, current: DataFrame | None = None) -> list[DataFrame]:
@@ -60,27 +60,31 @@ def union_harmonized(spark: SparkSession, data_dir: str, current: DataFrame | No
     return shape.union_harmonized(minor_sources(spark, data_dir, current))
 
 
-def _append(spark: SparkSession, data_dir: str, rows: DataFrame) -> DataFrame:
-    """Write the feed minors with a source's rows appended, types harmonised; returns the source's rows."""
-    rows = stored(rows, "source-rows")
-    both = [feed_minors(spark, data_dir), rows.withColumnsRenamed(REGIONAL_NAMES)]
-    stored(shape.union_harmonized(both), "minors")
-    return rows
+def _append(spark: SparkSession, data_dir: str, source: str, place: str | None) -> None:
+    """Put a source's rows into the stored minors table in ``place``, by default a fresh folder.
+
+    Feed contracts that the table holds already are left as they are; a new table gets them first.
+    """
+    place = place or scratch_dir(spark, "integrated")
+    integrated_store.load(spark, place, data_dir, [source] if integrated_store.holds_feed(spark, place) else ["feed", source])
 
 
-def append_city_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the minors table of feed contracts and city API records; returns the latter."""
-    return _append(spark, data_dir, city_jobs.integrate_nested_json(spark, data_dir))
+def append_city_records(spark: SparkSession, data_dir: str, place: str | None = None) -> DataFrame:
+    """Append the city API records to the stored minors table; returns them."""
+    _append(spark, data_dir, "city_records", place)
+    return city_jobs.integrate_nested_json(spark, data_dir)
 
 
-def append_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the minors table of feed contracts and city workbook rows; returns the latter."""
-    return _append(spark, data_dir, city_jobs.integrate_workbooks(spark, data_dir))
+def append_workbooks(spark: SparkSession, data_dir: str, place: str | None = None) -> DataFrame:
+    """Append the city workbook rows to the stored minors table; returns them."""
+    _append(spark, data_dir, "workbooks", place)
+    return city_jobs.integrate_workbooks(spark, data_dir)
 
 
-def append_regional_minors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the minors table of feed contracts and regional minors; returns the latter."""
-    return _append(spark, data_dir, regional_jobs.integrate_regional_minors(spark, data_dir))
+def append_regional_minors(spark: SparkSession, data_dir: str, place: str | None = None) -> DataFrame:
+    """Append the regional minors to the stored minors table; returns them."""
+    _append(spark, data_dir, "regional", place)
+    return regional_jobs.integrate_regional_minors(spark, data_dir)
 
 
 def integration_counts(spark: SparkSession, data_dir: str) -> DataFrame:

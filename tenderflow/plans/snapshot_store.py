@@ -69,7 +69,7 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
-def _markers(spark: SparkSession, store: str, pattern: str) -> list[tuple[int, dict]]:
+def markers(spark: SparkSession, store: str, pattern: str) -> list[tuple[int, dict]]:
     fs, root, jvm = _fs(spark, f"{store}/{PUBLISHED}")
     found = []
     for status in fs.listStatus(root) if fs.exists(root) else []:
@@ -90,16 +90,16 @@ def _last_number(spark: SparkSession, store: str) -> int:
 def published_versions(spark: SparkSession, store: str) -> list[Version]:
     """Every published version, oldest first."""
     return [Version(number, f"{store}/{facts['folder']}", facts["part"], facts["note"])
-            for number, facts in _markers(spark, store, r"(\d+)")]
+            for number, facts in markers(spark, store, r"(\d+)")]
 
 
 def _compaction(spark: SparkSession, store: str) -> tuple[int, str | None]:
     """The newest version held by the latest compacted folder, and that folder."""
-    found = _markers(spark, store, r"(\d+)\.compacted")
+    found = markers(spark, store, r"(\d+)\.compacted")
     return (found[-1][0], f"{store}/{found[-1][1]['folder']}") if found else (0, None)
 
 
-def _publish(spark: SparkSession, store: str, name: str, facts: dict) -> None:
+def publish_marker(spark: SparkSession, store: str, name: str, facts: dict) -> None:
     """Write a marker under a name of its own, then give it ``name``, which must be free."""
     fs, draft, jvm = _fs(spark, f"{store}/{PUBLISHED}/.{uuid.uuid4().hex}")
     marker = jvm.org.apache.hadoop.fs.Path(draft.getParent(), name)
@@ -126,7 +126,7 @@ def publish_next(spark: SparkSession, store: str, folder: str, part: int, note:
     while True:
         number, after = (after or _last_number(spark, store)) + 1, 0
         try:
-            _publish(spark, store, f"{number:09d}", {"folder": folder.removeprefix(f"{store}/"), "part": part, "note": note})
+            publish_marker(spark, store, f"{number:09d}", {"folder": folder.removeprefix(f"{store}/"), "part": part, "note": note})
             return number
         except Overtaken:
             if _last_number(spark, store) < number:
@@ -420,7 +420,7 @@ def compact(spark: SparkSession, store: str) -> None:
     with new_folder(store, COMPACTED) as folder:
         changed.withColumn("until", F.lead("since").over(one)).write.partitionBy("table").parquet(folder)
         try:
-            _publish(spark, store, f"{number:09d}.compacted", {"folder": folder.removeprefix(f"{store}/")})
+            publish_marker(spark, store, f"{number:09d}.compacted", {"folder": folder.removeprefix(f"{store}/")})
         except Overtaken:
             pass  # the same versions have been compacted meanwhile
 

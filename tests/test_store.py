@@ -78,7 +78,7 @@ def test_unpublished_fold_is_invisible_and_retry_recovers(spark, members, expect
     def crash(*marker):
         raise RuntimeError("stopped between writing and publishing")
 
-    monkeypatch.setattr(snapshot_store, "_publish", crash)
+    monkeypatch.setattr(snapshot_store, "publish_marker", crash)
     with pytest.raises(RuntimeError):
         snapshot_store.fold(spark, store, members)
     monkeypatch.undo()
@@ -110,7 +110,7 @@ def test_stream_restart_after_failed_publish(spark, odd_dir, expected, monkeypat
     store, checkpoint = f"{root}/store", f"{root}/checkpoint"
 
     calls = {"n": 0}
-    real_publish = snapshot_store._publish
+    real_publish = snapshot_store.publish_marker
 
     def publish_then_stop(*marker):
         calls["n"] += 1
@@ -118,7 +118,7 @@ def test_stream_restart_after_failed_publish(spark, odd_dir, expected, monkeypat
             raise RuntimeError("stopped between writing and publishing")
         real_publish(*marker)
 
-    monkeypatch.setattr(snapshot_store, "_publish", publish_then_stop)
+    monkeypatch.setattr(snapshot_store, "publish_marker", publish_then_stop)
     with pytest.raises(Exception):
         snapshot_stream.run_until_caught_up(spark, landing, store, checkpoint, max_files_per_trigger=1)
     monkeypatch.undo()
@@ -176,7 +176,7 @@ def test_a_fold_writes_only_the_ids_of_its_members(spark, members):
 def test_a_writer_that_dies_at_any_step_blocks_nothing(spark, members, expected, monkeypatch):
     store = new_store()
     snapshot_store.fold(spark, store, members.filter(F.col("archive") < "p"))
-    for step in ("_write_deltas", "_audit", "publish_next", "_publish"):
+    for step in ("_write_deltas", "_audit", "publish_next", "publish_marker"):
         def dies(*args, **more):
             raise KeyboardInterrupt
         monkeypatch.setattr(snapshot_store, step, dies)
@@ -197,7 +197,7 @@ def test_a_number_is_published_once(spark):
     store = new_store()
     snapshot_store.fold(spark, store, _members(spark, [("x_2021.zip", _body([("a", JAN)]))]))
     with pytest.raises(snapshot_store.Overtaken):
-        snapshot_store._publish(spark, store, "000000001", {"folder": "other", "part": 0, "note": None})
+        snapshot_store.publish_marker(spark, store, "000000001", {"folder": "other", "part": 0, "note": None})
     assert snapshot_store.published_versions(spark, store)[0].folder != f"{store}/other"
 
 
