@@ -12,10 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderflow.llm.expressions import SPACES, let, windows, word_hashes, words
+from tenderflow.llm.samples import small
 
 BUCKETS = 20_000
-#: Trusted texts that are counted at most, by the smallest hashes of their ids.
-TRUSTED = 20_000
 
 
 def repeated_words(hashes: Column, size: int = 5) -> Column:
@@ -50,11 +49,10 @@ def buckets(hashes: Column) -> Column:
 def ratio_table(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """One row with the log-likelihood ratio of every bucket, from all of ``docs``.
 
-    ``trusted`` has distinct doc_ids; those with the smallest hashes, up to
-    ``TRUSTED``, are broadcast. Each bucket counts one more than was seen.
+    ``trusted`` has distinct doc_ids, all of which count. They are broadcast if
+    they are few enough. Each bucket counts one more than was seen.
     """
-    picked = trusted.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED).withColumn("good", F.lit(1))
-    marked = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id", "left")
+    marked = docs.select("doc_id", "text").join(small(trusted.select("doc_id")).withColumn("good", F.lit(1)), "doc_id", "left")
     counts = (marked.select("good", F.explode(let(word_hashes(words(F.col("text"))), buckets)).alias("bucket"))
               .groupBy("bucket").agg(F.count(F.lit(1)).alias("raw"), F.count("good").alias("target")))
     every = docs.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket")).join(counts, "bucket", "left").fillna(0)

@@ -25,7 +25,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 #: Labelled texts of each language that the model is fitted on, and characters taken from each.
 PER_LANGUAGE, EXCERPT = 300, 8000
-LONGEST_PIECE, LONGEST_WORD = 8, 24
+#: Letters from which on a word is scored in several stretches.
+LONGEST_WORD = 24
 WORD_START = "▁"
 UNDETERMINED = "und"
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -36,14 +37,14 @@ def read_pieces(model_file: str) -> list[str]:
     import sentencepiece
     model = sentencepiece.SentencePieceProcessor(model_file=model_file)
     pieces = {model.id_to_piece(i).lower() for i in range(model.get_piece_size())}
-    return sorted(p for p in pieces if len(p) <= LONGEST_PIECE and (p.removeprefix(WORD_START) or "a").isalpha())
+    return sorted(p for p in pieces if p and (p.removeprefix(WORD_START) or "a").isalpha())
 
 
 class Cuts:
     """Every place where a vocabulary piece fits into words, for passes over all cuts at once."""
 
-    def __init__(self, keys: np.ndarray, words: list[str]):
-        # keys: sorted hashes of the pieces; piece len(keys) is one unknown letter, len(keys) + 1 nothing
+    def __init__(self, keys: np.ndarray, words: list[str], longest: int):
+        # keys: sorted hashes of the pieces, of up to ``longest`` letters; piece len(keys) is one unknown letter, len(keys) + 1 nothing
         lengths = np.array([len(w) for w in words])
         self.order = np.argsort(-lengths, kind="stable")
         self.lengths = lengths[self.order]
@@ -54,7 +55,7 @@ class Cuts:
         self.pieces = {}
         for t in range(1, len(self.active)):
             k, hashed = self.active[t], None
-            for size in range(1, min(t, LONGEST_PIECE) + 1):
+            for size in range(1, min(t, longest) + 1):
                 # hashed from the last letter back, so each longer piece takes one step
                 code = codes[:k, t - size] + np.uint64(1)
                 hashed = code * _ODD if size == 1 else (hashed + code) * _ODD
@@ -104,24 +105,25 @@ class Model:
     languages: list[str]
     keys: np.ndarray
     table: np.ndarray  # [piece, language], with a row for an unknown letter and one for no piece
+    longest: int  # letters of the longest piece, its word-start mark included
 
 
 def fit_sample(sample, pieces: list[str], rounds: int = 4) -> Model:
     """Learn piece probabilities from (label, excerpt) rows by expectation maximisation."""
     keys = np.sort(np.array([_piece_key(p) for p in pieces], np.uint64))
-    languages = sorted(set(sample["label"]))
+    languages, longest = sorted(set(sample["label"])), max(map(len, pieces))
     table = np.zeros((len(keys) + 2, len(languages)))
     for k, language in enumerate(languages):
         counts = Counter(part for text in sample["excerpt"][sample["label"] == language]
                          for word in text.split() for part in letter_words(word))
-        words, own = Cuts(keys, list(counts)), np.full((len(keys) + 2, 1), 1 / (len(keys) + 1))
+        words, own = Cuts(keys, list(counts), longest), np.full((len(keys) + 2, 1), 1 / (len(keys) + 1))
         own[-1] = 0
         for _ in range(rounds if counts else 0):
             found = words.expected(own, np.array(list(counts.values()), float))[:, None] + 0.01
             found[-1] = 0
             own = found / found.sum()
         table[:, k] = own[:, 0]
-    return Model(languages, keys, table)
+    return Model(languages, keys, table, longest)
 
 
 def fit(docs: DataFrame, labelled: DataFrame, pieces: list[str], per_language: int = PER_LANGUAGE) -> Model:
@@ -142,7 +144,7 @@ def _word_scores(model: Model):
         flat = [x for p in parts for x in p]
         out = np.zeros((len(words), len(model.languages) + 1))
         for at in range(0, len(flat), 20_000):
-            cuts = Cuts(model.keys, flat[at:at + 20_000])
+            cuts = Cuts(model.keys, flat[at:at + 20_000], model.longest)
             logs = np.log(np.maximum(cuts.totals(cuts.forward(model.table)), 1e-300))
             np.add.at(out, owner[at:at + 20_000][cuts.order], np.c_[logs, np.ones(len(logs))])
         return out

@@ -17,8 +17,6 @@ from tenderflow.llm.expressions import let
 from tenderflow.llm.samples import small
 from tenderflow.session import scratch_dir
 
-#: URLs with a rule that the trees learn from at most, by the smallest hashes.
-SAMPLE = 20_000
 ALLOW, BLOCK = "allow", "block"
 FEATURES = ["length", "host_length", "depth", "digit_ratio", "entropy", "parameters", "hyphens", "labels",
             "suffix_share", "suffix_blocked"]
@@ -62,14 +60,15 @@ def lexical_features(urls: DataFrame) -> DataFrame:
         "suffix": F.substring_index("host", ".", -1)})
 
 
-def judge_urls(pages: DataFrame, rules: dict[str, str], id_column: str = "page_id") -> DataFrame:
+def judge_urls(pages: DataFrame, rules: dict[str, str], id_column: str = "page_id", sample_size: int = 20_000) -> DataFrame:
     """A verdict for every row of ``pages`` (an id and url): id, host, path, rule, verdict, block_score.
 
     ``rules`` gives each rule's verdict, allow or block; it is a short list
     that becomes part of the query. The longest rule that fits decides. URLs
     without one are blocked if the trees give blocking at least even odds. If
     the rules decide no URL, or all alike, there is nothing to learn and the
-    others are allowed. Null URLs are judged as empty ones, repeated rows
+    others are allowed. The trees are fitted on at most ``sample_size`` of the
+    URLs that a rule decides, those with the smallest hashes. Null URLs are judged as empty ones, repeated rows
     alike, and an empty table stays empty. Other columns aren't looked at.
     """
     spark = pages.sparkSession
@@ -89,7 +88,7 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], id_column: str = "page_i
 
     if total[2] and total[2] < total[1]:
         vectors = VectorAssembler(inputCols=FEATURES, outputCol="features")
-        sample = vectors.transform(urls.where("label is not null").orderBy(F.xxhash64("url"), "url").limit(SAMPLE))
+        sample = vectors.transform(urls.where("label is not null").orderBy(F.xxhash64("url"), "url").limit(sample_size))
         trees = GBTClassifier(maxIter=10, maxDepth=4, seed=7, featuresCol="features", labelCol="label").fit(sample.select("features", "label"))
         scored = trees.transform(vectors.transform(urls))
         urls = scored.withColumn("block_score", vector_to_array("probability")[1])
