@@ -78,7 +78,7 @@ def supplier_awards(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("sources")))).alias("sources"))
 
 
-def _numbered(element: str, read) -> Column:
+def numbered(element: str, read) -> Column:
     """``read(number, text at)`` of each element at the path ``element`` of an entry, in order."""
     own = F.filter(F.concat("fields", "textless"), lambda f: (f["path"] == element) | f["path"].startswith(element + "/"))
 
@@ -109,11 +109,11 @@ def lot_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     In the feed a lot goes with every result that names its id; lots without a
     result and results without a lot have rows of their own.
     """
-    lots = _numbered(LOT, lambda n, text, _: F.struct(
+    lots = numbered(LOT, lambda n, text, _: F.struct(
         n.alias("no"), text("ID").alias("id"), text("ProcurementProject/Name").alias("name"),
         numbers.parse_decimal_comma_exact(text("ProcurementProject/BudgetAmount/TaxExclusiveAmount")).alias("budget")))
     current = stored(current_feed(spark, data_dir, (*KEY_PATHS, LOT, feed.RESULT))
-                     .select("id", _outsider_key().alias("key"), lots.alias("lots"), _numbered(feed.RESULT, _result).alias("results")), "feed-lots")
+                     .select("id", _outsider_key().alias("key"), lots.alias("lots"), numbered(feed.RESULT, _result).alias("results")), "feed-lots")
 
     names = lambda lot, result: F.coalesce(F.array_contains(result["lots"], lot["id"]), F.lit(False))
     by_lot = (current.select("id", "results", F.explode("lots").alias("lot"))
