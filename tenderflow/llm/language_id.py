@@ -25,6 +25,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 #: Labelled texts of each language that the model is fitted on, and characters taken from each.
 PER_LANGUAGE, EXCERPT = 300, 8000
+#: Bytes of text, and different words, that a task works on at once; the results don't depend on them.
+TEXT_BYTES, WORDS_AT_ONCE = 1_000_000, 4_000
 #: Letters from which on a word is scored in several stretches.
 LONGEST_WORD = 24
 WORD_START = "▁"
@@ -143,10 +145,10 @@ def _word_scores(model: Model):
         owner = np.repeat(np.arange(len(words)), [len(p) for p in parts])
         flat = [x for p in parts for x in p]
         out = np.zeros((len(words), len(model.languages) + 1))
-        for at in range(0, len(flat), 20_000):
-            cuts = Cuts(model.keys, flat[at:at + 20_000], model.longest)
+        for at in range(0, len(flat), WORDS_AT_ONCE):
+            cuts = Cuts(model.keys, flat[at:at + WORDS_AT_ONCE], model.longest)
             logs = np.log(np.maximum(cuts.totals(cuts.forward(model.table)), 1e-300))
-            np.add.at(out, owner[at:at + 20_000][cuts.order], np.c_[logs, np.ones(len(logs))])
+            np.add.at(out, owner[at:at + WORDS_AT_ONCE][cuts.order], np.c_[logs, np.ones(len(logs))])
         return out
     return scores
 
@@ -166,7 +168,7 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
         hasher, table = WordHasher(), WordTable(_word_scores(model))
         for batch in batches:
             sums = [np.zeros((0, len(model.languages) + 1))]
-            for data, bounds in text_blocks(batch.column(batch.schema.get_field_index("text"))):
+            for data, bounds in text_blocks(batch.column(batch.schema.get_field_index("text")), TEXT_BYTES):
                 starts, ends = hasher.spans(data, bounds)
                 if not len(starts):
                     sums.append(np.zeros((len(bounds) - 1, len(model.languages) + 1)))
