@@ -168,6 +168,27 @@ def test_parser_flushes_bounded_batches(monkeypatch):
     assert rows[2]["well_formed"] is False and rows[2]["error"]
 
 
+def test_parser_memory_does_not_follow_the_batch():
+    import tracemalloc
+
+    import pyarrow as pa
+
+    from tenderflow.sources import feed
+    # Made-up members: long comments around 300 entries with 2 values each, and 300 tombstones.
+    body = ("<feed><!--" + "x" * 200_000 + "-->" + "<entry><id>a</id><title>T</title></entry>" * 300
+            + '<deleted-entry ref="b" when="2020-01-01T00:00:00Z"/>' * 300 + "</feed>").encode()
+    n = 100
+    batch = pa.RecordBatch.from_pydict({
+        "archive": ["x_2020.zip"] * n, "member": [f"m{i}" for i in range(n)], "landed_at": pa.array([None] * n, pa.timestamp("us", "UTC")),
+        "body": [body] * n, "body_length": [len(body)] * n})
+    tracemalloc.start()
+    held = [sum(map(len, b.column("tombstones").to_pylist())) for b in feed._parse_batches(iter([batch]))]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sum(held) == 300 * n and max(held) < 10_000
+    assert peak < batch.nbytes / 2
+
+
 def test_parser_reads_text_declared_in_another_encoding():
     from tenderflow.sources import feed
     # A made-up body whose declaration names the original file's encoding; the
