@@ -38,7 +38,7 @@ from tenderflow.sources import city
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Members, and bytes of text, per Arrow batch when unpacking archives.
-MEMBERS_PER_BATCH, BYTES_PER_BATCH = 64, 32_000_000
+MEMBERS_PER_BATCH, BYTES_PER_BATCH = 64, 4_000_000
 #: Archived bytes that one task unpacks, more or less.
 BYTES_PER_TASK = 16_000_000
 
@@ -138,7 +138,7 @@ def read_archives(spark: SparkSession, path: str, glob: str = "*.zip", partition
         size = files.agg(F.sum("length")).first()[0] or 0
         partitions = max(spark.sparkContext.defaultParallelism, -(-size // BYTES_PER_TASK))
     places = files.select("path", "modificationTime").mapInArrow(_list_members, "path string, landed_at timestamp, place int")
-    return places.repartition(partitions, "path", "place").sortWithinPartitions("path", "place").mapInArrow(_read_members, _LANDED)
+    return places.repartition(partitions).sortWithinPartitions("path", "place").mapInArrow(_read_members, _LANDED)
 
 
 def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

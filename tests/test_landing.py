@@ -102,3 +102,10 @@ def test_workbooks_decode_first_sheet(spark):
     got = {r.row_no: dict(r.cells) for r in landing.read_workbooks(spark, folder).collect()}
     assert got == {1: {"A": "EXPEDIENTE", "B": "IMPORTE", "C": "FECHA"},
                    3: {"A": "Área", "B": "1234.5", "C": "2019-01-01 00:00:00"}}
+
+
+def test_landed_documents_leave_in_small_batches():
+    document = b"<feed>" + b" " * 1_000_000 + b"</feed>"  # made up: mostly blanks
+    batches = list(landing._landed((f"m{i}", "x_2020.zip", None, document) for i in range(30)))
+    assert sum(b.num_rows for b in batches) == 30
+    assert max(b.nbytes for b in batches) < 6_000_000
