@@ -189,6 +189,29 @@ def test_parser_memory_does_not_follow_the_batch():
     assert peak < batch.nbytes / 2
 
 
+def test_members_reach_python_in_small_batches(spark):
+    from tenderflow.session import BATCH_BYTES_SETTING
+    session = spark.newSession()
+    session.conf.unset(BATCH_BYTES_SETTING)
+    # Made-up members of 1 MB each, all in one task.
+    members = session.range(0, 30, 1, 1).select(
+        F.format_string("m%d", "id").alias("member"), F.lit("x_2020.zip").alias("archive"), F.lit(dt.datetime(2020, 1, 2)).alias("landed_at"),
+        F.concat(F.lit("<feed><entry><title>"), F.repeat(F.lit("x"), 1_000_000), F.lit("</title></entry></feed>")).alias("body"))
+    parsed = feed.parse_members(members)
+
+    def sizes(batches):
+        import pyarrow as pa
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"bytes": pa.array([batch.nbytes], pa.int64())})
+
+    held = [r.bytes for r in members.mapInArrow(sizes, "bytes long").collect()]
+    assert sum(held) > 30_000_000 and max(held) < 10_000_000
+    assert parsed.where("well_formed").count() == 30
+    session.conf.set(BATCH_BYTES_SETTING, "64m")  # a bound of one's own stays
+    feed.parse_members(members)
+    assert session.conf.get(BATCH_BYTES_SETTING) == "64m"
+
+
 def test_parser_reads_text_declared_in_another_encoding():
     from tenderflow.sources import feed
     # A made-up body whose declaration names the original file's encoding; the
