@@ -54,6 +54,26 @@ def test_feed_columns_follow_lots_results_and_winners(spark):
     assert row.winner_ids is None and row.award_amounts is None and row.awarded_lots is None
 
 
+def test_only_entries_of_the_wanted_kind_keep_their_content(spark, monkeypatch):
+    # feed members made up for this test: each id is in archives of two kinds, and one id is null
+    def member(no, archive, *entries):
+        body = "".join(f"<entry>{f'<id>{key}</id>' if key else ''}<title>{no}</title><updated>202{year}-01-01T00:00:00Z</updated></entry>"
+                       for key, year in entries)
+        return f"m{no}", f"{archive}_202001.zip", f"<feed>{body}</feed>"
+    members = spark.createDataFrame([
+        member(1, "plataformas_agregadas", ("a", 1), ("b", 3), ("c", 1), (None, 1)), member(2, "perfiles_completo", ("a", 2), ("b", 2), ("d", 1)),
+        member(3, "other", ("c", 0)), member(4, "plataformas_agregadas", ("b", 3))],
+        "member string, archive string, body string").withColumn("landed_at", F.current_timestamp())
+    every = integrated_tables.current_entries(members).where("archive like 'plataformas%'")
+    compared = []
+    monkeypatch.setattr(integrated_tables, "newest", lambda rows, real=integrated_tables.newest: compared.append(rows) or real(rows))
+    found = integrated_tables.current_entries(members, kind="outsiders")
+    assert sorted(found.collect()) == sorted(every.collect())
+    assert {(r.id, r.title) for r in found.collect()} == {("b", "4"), ("c", "1")}
+    assert {(r.member, r.title, r.fields is None) for r in compared[0].collect()} == {
+        ("m1", "1", False), ("m2", None, True), ("m3", None, True), ("m4", "4", False)}
+
+
 @pytest.mark.parametrize("duration, unit, days", [
     ("2", "MON", "60.00"), (" 1.5 ", "ANN", "547.50"), ("0.005", "DAY", "0.01"), ("2", None, None), ("2", "HUR", None),
     ("-2", "DAY", None), ("1.2.3", "DAY", None), (".", "DAY", None), (None, "DAY", None)])
