schema_drift: look up path counts in compiled code

Symptom: Profiling archives spent as much CPU time on counting the values of each path as on parsing the feed's XML.
Evidence: Over 486 MB of feed text Spark's JVM took 29 and 33 CPU seconds in two runs. Each entry's paths were sorted and searched by interpreted lambdas.
Fix: Each path of an entry gets its row first and is then looked up in the entry's sorted paths, which Spark compiles. All reports on path statistics share this.
Effect: at 1 GB of input CPU 866 -> 704 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 71 -> 55 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 4944 -> 3413 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.63 -> 1.63 GB, longest task 312 -> 214 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 892 -> 683 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 73 -> 54 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -41,28 +41,24 @@ def path_stats(entry_rows: DataFrame, *keys: str) -> DataFrame:
     """One row per path: entries having it, values, the most values in one entry, numeric or not.
 
     Inside each entry the paths are sorted once, so a path's count is the
-    distance between its first and last position (two native scans), and the
-    paths holding a non-numeric value are found in one pass over the values.
-    Both arrays are computed in their own projection so the per-path lambda
-    reads them instead of recomputing them. The only shuffle is the small
+    distance between its first and last position, and the paths holding a
+    non-numeric value are found in one pass over the values. Each path gets a
+    row before it is looked up in these arrays: there the lookups are compiled,
+    while inside a lambda they are interpreted. The only shuffle is the small
     aggregate by path, combined map-side. ``keys`` are columns, such as the
     archive, to tell apart: then there is a row for each of their values and path.
     """
     prepared = entry_rows.select(
         *keys,
-        F.array_sort(F.transform("fields", lambda f: f["path"])).alias("ordered"),
-        F.array_distinct(F.transform(F.filter("fields", lambda f: ~is_numeric(f["value"])),
-                                     lambda f: f["path"])).alias("text_paths"))
+        F.sort_array("fields.path").alias("ordered"),
+        F.array_distinct(F.filter("fields", lambda f: ~is_numeric(f["value"]))["path"]).alias("text_paths"))
     prepared = prepared.withColumn("backwards", F.reverse("ordered"))
 
-    def stat(p):
-        first = F.array_position("ordered", p)
-        last = F.size("ordered") - F.array_position("backwards", p) + 1
-        return F.struct(p.alias("path"), (last - first + 1).cast("int").alias("n"),
-                        (~F.array_contains("text_paths", p)).alias("numeric"))
-
-    per_entry = (prepared.select(*keys, F.explode(F.transform(F.array_distinct("ordered"), stat)).alias("s"))
-                 .select(*keys, "s.*"))
+    first = F.array_position("ordered", F.col("path"))
+    last = F.size("ordered") - F.array_position("backwards", F.col("path")) + 1
+    per_entry = prepared.select("*", F.explode(F.array_distinct("ordered")).alias("path")).select(
+        *keys, "path", (last - first + 1).cast("int").alias("n"),
+        (~F.array_contains("text_paths", F.col("path"))).alias("numeric"))
     return (per_entry.groupBy(*keys, "path")
             .agg(F.count(F.lit(1)).alias("entries"),
                  F.sum("n").alias("n_values"),

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import brute_feed as bf
+from tenderflow.operators import paths
 from tenderflow.plans import feed_changes, feed_reports
 from tenderflow.session import scratch_dir
 from tenderflow.sources import feed
@@ -71,3 +72,16 @@ def test_profiled_archives_are_not_read_again(spark, odd_dir):
     assert feed_changes.profile_archives(spark, split, altered) is None
     at_once, in_steps = feed_changes.path_changes(spark, whole), feed_changes.path_changes(spark, split)
     assert at_once.exceptAll(in_steps).isEmpty() and in_steps.exceptAll(at_once).isEmpty()
+
+
+def test_path_statistics_per_archive(spark):
+    # entries made up for this test: repeated, missing and odd values, no values, and no archive
+    rows = spark.createDataFrame(
+        [("x", [("b", "1"), ("a", " -2.5 "), ("b", "n/a"), ("b", "1")]), ("x", [("b", "3"), ("c", None)]), ("x", []), ("x", None),
+         (None, [("a", "1"), ("a", "")]), (None, [("a", "1")])], "archive string, fields array<struct<path string, value string>>")
+    stats = paths.path_stats(rows, "archive")
+    assert {tuple(r) for r in stats.collect()} == {
+        ("x", "a", 1, 1, 1, True), ("x", "b", 2, 4, 3, False), ("x", "c", 1, 1, 1, True), (None, "a", 2, 3, 2, False)}
+    # values are counted by compiled lookups, not by a lambda for each path
+    explodes = [line for line in stats._jdf.queryExecution().optimizedPlan().toString().splitlines() if "explode(" in line]
+    assert len(explodes) == 1 and "lambda" not in explodes[0]
