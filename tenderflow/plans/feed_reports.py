select_paths: count only the paths that are asked for

Symptom: Statistics were made for all paths of the feed, though only those that contain the given text are returned.
Evidence: Over 486 MB of feed text Spark's JVM took 28 and 30 CPU seconds in two runs, nearly all in the stage that counts paths.
Fix: Values at other paths are dropped from each entry before its paths are sorted and counted.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 891 -> 643 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 76 -> 56 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 4148 -> 2805 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.61 -> 1.61 GB, longest task 260 -> 176 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 859 -> 557 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 74 -> 49 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -31,8 +31,12 @@ def winning_parties(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("member", "entry_no", "id", "w.*"))
 
 
-def _path_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return paths.path_stats(feed_entries(spark, data_dir))
+def _path_stats(spark: SparkSession, data_dir: str, substring: str | None = None) -> DataFrame:
+    """Statistics of every path, or only of those containing ``substring``."""
+    entries = feed_entries(spark, data_dir)
+    if substring is not None:
+        entries = entries.withColumn("fields", F.filter("fields", lambda f: f["path"].contains(substring)))
+    return paths.path_stats(entries)
 
 
 def path_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +56,7 @@ def array_common_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def select_paths(spark: SparkSession, data_dir: str, substring: str = SELECT_SUBSTRING) -> DataFrame:
     """Paths with a level containing ``substring``, to project a subset of columns."""
-    return paths.select_paths(_path_stats(spark, data_dir), substring)
+    return paths.select_paths(_path_stats(spark, data_dir, substring), substring)
 
 
 def cpv_codes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 import brute_feed as bf
 from tenderflow.plans import feed_jobs, feed_reports
@@ -346,6 +347,17 @@ def test_select_paths(spark, case):
     assert got == want
 
 
+def test_only_selected_paths_are_counted(spark, small_dir, monkeypatch):
+    counted = []
+    monkeypatch.setattr(feed_reports.paths, "path_stats", lambda rows, real=feed_reports.paths.path_stats: counted.append(rows) or real(rows))
+    every = {r.path for r in feed_reports.path_profile(spark, small_dir).collect()}
+    for substring in ("Amount", "Party/Party", "", "no such name"):
+        found = {r.path for r in feed_reports.select_paths(spark, small_dir, substring).collect()}
+        assert found == {p for p in every if any(substring in name for name in p.split("/"))}
+        values = counted[-1].select(F.explode("fields.path").alias("path")).distinct()
+        assert {r.path for r in values.collect()} == {p for p in every if substring in p}
+
+
 def test_rename_by_scheme(spark, case):
     import os
 
